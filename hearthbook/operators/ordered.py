@@ -30,9 +30,13 @@ class Running:
         result = F.expr(f"{self.function}({value})").over(frame)
         return F.coalesce(result, F.lit(0)) if self.function == "sum" else result
 
-    def merge(self, one: str, other: str) -> Column:
-        """Combine the columns that hold this aggregate for two parts of a group."""
-        return F.col(one) + F.col(other) if self.function == "sum" else F.greatest(one, other)
+    def complete(self, in_slice: str, over_slices: str) -> Column:
+        """Combine this aggregate within a slice with the same aggregate of the slices' totals."""
+        if self.whole_group:
+            return F.col(over_slices)
+        if self.function == "sum":
+            return F.col(in_slice) + F.col(over_slices)
+        return F.greatest(in_slice, over_slices)
 
 
 def sum_before(value: str) -> Running:
@@ -130,6 +134,6 @@ def _scan_in_slices(rows: DataFrame, keys, order, steps) -> DataFrame:
         )
         local = _scan_by_window(sliced, piece, order, [step])
         types = dict(local.dtypes)
-        merged = {name: run.merge(name, f"_{name}").cast(types[name]) for name, run in step.items()}
-        sliced = local.join(carried, piece).withColumns(merged).select(*local.columns)
+        whole = {new: run.complete(new, f"_{new}").cast(types[new]) for new, run in step.items()}
+        sliced = local.join(carried, piece).withColumns(whole).select(*local.columns)
     return sliced.drop(*piece)
