@@ -1,4 +1,4 @@
-"""Ways to have a costly expression evaluated once although it is used many times."""
+"""Helpers that keep costly expressions from being evaluated more often than needed."""
 
 from __future__ import annotations
 
@@ -16,6 +16,17 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def choose(*cases: tuple[Column, Column | int], otherwise: Column | int | None = None) -> Column:
+    """The value of the first case whose condition holds.
+
+    This is ``when`` as nested ``if`` calls, which are cheaper inside a lambda.
+    """
+    result = F.lit(otherwise)
+    for condition, value in reversed(cases):
+        result = F.call_function("if", condition, F.lit(value), result)
+    return result
+
+
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that a later filter can read without computing them again.
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hearthbook.functions.binding import choose
+
 RECORDS_PER_BLOCK = 32
 
 # Cell texts that stand for a missing value.
@@ -48,17 +50,20 @@ def split_records(text: Column | str) -> Column:
 
 
 def split_cells(record: Column) -> Column:
-    """The unquoted, untrimmed cells of one record, null where a value is missing."""
+    """The unquoted, untrimmed cells of one record."""
     terminated = F.concat(record, F.lit(","))
     quoted = F.regexp_extract_all(terminated, F.lit(rf"\G((?:{_FILLED_CELL})?+),"), 1)
-    cells = F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(
-        F.split(record, ",")
-    )
-    return F.transform(cells, lambda cell: F.when(~cell.isin(*MISSING_VALUE_TEXTS), cell))
+    plain = F.split(record, ",")
+    return F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(plain)
+
+
+def unless_missing(cell: Column) -> Column:
+    """The cell, or null if its text stands for a missing value."""
+    return choose((~cell.isin(*MISSING_VALUE_TEXTS), cell))
 
 
 def _unquote(cell: Column) -> Column:
     parts = rf'(?s)^"({_INSIDE_QUOTES})"(.*)'
     inside = F.replace(F.regexp_extract(cell, parts, 1), F.lit('""'), F.lit('"'))
     unquoted = F.concat(inside, F.regexp_extract(cell, parts, 2))
-    return F.when(cell.startswith('"'), unquoted).otherwise(cell)
+    return choose((cell.startswith('"'), unquoted), otherwise=cell)

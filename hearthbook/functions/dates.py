@@ -8,13 +8,17 @@ Nothing here depends on the session's time zone or on today's date.
 
 from __future__ import annotations
 
+import calendar
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hearthbook.functions.binding import bind
+from hearthbook.functions.binding import bind, choose
 
 _HOUR = 3600
 _DAY = 86400
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
 
 # The accepted date styles, and the years that a statement may name.
 _ISO = (
@@ -24,7 +28,7 @@ _ISO = (
 _US = r"\d\d?/\d\d?/\d{4}(?: \d\d?:\d\d(?::\d\d)?)?"
 _US_SHORT_YEAR = r"\d\d?/\d\d?/\d\d"
 _TIME_ONLY = r"\d\d?:\d\d:\d\d"
-_FIRST_YEAR, _LAST_YEAR = 1678, 2261
+_EARLIEST, _TOO_LATE = (calendar.timegm((year, 1, 1, 0, 0, 0)) for year in (1678, 2262))
 
 _US_FIELDS = r"^(\d+)/(\d+)/(\d+)"
 _ISO_SECONDS_LENGTH = len("2024-01-15T10:00:00")
@@ -37,26 +41,29 @@ def parse_instant(text: Column | str, zone: str | None = None) -> Column:
     ``zone``, a stated offset is final and other values are local times there.
     """
 
-    def to_instant(read: Column) -> Column:
-        wall, offset = read["wall"], read["offset"]
+    def to_instant(trimmed: Column, wall: Column) -> Column:
+        offset = _stated_offset(trimmed)
         if zone is None:
-            seconds = _epoch_seconds(wall) - F.coalesce(offset, F.lit(0)) + _rule_lag(wall)
+            seconds = wall - F.coalesce(offset, F.lit(0)) + _rule_lag(_day_of(wall))
         else:
-            in_utc = F.convert_timezone(F.lit(zone), F.lit("UTC"), wall)
-            seconds = F.coalesce(_epoch_seconds(wall) - offset, _epoch_seconds(in_utc))
-        return F.when(F.year(wall).between(_FIRST_YEAR, _LAST_YEAR), F.timestamp_seconds(seconds))
+            in_zone = F.unix_seconds(F.to_utc_timestamp(F.timestamp_seconds(wall), zone))
+            seconds = F.coalesce(wall - offset, in_zone)
+        return choose(((wall >= _EARLIEST) & (wall < _TOO_LATE), F.timestamp_seconds(seconds)))
+
+    def parse(trimmed: Column) -> Column:
+        return bind(_wall_clock(trimmed), lambda wall: to_instant(trimmed, wall))
 
-    trimmed = F.trim(text)
-    read = F.struct(_wall_clock(trimmed).alias("wall"), _stated_offset(trimmed).alias("offset"))
-    return bind(read, to_instant)
+    return bind(F.trim(text), parse)
 
 
-def utc_day(instant: Column | str) -> Column:
-    """The UTC date of an instant."""
+@cache
+def utc_day(instant: str) -> Column:
+    """The UTC date of the instant in a column."""
     return _day_of(F.unix_seconds(instant))
 
 
-def local_date(instant: Column | str, zone: str | None = None) -> Column:
+@cache
+def local_date(instant: str, zone: str | None = None) -> Column:
     """The date of an instant in ``zone``, or by the month rule applied to its UTC month."""
     if zone is not None:
         return utc_day(F.from_utc_timestamp(instant, zone))
@@ -70,21 +77,23 @@ def month_number(date: Column | str) -> Column:
 
 def utc_stamp(instant: Column | str) -> Column:
     """An instant as ``yyyyMMddHHmmss`` in UTC."""
-    wall = F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.unix_seconds(instant).cast("interval second")
+    wall = F.expr(_EPOCH) + F.unix_seconds(instant).cast("interval second")
     return F.regexp_replace(wall.cast("string"), r"\D", "")
 
 
 def _wall_clock(text: Column) -> Column:
+    """The date and time that ``text`` shows, as seconds since 1970 on that same clock."""
+
     def has_style(pattern: str) -> Column:
         return text.rlike(rf"^{pattern}\z")
 
-    iso_text = (
-        F.when(has_style(_US), F.regexp_replace(text, _US_FIELDS, "$3-$1-$2"))
-        .when(has_style(_ISO), F.substring(text, 1, _ISO_SECONDS_LENGTH))
-        .when(has_style(_US_SHORT_YEAR), F.regexp_replace(text, _US_FIELDS, "20$3-$1-$2"))
-        .when(has_style(_TIME_ONLY), F.concat(F.lit("1970-01-01 "), text))
+    iso_text = choose(
+        (has_style(_US), F.regexp_replace(text, _US_FIELDS, "$3-$1-$2")),
+        (has_style(_ISO), F.substring(text, 1, _ISO_SECONDS_LENGTH)),
+        (has_style(_US_SHORT_YEAR), F.regexp_replace(text, _US_FIELDS, "20$3-$1-$2")),
+        (has_style(_TIME_ONLY), F.concat(F.lit("1970-01-01 "), text)),
     )
-    return iso_text.try_cast("timestamp_ntz")
+    return (iso_text.try_cast("timestamp_ntz") - F.expr(_EPOCH)).cast("bigint")
 
 
 def _stated_offset(text: Column) -> Column:
@@ -93,16 +102,12 @@ def _stated_offset(text: Column) -> Column:
     hours = F.substring(text, -5, 2).try_cast("int")
     minutes = F.substring(text, -2, 2).try_cast("int")
     seconds = hours * _HOUR + minutes * 60
-    offset = F.when(text.endswith("Z"), 0).when(sign == "+", seconds).when(sign == "-", -seconds)
-    return F.when(F.octet_length(text) > _ISO_SECONDS_LENGTH, offset)
-
-
-def _epoch_seconds(wall: Column) -> Column:
-    return (wall - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("bigint")
+    offset = choose((text.endswith("Z"), 0), (sign == "+", seconds), (sign == "-", -seconds))
+    return choose((F.octet_length(text) > _ISO_SECONDS_LENGTH, offset))
 
 
 def _rule_lag(date: Column) -> Column:
-    return F.when(F.month(date).between(4, 10), 4 * _HOUR).otherwise(5 * _HOUR)
+    return choose((F.month(date).isin(*range(4, 11)), 4 * _HOUR), otherwise=5 * _HOUR)
 
 
 def _day_of(epoch_seconds: Column) -> Column:

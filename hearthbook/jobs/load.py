@@ -5,17 +5,18 @@ from __future__ import annotations
 import logging
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.functions.dates import utc_stamp
 from hearthbook.operators import statements
-from hearthbook.operators.account_rows import to_stored_columns
+from hearthbook.operators.account_rows import to_stored_columns, with_stored_places
 from hearthbook.operators.duplicates import DUPLICATE, drop_ignored, repair_card_names, tag_repeats
 from hearthbook.operators.ordered import number_rows
+from hearthbook.operators.skew import spread
 from hearthbook.sources.drop_folder import read_statement
 from hearthbook.sources.scratch import scratch_scope
-from hearthbook.sources.specs import built_in_rules, specs_from_rules
+from hearthbook.sources.specs import Rules, built_in_rules, specs_from_rules
 from hearthbook.sources.tables import (
     ACCOUNT_SPECS,
     ACCOUNT_TABLES,
@@ -24,7 +25,7 @@ from hearthbook.sources.tables import (
     REJECTED_ROWS,
     ROW_COLUMNS,
 )
-from hearthbook.sources.warehouse import Warehouse
+from hearthbook.sources.warehouse import Batch, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +41,12 @@ def account_specs(warehouse: Warehouse) -> DataFrame:
     return specs_from_rules(warehouse.spark, built_in_rules())
 
 
+def configure(warehouse: Warehouse, rules: Rules) -> None:
+    """Store the account rules by which all later statements are read."""
+    with warehouse.batch() as batch:
+        batch.replace(ACCOUNT_SPECS, specs_from_rules(warehouse.spark, rules))
+
+
 def load_statements(
     warehouse: Warehouse,
     files: DataFrame,
@@ -56,7 +63,9 @@ def load_statements(
     """
     specs = account_specs(warehouse)
     with scratch_scope(), warehouse.batch() as batch:
-        records = statements.arrivals(pending_files(warehouse, files), specs)
+        pending = pending_files(warehouse, spread(files, "file_id"))
+        blocks = statements.blocks_by_arrival(pending, specs)
+        records = statements.records_of(with_stored_places(blocks))
         shaped = to_stored_columns(
             statements.with_fingerprints(records, zone),
             "if(starts_file, struct(file_path, failure, names, types), NULL) AS file",
@@ -120,7 +129,7 @@ def backfill(
 
 def repair_cards(warehouse: Warehouse) -> DataFrame:
     """Rewrite the card table with clean merchant names, and return it with ``was_cleaned``."""
-    with warehouse.batch() as batch:
+    with scratch_scope(), warehouse.batch() as batch:
         return batch.replace(CARD_ROWS, repair_card_names(warehouse.read(CARD_ROWS)))
 
 
@@ -128,7 +137,7 @@ def pending_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Those of ``files`` that are new, or that failed when they were last tried."""
     if not warehouse.has(FILE_MANIFEST):
         return files
-    settled = warehouse.read(FILE_MANIFEST).where("status != 'failed'")
+    settled = warehouse.read(FILE_MANIFEST, superseded=True).where("status != 'failed'")
     return files.join(settled, _FILE_KEY, "anti")
 
 
@@ -142,6 +151,20 @@ def last_row_id(warehouse: Warehouse) -> int:
     return warehouse.account_rows().agg(F.max("row_id")).first()[0] or 0
 
 
+def claim_new_rows(warehouse: Warehouse, batch: Batch, reader: str) -> Column | None:
+    """A filter for the account rows that ``reader`` has not had yet; None if there are none.
+
+    They count as had once the batch commits.
+    """
+    mark = f"{reader}_row_id"
+    done, loaded = warehouse.mark(mark), last_row_id(warehouse)
+    if done == loaded:
+        return None
+    batch.marks[mark] = loaded
+    row_id = F.col("row_id")
+    return row_id <= loaded if done is None else row_id.between(done + 1, loaded)
+
+
 def _manifest(staged: DataFrame, written: DataFrame) -> DataFrame:
     counts = written.groupBy(*_FILE_KEY).agg(
         F.expr("count(tags) AS n_rows"),

@@ -7,10 +7,12 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthbook.jobs.load import claim_new_rows
 from hearthbook.operators import enrichment
 from hearthbook.operators.accounts import transactions
 from hearthbook.operators.enrichment import BATCH_SIZE, MAX_ATTEMPTS, Provider
 from hearthbook.operators.merchants import merge_spellings, spelling_changes, unseen_merchants
+from hearthbook.operators.skew import spread
 from hearthbook.sources.scratch import scratch_scope
 from hearthbook.sources.tables import LEDGER_TABLES, MERCHANT_RENAMES, MERCHANTS, PROVIDER_REPLIES
 from hearthbook.sources.warehouse import Warehouse
@@ -27,6 +29,23 @@ def refresh_merchants(warehouse: Warehouse, seen: DataFrame | None = None) -> Da
         return batch.append(MERCHANTS, unseen_merchants(seen, warehouse.read(MERCHANTS)))
 
 
+def refresh_from_new_rows(warehouse: Warehouse) -> None:
+    """Like ``refresh_merchants``, but reading only the rows loaded since this job last ran."""
+    with warehouse.batch() as batch:
+        is_new = claim_new_rows(warehouse, batch, MERCHANTS.name)
+        if is_new is not None:
+            seen = transactions(warehouse.read_each(LEDGER_TABLES)).where(is_new)
+            batch.append(MERCHANTS, unseen_merchants(seen, warehouse.read(MERCHANTS)))
+
+
+def set_categories(warehouse: Warehouse, categories: DataFrame) -> DataFrame:
+    """Set the manual ``category`` of each known ``merchant_id``, and return the changed rows."""
+    chosen = categories.groupBy("merchant_id").agg(F.expr("max(category) AS category"))
+    with warehouse.batch() as batch:
+        merchants = warehouse.read(MERCHANTS)
+        return batch.upsert(MERCHANTS, merchants.drop("category").join(chosen, "merchant_id"))
+
+
 def merge_merchant_spellings(warehouse: Warehouse) -> DataFrame:
     """Merge names that differ only in white space, store the renames, and return the table."""
     with warehouse.batch() as batch:
@@ -40,7 +59,7 @@ def apply_replies(warehouse: Warehouse, replies: DataFrame) -> DataFrame:
 
     The latest answer wins whenever it is applied, so replies may come late or twice.
     """
-    answers = enrichment.parse_answers(replies)
+    answers = enrichment.parse_answers(spread(replies, "reply_id"))
     with warehouse.batch() as batch:
         updated = enrichment.updated_merchants(warehouse.read(MERCHANTS), answers)
         return batch.upsert(MERCHANTS, updated)

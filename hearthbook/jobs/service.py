@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hearthbook.jobs.load import backfill
-from hearthbook.jobs.merchants import enrich_merchants, refresh_merchants
+from hearthbook.jobs.merchants import enrich_merchants, refresh_from_new_rows
 from hearthbook.jobs.views import LEDGER_VIEW
 from hearthbook.operators.enrichment import Provider
 from hearthbook.operators.ledger import ledger
@@ -25,7 +25,7 @@ def process_statements(
     file and record that it came from.
     """
     backfill(warehouse, files, **load_options)
-    refresh_merchants(warehouse)
+    refresh_from_new_rows(warehouse)
     if provider is not None:
         enrich_merchants(warehouse, provider)
     entries = ledger(

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthbook.jobs.load import last_row_id
+from hearthbook.jobs.load import claim_new_rows
 from hearthbook.operators import screen
 from hearthbook.operators.ledger import cash_ledger
 from hearthbook.operators.sketches import monthly_reach
-from hearthbook.sources.tables import CASH_TABLES, FINGERPRINT_SCREEN, MERCHANT_REACH, Table
-from hearthbook.sources.warehouse import Batch, Warehouse
+from hearthbook.sources.tables import CASH_TABLES, FINGERPRINT_SCREEN, MERCHANT_REACH
+from hearthbook.sources.warehouse import Warehouse
 
 _SCREEN_BUCKETS = "fingerprint_screen_buckets"
 
@@ -18,7 +18,7 @@ _SCREEN_BUCKETS = "fingerprint_screen_buckets"
 def update_screen(warehouse: Warehouse) -> None:
     """Create the summary of stored fingerprints, or extend it by the newly loaded ones."""
     with warehouse.batch() as batch:
-        is_new = _claim_new_rows(warehouse, batch, FINGERPRINT_SCREEN)
+        is_new = claim_new_rows(warehouse, batch, FINGERPRINT_SCREEN.name)
         if is_new is None:
             return
         rows = warehouse.account_rows()
@@ -38,18 +38,7 @@ def screen_rows(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
 def update_merchant_reach(warehouse: Warehouse) -> None:
     """Add sketches for the newly loaded purchases. Sketches of one month combine when read."""
     with warehouse.batch() as batch:
-        is_new = _claim_new_rows(warehouse, batch, MERCHANT_REACH)
+        is_new = claim_new_rows(warehouse, batch, MERCHANT_REACH.name)
         if is_new is not None:
             rows = {table: warehouse.read(table).where(is_new) for table in CASH_TABLES}
             batch.append(MERCHANT_REACH, monthly_reach(cash_ledger(rows)))
-
-
-def _claim_new_rows(warehouse: Warehouse, batch: Batch, summary: Table) -> Column | None:
-    """A filter for the rows that ``summary`` lacks, if any; the batch marks them as done."""
-    mark = f"{summary.name}_row_id"
-    done, loaded = warehouse.mark(mark), last_row_id(warehouse)
-    if done == loaded:
-        return None
-    batch.marks[mark] = loaded
-    row_id = F.col("row_id")
-    return row_id <= loaded if done is None else row_id.between(done + 1, loaded)

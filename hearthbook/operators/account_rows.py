@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,22 +20,39 @@ _STORED_COLUMNS = {
     for account, layout in LAYOUTS.items()
     for stored, printed in layout.columns.items()
 }
+_STORED_TYPES = {stored: kind for (_, kind, _), stored in _STORED_COLUMNS.items()}
+_STORED_NAMES = list(_STORED_TYPES)
+
+
+def with_stored_places(blocks: DataFrame) -> DataFrame:
+    """Work out, once for each block of records, which cell fills which stored column."""
+    entries: dict[str, list[str]] = {}
+    for (account, kind, printed), stored in _STORED_COLUMNS.items():
+        entries.setdefault(account, []).append(f"'{kind} {printed}', {_STORED_NAMES.index(stored)}")
+    by_account = ", ".join(f"'{name}', map({', '.join(pairs)})" for name, pairs in entries.items())
+    stored_as = f"""zip_with(header.types, header.names,
+        (kind, name) -> map({by_account})[account][concat(kind, ' ', name)])"""
+    places = (f"int(array_position(stored_as, {number})) - 1" for number in range(len(_STORED_NAMES)))
+    return blocks.selectExpr("*", f"{stored_as} AS stored_as").selectExpr(
+        "*",
+        f"array({', '.join(places)}) AS stored_at",
+        "array_compact(transform(stored_as, (stored, i) -> nvl2(stored, NULL, i))) AS other_at",
+    )
 
 
 def to_stored_columns(records: DataFrame, *keep: str) -> DataFrame:
-    """Lay out fingerprinted records as rows of their account's table, aligning cells by name.
+    """Lay out the fingerprinted records of such blocks as rows of their account's table.
 
     Cells for which the table has no column go into the typed map ``other_cells``.
     ``target`` names the table, and is null for a row that is no data record.
     ``keep`` are further SQL expressions to select.
     """
-    tables = ", ".join(f"'{account}', '{layout.table.name}'" for account, layout in LAYOUTS.items())
-    types = {stored: kind for (_, kind, _), stored in _STORED_COLUMNS.items()}
-    return records.withColumn("stored_as", _stored_names()).selectExpr(
+    tables = " ".join(f"WHEN '{name}' THEN '{layout.table.name}'" for name, layout in LAYOUTS.items())
+    return records.selectExpr(
         *keep,
-        f"""CASE WHEN cells IS NULL THEN NULL
+        f"""CASE WHEN is_data IS NOT TRUE THEN NULL
                  WHEN size(missing_columns) > 0 THEN '{REJECTED_ROWS.name}'
-                 ELSE decode(account, {tables}, '{OTHER_ROWS.name}') END AS target""",
+                 ELSE CASE account {tables} ELSE '{OTHER_ROWS.name}' END END AS target""",
         "file_id",
         "record_no",
         "household_id",
@@ -45,12 +61,10 @@ def to_stored_columns(records: DataFrame, *keep: str) -> DataFrame:
         "arrived_at AS created",
         "missing_columns",
         *(
-            f"get(values, CAST(array_position(stored_as, '{name}') AS int) - 1)"
-            f".{_VALUE_FIELDS[kind]} AS {name}"
-            for name, kind in types.items()
+            f"get(values, stored_at[{number}]).{_VALUE_FIELDS[kind]} AS {name}"
+            for number, (name, kind) in enumerate(_STORED_TYPES.items())
         ),
-        """map_from_entries(filter(arrays_zip(names, values), (cell, i) -> stored_as[i] IS NULL))
-           AS other_cells""",
+        "map_from_entries(transform(other_at, i -> (names[i], values[i]))) AS other_cells",
     )
 
 
@@ -71,15 +85,3 @@ def to_statement_columns(rows: DataFrame, account: str, columns: Mapping[str, st
 def layout_columns(account: str) -> dict[str, str]:
     """The statement columns of an account's layout, with their declared types."""
     return {name: kind for owner, kind, name in _STORED_COLUMNS if owner == account}
-
-
-@cache
-def _stored_names() -> Column:
-    """For each cell of a record, the stored column that it fills, if any."""
-    entries: dict[str, list[str]] = {}
-    for (account, kind, printed), stored in _STORED_COLUMNS.items():
-        entries.setdefault(account, []).append(f"'{kind} {printed}', '{stored}'")
-    by_account = ", ".join(f"'{name}', map({', '.join(pairs)})" for name, pairs in entries.items())
-    return F.expr(
-        f"zip_with(types, names, (kind, name) -> map({by_account})[account][concat(kind, ' ', name)])"
-    )

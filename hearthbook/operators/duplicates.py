@@ -12,8 +12,9 @@ from hearthbook.functions.fingerprint import (
     written_text,
 )
 from hearthbook.functions.text import clean_text
-from hearthbook.operators.skew import lookup
+from hearthbook.operators.skew import salted_lookup
 from hearthbook.sources.layouts import MAIN_CARD
+from hearthbook.sources.scratch import materialize
 
 DUPLICATE = "duplicate"
 IS_LIVE = f"(tags IS NULL OR tags != '{DUPLICATE}')"
@@ -26,7 +27,8 @@ def tag_repeats(rows: DataFrame, history: DataFrame) -> DataFrame:
 
     A row is a duplicate if its fingerprint is in the history of its household's
     account, or on an earlier new row. Only the key columns of the history are read,
-    and only fingerprints that do repeat are joined back to the rows.
+    and only fingerprints that do repeat are joined back. While those are few, the
+    rows themselves are not shuffled.
     """
     incoming = rows.select(*FINGERPRINT_KEY, "row_id")
     stored = history.select(*FINGERPRINT_KEY).join(incoming, FINGERPRINT_KEY, "semi")
@@ -40,7 +42,7 @@ def tag_repeats(rows: DataFrame, history: DataFrame) -> DataFrame:
         )
         .where("n_copies > 1")
     )
-    return lookup(rows, repeats, FINGERPRINT_KEY).selectExpr(
+    return salted_lookup(rows, materialize(repeats), FINGERPRINT_KEY, by="row_id").selectExpr(
         "* EXCEPT (n_copies, first_row_id, is_stored)",
         "coalesce(is_stored, false) AS seen_before",
         f"if(is_stored OR row_id > first_row_id, '{DUPLICATE}', '') AS tags",
@@ -88,7 +90,7 @@ def repair_card_names(cards: DataFrame) -> DataFrame:
         .where("has_repeats")
     )
     return (
-        lookup(cleaned, uncovered, FINGERPRINT_KEY)
+        salted_lookup(cleaned, materialize(uncovered), FINGERPRINT_KEY, by="row_id")
         .withColumn("tags", F.expr(f"if(row_id > first_row_id, '{DUPLICATE}', tags)"))
         .select(*cleaned.columns)
     )

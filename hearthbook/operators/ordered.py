@@ -8,11 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearthbook.operators.skew import key_load
 from hearthbook.session import task_count
 from hearthbook.sources.scratch import materialize
 
-_BUCKETS_PER_SHARE = 16
-_MAX_SHARES = 8192
+Order = Sequence[Column | str]
 
 
 @dataclass(frozen=True)
@@ -23,10 +23,11 @@ class Running:
     value: str
     whole_group: bool = False
 
-    def over(self, value: str, keys: Sequence[str], order: Sequence[Column | str]) -> Column:
+    def over(self, value: str, keys: Sequence[str], order: Order) -> Column:
         """This aggregate of ``value`` as a window expression."""
         end = Window.unboundedFollowing if self.whole_group else -1
-        frame = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+        group = Window.partitionBy(*keys).orderBy(*order)
+        frame = group.rowsBetween(Window.unboundedPreceding, end)
         result = F.expr(f"{self.function}({value})").over(frame)
         return F.coalesce(result, F.lit(0)) if self.function == "sum" else result
 
@@ -39,6 +40,9 @@ class Running:
         return F.greatest(in_slice, over_slices)
 
 
+Step = Mapping[str, Running]
+
+
 def sum_before(value: str) -> Running:
     """The sum over the earlier rows of the group, 0 if there are none."""
     return Running("sum", value)
@@ -57,12 +61,7 @@ def group_sum(value: str) -> Running:
     return Running("sum", value, whole_group=True)
 
 
-def scan_in_order(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    *steps: Mapping[str, Running],
-) -> DataFrame:
+def scan_in_order(rows: DataFrame, keys: Sequence[str], order: Order, *steps: Step) -> DataFrame:
     """Add running aggregates per group of ``keys``, never giving one task a large group.
 
     ``order`` must have no ties within a group. Each step maps new column names to
@@ -73,11 +72,11 @@ def scan_in_order(
     """
     if not keys:
         return _scan_in_slices(rows, keys, order, steps)
-    is_large = _in_large_group(rows, keys)
-    if is_large is None:
+    load = key_load(rows, keys)
+    if load is None:
         return _scan_by_window(rows, keys, order, steps)
-    ordinary = _scan_by_window(rows.where(~is_large), keys, order, steps)
-    return ordinary.unionByName(_scan_in_slices(rows.where(is_large), keys, order, steps))
+    ordinary = _scan_by_window(rows.where(load == 1), keys, order, steps)
+    return ordinary.unionByName(_scan_in_slices(rows.where(load > 1), keys, order, steps))
 
 
 def number_rows(rows: DataFrame, name: str, start: int = 0) -> tuple[DataFrame, int]:
@@ -98,27 +97,18 @@ def number_rows(rows: DataFrame, name: str, start: int = 0) -> tuple[DataFrame,
     return stored.withColumn(name, F.col(name) + shift).drop("_task"), n_rows
 
 
-def _in_large_group(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A filter that holds for all rows of oversized groups; None if there are none.
-
-    Counting a fixed number of hash buckets, not the groups, keeps the shuffle and
-    the collected counts small however many groups there are.
-    """
-    shares = min(task_count(rows.sparkSession), _MAX_SHARES)
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(shares * _BUCKETS_PER_SHARE))
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    fair_share = sum(sizes.values()) / shares
-    large = sorted(number for number, size in sizes.items() if size > fair_share)
-    return bucket.isin(large) if large else None
-
-
-def _scan_by_window(rows: DataFrame, keys, order, steps) -> DataFrame:
+def _scan_by_window(
+    rows: DataFrame, keys: Sequence[str], order: Order, steps: Sequence[Step]
+) -> DataFrame:
     for step in steps:
-        rows = rows.withColumns({name: run.over(run.value, keys, order) for name, run in step.items()})
+        running = {name: run.over(run.value, keys, order) for name, run in step.items()}
+        rows = rows.withColumns(running)
     return rows
 
 
-def _scan_in_slices(rows: DataFrame, keys, order, steps) -> DataFrame:
+def _scan_in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Order, steps: Sequence[Step]
+) -> DataFrame:
     # Slice borders come from a sample, so the slices are written before they are used twice.
     ranged = rows.repartitionByRange(task_count(rows.sparkSession), *keys, *order)
     group = F.struct(*keys) if keys else F.lit(0)
@@ -130,7 +120,7 @@ def _scan_in_slices(rows: DataFrame, keys, order, steps) -> DataFrame:
         )
         carried = totals.select(
             *piece,
-            *(run.over(name, ["_group"], ["_slice"]).alias(f"_{name}") for name, run in step.items()),
+            *(run.over(new, ["_group"], ["_slice"]).alias(f"_{new}") for new, run in step.items()),
         )
         local = _scan_by_window(sliced, piece, order, [step])
         types = dict(local.dtypes)

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from hearthbook.functions.replies import REPLY_KEYS
 from hearthbook.operators.enrichment import Provider, latest_answers, parse_answers
 from hearthbook.operators.ordered import scan_in_order, sum_before
+from hearthbook.operators.skew import spread
 from hearthbook.session import task_count
 from hearthbook.sources.scratch import materialize
 
@@ -51,11 +52,8 @@ def from_logged_answers(replies: DataFrame) -> Provider:
     It rebuilds a merchant table from answers already paid for, however they are batched.
     """
     item = ", ".join(f"'{key}', {column}" for key, column in REPLY_KEYS.items())
-    known = materialize(
-        latest_answers(parse_answers(replies)).selectExpr(
-            "merchant_id", f"named_struct({item}) AS item"
-        )
-    )
+    answers = latest_answers(parse_answers(spread(replies, "reply_id")))
+    known = materialize(answers.selectExpr("merchant_id", f"named_struct({item}) AS item"))
 
     def provider(calls: DataFrame) -> DataFrame:
         return (

@@ -95,17 +95,14 @@ def _rarest_first(forms: DataFrame) -> DataFrame:
 
 def _buckets(forms: DataFrame, threshold: float, full_bucket: int) -> DataFrame:
     n_bands = math.ceil(math.log(_MISS_CHANCE) / math.log(1 - threshold**_HASHES_PER_BAND))
-    minima = ", ".join(
-        f"array_min(transform(codes, code -> xxhash64(band * {_HASHES_PER_BAND} + {i}, code)))"
-        for i in range(_HASHES_PER_BAND)
-    )
-    coded = with_columns_once(forms, codes=F.expr("transform(trigrams, text -> xxhash64(text))"))
+    hashes = range(n_bands * _HASHES_PER_BAND)
+    minima = [f"min(xxhash64({number}, code))" for number in hashes]
+    bands = ", ".join(f"xxhash64({', '.join(minima[band::n_bands])})" for band in range(n_bands))
     banded = materialize(
-        coded.selectExpr(
-            "form",
-            "size(codes) AS size",
-            f"explode(transform(sequence(1, {n_bands}), band -> xxhash64({minima}))) AS bucket",
-        )
+        forms.selectExpr("form", "explode(transform(trigrams, text -> xxhash64(text))) AS code")
+        .groupBy("form")
+        .agg(F.expr("int(count(*)) AS size"), F.expr(f"array({bands}) AS bands"))
+        .selectExpr("form", "size", "explode(bands) AS bucket")
     )
     shared = banded.groupBy("bucket").count().where("count > 1")
     members = lookup(banded, shared, ["bucket"], "inner")

@@ -1,19 +1,48 @@
-"""Joins that stay parallel when one key holds a large share of the rows."""
+"""Keeping all tasks busy when one key, or one file, holds a large share of the rows."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.session import task_count
 from hearthbook.sources.scratch import materialize
 
 TILE_ROWS = 1000
+_BUCKETS_PER_SHARE = 16
+_MAX_SHARES = 8192
 
 
-def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def spread(rows: DataFrame, by: str) -> DataFrame:
+    """Deal a scan that has fewer partitions than there are cores out to all of them."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, by) if rows.rdd.getNumPartitions() < cores else rows
+
+
+def key_load(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """How many tasks' worth of rows a row's key may hold; None if that is one for all keys.
+
+    Counting a fixed number of hash buckets, not the keys, keeps the shuffle and the
+    collected counts small however many keys there are.
+    """
+    shares = min(task_count(rows.sparkSession), _MAX_SHARES)
+    bucket = f"pmod(xxhash64({', '.join(keys)}), {shares * _BUCKETS_PER_SHARE})"
+    sizes = dict(rows.groupBy(F.expr(bucket)).count().collect())
+    fair_share = sum(sizes.values()) / shares
+    loads = [
+        f"{number}L, {math.ceil(size / fair_share)}"
+        for number, size in sorted(sizes.items())
+        if size > fair_share
+    ]
+    return F.expr(f"coalesce(map({', '.join(loads)})[{bucket}], 1)") if loads else None
+
+
+def lookup(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
     """Join ``rows`` to a ``summary`` of them that has at most a few rows per key.
 
     Aggregating and joining back is the skew-proof form of a window over ``keys``:
@@ -30,6 +59,22 @@ def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def salted_lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
+    """A left ``lookup`` for rows that may be copies of each other but for the column ``by``.
+
+    Copies compress so well that adaptive execution, which weighs bytes, can overlook
+    them. So the rows are counted, and the keys that hold too many are salted.
+    """
+    load = key_load(rows, keys)
+    if load is None:
+        return lookup(rows, summary, keys)
+    # Several salts per task's worth, because some will hash to the same task.
+    n_salts = F.when(load > 1, 4 * load).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(by), n_salts))
+    repeated = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return lookup(salted, repeated, [*keys, "_salt"]).drop("_salt")
+
+
 def pair_join(
     left: DataFrame,
     right: DataFrame,

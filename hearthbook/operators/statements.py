@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.functions import csv_text
-from hearthbook.functions.binding import bind
+from hearthbook.functions.binding import bind, choose
 from hearthbook.functions.csv_text import RECORDS_PER_BLOCK
 from hearthbook.functions.dates import parse_instant
 from hearthbook.functions.fingerprint import (
@@ -24,11 +24,11 @@ from hearthbook.functions.fingerprint import (
 )
 from hearthbook.functions.money import parse_amount
 from hearthbook.functions.text import clean_text
+from hearthbook.operators.skew import spread
 from hearthbook.session import task_count
 from hearthbook.sources.specs import DATETIME, NUMERIC, TEXT
 
 _FILE_COLUMNS = ("file_id", "household_id", "file_path", "arrived_at", "account", "failure")
-_RECORD_NO = f"block_no * {RECORDS_PER_BLOCK} + place_in_block + 1"
 
 
 def route(files: DataFrame) -> DataFrame:
@@ -40,39 +40,52 @@ def route(files: DataFrame) -> DataFrame:
 
 def scan_records(files: DataFrame) -> DataFrame:
     """Every record of the well-formed statements, as raw ``cells`` padded to the file's width."""
-    blocks = _spread(_blocks(_split(files).select(*_FILE_COLUMNS, "width", "blocks")))
-    records = blocks.select("*", F.posexplode(_cells_by_record()).alias("place_in_block", "raw"))
-    return records.selectExpr(
-        "file_id",
-        f"{_RECORD_NO} AS record_no",
-        "account",
-        "concat(raw, array_repeat(CAST(NULL AS string), width - size(raw))) AS cells",
-    )
+    blocks = _dealt(_blocks(_split(spread(files, "file_id"))))
+    padded = _cells_at("sequence(0, width - 1)").alias("cells")
+    return _raw_records(blocks).select("file_id", "record_no", "account", padded)
 
 
 def file_headers(files: DataFrame, specs: DataFrame) -> DataFrame:
     """The column ``names`` and declared ``types`` of each statement that can be loaded."""
     readable = F.expr("CASE WHEN failure IS NULL AND account IS NOT NULL THEN array(header) END")
-    return _with_headers(files, specs).select(
+    return _with_headers(spread(files, "file_id"), specs).select(
         "file_id", "household_id", "account", "arrived_at", F.inline(readable)
     )
 
 
-def named_records(files: DataFrame, specs: DataFrame) -> DataFrame:
-    """The data records of all loadable statements, with parallel ``names``, ``types``, ``cells``."""
-    return _records(_spread(_blocks(_with_headers(files, specs)))).where("cells IS NOT NULL")
+def failed_files(files: DataFrame, specs: DataFrame) -> DataFrame:
+    """The statements that cannot be loaded, each with its ``failure``."""
+    return _with_headers(spread(files, "file_id"), specs).selectExpr(
+        "file_id", "household_id", "file_path", "explode(array_compact(array(failure))) AS failure"
+    )
 
 
-def arrivals(files: DataFrame, specs: DataFrame) -> DataFrame:
-    """Like ``named_records``, but sorted in arrival order and accounting for every file.
+def named_records(files: DataFrame, specs: DataFrame) -> DataFrame:
+    """The loadable statements' data records, with parallel ``names``, ``types`` and ``cells``."""
+    blocks = _blocks(_with_headers(spread(files, "file_id"), specs))
+    return records_of(_dealt(blocks)).where("is_data")
 
-    Rows that are not data records have null ``cells``. Each file, even a failed or
-    ignored one, has exactly one row with ``starts_file`` set.
-    """
+
+def blocks_by_arrival(files: DataFrame, specs: DataFrame) -> DataFrame:
+    """The blocks of all files in arrival order. A failed or ignored file has one empty block."""
     order = ["arrived_at", "file_id", "household_id", "block_no"]
     blocks = _blocks(_with_headers(files, specs))
     ranged = blocks.repartitionByRange(task_count(files.sparkSession), *order)
-    return _records(ranged.sortWithinPartitions(*order))
+    return ranged.sortWithinPartitions(*order)
+
+
+def records_of(blocks: DataFrame) -> DataFrame:
+    """The named records of blocks, in their order. Only those with ``is_data`` hold data.
+
+    Each file, even one with an empty block, has exactly one row with ``starts_file``.
+    """
+    return _raw_records(blocks.select("*", "header.*")).withColumns(
+        {
+            "starts_file": F.expr("coalesce(record_no, 1) = 1"),
+            "is_data": F.expr("record_no > header_row"),
+            "cells": _cells_at("named_at"),
+        }
+    )
 
 
 def with_fingerprints(records: DataFrame, zone: str | None = None) -> DataFrame:
@@ -82,7 +95,7 @@ def with_fingerprints(records: DataFrame, zone: str | None = None) -> DataFrame:
     hashed), ``unique_hash`` and ``missing_columns`` (the required cells that are null).
     """
     values, identity = _cleaning(zone)
-    missing = F.expr("filter(required, (name, i) -> name IS NOT NULL AND cells[i] IS NULL)")
+    missing = F.expr("filter(required, name -> cells[array_position(names, name) - 1] IS NULL)")
     return (
         records.withColumns({"values": values, "missing_columns": missing})
         .withColumn("identity", identity)
@@ -108,9 +121,9 @@ def cells(records: DataFrame) -> DataFrame:
 def typed_value(declared_type: Column, raw: Column, zone: str | None = None) -> Column:
     """A cleaned cell: a struct in which only the field of its declared type can be set."""
     return F.struct(
-        F.when(declared_type == DATETIME, parse_instant(raw, zone)).alias("instant"),
-        F.when(declared_type == NUMERIC, parse_amount(raw)).alias("amount"),
-        F.when(declared_type == TEXT, clean_text(raw)).alias("text"),
+        choose((declared_type == DATETIME, parse_instant(raw, zone))).alias("instant"),
+        choose((declared_type == NUMERIC, parse_amount(raw))).alias("amount"),
+        choose((declared_type == TEXT, clean_text(raw))).alias("text"),
     )
 
 
@@ -155,7 +168,7 @@ def _naming() -> list[dict[str, Column]]:
         csv_text.split_records(header_block), F.expr(f"(header_row - 1) % {RECORDS_PER_BLOCK}")
     )
     titles = F.when(F.expr("header_row = 0"), F.col("headers")).otherwise(
-        bind(header_record, csv_text.split_cells)
+        F.transform(bind(header_record, csv_text.split_cells), csv_text.unless_missing)
     )
     failure = """CASE
         WHEN failure IS NOT NULL OR account IS NULL THEN failure
@@ -170,7 +183,7 @@ def _naming() -> list[dict[str, Column]]:
             WHEN array_contains(datetime_columns, name) THEN '{DATETIME}'
             WHEN array_contains(numeric_columns, name) THEN '{NUMERIC}'
             ELSE '{TEXT}' END) AS types,
-        transform(names, name -> if(array_contains(required_columns, name), name, NULL)) AS required,
+        array_intersect(names, coalesce(required_columns, array())) AS required,
         array_compact(transform(titles, (title, i) -> if(title IS NULL, NULL, i))) AS named_at,
         array_remove(
             transform(if(size(hash_columns) > 0, hash_columns, names),
@@ -192,37 +205,34 @@ def _blocks(files: DataFrame) -> DataFrame:
     return files.selectExpr(*kept, f"posexplode_outer({readable}) AS (block_no, block)")
 
 
-def _spread(blocks: DataFrame) -> DataFrame:
+def _dealt(blocks: DataFrame) -> DataFrame:
     tasks = task_count(blocks.sparkSession)
     return blocks.where("block IS NOT NULL").repartition(tasks, "file_id", "block_no")
 
 
+def _raw_records(blocks: DataFrame) -> DataFrame:
+    records = F.posexplode_outer(csv_text.split_records("block")).alias("place", "record")
+    record_no = F.expr(f"block_no * {RECORDS_PER_BLOCK} + place + 1")
+    return blocks.select("*", records).withColumns({"record_no": record_no, "raw": _raw_cells()})
+
+
 @cache
-def _cells_by_record() -> Column:
-    return F.transform(csv_text.split_records("block"), csv_text.split_cells)
-
-
-def _records(blocks: DataFrame) -> DataFrame:
-    raw = F.posexplode_outer(_cells_by_record()).alias("place_in_block", "raw")
-    return blocks.select(*_FILE_COLUMNS, "header.*", "block_no", raw).selectExpr(
-        *_FILE_COLUMNS,
-        f"{_RECORD_NO} AS record_no",
-        f"coalesce({_RECORD_NO}, 1) = 1 AS starts_file",
-        "names",
-        "types",
-        f"if({_RECORD_NO} > header_row, transform(named_at, i -> get(raw, i)), NULL) AS cells",
-        "required",
-        "identity_at",
-    )
+def _raw_cells() -> Column:
+    return csv_text.split_cells(F.col("record"))
+
+
+@cache
+def _cells_at(places: str) -> Column:
+    return F.transform(F.expr(places), lambda i: csv_text.unless_missing(F.get("raw", i)))
 
 
 @cache
 def _cleaning(zone: str | None) -> tuple[Column, Column]:
     def written(declared_type: Column, value: Column) -> Column:
-        return (
-            F.when(declared_type == DATETIME, written_instant(value["instant"]))
-            .when(declared_type == NUMERIC, written_amount(value["amount"]))
-            .otherwise(written_text(value["text"]))
+        return choose(
+            (declared_type == TEXT, written_text(value["text"])),
+            (declared_type == NUMERIC, written_amount(value["amount"])),
+            otherwise=written_instant(value["instant"]),
         )
 
     def identity(values: Column) -> Column:

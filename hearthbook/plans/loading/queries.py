@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthbook.jobs.load import backfill, load_statements, repair_cards
 from hearthbook.operators import history_audits
+from hearthbook.operators.account_rows import layout_columns, to_statement_columns
 from hearthbook.operators.duplicates import FINGERPRINT_KEY
 from hearthbook.operators.ledger import cash_ledger
 from hearthbook.sources import tables
-from hearthbook.sources.layouts import MAIN_CARD
+from hearthbook.sources.layouts import LAYOUTS, MAIN_CARD
 from hearthbook.sources.warehouse import Warehouse
 
 _LOADED_COLUMNS = ["file_id", "record_no", *FINGERPRINT_KEY, "tags"]
@@ -31,6 +32,15 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded.select(*_LOADED_COLUMNS, "seen_before")
 
 
+def typed_account_table(spark: SparkSession, data_dir: str, account: str = MAIN_CARD) -> DataFrame:
+    """Load the waiting statements, and show one account's typed rows under their printed names."""
+    source = Warehouse(spark, data_dir)
+    branch = source.branch(tables.ACCOUNT_SPECS)
+    load_statements(branch, source.read(tables.STATEMENT_FILES))
+    stored = branch.read(LAYOUTS[account].table)
+    return to_statement_columns(stored, account, layout_columns(account))
+
+
 def drop_folder_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work off the waiting files, and show what became of each."""
     source = Warehouse(spark, data_dir)

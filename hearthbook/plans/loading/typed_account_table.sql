@@ -1,0 +1,16 @@
+-- uses: ingest_statements dates_to_utc clean_amounts normalize_text
+SELECT household_id, unique_hash, tags, arrived_at AS created,
+       max(instant) FILTER (column_name = 'Date') AS "Date",
+       max(clean_value) FILTER (column_name = 'Description') AS "Description",
+       max(clean_value) FILTER (column_name = 'Card Member') AS "Card Member",
+       max(clean_value) FILTER (column_name = 'Account #') AS "Account #",
+       max(cells.amount) FILTER (column_name = 'Amount') AS "Amount",
+       max(clean_value) FILTER (column_name = 'Extended Details') AS "Extended Details",
+       max(clean_value) FILTER (column_name = 'Category') AS "Category"
+FROM ingest_statements
+JOIN statement_files USING (file_id, household_id)
+LEFT JOIN (
+    FROM dates_to_utc UNION ALL BY NAME FROM clean_amounts UNION ALL BY NAME FROM normalize_text
+) AS cells USING (file_id, record_no, account)
+WHERE account = 'amexcc'
+GROUP BY file_id, record_no, household_id, unique_hash, tags, arrived_at

@@ -10,7 +10,7 @@ from hearthbook.operators.accounts import transactions
 from hearthbook.operators.brands import brand_names
 from hearthbook.operators.enrichment import BATCH_SIZE, IS_PENDING
 from hearthbook.operators.ledger import cash_ledger
-from hearthbook.operators.merchants import stale_categories
+from hearthbook.operators.merchants import stale_categories, unseen_merchants
 from hearthbook.operators.reports import unlabelled_spend_ranking
 from hearthbook.operators.similar_names import similar_names
 from hearthbook.sources import tables
@@ -26,6 +26,13 @@ def merchant_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return known.union(jobs.refresh_merchants(branch).selectExpr(*MERCHANT_COLUMNS, "true"))
 
 
+def new_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview the merchants and categories that a refresh would add, without writing."""
+    warehouse = Warehouse(spark, data_dir)
+    seen = transactions(warehouse.read_each(tables.LEDGER_TABLES))
+    return unseen_merchants(seen, warehouse.read(MERCHANTS)).select("merchant_id", "tx_category")
+
+
 def merchant_name_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the merchants whose names differ only in white space, keeping their metadata."""
     merged = jobs.merge_merchant_spellings(Warehouse(spark, data_dir).branch(MERCHANTS))
@@ -46,6 +53,11 @@ def uncategorized_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     return unlabelled_spend_ranking(cash, warehouse.read(MERCHANTS))
 
 
+def pending_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List all merchants that still lack a place: what a full enrichment would pay for."""
+    return enrichment.pending_merchants(_merchants(spark, data_dir))
+
+
 def enrichment_next_batch(
     spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE
 ) -> DataFrame:

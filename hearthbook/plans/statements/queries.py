@@ -14,6 +14,17 @@ from hearthbook.sources.tables import REJECTED_ROWS, STATEMENT_FILES
 from hearthbook.sources.warehouse import Warehouse
 
 
+def account_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the waiting statements with the account that each belongs to, without opening them."""
+    routed = statements.route(Warehouse(spark, data_dir).read(STATEMENT_FILES))
+    return routed.where("account IS NOT NULL").drop("csv_text")
+
+
+def statement_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the statements that a load would refuse, with the reason."""
+    return statements.failed_files(*_inputs(spark, data_dir))
+
+
 def statement_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the statement files into numbered records of raw cells."""
     return statements.scan_records(Warehouse(spark, data_dir).read(STATEMENT_FILES))

@@ -69,18 +69,20 @@ class Warehouse:
                 ]
         return branch
 
-    def read(self, table: Table) -> DataFrame:
-        """The current rows of a table."""
+    def read(self, table: Table, *, superseded: bool = False) -> DataFrame:
+        """The current rows of a table, and on request those that upserts have ``superseded``."""
         parts = self.parts(table)
-        upserts = [part for part in parts[1:] if part.get("upsert")]
-        if not upserts:
+        upserts = [place for place, part in enumerate(parts) if place and part.get("upsert")]
+        if superseded or not upserts:
             return self._scan(parts, table.columns)
         versioned = {**table.columns, _VERSION: "bigint"}
-        newest = self._scan(upserts, versioned).groupBy(*table.key).agg(F.max(_VERSION).alias("_new"))
+        replaced = self._scan([parts[place] for place in upserts], versioned)
+        newest = replaced.groupBy(*table.key).agg(F.max(_VERSION).alias("_newest"))
         return (
-            lookup(self._scan(parts, versioned), newest, table.key)
-            .where(f"_new IS NULL OR {_VERSION} >= _new")
+            lookup(self._scan(parts[: upserts[-1]], versioned), newest, table.key)
+            .where(f"_newest IS NULL OR {_VERSION} >= _newest")
             .select(*table.columns)
+            .union(self._scan(parts[upserts[-1] :], table.columns))
         )
 
     def read_each(self, tables: Iterable[Table]) -> dict[Table, DataFrame]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hearthbook.jobs.load import load_statements
-from hearthbook.jobs.merchants import refresh_merchants
+from hearthbook.jobs.merchants import refresh_from_new_rows
 from hearthbook.operators.skew import lookup
 from hearthbook.operators.statements import route
 from hearthbook.sources import tables
@@ -34,7 +34,7 @@ def start_ingest(
     def load(arrived: DataFrame, _: int) -> None:
         load_statements(warehouse, arrived, **load_options)
         if refresh:
-            refresh_merchants(warehouse)
+            refresh_from_new_rows(warehouse)
 
     writes = [*tables.ACCOUNT_TABLES, tables.REJECTED_ROWS, tables.FILE_MANIFEST, tables.MERCHANTS]
     return start(warehouse, "ingest", files, load, every=every, writes=writes)
