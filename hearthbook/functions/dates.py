@@ -66,7 +66,7 @@ def utc_day(instant: str) -> Column:
 def local_date(instant: str, zone: str | None = None) -> Column:
     """The date of an instant in ``zone``, or by the month rule applied to its UTC month."""
     if zone is not None:
-        return utc_day(F.from_utc_timestamp(instant, zone))
+        return _day_of(F.unix_seconds(F.from_utc_timestamp(instant, zone)))
     return _day_of(F.unix_seconds(instant) - _rule_lag(utc_day(instant)))
 
 

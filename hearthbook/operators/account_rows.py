@@ -64,7 +64,8 @@ def to_stored_columns(records: DataFrame, *keep: str) -> DataFrame:
             f"get(values, stored_at[{number}]).{_VALUE_FIELDS[kind]} AS {name}"
             for number, (name, kind) in enumerate(_STORED_TYPES.items())
         ),
-        "map_from_entries(transform(other_at, i -> (names[i], values[i]))) AS other_cells",
+        """if(is_data, map_from_entries(transform(other_at, i -> (names[i], values[i]))), NULL)
+           AS other_cells""",
     )
 
 

@@ -7,19 +7,14 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions.text import fold_name
 from hearthbook.operators.accounts import live_rows
-from hearthbook.operators.graph import connected_components, nearest_sources
-from hearthbook.operators.skew import lookup
+from hearthbook.operators.graph import connected_components, nearest_sources, star_edges
 from hearthbook.sources.layouts import PEER_WALLET
 from hearthbook.sources.scratch import materialize
 
 
 def alias_clusters(merchants: DataFrame) -> DataFrame:
     """Group the merchants that are chained by a shared name, phone number or web address."""
-    members = _links(merchants)
-    # Tying each member of a link to the least one connects them with no pairs.
-    hubs = members.groupBy("link").agg(F.expr("min(node) AS a"), F.expr("count(*) AS n"))
-    edges = lookup(members, hubs.where("n > 1"), ["link"], "inner").where("a != node")
-    components = connected_components(edges.selectExpr("a", "node AS b"))
+    components = connected_components(star_edges(_links(merchants)))
     return (
         merchants.selectExpr("merchant_id AS node")
         .join(components, "node", "left")

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from functools import reduce
 from itertools import count
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.operators.skew import lookup
 from hearthbook.sources.scratch import materialize
 
+SMALL_COMPONENT = 1_000_000
+_NEAR_HOPS = 8
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the undirected edges (``a``, ``b``) with its ``component`` and ``size``.
@@ -50,17 +55,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return lookup(roots, components, ["leader"], "inner").drop("leader")
 
 
-def nearest_sources(members: DataFrame, sources: DataFrame) -> DataFrame:
+def nearest_sources(
+    members: DataFrame, sources: DataFrame, small_component: int = SMALL_COMPONENT
+) -> DataFrame:
     """Each ``node`` that can reach one of ``sources``, with the nearest ``source`` and ``hops``.
 
     ``members`` puts each ``node`` in any number of ``link`` groups, and two nodes of
     one group are one hop apart. Ties go to the least source. The search spreads one
     hop per step through the groups, so the pairs within a group are never listed.
+
+    What is still unreached after the first hops lies along thin chains, which would
+    take a step per link. The components of that rest with at most ``small_component``
+    memberships are finished in one task each, and only larger ones go on by steps.
     """
     members = materialize(members)
     levels = [materialize(sources.selectExpr("node", "node AS source", "0 AS hops"))]
+    far = []
     least = F.expr("min(source) AS source")
     for hops in count(1):
+        if hops == _NEAR_HOPS + 1:
+            unfinished = members.join(_union(levels[:-1]), "node", "anti")
+            rest = materialize(_with_components(materialize(unfinished)))
+            small = rest.where(f"count <= {small_component}")
+            far.append(_search_each_component(small, levels[-1]))
+            members = rest.where(f"count > {small_component}")
         offers = members.join(levels[-1], "node").groupBy("link").agg(least)
         # A neighbour of the last level that is not new lies in that level or the one before.
         known = _union(levels[-2:])
@@ -71,9 +89,41 @@ def nearest_sources(members: DataFrame, sources: DataFrame) -> DataFrame:
             .join(known, "node", "anti")
         )
         if reached.isEmpty():
-            return _union(levels)
+            return _union(levels + far)
         levels.append(reached)
 
 
+def star_edges(members: DataFrame) -> DataFrame:
+    """Edges that tie each ``node`` of a shared ``link`` to its least one, so with no pairs."""
+    hubs = members.groupBy("link").agg(F.expr("min(node) AS a"), F.expr("count(*) AS n"))
+    spokes = lookup(members, hubs.where("n > 1"), ["link"], "inner").where("a != node")
+    return spokes.selectExpr("a", "node AS b")
+
+
+def _with_components(members: DataFrame) -> DataFrame:
+    """The memberships of linked nodes, with their ``component`` and its ``count`` of them."""
+    placed = members.join(connected_components(star_edges(members)), "node")
+    return lookup(placed, placed.groupBy("component").count(), ["component"])
+
+
+def _search_each_component(members: DataFrame, frontier: DataFrame) -> DataFrame:
+    def search(component: pd.DataFrame) -> pd.DataFrame:
+        links, nodes = defaultdict(list), defaultdict(list)
+        for node, link in zip(component["node"], component["link"]):
+            links[node].append(link)
+            nodes[link].append(node)
+        starts = component.dropna().drop_duplicates("node").sort_values("source")
+        queue = list(zip(starts["node"], starts["source"], starts["hops"].astype(int)))
+        seen = set(starts["node"])
+        for node, source, hops in queue:
+            near = {other for link in links[node] for other in nodes.pop(link, ())} - seen
+            seen |= near
+            queue += [(other, source, hops + 1) for other in near]
+        return pd.DataFrame(queue[len(starts) :], columns=["node", "source", "hops"])
+
+    started = members.select("component", "node", "link").join(frontier, "node", "left")
+    return started.groupBy("component").applyInPandas(search, frontier.schema)
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(lambda one, other: one.unionByName(other), parts)

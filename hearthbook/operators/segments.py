@@ -83,5 +83,6 @@ def _cluster(profiles: DataFrame, n_segments: int, seed: int) -> DataFrame:
         .select("household_id", dense)
         .sortWithinPartitions("household_id")
     ).withColumn("features", array_to_vector(F.col("shares")))
-    model = KMeans(k=n_segments, seed=seed, maxIter=30, predictionCol="segment").fit(vectors)
-    return model.transform(vectors).select("household_id", "segment")
+    # The block solver fails when there are fewer distinct profiles than segments.
+    k_means = KMeans(k=n_segments, seed=seed, maxIter=30, solver="row", predictionCol="segment")
+    return k_means.fit(vectors).transform(vectors).select("household_id", "segment")

@@ -75,15 +75,16 @@ def blocks_by_arrival(files: DataFrame, specs: DataFrame) -> DataFrame:
 
 
 def records_of(blocks: DataFrame) -> DataFrame:
-    """The named records of blocks, in their order. Only those with ``is_data`` hold data.
+    """The named records of blocks, in their order. Only those with ``is_data`` have ``cells``.
 
     Each file, even one with an empty block, has exactly one row with ``starts_file``.
     """
+    is_data = F.expr("record_no > header_row")
     return _raw_records(blocks.select("*", "header.*")).withColumns(
         {
             "starts_file": F.expr("coalesce(record_no, 1) = 1"),
-            "is_data": F.expr("record_no > header_row"),
-            "cells": _cells_at("named_at"),
+            "is_data": is_data,
+            "cells": F.when(is_data, _cells_at("named_at")),
         }
     )
 
