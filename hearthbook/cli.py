@@ -44,7 +44,9 @@ def _configure(warehouse: Warehouse, args: Namespace) -> None:
 
 def _load(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Load one CSV file for one account."""
-    outcome = load.load_file(warehouse, args.file, args.account, args.household, **_options(args))
+    outcome = load.load_file(
+        warehouse, args.file, args.account, args.household, use_ignore_list=args.use_ignore_list
+    )
     row = outcome.first()
     if row is None or row.status != "loaded":
         raise SystemExit(f"{args.file} was not loaded: {row.failure if row else 'it is empty'}.")
@@ -54,7 +56,7 @@ def _load(warehouse: Warehouse, args: Namespace) -> DataFrame:
 def _backfill(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Load all files waiting in a drop folder, refresh the merchants, and list failed files."""
     files = read_drop_folder(warehouse.spark, args.drop_folder, args.household)
-    service.process_statements(warehouse, files, **_options(args))
+    service.process_statements(warehouse, files, use_ignore_list=args.use_ignore_list)
     failed = warehouse.read(FILE_MANIFEST).where("status = 'failed'")
     return failed.select("household_id", "file_path", "failure")
 
@@ -62,7 +64,11 @@ def _backfill(warehouse: Warehouse, args: Namespace) -> DataFrame:
 def _serve(warehouse: Warehouse, args: Namespace) -> None:
     """Backfill a drop folder, and then keep loading the files that arrive."""
     service.serve(
-        warehouse, args.drop_folder, household_id=args.household, every=args.every, **_options(args)
+        warehouse,
+        args.drop_folder,
+        household_id=args.household,
+        every=args.every,
+        use_ignore_list=args.use_ignore_list,
     ).awaitTermination()
 
 
@@ -100,10 +106,6 @@ def _query(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return named_queries()[args.name](warehouse.spark, args.warehouse)
 
 
-def _options(args: Namespace) -> dict:
-    return {"use_ignore_list": args.use_ignore_list, "zone": args.zone}
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hearthbook", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -121,7 +123,6 @@ def _parser() -> argparse.ArgumentParser:
         sub = command(name, run, *arguments, creates=True)
         sub.add_argument("--household", type=int, default=household, help="the files' owner")
         sub.add_argument("--use-ignore-list", action="store_true", help="drop listed fingerprints")
-        sub.add_argument("--zone", help="read dates in this time zone, not by the month rule")
         return sub
 
     command("configure", _configure, "rules", creates=True)

@@ -30,6 +30,8 @@ from hearthbook.sources.warehouse import Batch, Warehouse
 log = logging.getLogger(__name__)
 
 FILES_PER_BATCH = 100_000_000
+_MIN_ROWS_PER_TASK = 15_000
+_IS_REJECTED = f"(target = '{REJECTED_ROWS.name}')"
 _LAST_ROW_ID = "last_row_id"
 _FILE_KEY = list(FILE_MANIFEST.key)
 
@@ -76,21 +78,14 @@ def load_statements(
             log.info("No statement is waiting.")
             return warehouse.account_rows().limit(0)
 
-        rows = staged.drop("file")
-        rejected = rows.where(f"target = '{REJECTED_ROWS.name}'")
-        accepted = rows.where(f"target != '{REJECTED_ROWS.name}'")
-        if use_ignore_list:
-            accepted = drop_ignored(accepted, specs)
-        tagged = tag_repeats(accepted, warehouse.account_rows())
-        written = batch.append_each(
-            (*ACCOUNT_TABLES, REJECTED_ROWS),
-            tagged.unionByName(rejected, allowMissingColumns=True),
-            by="target",
-        )
+        rows = _tagged(staged.drop("file"), warehouse, specs if use_ignore_list else None)
+        # A small load is written by few tasks, so that it leaves few files.
+        rows = rows.coalesce(math.ceil(n_staged / _MIN_ROWS_PER_TASK))
+        written = batch.append_each((*ACCOUNT_TABLES, REJECTED_ROWS), rows, by="target")
         batch.upsert(FILE_MANIFEST, _manifest(staged, written))
         batch.marks[_LAST_ROW_ID] = last_id + n_staged
     log.info("Loaded statements up to row %d.", last_id + n_staged)
-    return written.where(f"target != '{REJECTED_ROWS.name}'").select(*ROW_COLUMNS)
+    return written.where(f"NOT {_IS_REJECTED}").select(*ROW_COLUMNS)
 
 
 def load_file(
@@ -165,11 +160,20 @@ def claim_new_rows(warehouse: Warehouse, batch: Batch, reader: str) -> Column |
     return row_id <= loaded if done is None else row_id.between(done + 1, loaded)
 
 
+def _tagged(rows: DataFrame, warehouse: Warehouse, ignore_lists: DataFrame | None) -> DataFrame:
+    """The rows to write. Rejected and ignored ones make no other row a repeat."""
+    accepted = rows.where(f"NOT {_IS_REJECTED}")
+    if ignore_lists is not None:
+        accepted = drop_ignored(accepted, ignore_lists)
+    tagged = tag_repeats(accepted, warehouse.account_rows())
+    return tagged.unionByName(rows.where(_IS_REJECTED), allowMissingColumns=True)
+
+
 def _manifest(staged: DataFrame, written: DataFrame) -> DataFrame:
     counts = written.groupBy(*_FILE_KEY).agg(
         F.expr("count(tags) AS n_rows"),
         F.expr(f"count_if(tags = '{DUPLICATE}') AS n_duplicates"),
-        F.expr(f"count_if(target = '{REJECTED_ROWS.name}') AS n_rejected"),
+        F.expr(f"count_if({_IS_REJECTED}) AS n_rejected"),
     )
     files = staged.where("file IS NOT NULL").selectExpr(
         *_FILE_KEY,

@@ -5,14 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hearthbook.jobs.load import last_row_id
+from hearthbook.jobs.load import claim_new_rows
 from hearthbook.operators.ledger import ledger, ledger_changes
 from hearthbook.sources.scratch import scratch_scope
 from hearthbook.sources.tables import LEDGER, LEDGER_TABLES, MERCHANTS
 from hearthbook.sources.warehouse import Warehouse
 
-_MERGED_UP_TO = "ledger_row_id"
-
 
 def store_ledger(warehouse: Warehouse, only: Column | None = None) -> None:
     """Write the ledger afresh, from all account rows or ``only`` those that pass a filter."""
@@ -41,11 +39,9 @@ def update_ledger(warehouse: Warehouse, *, rebuild: bool = False) -> None:
     Rows keep the category that they were stored with, so ``rebuild`` after changing
     the categories of known merchants.
     """
-    merged, loaded = warehouse.mark(_MERGED_UP_TO), last_row_id(warehouse)
-    if rebuild or merged is None:
-        store_ledger(warehouse)
-    elif loaded > merged:
-        merge_into_ledger(warehouse, F.col("row_id") > merged)
-    if loaded != merged:
-        with warehouse.batch() as batch:
-            batch.marks[_MERGED_UP_TO] = loaded
+    with warehouse.batch() as batch:
+        is_new = claim_new_rows(warehouse, batch, LEDGER.name)
+        if rebuild or not warehouse.has(LEDGER):
+            store_ledger(warehouse)
+        elif is_new is not None:
+            merge_into_ledger(warehouse, is_new)

@@ -21,6 +21,7 @@ _PUBLISHED_TABLES = (
     tables.PROVIDER_REPLIES,
     tables.FILE_MANIFEST,
     tables.REJECTED_ROWS,
+    tables.LEDGER,
 )
 
 

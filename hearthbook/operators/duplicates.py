@@ -12,7 +12,7 @@ from hearthbook.functions.fingerprint import (
     written_text,
 )
 from hearthbook.functions.text import clean_text
-from hearthbook.operators.skew import salted_lookup
+from hearthbook.operators.skew import lookup, salted_lookup
 from hearthbook.sources.layouts import MAIN_CARD
 from hearthbook.sources.scratch import materialize
 
@@ -31,7 +31,8 @@ def tag_repeats(rows: DataFrame, history: DataFrame) -> DataFrame:
     rows themselves are not shuffled.
     """
     incoming = rows.select(*FINGERPRINT_KEY, "row_id")
-    stored = history.select(*FINGERPRINT_KEY).join(incoming, FINGERPRINT_KEY, "semi")
+    asked = incoming.drop("row_id").distinct()
+    stored = lookup(history.select(*FINGERPRINT_KEY), asked, FINGERPRINT_KEY, "semi")
     repeats = (
         incoming.unionByName(stored, allowMissingColumns=True)
         .groupBy(*FINGERPRINT_KEY)

@@ -50,10 +50,15 @@ def next_batch(merchants: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
 
 
 def pack_requests(pending: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
-    """Pack merchants, by name, into requests of ``batch_size`` ``names``; the last may be short."""
+    """Pack merchants, by name, into requests of ``batch_size`` ``names`` with their ``prompt``.
+
+    Only the last request may be short.
+    """
     numbered, _ = number_rows(pending.orderBy("merchant_id"), "place")
-    return numbered.groupBy(F.expr(f"place DIV {batch_size} + 1 AS request_id")).agg(
-        F.expr("sort_array(collect_list(merchant_id)) AS names")
+    return (
+        numbered.groupBy(F.expr(f"place DIV {batch_size} + 1 AS request_id"))
+        .agg(F.expr("sort_array(collect_list(merchant_id)) AS names"))
+        .withColumn("prompt", request_text("names"))
     )
 
 

@@ -120,12 +120,14 @@ def ledger_changes(rows: AccountRows, merchants: DataFrame, is_new: Column) -> D
     return entries.drop("order_row_id").withColumn("tx_date", local_date("tx_date"))
 
 
-def cash_ledger(rows: AccountRows, merchants: DataFrame | None = None) -> DataFrame:
+def cash_ledger(
+    rows: AccountRows, merchants: DataFrame | None = None, *, zone: str | None = None
+) -> DataFrame:
     """The ledger fit for sums: no order items, which cancel their charges, and each row once.
 
     Without ``merchants`` there is no ``tx_category``, and no join.
     """
-    cash = transactions(rows, CASH_ACCOUNTS).withColumn("tx_date", local_date("tx_date"))
+    cash = transactions(rows, CASH_ACCOUNTS).withColumn("tx_date", local_date("tx_date", zone))
     columns = "source_account row_id household_id account tx_date tx_merchant tx_amount".split()
     if merchants is None:
         return cash.select(*columns)

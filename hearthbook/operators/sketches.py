@@ -1,4 +1,7 @@
-"""Estimates from small summaries, for questions whose exact answer needs a large shuffle."""
+"""Estimates from small summaries, for questions whose exact answer needs a large shuffle.
+
+Large sketches are merged in two levels, so that no task receives one from every other.
+"""
 
 from __future__ import annotations
 
@@ -14,6 +17,7 @@ from hearthbook.operators.reports import SHOWN_CATEGORY
 # A KLL sketch of this size misses a rank by less than 0.1%.
 _QUANTILE_SKETCH_SIZE = 4096
 _UNITS_PER_DOLLAR = 10_000
+_MERGE_GROUP = "spark_partition_id() DIV 512 AS merge_group"
 
 
 def monthly_reach(cash: DataFrame) -> DataFrame:
@@ -48,12 +52,12 @@ def spend_quantiles(cash: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -
     )
     return (
         outflows(cash)
-        .groupBy(F.expr(SHOWN_CATEGORY))
-        .agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr(f"kll_sketch_agg_bigint({units}, {_QUANTILE_SKETCH_SIZE}) AS sketch"),
-        )
-        .selectExpr("category", "n_rows", *quantiles)
+        .selectExpr(SHOWN_CATEGORY, _MERGE_GROUP, "spend")
+        .groupBy("category", "merge_group")
+        .agg(F.expr(f"kll_sketch_agg_bigint({units}, {_QUANTILE_SKETCH_SIZE}) AS sketch"))
+        .groupBy("category")
+        .agg(F.expr(f"kll_merge_agg_bigint(sketch, {_QUANTILE_SKETCH_SIZE}) AS sketch"))
+        .selectExpr("category", "kll_sketch_get_n_bigint(sketch) AS n_rows", *quantiles)
     )
 
 
@@ -64,9 +68,15 @@ def frequent_merchants(cash: DataFrame, min_share: float = 0.002) -> DataFrame:
     less than a quarter of ``min_share``. Only the sketches are merged.
     """
     n_reported, n_tracked = math.ceil(2 / min_share), math.ceil(12 / min_share)
+    sketch = f"approx_top_k_accumulate(tx_merchant, {n_tracked})"
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {n_tracked}), {n_reported})"
     return (
         cash.where("tx_merchant IS NOT NULL")
-        .selectExpr(f"approx_top_k(tx_merchant, {n_reported}, {n_tracked}) AS top", "count(*) AS n")
+        .selectExpr("tx_merchant", _MERGE_GROUP)
+        .groupBy("merge_group")
+        .agg(F.expr(f"{sketch} AS sketch"), F.expr("count(*) AS n"))
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"{top} AS top"), F.expr("sum(n) AS n"))
         .selectExpr("inline(top) AS (tx_merchant, approx_rows)", "n")
         .where(f"approx_rows >= {0.75 * min_share}D * n")
         .drop("n")
