@@ -32,7 +32,7 @@ def with_stored_places(blocks: DataFrame) -> DataFrame:
     by_account = ", ".join(f"'{name}', map({', '.join(pairs)})" for name, pairs in entries.items())
     stored_as = f"""zip_with(header.types, header.names,
         (kind, name) -> map({by_account})[account][concat(kind, ' ', name)])"""
-    places = (f"int(array_position(stored_as, {number})) - 1" for number in range(len(_STORED_NAMES)))
+    places = (f"int(array_position(stored_as, {i})) - 1" for i in range(len(_STORED_NAMES)))
     return blocks.selectExpr("*", f"{stored_as} AS stored_as").selectExpr(
         "*",
         f"array({', '.join(places)}) AS stored_at",
@@ -47,12 +47,13 @@ def to_stored_columns(records: DataFrame, *keep: str) -> DataFrame:
     ``target`` names the table, and is null for a row that is no data record.
     ``keep`` are further SQL expressions to select.
     """
-    tables = " ".join(f"WHEN '{name}' THEN '{layout.table.name}'" for name, layout in LAYOUTS.items())
+    tables = [f"WHEN '{name}' THEN '{layout.table.name}'" for name, layout in LAYOUTS.items()]
     return records.selectExpr(
         *keep,
         f"""CASE WHEN is_data IS NOT TRUE THEN NULL
                  WHEN size(missing_columns) > 0 THEN '{REJECTED_ROWS.name}'
-                 ELSE CASE account {tables} ELSE '{OTHER_ROWS.name}' END END AS target""",
+                 ELSE CASE account {" ".join(tables)} ELSE '{OTHER_ROWS.name}' END
+            END AS target""",
         "file_id",
         "record_no",
         "household_id",

@@ -123,12 +123,12 @@ def audit_replies(replies: DataFrame) -> DataFrame:
 def _call_once(unfinished: DataFrame, provider: Provider) -> DataFrame:
     """The requests after one more call each. ``status`` is null for those that go on."""
     calls = unfinished.selectExpr("request_id", "n_calls + 1 AS call_no", "names", "attempts_used")
-    judged = with_columns_once(
+    checked = with_columns_once(
         provider(calls.withColumn("prompt", request_text("names"))),
         is_usable=parse_reply("reply_text").isNotNull(),
         is_cut_off=~F.coalesce(is_bracketed("reply_text"), F.lit(True)),
     )
-    return judged.selectExpr(
+    return checked.selectExpr(
         "* EXCEPT (prompt, names, attempts_used)",
         "names AS requested",
         "slice(names, 1, size(names) - int(is_cut_off)) AS names",

@@ -6,7 +6,7 @@ Names are compared only within small buckets, and each candidate pair is verifie
 2. MinHash bands (Broder 1997) put a pair at the threshold into a common bucket
    with a chance of 98%, and a closer pair more surely.
 3. A bucket that common words have filled is split again by its members' rarest
-   trigrams. This is the filter of Chaudhuri et al. (2006), which loses no pair.
+   trigrams. This is the filter of Xiao et al. (2008), which loses no pair.
 """
 
 from __future__ import annotations
@@ -36,15 +36,8 @@ def similar_names(
         raise ValueError("The threshold must lie between 0 and 1.")
     names = materialize(_with_trigrams(merchants))
     forms = materialize(_rarest_first(names.select("form", "trigrams").distinct()))
-    buckets = materialize(_buckets(forms, threshold, full_bucket))
+    candidates = _candidates(materialize(_buckets(forms, threshold, full_bucket)), threshold)
 
-    candidates = (
-        pair_join(_side(buckets, "a", "bucket"), _side(buckets, "b", "bucket"), ["bucket"])
-        .where("form_a < form_b")
-        .where(f"least(size_a, size_b) >= {threshold - _SLACK}D * greatest(size_a, size_b)")
-        .select("form_a", "form_b")
-        .distinct()
-    )
     shared = "size(array_intersect(trigrams_a, trigrams_b))"
     close = (
         candidates.join(_side(forms, "a"), "form_a")
@@ -107,15 +100,34 @@ def _buckets(forms: DataFrame, threshold: float, full_bucket: int) -> DataFrame:
     shared = banded.groupBy("bucket").count().where("count > 1")
     members = lookup(banded, shared, ["bucket"], "inner")
 
-    # Two sets at the threshold share one of this many of the rarest trigrams of each.
-    n_rarest = f"size - CAST(ceil({threshold - _SLACK}D * size) AS int) + 1"
-    refined = (
+    # If two sets reach the threshold, their rarest common trigram has at least these
+    # shares of the larger and of the smaller set at or after it.
+    of_larger, of_smaller = threshold - _SLACK, 2 * threshold / (1 + threshold) - _SLACK
+    split = (
         members.where(f"count > {full_bucket}")
         .join(forms, "form")
-        .selectExpr("bucket", "form", "size", f"explode(slice(trigrams, 1, {n_rarest})) AS rare")
-        .selectExpr("xxhash64(bucket, rare)", "form", "size")
+        .selectExpr("bucket", "form", "size", "posexplode(trigrams) AS (place, trigram)")
+        .where(f"size - place >= {of_larger}D * size")
+        .selectExpr(
+            "xxhash64(bucket, trigram) AS bucket",
+            "form",
+            "size",
+            f"size - place >= {of_smaller}D * size AS may_be_smaller",
+        )
+    )
+    whole = members.where(f"count <= {full_bucket}")
+    return split.union(whole.selectExpr("bucket", "form", "size", "true"))
+
+
+def _candidates(buckets: DataFrame, threshold: float) -> DataFrame:
+    smaller = _side(buckets.where("may_be_smaller"), "a", "bucket")
+    return (
+        pair_join(smaller, _side(buckets, "b", "bucket"), ["bucket"])
+        .where("size_a < size_b OR size_a = size_b AND form_a < form_b")
+        .where(f"size_a >= {threshold - _SLACK}D * size_b")
+        .select("form_a", "form_b")
+        .distinct()
     )
-    return members.where(f"count <= {full_bucket}").select("bucket", "form", "size").union(refined)
 
 
 def _side(rows: DataFrame, suffix: str, *unchanged: str) -> DataFrame:

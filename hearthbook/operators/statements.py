@@ -1,6 +1,6 @@
 """From statement files to named, typed and fingerprinted records.
 
-The stages are files, blocks and records. A file is judged as a whole and cut into
+The stages are files, blocks and records. A file is checked as a whole and cut into
 small blocks of records. Blocks are shuffled, so that the costly cell work is
 spread evenly even if a few files hold most of the records.
 """

@@ -22,7 +22,8 @@ _MID_2024 = datetime(2024, 7, 1, tzinfo=timezone.utc)
 def all_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger: fourteen account layouts as one categorised list in time order."""
     warehouse = Warehouse(spark, data_dir)
-    return ledger.ledger(warehouse.read_each(tables.LEDGER_TABLES), warehouse.read(tables.MERCHANTS))
+    rows = warehouse.read_each(tables.LEDGER_TABLES)
+    return ledger.ledger(rows, warehouse.read(tables.MERCHANTS))
 
 
 def cash_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

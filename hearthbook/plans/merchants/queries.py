@@ -118,9 +118,9 @@ def merchant_enrichment(
     """Enrich all pending merchants through ``provider``, by default from the logged answers."""
     branch = Warehouse(spark, data_dir).branch(MERCHANTS, PROVIDER_REPLIES)
     provider = provider or providers.from_logged_answers(branch.read(PROVIDER_REPLIES))
-    enriched = jobs.enrich_merchants(branch, provider).selectExpr("merchant_id", "'enriched' AS done")
+    done = jobs.enrich_merchants(branch, provider).selectExpr("merchant_id", "'enriched' AS done")
     outcome = f"coalesce(done, if({IS_PENDING}, 'unanswered', 'not_pending')) AS outcome"
-    merchants = branch.read(MERCHANTS).join(enriched, "merchant_id", "left")
+    merchants = branch.read(MERCHANTS).join(done, "merchant_id", "left")
     return merchants.selectExpr(*MERCHANT_COLUMNS, outcome)
 
 

@@ -49,7 +49,8 @@ def clean_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dates_to_utc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the date cells, in their mixed styles, as UTC instants by the month rule."""
-    return _filled_cells(spark, data_dir, DATETIME).withColumn("instant", parse_instant("raw_value"))
+    dates = _filled_cells(spark, data_dir, DATETIME)
+    return dates.withColumn("instant", parse_instant("raw_value"))
 
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:

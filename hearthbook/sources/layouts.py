@@ -156,7 +156,8 @@ LAYOUTS = {
         label="account_name",
         merchant="original_description",
         amount="if(tx_type = 'debit', -amount, amount)",
-        note="trim(concat_ws(', ', nvl(description, ''), nullif(label_text, ''), nullif(note, '')))",
+        note="""trim(concat_ws(
+            ', ', nvl(description, ''), nullif(label_text, ''), nullif(note, '')))""",
     ),
     MARKETPLACE: Layout(
         tables.ORDER_ROWS,

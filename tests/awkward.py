@@ -18,7 +18,9 @@ NAMES = [
     "\uffee", "\U0001f600", "unknown shop", "", None,
 ]
 CATEGORIES = ["AMAZON", "Food", "Food, Drink", "Drink", "", None]
+PLACES = [None, None, None, "", "X"]
 AMOUNTS = ["5", "5", "5", "-5", "-5", "10", "-10", "0", "0.0001", "900", None]
+PATHS = ["{}/a.csv"] * 9 + ["{}/b c+%.CSV", "{}/2025/a.csv", "{}.csv", "{}/a.txt"]
 CELLS = {
     DATETIME: [
         "1/15/2024", "01/15/2024", "1/15/24", " 2024-01-15 ", "2024-03-10T02:30:00",
@@ -117,7 +119,7 @@ def _files(rng):
     files = []
     for file_id in rng.sample(range(1, 999), 150):
         account = rng.choice(["amexcc"] * 6 + list(LAYOUTS))
-        path = rng.choice(["{}/a.csv"] * 9 + ["{}/b c+%.CSV", "{}/2025/a.csv", "{}.csv", "{}/a.txt"])
+        path = rng.choice(PATHS)
         file = {"file_path": path.format(account), "csv_text": _csv_text(rng, account)}
         if files and rng.random() < 0.15:
             file = rng.choice(files)
@@ -150,7 +152,7 @@ def _merchants(rng):
     return [
         {
             "merchant_id": name,
-            **{key: rng.choice([None, None, None, "", "X"]) for key in ("city", "region", "country")},
+            **{key: rng.choice(PLACES) for key in ("city", "region", "country")},
             "phone_number": rng.choice([None, "-", *(f"({rng.randrange(25)})" for _ in range(6))]),
             "url": rng.choice([None, "", "7", *(f"{c}{rng.randrange(25)}" for c in "ÉéÉé")]),
             "category": rng.choice(CATEGORIES + [None] * 25),
@@ -171,8 +173,8 @@ def _replies(rng):
         ]
         text = json.dumps(items, indent=rng.choice([None, 1]))
         broken = [
-            None, text[:-1], f" {text}", f"{text} []", '[{"city": null}]', '[{"city": 1}]', "[null]",
-            "[[]]", '[{"city": "a",}]', '[{"x": NaN}]', "[{'city': 'a'}]", "{}", "",
+            None, text[:-1], f" {text}", f"{text} []", '[{"city": null}]', '[{"city": 1}]',
+            "[null]", "[[]]", '[{"city": "a",}]', '[{"x": NaN}]', "[{'city': 'a'}]", "{}", "",
         ]
         odd = ['[{"merchant": 1, "merchant": "m1", "x": [null]}]']
         reply = {

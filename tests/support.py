@@ -36,9 +36,6 @@ def local_session(checkpoint_dir):
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.checkpoint.dir": str(checkpoint_dir),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-            ),
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
         }

@@ -4,7 +4,6 @@ from datetime import date
 from decimal import Decimal
 
 import pyarrow as pa
-from pyspark.sql import functions as F
 
 from hearthbook.functions.dates import local_date, parse_instant, utc_stamp
 from hearthbook.functions.fingerprint import written_amount
@@ -30,7 +29,8 @@ def test_amounts(spark):
         "0" * 60 + "7." + "4" * 60: "7.4444",
         "99999999999999.99994": "99999999999999.9999",
     }
-    unreadable = ["12.30-", "-", ".", "1.2.3", "--1", "", "\u0661\u0662", "99999999999999.99995", "9" * 60]
+    unreadable = ["12.30-", "-", ".", "1.2.3", "--1", "", "\u0661\u0662"]
+    unreadable += ["99999999999999.99995", "9" * 60]
     expected = {text: Decimal(amount) for text, amount in readable.items()}
     check(spark, parse_amount("value"), expected | dict.fromkeys(unreadable))
 
@@ -75,8 +75,12 @@ def test_dates_in_a_true_zone(spark):
 
 
 def test_local_dates(spark):
-    by_rule = {at("2024-04-01T03:59"): date(2024, 3, 31), at("2024-11-01T04:30"): date(2024, 10, 31)}
-    check(spark, local_date("value"), by_rule | {at("1969-12-31T04:59"): date(1969, 12, 30)})
+    by_rule = {
+        at("2024-04-01T03:59"): date(2024, 3, 31),
+        at("2024-11-01T04:30"): date(2024, 10, 31),
+        at("1969-12-31T04:59"): date(1969, 12, 30),
+    }
+    check(spark, local_date("value"), by_rule)
     in_zone = {at("2024-11-01T04:30"): date(2024, 11, 1)}
     check(spark, local_date("value", "America/New_York"), in_zone)
 

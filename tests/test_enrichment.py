@@ -82,7 +82,8 @@ def test_an_older_or_repeated_reply_changes_nothing(spark, warehouse):
 
 
 def test_merging_spellings_twice_keeps_the_table_and_the_renames(warehouse):
-    store_merchants(warehouse, {"merchant_id": "A B", "url": ""}, {"merchant_id": "A  B", "url": "u"})
+    tidy, spaced = {"merchant_id": "A B", "url": ""}, {"merchant_id": "A  B", "url": "u"}
+    store_merchants(warehouse, tidy, spaced)
     for _ in range(2):
         merge_merchant_spellings(warehouse)
         assert rows_of(warehouse.read(MERCHANTS), "merchant_id", "url") == [("A B", "u")]

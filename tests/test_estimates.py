@@ -16,14 +16,16 @@ def exact(data_dir, text):
 
 
 def gain_over_commonest(labels_and_guesses):
-    judged = [(label, guess) for label, guess in labels_and_guesses if label]
-    commonest = max(Counter(label for label, _ in judged).values())
-    return (sum(label == guess for label, guess in judged) - commonest) / len(judged)
+    known = [(label, guess) for label, guess in labels_and_guesses if label]
+    commonest = max(Counter(label for label, _ in known).values())
+    return (sum(label == guess for label, guess in known) - commonest) / len(known)
 
 
 def test_the_screen_misses_no_stored_row(spark, sample_dir):
-    truth = sorted(exact(sample_dir, "SELECT file_id, record_no, seen_before FROM ({incremental_ingest})"))
-    found = rows_of(queries.seen_before_screen(spark, sample_dir), "file_id", "record_no", "maybe_seen")
+    text = "SELECT file_id, record_no, seen_before FROM ({incremental_ingest})"
+    truth = sorted(exact(sample_dir, text))
+    screened = queries.seen_before_screen(spark, sample_dir)
+    found = rows_of(screened, "file_id", "record_no", "maybe_seen")
     assert [row[:2] for row in found] == [row[:2] for row in truth]
     verdicts = Counter((true[2], maybe[2]) for true, maybe in zip(truth, found))
     assert verdicts[True, True] and not verdicts[True, False]
@@ -47,7 +49,8 @@ def test_the_screen_stays_small_and_sharp_when_extended_a_hundredfold(spark):
 def test_merchant_reach(spark, awkward_dir):
     truth = exact(
         awkward_dir,
-        """SELECT tx_merchant, coalesce(tx_year::TEXT, 'all'), count(*), count(DISTINCT household_id)
+        """SELECT tx_merchant, coalesce(tx_year::TEXT, 'all'), count(*),
+                  count(DISTINCT household_id)
            FROM ({outflows}) WHERE tx_merchant IS NOT NULL AND tx_date IS NOT NULL
            GROUP BY tx_merchant, ROLLUP (tx_year)""",
     )
@@ -77,7 +80,7 @@ def test_quantiles_of_small_categories_are_exact(spark, awkward_dir):
 
 def test_frequent_merchants_among_many_more_names_than_the_sketch_holds(spark):
     name = """CASE WHEN id % 3 = 0 THEN '' WHEN id % 498 = 1 THEN 'frequent'
-                   WHEN id % 1002 = 2 THEN 'rare' WHEN id % 3 = 1 THEN string(id) ELSE hex(-id) END"""
+                   WHEN id % 1002 = 2 THEN 'rare' ELSE string(id) END"""
     cash = spark.range(0, 300_000, 1, 8).selectExpr(f"{name} AS tx_merchant")
     found = dict(tuples(sketches.frequent_merchants(cash)))
     assert found == pytest.approx({"": 100_000, "frequent": 603}, abs=300)

@@ -86,7 +86,8 @@ def test_a_stopped_backfill_resumes_without_loading_a_file_twice(spark, warehous
     load.backfill(warehouse, files)
     assert load.load_statements(warehouse, files).isEmpty()
 
-    assert rows_of(warehouse.read(FILE_MANIFEST), "file_id", "status", "n_rows", "n_duplicates") == [
+    manifest = warehouse.read(FILE_MANIFEST)
+    assert rows_of(manifest, "file_id", "status", "n_rows", "n_duplicates") == [
         (1, "loaded", 3, 1),
         (2, "failed", 0, 0),
         (3, "loaded", 3, 3),

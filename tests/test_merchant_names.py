@@ -2,7 +2,9 @@
 
 import random
 from itertools import combinations
+from string import ascii_lowercase
 
+from hearthbook.operators import similar_names as similarity
 from hearthbook.operators.brands import brand_names
 from hearthbook.operators.similar_names import similar_names
 from hearthbook.plans.merchants import queries
@@ -30,7 +32,8 @@ def test_similar_names_in_the_sample(spark, sample_dir):
 
 def test_splitting_full_buckets_loses_no_pair(spark):
     rng = random.Random(2)
-    names = {f"{''.join(rng.choices('abc', k=6))} pizza downtown" for _ in range(150)}
+    brands = ("".join(rng.choices("abc", k=rng.randrange(9))) for _ in range(150))
+    names = {f"{brand} pizza downtown" for brand in brands}
     names |= {"", "ab", "AB", "abab", "BABA", " a\n b", "A B", "\U0001f600ab", "\U0001f600AB"}
     merchants = frame(spark, MERCHANTS, [{"merchant_id": name} for name in names])
     split, unsplit = (rows_of(similar_names(merchants, full_bucket=size)) for size in (1, 1000))
@@ -38,6 +41,23 @@ def test_splitting_full_buckets_loses_no_pair(spark):
     assert_finds_similar_pairs(split, names)
 
 
+def test_a_split_bucket_does_not_pair_names_that_share_only_a_stem(spark, monkeypatch):
+    rng = random.Random(4)
+    names = {f"big marketplace no {''.join(rng.choices(ascii_lowercase, k=6))}" for _ in range(800)}
+    compared = []
+    candidates = similarity._candidates
+
+    def counted(*arguments):
+        compared.append(candidates(*arguments))
+        return compared[0]
+
+    monkeypatch.setattr(similarity, "_candidates", counted)
+    merchants = frame(spark, MERCHANTS, [{"merchant_id": name} for name in names])
+    assert tuples(similar_names(merchants, full_bucket=1))
+    tails = [set(zip(name[-7:], name[-6:], name[-5:])) for name in names]
+    assert compared[0].count() <= sum(bool(a & b) for a, b in combinations(tails, 2))
+
+
 def test_merchant_text_is_split_into_its_parts(spark, tmp_path):
     expected = {
         "MCBURGER #012  NEW HAVEN CT": ("McBurger", "12", "New Haven", "CT", None, False),
@@ -64,7 +84,7 @@ def test_brands_agree_with_aggregator_names_that_were_held_out(spark, sample_dir
     warehouse = Warehouse(spark, sample_dir)
     tidied = warehouse.read(AGGREGATOR_ROWS)
     brands = brand_names(warehouse.read(MERCHANTS), tidied.limit(0))
-    shortened = tidied.where("description != '' AND upper(description) != upper(original_description)")
-    truth = shortened.selectExpr("original_description AS merchant_id", "description").distinct()
-    [(agreement,)] = tuples(brands.join(truth, "merchant_id").selectExpr("avg(int(brand = description))"))
-    assert agreement >= 0.85
+    is_shortened = "description != '' AND upper(description) != upper(original_description)"
+    truth = tidied.where(is_shortened).selectExpr("original_description", "description").distinct()
+    compared = brands.join(truth.toDF("merchant_id", "description"), "merchant_id")
+    assert compared.selectExpr("avg(int(brand = description))").first()[0] >= 0.85

@@ -23,7 +23,8 @@ def read_with_csv_module(text):
 
 def test_random_text_splits_like_the_csv_module(spark):
     rng = random.Random(3)
-    texts = ["a,b,c\n" + "".join(rng.choices('xé,""\n\r', k=rng.randrange(14))) for _ in range(1400)]
+    bodies = ("".join(rng.choices('xé,""\n\r', k=rng.randrange(14))) for _ in range(1400))
+    texts = [f"a,b,c\n{body}" for body in bodies]
     files = statement_files(spark, *(statement(n, "a/f.csv", text) for n, text in enumerate(texts)))
     expected = [
         (file_id, record_no, cells)
