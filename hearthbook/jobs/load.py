@@ -31,7 +31,7 @@ log = logging.getLogger(__name__)
 
 FILES_PER_BATCH = 100_000_000
 _MIN_ROWS_PER_TASK = 15_000
-_IS_REJECTED = f"(target = '{REJECTED_ROWS.name}')"
+_IS_ACCEPTED = f"(target != '{REJECTED_ROWS.name}')"
 _LAST_ROW_ID = "last_row_id"
 _FILE_KEY = list(FILE_MANIFEST.key)
 
@@ -66,26 +66,23 @@ def load_statements(
     specs = account_specs(warehouse)
     with scratch_scope(), warehouse.batch() as batch:
         pending = pending_files(warehouse, spread(files, "file_id"))
-        blocks = statements.blocks_by_arrival(pending, specs)
-        records = statements.records_of(with_stored_places(blocks))
-        shaped = to_stored_columns(
-            statements.with_fingerprints(records, zone),
-            "if(starts_file, struct(file_path, failure, names, types), NULL) AS file",
-        )
         last_id = last_row_id(warehouse)
-        staged, n_staged = number_rows(shaped, "row_id", start=last_id + 1)
+        staged, n_staged = number_rows(_parsed(pending, specs, zone), "row_id", start=last_id + 1)
         if not n_staged:
             log.info("No statement is waiting.")
             return warehouse.account_rows().limit(0)
 
-        rows = _tagged(staged.drop("file"), warehouse, specs if use_ignore_list else None)
+        rows = staged.where("target IS NOT NULL").drop("file")
+        if use_ignore_list:
+            rows = drop_ignored(rows, specs, among=_IS_ACCEPTED)
+        rows = tag_repeats(rows, warehouse.account_rows(), counted=_IS_ACCEPTED)
         # A small load is written by few tasks, so that it leaves few files.
         rows = rows.coalesce(math.ceil(n_staged / _MIN_ROWS_PER_TASK))
         written = batch.append_each((*ACCOUNT_TABLES, REJECTED_ROWS), rows, by="target")
         batch.upsert(FILE_MANIFEST, _manifest(staged, written))
         batch.marks[_LAST_ROW_ID] = last_id + n_staged
     log.info("Loaded statements up to row %d.", last_id + n_staged)
-    return written.where(f"NOT {_IS_REJECTED}").select(*ROW_COLUMNS)
+    return written.where(_IS_ACCEPTED).select(*ROW_COLUMNS)
 
 
 def load_file(
@@ -160,20 +157,19 @@ def claim_new_rows(warehouse: Warehouse, batch: Batch, reader: str) -> Column |
     return row_id <= loaded if done is None else row_id.between(done + 1, loaded)
 
 
-def _tagged(rows: DataFrame, warehouse: Warehouse, ignore_lists: DataFrame | None) -> DataFrame:
-    """The rows to write. Rejected and ignored ones make no other row a repeat."""
-    accepted = rows.where(f"NOT {_IS_REJECTED}")
-    if ignore_lists is not None:
-        accepted = drop_ignored(accepted, ignore_lists)
-    tagged = tag_repeats(accepted, warehouse.account_rows())
-    return tagged.unionByName(rows.where(_IS_REJECTED), allowMissingColumns=True)
+def _parsed(files: DataFrame, specs: DataFrame, zone: str | None) -> DataFrame:
+    """All records as stored rows, in arrival order. A file's first row describes the ``file``."""
+    blocks = with_stored_places(statements.blocks_by_arrival(files, specs))
+    records = statements.with_fingerprints(statements.records_of(blocks), zone)
+    file = "if(starts_file, struct(file_path, failure, names, types), NULL) AS file"
+    return to_stored_columns(records, file)
 
 
 def _manifest(staged: DataFrame, written: DataFrame) -> DataFrame:
     counts = written.groupBy(*_FILE_KEY).agg(
-        F.expr("count(tags) AS n_rows"),
-        F.expr(f"count_if(tags = '{DUPLICATE}') AS n_duplicates"),
-        F.expr(f"count_if({_IS_REJECTED}) AS n_rejected"),
+        F.expr(f"count_if({_IS_ACCEPTED}) AS n_rows"),
+        F.expr(f"count_if({_IS_ACCEPTED} AND tags = '{DUPLICATE}') AS n_duplicates"),
+        F.expr(f"count_if(NOT {_IS_ACCEPTED}) AS n_rejected"),
     )
     files = staged.where("file IS NOT NULL").selectExpr(
         *_FILE_KEY,

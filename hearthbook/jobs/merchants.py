@@ -79,13 +79,13 @@ def enrich_merchants(
     merchant without one stays pending.
     """
     with scratch_scope(), warehouse.batch() as batch:
-        merchants = warehouse.read(MERCHANTS)
+        merchants, logged = warehouse.read(MERCHANTS), warehouse.read(PROVIDER_REPLIES)
         pending = enrichment.pending_merchants(merchants)
         if budget is not None:
-            pending = pending.orderBy("merchant_id").limit(budget)
+            pending = enrichment.least_asked(pending, logged, budget)
         calls = enrichment.fetch(enrichment.pack_requests(pending, batch_size), provider).calls
 
-        log = _as_log(calls, warehouse.read(PROVIDER_REPLIES), batch_size + MAX_ATTEMPTS)
+        log = _as_log(calls, logged, batch_size + MAX_ATTEMPTS)
         answers = enrichment.parse_answers(batch.append(PROVIDER_REPLIES, log))
         asked = answers.where("array_contains(requested, merchant_id)")
         return batch.upsert(MERCHANTS, enrichment.updated_merchants(merchants, asked))

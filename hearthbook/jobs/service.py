@@ -44,10 +44,13 @@ def serve(
     *,
     household_id: int | None = None,
     every: str | None = "30 seconds",
-    **load_options,
+    **options,
 ) -> StreamingQuery:
-    """Work off the drop folder's backlog, and then keep loading files as they arrive."""
+    """Work off the drop folder's backlog, and then keep loading files as they arrive.
+
+    The ``options`` are those of ``process_statements``.
+    """
     waiting = read_drop_folder(warehouse.spark, drop_folder, household_id)
-    process_statements(warehouse, waiting, **load_options)
+    process_statements(warehouse, waiting, **options)
     arriving = watch_drop_folder(warehouse.spark, drop_folder, household_id)
-    return start_ingest(warehouse, arriving, refresh=True, every=every, **load_options)
+    return start_ingest(warehouse, arriving, refresh=True, every=every, **options)

@@ -22,15 +22,16 @@ ACCOUNT_KEY = ["household_id", "account"]
 FINGERPRINT_KEY = [*ACCOUNT_KEY, "unique_hash"]
 
 
-def tag_repeats(rows: DataFrame, history: DataFrame) -> DataFrame:
+def tag_repeats(rows: DataFrame, history: DataFrame, counted: str = "true") -> DataFrame:
     """Add ``seen_before`` and ``tags`` to new rows, whose ``row_id`` is their arrival order.
 
     A row is a duplicate if its fingerprint is in the history of its household's
-    account, or on an earlier new row. Only the key columns of the history are read,
-    and only fingerprints that do repeat are joined back. While those are few, the
-    rows themselves are not shuffled.
+    account, or on an earlier new row that meets the SQL condition ``counted``.
+
+    Only the key columns of the history are read, and only fingerprints that do repeat
+    are joined back. While those are few, the rows themselves are not shuffled.
     """
-    incoming = rows.select(*FINGERPRINT_KEY, "row_id")
+    incoming = rows.where(counted).select(*FINGERPRINT_KEY, "row_id")
     asked = incoming.drop("row_id").distinct()
     stored = lookup(history.select(*FINGERPRINT_KEY), asked, FINGERPRINT_KEY, "semi")
     repeats = (
@@ -50,10 +51,11 @@ def tag_repeats(rows: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def drop_ignored(rows: DataFrame, specs: DataFrame) -> DataFrame:
-    """Drop every row whose fingerprint is on its account's ignore list."""
-    listed = specs.selectExpr("account", "explode(ignore_hashes) AS unique_hash")
-    return rows.join(listed, ["account", "unique_hash"], "anti")
+def drop_ignored(rows: DataFrame, specs: DataFrame, among: str = "true") -> DataFrame:
+    """Drop the rows on their account's ignore list, ``among`` those that meet a SQL condition."""
+    listed = specs.selectExpr("account AS listed_account", "explode(ignore_hashes) AS listed_hash")
+    is_listed = F.expr(f"account = listed_account AND unique_hash = listed_hash AND {among}")
+    return rows.join(listed, is_listed, "anti")
 
 
 def repair_card_names(cards: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from hearthbook.functions.binding import with_columns_once
 from hearthbook.functions.replies import REPLY_KEYS, is_bracketed, parse_reply, request_text
 from hearthbook.operators.ordered import number_rows
+from hearthbook.operators.skew import lookup
 from hearthbook.sources.scratch import materialize
 
 BATCH_SIZE = 3
@@ -49,6 +50,13 @@ def next_batch(merchants: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     return pending.orderBy("merchant_id").limit(batch_size).withColumn("n_pending", n_pending)
 
 
+def least_asked(pending: DataFrame, replies: DataFrame, count: int) -> DataFrame:
+    """The ``count`` merchants with the fewest logged calls, so that hopeless ones block none."""
+    calls = replies.selectExpr("explode(requested) AS merchant_id").groupBy("merchant_id").count()
+    by_calls = lookup(pending, calls, ["merchant_id"]).orderBy("count", "merchant_id")
+    return by_calls.limit(count).select("merchant_id")
+
+
 def pack_requests(pending: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Pack merchants, by name, into requests of ``batch_size`` ``names`` with their ``prompt``.
 

@@ -31,6 +31,10 @@ class Folder:
         """The entries of the named subfolder."""
         return [status.getPath().getName() for status in self._fs.listStatus(self._path(name))]
 
+    def size(self, name: str) -> int:
+        """The bytes in all files under the named entry."""
+        return self._fs.getContentSummary(self._path(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._path(name))

@@ -10,11 +10,12 @@ A warehouse takes one writer at a time per table.
 from __future__ import annotations
 
 import contextlib
+import itertools
 import json
 import threading
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,10 @@ from hearthbook.sources.folder import Folder
 from hearthbook.sources.scratch import scratch_location
 from hearthbook.sources.tables import ACCOUNT_TABLES, ROW_COLUMNS, Table
 
+MAX_SMALL_PARTS = 24
+_SMALL_PART_BYTES = 4 * 2**30
+
+# Each written row holds the place of its part in the table.
 _VERSION = "_version"
 _commit_lock = threading.Lock()
 
@@ -32,10 +37,24 @@ class ConcurrentWriteError(RuntimeError):
     """Another job changed a table while this batch was being written."""
 
 
+@dataclass(frozen=True)
+class Part:
+    """One Parquet dataset of a table. ``root`` is set if it lies in another warehouse."""
+
+    path: str
+    n_bytes: int | None = None
+    upsert: bool = False
+    root: str | None = None
+
+    def is_small(self) -> bool:
+        """Whether the part is known to be cheap to rewrite."""
+        return self.n_bytes is not None and self.n_bytes < _SMALL_PART_BYTES
+
+
 @dataclass(frozen=True)
 class _Commit:
     version: int = 0
-    parts: dict[str, list[dict]] = field(default_factory=dict)
+    parts: dict[str, list[Part]] = field(default_factory=dict)
     marks: dict[str, int] = field(default_factory=dict)
 
 
@@ -65,25 +84,15 @@ class Warehouse:
         with branch.batch() as batch:
             for table in tables:
                 batch.parts[table.name] = [
-                    {"root": self.folder.location, **part} for part in self.parts(table)
+                    replace(part, root=part.root or self.folder.location)
+                    for part in self.parts(table)
                 ]
         return branch
 
     def read(self, table: Table, *, superseded: bool = False) -> DataFrame:
         """The current rows of a table, and on request those that upserts have ``superseded``."""
         parts = self.parts(table)
-        upserts = [place for place, part in enumerate(parts) if place and part.get("upsert")]
-        if superseded or not upserts:
-            return self._scan(parts, table.columns)
-        versioned = {**table.columns, _VERSION: "bigint"}
-        replaced = self._scan([parts[place] for place in upserts], versioned)
-        newest = replaced.groupBy(*table.key).agg(F.max(_VERSION).alias("_newest"))
-        return (
-            lookup(self._scan(parts[: upserts[-1]], versioned), newest, table.key)
-            .where(f"_newest IS NULL OR {_VERSION} >= _newest")
-            .select(*table.columns)
-            .union(self._scan(parts[upserts[-1] :], table.columns))
-        )
+        return self._scan(parts, table.columns) if superseded else self._current(parts, table)
 
     def read_each(self, tables: Iterable[Table]) -> dict[Table, DataFrame]:
         """The current rows of several tables."""
@@ -98,13 +107,13 @@ class Warehouse:
         """Whether any of these tables was ever written."""
         return any(self.parts(table) for table in tables)
 
-    def parts(self, table: Table) -> list[dict]:
+    def parts(self, table: Table) -> list[Part]:
         """The Parquet datasets that make up a table, oldest first."""
         committed = self._latest().parts.get(table.name)
         if committed is not None:
             return committed
         plain = f"{table.name}.parquet"
-        return [{"path": plain}] if self.folder.exists(plain) else []
+        return [Part(plain)] if self.folder.exists(plain) else []
 
     def mark(self, name: str) -> int | None:
         """A number that an earlier batch stored along with its rows."""
@@ -119,17 +128,41 @@ class Warehouse:
         if batch.parts or batch.marks:
             self._commit(batch, start)
 
-    def compact(self, table: Table) -> None:
-        """Rewrite a table as one part, which makes it cheaper to read."""
+    def compact(self, table: Table, start: int = 0) -> None:
+        """Rewrite a table's parts from ``start`` on as one, which makes it cheaper to read."""
         with self.batch() as batch:
-            batch.replace(table, self.read(table).hint("rebalance"))
+            parts = self.parts(table)
+            batch.parts[table.name], merged = parts[:start], parts[start:]
+            write = batch.upsert if any(part.upsert for part in merged) else batch.append
+            write(table, self._current(merged, table).hint("rebalance"))
+
+    def compact_recent(self, table: Table) -> None:
+        """Merge the small parts at a table's end once they are many. Large parts stay."""
+        parts = self.parts(table)
+        n_small = sum(1 for _ in itertools.takewhile(Part.is_small, reversed(parts)))
+        if n_small > MAX_SMALL_PARTS:
+            self.compact(table, start=len(parts) - n_small)
 
-    def _scan(self, parts: list[dict], columns: Mapping[str, str]) -> DataFrame:
+    def _current(self, parts: list[Part], table: Table) -> DataFrame:
+        upserts = [place for place, part in enumerate(parts) if place and part.upsert]
+        if not upserts:
+            return self._scan(parts, table.columns)
+        versioned = {**table.columns, _VERSION: "bigint"}
+        replacing = self._scan([parts[place] for place in upserts], versioned)
+        newest = replacing.groupBy(*table.key).agg(F.max(_VERSION).alias("_newest"))
+        return (
+            lookup(self._scan(parts[: upserts[-1]], versioned), newest, table.key)
+            .where(f"_newest IS NULL OR {_VERSION} >= _newest")
+            .select(*table.columns)
+            .union(self._scan(parts[upserts[-1] :], table.columns))
+        )
+
+    def _scan(self, parts: list[Part], columns: Mapping[str, str]) -> DataFrame:
         if not parts:
             nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items()]
             return self.spark.range(1).selectExpr(*nulls).limit(0)
         schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-        paths = [f"{part.get('root', self.folder.location)}/{part['path']}" for part in parts]
+        paths = [f"{part.root or self.folder.location}/{part.path}" for part in parts]
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _latest(self) -> _Commit:
@@ -143,7 +176,8 @@ class Warehouse:
                 step //= 2
         if version != known.version:
             content = json.loads(self.folder.read_text(_commit_file(version)))
-            known = self._known = _Commit(version, **content)
+            parts = {name: [Part(**part) for part in of] for name, of in content["parts"].items()}
+            known = self._known = _Commit(version, parts, content["marks"])
         return known
 
     def _commit(self, batch: Batch, start: _Commit) -> None:
@@ -152,9 +186,9 @@ class Warehouse:
             changed = [name for name in batch.parts if now.parts.get(name) != start.parts.get(name)]
             if changed:
                 raise ConcurrentWriteError(f"Changed by another job: {', '.join(changed)}.")
-            content = {"parts": now.parts | batch.parts, "marks": now.marks | batch.marks}
-            self.folder.create_text(_commit_file(now.version + 1), json.dumps(content))
-            self._known = _Commit(now.version + 1, **content)
+            commit = _Commit(now.version + 1, now.parts | batch.parts, now.marks | batch.marks)
+            self.folder.create_text(_commit_file(commit.version), json.dumps(asdict(commit)))
+            self._known = commit
 
 
 class Batch:
@@ -162,11 +196,11 @@ class Batch:
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
-        self.parts: dict[str, list[dict]] = {}
+        self.parts: dict[str, list[Part]] = {}
         self.marks: dict[str, int] = {}
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows to a table."""
+        """Add rows to a table. If it has a key, theirs must be new."""
         return self._add(table, rows, self._parts_so_far(table))
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -185,19 +219,24 @@ class Batch:
         filled = self._warehouse.folder.names(path)
         for table in tables:
             if (subfolder := f"{by}={table.name}") in filled:
-                part = {"path": f"{path}/{subfolder}"}
+                part = self._part(f"{path}/{subfolder}")
                 self.parts[table.name] = [*self._parts_so_far(table), part]
         return written
 
-    def _parts_so_far(self, table: Table) -> list[dict]:
-        return self.parts.get(table.name) or self._warehouse.parts(table)
+    def _parts_so_far(self, table: Table) -> list[Part]:
+        return self.parts[table.name] if table.name in self.parts else self._warehouse.parts(table)
 
-    def _add(self, table: Table, rows: DataFrame, kept: list[dict], **flags: bool) -> DataFrame:
+    def _add(
+        self, table: Table, rows: DataFrame, kept: list[Part], upsert: bool = False
+    ) -> DataFrame:
         version = F.lit(len(kept)).cast("bigint")
         path, written = self._write(rows.withColumn(_VERSION, version), table.name)
-        self.parts[table.name] = [*kept, {"path": path, **flags}]
+        self.parts[table.name] = [*kept, self._part(path, upsert)]
         return written.drop(_VERSION)
 
+    def _part(self, path: str, upsert: bool = False) -> Part:
+        return Part(path, self._warehouse.folder.size(path), upsert)
+
     def _write(self, rows: DataFrame, parent: str, *partition_by: str) -> tuple[str, DataFrame]:
         path = f"{parent}/{uuid.uuid4().hex}"
         location = self._warehouse.folder / path

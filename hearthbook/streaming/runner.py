@@ -11,8 +11,6 @@ from hearthbook.sources.scratch import scratch_scope
 from hearthbook.sources.tables import Table
 from hearthbook.sources.warehouse import Warehouse
 
-MAX_PARTS = 64
-
 
 def read_stream(spark: SparkSession, table: Table, location: str, **options: str) -> DataFrame:
     """The rows of the Parquet files that appear under ``location``, with a table's schema."""
@@ -39,8 +37,7 @@ def start(
         with scratch_scope():
             handle(rows, batch_id)
         for table in writes:
-            if len(warehouse.parts(table)) > MAX_PARTS:
-                warehouse.compact(table)
+            warehouse.compact_recent(table)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

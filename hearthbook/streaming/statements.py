@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hearthbook.jobs.load import load_statements
-from hearthbook.jobs.merchants import refresh_from_new_rows
+from hearthbook.jobs.merchants import enrich_merchants, refresh_from_new_rows
+from hearthbook.operators.enrichment import Provider
 from hearthbook.operators.skew import lookup
 from hearthbook.operators.statements import route
 from hearthbook.sources import tables
@@ -22,11 +23,13 @@ def start_ingest(
     files: DataFrame,
     *,
     refresh: bool = False,
+    provider: Provider | None = None,
     every: str | None = None,
     **load_options,
 ) -> StreamingQuery:
     """Load each statement as it arrives, and with ``refresh`` add its new merchants.
 
+    With a ``provider``, the pending merchants are enriched after each load.
     Repeats are tagged against the stored rows, so no fingerprint is ever forgotten.
     The manifest is committed with the rows, so a repeated micro-batch loads nothing.
     """
@@ -35,8 +38,11 @@ def start_ingest(
         load_statements(warehouse, arrived, **load_options)
         if refresh:
             refresh_from_new_rows(warehouse)
+        if provider is not None:
+            enrich_merchants(warehouse, provider)
 
-    writes = [*tables.ACCOUNT_TABLES, tables.REJECTED_ROWS, tables.FILE_MANIFEST, tables.MERCHANTS]
+    writes = [*tables.ACCOUNT_TABLES, tables.REJECTED_ROWS, tables.FILE_MANIFEST]
+    writes += [tables.MERCHANTS, tables.PROVIDER_REPLIES]
     return start(warehouse, "ingest", files, load, every=every, writes=writes)
 
 

@@ -63,9 +63,11 @@ def test_only_pending_merchants_that_were_asked_about_change(warehouse):
         ("omitted", None, None, None),
         ("unasked", None, None, None),
     ]
-    assert rows_of(enrich_merchants(warehouse, moody_provider()), "merchant_id") == [("unasked",)]
+    enriched = enrich_merchants(warehouse, moody_provider(), budget=1)
+    assert rows_of(enriched, "merchant_id") == [("unasked",)]
+    assert enrich_merchants(warehouse, moody_provider()).isEmpty()
     logged = rows_of(warehouse.read(PROVIDER_REPLIES), "reply_id", "request_id", "requested")
-    assert logged == [(1, 1, ["a", "omitted"]), (2, 2, ["omitted", "unasked"])]
+    assert logged == [(1, 1, ["a", "omitted"]), (2, 2, ["unasked"]), (3, 3, ["omitted"])]
 
 
 def test_an_older_or_repeated_reply_changes_nothing(spark, warehouse):

@@ -91,7 +91,7 @@ def test_a_late_file_joins_two_upload_sessions(warehouse, deliver):
 
 
 def test_monthly_totals_stay_right_through_compaction(warehouse, deliver, monkeypatch):
-    monkeypatch.setattr(runner, "MAX_PARTS", 2)
+    monkeypatch.setattr("hearthbook.sources.warehouse.MAX_SMALL_PARTS", 2)
     rows = stored(
         "amexcc",
         {"tx_date": "2024-02-01T04:59", "amount": 10},

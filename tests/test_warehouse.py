@@ -32,8 +32,8 @@ def test_an_upsert_replaces_all_earlier_rows_of_its_keys(spark, warehouse):
     with warehouse.batch() as batch:
         batch.upsert(NOTES, notes(spark, (2, "g"), (2, "h")))
     with warehouse.batch() as batch:
-        batch.append(NOTES, notes(spark, (1, "i")))
-    expected = [(1, "e"), (1, "i"), (2, "g"), (2, "h"), (3, "d")]
+        batch.append(NOTES, notes(spark, (4, "i")))
+    expected = [(1, "e"), (2, "g"), (2, "h"), (3, "d"), (4, "i")]
     assert rows_of(Warehouse(spark, warehouse.folder.location).read(NOTES)) == expected
 
     warehouse.compact(NOTES)
@@ -41,6 +41,18 @@ def test_an_upsert_replaces_all_earlier_rows_of_its_keys(spark, warehouse):
     assert rows_of(warehouse.read(NOTES)) == expected
 
 
+def test_routine_compaction_leaves_the_large_history_in_place(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("hearthbook.sources.warehouse.MAX_SMALL_PARTS", 2)
+    warehouse = Warehouse(spark, write_tables(tmp_path, {NOTES: [{"id": 1}, {"id": 2}]}))
+    for text in "abcd":
+        with warehouse.batch() as batch:
+            batch.upsert(NOTES, notes(spark, (2, text)))
+        warehouse.compact_recent(NOTES)
+        assert rows_of(warehouse.read(NOTES)) == [(1, None), (2, text)]
+    history, *recent = warehouse.parts(NOTES)
+    assert history.path == "notes.parquet" and len(recent) == 2
+
+
 def test_a_failed_batch_changes_nothing(spark, warehouse):
     with pytest.raises(ValueError, match="no key"), warehouse.batch() as batch:
         batch.append(NOTES, notes(spark, (1, "a")))
