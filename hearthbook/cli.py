@@ -28,7 +28,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("hearthbook").setLevel(logging.INFO)
 
     spark = SparkSession.getActiveSession() or build_session()
-    warehouse = (Warehouse.create if args.creates else Warehouse)(spark, args.warehouse)
+    try:
+        warehouse = (Warehouse.create if args.creates else Warehouse)(spark, args.warehouse)
+    except FileNotFoundError as error:
+        raise SystemExit(str(error)) from error
     result = args.run(warehouse, args)
     if result is not None and args.output:
         result.write.parquet(args.output)

@@ -62,6 +62,8 @@ def pack_requests(pending: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame
 
     Only the last request may be short.
     """
+    if batch_size < 1:
+        raise ValueError("A request must hold at least one name.")
     numbered, _ = number_rows(pending.orderBy("merchant_id"), "place")
     return (
         numbered.groupBy(F.expr(f"place DIV {batch_size} + 1 AS request_id"))

@@ -48,6 +48,26 @@ def test_retry_rules(spark):
     ]
 
 
+def test_no_reply_can_stop_the_parser(spark):
+    unusable = [
+        '[{"city": {"a": 1, "a": 2}}]',
+        '[{"city": 1e99999999999}]',
+        '[{"city": "raw\ttab"}]',
+        '[{"city": "\\q"}]',
+        "[" * 5000 + "]" * 5000,
+        '[{}], "items": [{}]',
+        "[{}]}[]",
+        "[{}]] [[]",
+        '[""]',
+        "[\x00]",
+    ]
+    usable = '[{"city": "%s", "corrupt": 1, "x": {"a": 1, "a": 2}}]' % ("x" * 100_000)
+    texts = [usable, *unusable]
+    rows = [{"reply_id": number, "reply_text": text} for number, text in enumerate(texts)]
+    answers = enrichment.parse_answers(frame(spark, PROVIDER_REPLIES, rows))
+    assert rows_of(answers, "reply_id", "merchant_id", "city") == [(0, "", "x" * 100_000)]
+
+
 def test_only_pending_merchants_that_were_asked_about_change(warehouse):
     store_merchants(
         warehouse,

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthbook.operators.by_date import assign_by_date
+from hearthbook.operators.ledger import cash_ledger
 from hearthbook.operators.ordered import (
     group_sum,
     max_before,
@@ -18,7 +19,8 @@ from hearthbook.operators.ordered import (
     sum_before,
 )
 from hearthbook.operators.skew import lookup, pair_join, salted_lookup
-from tests.support import rows_of, tuples
+from hearthbook.sources.tables import BANK_ROWS, MERCHANTS
+from tests.support import frame, rows_of, tuples
 
 
 @contextlib.contextmanager
@@ -77,12 +79,26 @@ def test_rows_are_numbered_in_order_without_gaps(lopsided):
     assert numbered.where("number != 6009 - id").isEmpty()
 
 
-def test_spark_splits_the_hot_key_of_a_lookup(spark, lopsided):
+def splits_a_join(spark, build):
     tiny = {"skewJoin.skewedPartitionThresholdInBytes": "1k", "advisoryPartitionSizeInBytes": "1k"}
-    with large_tables(spark, **tiny):
-        joined = lookup(lopsided, lopsided.groupBy("key").count(), ["key"])
+    with large_tables(spark, **tiny, **{"skewJoin.skewedPartitionFactor": "2"}):
+        joined = build()
         assert len(joined.collect()) == 6000
-        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+        return "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_spark_splits_the_hot_key_of_a_lookup_but_not_of_a_plain_join(spark, lopsided):
+    counts = lopsided.groupBy("key").count()
+    assert splits_a_join(spark, lambda: lookup(lopsided, counts, ["key"]))
+    assert not splits_a_join(spark, lambda: lopsided.join(counts, "key", "left"))
+
+
+def test_spark_splits_the_popular_merchant_of_the_ledger(spark, lopsided):
+    blank = frame(spark, BANK_ROWS, [])
+    rows = lopsided.selectExpr("id AS row_id", "'psecuch' AS account", "string(key) AS description")
+    rows = rows.unionByName(blank, allowMissingColumns=True)
+    merchants = frame(spark, MERCHANTS, [{"merchant_id": str(key)} for key in range(97)])
+    assert splits_a_join(spark, lambda: cash_ledger({BANK_ROWS: rows}, merchants))
 
 
 def test_a_lookup_refuses_keys_of_different_types(lopsided):
