@@ -63,6 +63,13 @@ def test_statements_become_a_categorised_ledger(spark, warehouse):
     assert tuple(views.run_sql(warehouse, counts, member="SAM").first()) == (0, 3, 6)
 
 
+def test_a_true_time_zone_gives_back_the_printed_date(spark, warehouse):
+    files = statement_files(spark, statement(1, "amexsv/a.csv", "2024-03-31T00:30:00,Bonus,5\n"))
+    entries = process_statements(warehouse, files, zone="Europe/Berlin")
+    assert rows_of(warehouse.account_rows(), "tx_date") == [(at("2024-03-30T23:30"),)]
+    assert rows_of(entries, "tx_date") == [(date(2024, 3, 31),)]
+
+
 def test_a_stopped_backfill_resumes_without_loading_a_file_twice(spark, warehouse, monkeypatch):
     files = statement_files(
         spark,

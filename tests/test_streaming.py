@@ -9,11 +9,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from hearthbook.jobs.service import serve
+from hearthbook.operators import providers
 from hearthbook.sources import tables
 from hearthbook.sources.tables import BANK_ROWS, CARD_ROWS, MERCHANTS, ORDER_ROWS, STATEMENT_FILES
 from hearthbook.sources.warehouse import Warehouse
 from hearthbook.streaming import accounts, merchants, runner, statements
-from tests.support import arrow_table, at, frame, rows_of, statement, stored
+from tests.support import arrow_table, at, frame, rows_of, statement, stored, write_tables
 
 
 @pytest.fixture
@@ -58,6 +59,16 @@ def test_ingest(warehouse, deliver):
     assert rows_of(warehouse.read(MERCHANTS), "merchant_id") == [("Bonus",), ("Interest",)]
 
 
+def test_ingest_enriches_new_merchants_through_a_provider(spark, warehouse, tmp_path):
+    # The provider's reply is made up for this test.
+    provider = providers.from_function(lambda _: '[{"merchant": "Bonus", "city": "Haven"}]')
+    waiting = [statement(1, "amexsv/a.csv", "1/2/2024,Bonus,5\n")]
+    inbox = write_tables(tmp_path / "inbox", {STATEMENT_FILES: waiting})
+    files = runner.read_stream(spark, STATEMENT_FILES, inbox)
+    statements.start_ingest(warehouse, files, refresh=True, provider=provider).awaitTermination()
+    assert rows_of(warehouse.read(MERCHANTS), "merchant_id", "city") == [("Bonus", "Haven")]
+
+
 def test_the_service_takes_the_backlog_and_then_even_very_old_files(warehouse, tmp_path):
     (folder := tmp_path / "drop/amexsv").mkdir(parents=True)
     (folder / "waiting.csv").write_text("1/2/2024,Bonus,5\n")
