@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthbook.llm import packing, token_store, url_filter, warc
+from hearthbook.llm import (
+    decontamination,
+    jaccard,
+    language,
+    main_text,
+    neighbours,
+    packing,
+    token_store,
+    toxicity,
+    url_filter,
+    warc,
+)
 from hearthbook.llm.tokens import Encoding
 from hearthbook.sources.scratch import scratch_location
 
@@ -26,6 +37,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def held_out() -> Column:
+    """Whether a ``doc_id`` is in the fifth that no model learns from. A null id is."""
+    return F.expr("coalesce(crc32(string(doc_id)) % 5 = 0, true) AS held_out")
+
+
+def language_profiles(documents: DataFrame) -> language.LanguageProfiles:
+    """The profiles learned from the documents that are not held out."""
+    return language.learn_profiles(documents.where(~held_out()))
+
+
+def toxicity_model(documents: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    """The model learned from the documents that are not held out, and from their labels."""
+    labels = read_table(documents.sparkSession, data_dir, "labels")
+    return toxicity.learn_toxicity(documents.where(~held_out()), labels.where(~held_out()))
+
+
+def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test items, each as a question and an answer."""
+    return decontamination.split_items(read_table(spark, data_dir, "benchmark"))
+
+
 def packing_plan(documents: DataFrame) -> DataFrame:
     """Where each piece of the documents is packed, with a checksum in place of its ids."""
     pieces = packing.decompose(documents, Encoding(VOCABULARY, end_id=1))
@@ -47,6 +79,17 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.capture_index(warc.read_archives(spark, location))
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links, at 0.8 similarity of five-word shingles."""
+    return jaccard.jaccard_join(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair of a document and a test item that it gives away."""
+    documents = read_table(spark, data_dir, "documents")
+    return decontamination.find_leaks(documents, benchmark_items(spark, data_dir))
+
+
 def seekable_token_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all documents as token ids, and give each one's place and checksum as read back."""
     location = scratch_location(spark)
@@ -57,9 +100,38 @@ def seekable_token_store(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language and its cosine with that language's prototype."""
+    documents = read_table(spark, data_dir, "documents")
+    predicted = language.identify_language(
+        documents.select("doc_id", "text"), language_profiles(documents)
+    )
+    return predicted.select("doc_id", held_out(), "lang_pred", "score")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the site rules allow each page's url, and which rule decides."""
     values = ", ".join(map(repr, URL_RULES))
     rules = spark.sql(f"SELECT * FROM VALUES {values} AS rules(host, path, verdict)")
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     return url_filter.judge_urls(pages, rules).drop("url")
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article as plain text, with its length in code points."""
+    extracted = main_text.extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def inner_product_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector whose id is divisible by 20, the 20 others of largest inner product."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    queries = embeddings.where("vec_id % 20 = 0").selectExpr("vec_id AS query_id", "embedding")
+    return neighbours.nearest_neighbours(neighbours.build_index(embeddings), queries, k=20)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = toxicity.score_toxicity(documents, toxicity_model(documents, data_dir))
+    return scored.select("doc_id", held_out(), "score", "predicted")
