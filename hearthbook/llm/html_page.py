@@ -79,7 +79,8 @@ class _Container:
 
     def score(self) -> tuple[bool, float]:
         bonus = self.bonus * (_TITLE_BONUS if self.has_title else 1)
-        return self.clutter == 0, self.worth * bonus
+        is_titled_article = self.has_title and self.bonus > 1
+        return self.clutter == 0 or is_titled_article, self.worth * bonus
 
 
 @dataclass(frozen=True, slots=True)

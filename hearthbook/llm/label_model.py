@@ -14,8 +14,10 @@ import numpy as np
 
 UNKNOWN = -1
 
-_ROUNDS = 50
+_ROUNDS = 200
 _SMOOTHING = 0.1
+# Weaker ties are left for the class to explain, or the forest would take over its role.
+_MIN_CORRELATION = 0.3
 
 
 @dataclass(frozen=True)
@@ -46,11 +48,14 @@ def fit_label_model(
 ) -> LabelModel:
     """Fit the model to rows of ``votes`` that occur ``counts`` times.
 
-    ``classes`` is the class that each voter stands for; their majority vote is the starting
-    point. ``known`` may fix the class of some rows, and is ``UNKNOWN`` for the others.
+    ``classes`` is the class that each voter stands for. The fit starts from their majority, in
+    which voters that mostly agree share one vote. ``known`` may fix the class of some rows,
+    and is ``UNKNOWN`` for the others.
     """
     known = np.full(len(votes), UNKNOWN) if known is None else known
-    belief = sigmoid(4.0 * (votes @ (2 * classes - 1)) - 2)
+    agreement = _most_likely_model(votes, np.stack([counts, counts]) / 2, classes).correlations
+    say = (2 * classes - 1) / np.maximum((agreement**2).sum(axis=1), 1)
+    belief = sigmoid(4 * (votes @ say) / np.abs(say).min(initial=1) - 2)
     for round_no in range(_ROUNDS):
         belief = np.where(known == UNKNOWN, belief, known)
         weights = np.stack([counts * (1 - belief), counts * belief])
@@ -73,23 +78,24 @@ def _most_likely_model(votes: np.ndarray, weights: np.ndarray, classes: np.ndarr
     totals = joint.sum(axis=(1, 2), keepdims=True)
     first, second = joint.sum(axis=2, keepdims=True), joint.sum(axis=1, keepdims=True)
     gains = (joint * np.log(joint * totals / (first * second))).sum(axis=(0, 1, 2))
+    covariance = (joint - first * second / totals)[:, 1, 1].sum(axis=0)
+    spread = np.sqrt(np.maximum(np.diag(covariance), 1))
+    correlations = covariance / np.outer(spread, spread)
     # By the Bayesian information criterion, an edge must earn its two parameters.
-    parents = _best_forest(gains - np.log(weights.sum() + 2))
+    net_gains = gains - np.log(weights.sum() + 2)
+    parents = _best_forest(np.where(np.abs(correlations) >= _MIN_CORRELATION, net_gains, 0))
 
     voters = np.arange(votes.shape[1])
     fired = first[:, 1, 0, voters, voters]
     given_parent = (joint[:, 1] / second[:, 0])[:, :, voters, parents].transpose(0, 2, 1)
     alone = fired / totals[:, 0, 0, voters, voters]
     rates = np.where((parents == voters)[:, None], alone[:, :, None], given_parent)
-
-    covariance = (joint - first * second / totals)[:, 1, 1].sum(axis=0)
-    spread = np.sqrt(np.maximum(np.diag(covariance), _SMOOTHING))
     return LabelModel(
         prior=float((weights[1].sum() + _SMOOTHING) / (weights.sum() + 2 * _SMOOTHING)),
         parents=parents,
         rates=rates,
         accuracies=fired[classes, voters] / fired.sum(axis=0),
-        correlations=covariance / np.outer(spread, spread),
+        correlations=correlations,
     )
 
 
