@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hearthbook.functions.money import MONEY_TOTAL, share
 from hearthbook.operators.ledger import outflows
+from hearthbook.operators.ordered import number_rows
 from hearthbook.operators.skew import lookup
-from hearthbook.sources.scratch import materialize
-
-_OWN_DIMENSIONS = 128
+from hearthbook.sources.scratch import materialize, scratch_location
 
 
 def spend_segments(
@@ -29,6 +29,9 @@ def spend_segments(
     )
     by_kind = materialize(
         outflows(cash)
+        # Summing first leaves the popular merchant one row per household.
+        .groupBy("household_id", "tx_merchant")
+        .agg(F.expr("sum(spend) AS spend"))
         .join(kinds.where("kind IS NOT NULL"), "tx_merchant")
         .groupBy("household_id", "kind")
         .agg(F.expr("sum(spend) AS kind_spend"))
@@ -62,27 +65,23 @@ def spend_segments(
 
 
 def _cluster(profiles: DataFrame, n_segments: int, seed: int) -> DataFrame:
-    """Each household's ``segment``.
-
-    Kinds are free text and may be many. The biggest get a dimension each, and the
-    others are hashed onto as many more, so the vectors have a bounded size.
-    """
-    totals = profiles.groupBy("kind").agg(F.expr("sum(kind_spend) AS total"))
-    biggest = totals.orderBy(F.desc("total"), "kind").take(_OWN_DIMENSIONS)
-    if not biggest:
+    """Each household's ``segment``, from sparse vectors with a dimension for every kind."""
+    kinds, n_kinds = number_rows(profiles.select("kind").distinct().orderBy("kind"), "dimension")
+    if not n_kinds:
         return profiles.selectExpr("household_id", "0 AS segment")
-    own = F.array_position(F.lit([row.kind for row in biggest]), F.col("kind"))
-    hashed = F.expr(f"{_OWN_DIMENSIONS} + 1 + pmod(xxhash64(kind), {_OWN_DIMENSIONS})")
-    size = len(biggest) if len(biggest) < _OWN_DIMENSIONS else 2 * _OWN_DIMENSIONS
-    dense = F.expr(f"transform(sequence(1L, {size}), i -> coalesce(shares[i], 0D)) AS shares")
-    vectors = materialize(
-        profiles.groupBy("household_id", F.coalesce(F.nullifzero(own), hashed).alias("dimension"))
-        .agg(F.expr("sum(share) AS share"))
+    # This is how Parquet stores a sparse vector, so writing it makes one without any Python.
+    sparse = f"struct(0Y AS type, {n_kinds} AS size, cells.place AS indices, cells.share AS values)"
+    location = scratch_location(profiles.sparkSession)
+    (
+        lookup(profiles, kinds, ["kind"])
         .groupBy("household_id")
-        .agg(F.expr("map_from_entries(collect_list(struct(dimension, share))) AS shares"))
-        .select("household_id", dense)
+        .agg(F.expr("sort_array(collect_list(struct(int(dimension) AS place, share))) AS cells"))
+        .selectExpr("household_id", f"{sparse} AS features")
         .sortWithinPartitions("household_id")
-    ).withColumn("features", array_to_vector(F.col("shares")))
+        .write.parquet(location)
+    )
+    schema = StructType().add("household_id", "long").add("features", VectorUDT())
+    vectors = profiles.sparkSession.read.schema(schema).parquet(location)
     # The block solver fails when there are fewer distinct profiles than segments.
     k_means = KMeans(k=n_segments, seed=seed, maxIter=30, solver="row", predictionCol="segment")
     return k_means.fit(vectors).transform(vectors).select("household_id", "segment")

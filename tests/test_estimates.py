@@ -164,6 +164,23 @@ def test_segments_with_hundreds_of_kinds_and_few_households(spark, tmp_path):
     assert one[0] != other[0] and max(one[1], other[1]) < 1e-12
 
 
+def test_segments_that_differ_only_in_the_smallest_of_a_thousand_kinds(spark, tmp_path):
+    # One household makes 995 kinds big, and sixty small ones each spend on one of the other five.
+    purchases = [(0, kind, 10**6) for kind in range(995)]
+    purchases += [(n, kind, 1) for n in range(1, 61) for kind in (n, *[995 + n % 5] * 9)]
+    rows = [{"household_id": n, "description": str(kind), "amount": paid} for n, kind, paid in purchases]
+    kinds = [{"merchant_id": str(kind), "gpt_category": str(kind)} for kind in range(1000)]
+    data_dir = write_tables(tmp_path, {CARD_ROWS: stored("amexcc", *rows), MERCHANTS: kinds})
+    found = queries.household_spend_segments(spark, data_dir).toPandas().set_index("household_id")
+
+    spend = pd.DataFrame(purchases).pivot_table(2, 0, 1, "sum", fill_value=0)
+    profiles = spend.div(spend.sum(axis=1), axis=0)
+    means = profiles.groupby(found["segment"]).mean()
+    distances = means.apply(lambda mean: ((profiles - mean) ** 2).sum(axis=1), axis=1)
+    assert (distances.idxmin() == found["segment"].sort_index()).mean() >= 0.9
+    assert found["distance"].sum() <= 0.75 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
+
+
 def test_forecasts_beat_the_overall_mean(spark, sample_dir):
     forecasts = queries.forecast_monthly_spend(spark, sample_dir).toPandas()
     actual = forecasts["actual_spend"].astype(float)
