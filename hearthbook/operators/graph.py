@@ -2,19 +2,13 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from functools import reduce
 from itertools import count
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.operators.skew import lookup
-from hearthbook.sources.scratch import materialize
-
-SMALL_COMPONENT = 1_000_000
-_NEAR_HOPS = 8
+from hearthbook.sources.scratch import materialize, materialize_and_measure
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -55,42 +49,51 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return lookup(roots, components, ["leader"], "inner").drop("leader")
 
 
-def nearest_sources(
-    members: DataFrame, sources: DataFrame, small_component: int = SMALL_COMPONENT
-) -> DataFrame:
+def nearest_sources(members: DataFrame, sources: DataFrame) -> DataFrame:
     """Each ``node`` that can reach one of ``sources``, with the nearest ``source`` and ``hops``.
 
-    ``members`` puts each ``node`` in any number of ``link`` groups, and two nodes of
-    one group are one hop apart. Ties go to the least source. The search spreads one
-    hop per step through the groups, so the pairs within a group are never listed.
+    ``members`` puts each ``node`` once in any number of ``link`` groups, and two nodes of one
+    group are one hop apart. Ties go to the least source. In each step, the nodes that have
+    improved make an offer through their groups, so the pairs in a group are never listed.
 
-    What is still unreached after the first hops lies along thin chains, which would
-    take a step per link. The components of that rest with at most ``small_component``
-    memberships are finished in one task each, and only larger ones go on by steps.
+    Groups of two are arcs instead, and each step also doubles the arcs that end inside a
+    chain. A chain of any length thus becomes one arc in a logarithmic number of steps.
     """
     members = materialize(members)
-    levels = [materialize(sources.selectExpr("node", "node AS source", "0 AS hops"))]
-    far = []
-    least = F.expr("min(source) AS source")
-    for hops in count(1):
-        if hops == _NEAR_HOPS + 1:
-            unfinished = members.join(_union(levels[:-1]), "node", "anti")
-            rest = materialize(_with_components(materialize(unfinished)))
-            small = rest.where(f"count <= {small_component}")
-            far.append(_search_each_component(small, levels[-1]))
-            members = rest.where(f"count > {small_component}")
-        offers = members.join(levels[-1], "node").groupBy("link").agg(least)
-        # A neighbour of the last level that is not new lies in that level or the one before.
-        known = _union(levels[-2:])
-        reached = materialize(
-            lookup(members, offers, ["link"], "inner")
+    groups = materialize(
+        members.groupBy("link")
+        .agg(F.expr("count(*) AS n"), F.expr("min(node) AS a"), F.expr("max(node) AS b"))
+        .where("n > 1")
+    )
+    crowds = materialize(lookup(members, groups.where("n > 2").select("link"), ["link"], "semi"))
+    unfinished = F.expr("count(onward) AS n_open"), F.expr("count(*) AS n")
+    arcs, counts = materialize_and_measure(_first_arcs(groups, crowds, sources), *unfinished)
+    best = sources.selectExpr("node", "struct(0L AS hops, node AS source) AS way", "true AS is_new")
+    arcs_are_new = True
+    for step in count():
+        fresh = best.where("is_new")
+        by_link = crowds.join(fresh, "node").groupBy("link").agg(F.expr("min(way) AS way"))
+        ends = (best if arcs_are_new else fresh).selectExpr("node AS end", "way")
+        offers = (
+            lookup(crowds, by_link, ["link"], "inner")
+            .selectExpr("node", "way", "1L AS length")
+            .union(lookup(arcs, ends, ["end"], "inner").select("node", "way", "length"))
+            .selectExpr("node", "struct(way.hops + length AS hops, way.source)", "true")
+        )
+        best, progress = materialize_and_measure(
+            best.selectExpr("node", "way", "false AS is_new")
+            .union(offers)
             .groupBy("node")
-            .agg(least, F.expr(f"{hops} AS hops"))
-            .join(known, "node", "anti")
+            .agg(F.expr("min(struct(way, is_new)) AS least"))
+            .select("node", "least.*"),
+            F.expr("count_if(is_new) AS n_new"),
         )
-        if reached.isEmpty():
-            return _union(levels + far)
-        levels.append(reached)
+        if not progress["n_new"]:
+            return best.selectExpr("node", "way.source", "int(way.hops) AS hops")
+        # An arc that is longer than all arcs together is only going round a ring.
+        arcs_are_new = counts["n_open"] > 0 and 2**step < counts["n"]
+        if arcs_are_new:
+            arcs, counts = materialize_and_measure(_doubled(arcs), *unfinished)
 
 
 def star_edges(members: DataFrame) -> DataFrame:
@@ -100,30 +103,29 @@ def star_edges(members: DataFrame) -> DataFrame:
     return spokes.selectExpr("a", "node AS b")
 
 
-def _with_components(members: DataFrame) -> DataFrame:
-    """The memberships of linked nodes, with their ``component`` and its ``count`` of them."""
-    placed = members.join(connected_components(star_edges(members)), "node")
-    return lookup(placed, placed.groupBy("component").count(), ["component"])
-
+def _first_arcs(groups: DataFrame, crowds: DataFrame, sources: DataFrame) -> DataFrame:
+    """Both directions of each group of two.
 
-def _search_each_component(members: DataFrame, frontier: DataFrame) -> DataFrame:
-    def search(component: pd.DataFrame) -> pd.DataFrame:
-        links, nodes = defaultdict(list), defaultdict(list)
-        for node, link in zip(component["node"], component["link"]):
-            links[node].append(link)
-            nodes[link].append(node)
-        starts = component.dropna().drop_duplicates("node").sort_values("source")
-        queue = list(zip(starts["node"], starts["source"], starts["hops"].astype(int)))
-        seen = set(starts["node"])
-        for node, source, hops in queue:
-            near = {other for link in links[node] for other in nodes.pop(link, ())} - seen
-            seen |= near
-            queue += [(other, source, hops + 1) for other in near]
-        return pd.DataFrame(queue[len(starts) :], columns=["node", "source", "hops"])
-
-    started = members.select("component", "node", "link").join(frontier, "node", "left")
-    return started.groupBy("component").applyInPandas(search, frontier.schema)
+    An arc leaves ``node`` by way of ``via`` and has an ``end``. If that is no source and has
+    only one other neighbour, the chain goes on there, to ``onward``.
+    """
+    steps = groups.where("n = 2").selectExpr("stack(2, a, b, b, a) AS (node, via)").distinct()
+    inner = (
+        steps.groupBy("node")
+        .agg(F.expr("count(*) AS n"), F.expr("min(via) AS one"), F.expr("max(via) AS other"))
+        .where("n = 2")
+        .join(crowds.select("node").union(sources.select("node")), "node", "anti")
+        .withColumnRenamed("node", "via")
+    )
+    return lookup(steps, inner, ["via"]).selectExpr(
+        "node", "via", "via AS end", "if(one = node, other, one) AS onward", "1L AS length"
+    )
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
-    return reduce(lambda one, other: one.unionByName(other), parts)
+def _doubled(arcs: DataFrame) -> DataFrame:
+    """Extend each arc that ends inside a chain by the arc that goes on from there."""
+    following = arcs.toDF("end", "onward", "next_end", "next_onward", "next_length")
+    extended = arcs.join(following, ["end", "onward"]).selectExpr(
+        "node", "via", "next_end", "next_onward", "length + next_length"
+    )
+    return arcs.where("onward IS NULL").union(extended)

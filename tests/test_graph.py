@@ -1,7 +1,8 @@
 """Components and nearest sources on graphs that would defeat a naive method."""
 
+import random
+
 import pyarrow as pa
-import pytest
 
 from hearthbook.operators import graph
 from tests.support import rows_of
@@ -9,8 +10,9 @@ from tests.support import rows_of
 
 def count_steps(monkeypatch):
     steps = []
-    materialize = graph.materialize
-    monkeypatch.setattr(graph, "materialize", lambda rows: steps.append(1) or materialize(rows))
+    for name in ("materialize", "materialize_and_measure"):
+        store = getattr(graph, name)
+        monkeypatch.setattr(graph, name, lambda *given, store=store: steps.append(1) or store(*given))
     return steps
 
 
@@ -28,8 +30,8 @@ def test_a_long_chain_and_a_large_star_take_few_steps(spark, monkeypatch):
     assert len(steps) < 20
 
 
-@pytest.mark.parametrize("last, small_component", [(200, graph.SMALL_COMPONENT), (20, 1)])
-def test_nearest_sources_along_a_chain(spark, monkeypatch, last, small_component):
+def test_nearest_sources_along_a_chain(spark, monkeypatch):
+    last = 200
     names = [f"{number:03}" for number in range(last + 1)]
     members = [(name, link) for number, name in enumerate(names) for link in (number, number + 1)]
     node, link = zip(*members, ("apart 1", -1), ("apart 2", -1))
@@ -37,10 +39,32 @@ def test_nearest_sources_along_a_chain(spark, monkeypatch, last, small_component
     found = graph.nearest_sources(
         spark.createDataFrame(pa.table({"node": node, "link": link})),
         spark.createDataFrame(pa.table({"node": [names[0], names[last]]})),
-        small_component,
     )
     assert rows_of(found) == [
         (name, names[0], place) if 2 * place <= last else (name, names[last], last - place)
         for place, name in enumerate(names)
     ]
     assert len(steps) < 30
+
+
+def test_nearest_sources_among_chains_rings_and_crowds_equal_a_plain_search(spark):
+    rng = random.Random(2)
+    groups = [[node, node + 1] for node in range(300) if rng.random() < 0.97]
+    groups += [rng.sample(range(300), rng.choice([2, 2, 3, 5])) for _ in range(12)]
+    groups += [[400 + place, 400 + (place + 1) % 5] for place in range(5)] + groups[:20]
+    groups += [[500 + place, 500 + (place + 1) % 9] for place in range(9)]
+    sources = [*rng.sample(range(300), 5), 503]
+
+    best, known = {source: (0, source) for source in sources}, None
+    while best != known:
+        known = dict(best)
+        for group in groups:
+            for hops, source in [known[node] for node in group if node in known]:
+                best |= {node: min(best.get(node, (999,)), (hops + 1, source)) for node in group}
+
+    node, link = zip(*((node, link) for link, group in enumerate(groups) for node in group))
+    found = graph.nearest_sources(
+        spark.createDataFrame(pa.table({"node": node, "link": link})),
+        spark.createDataFrame(pa.table({"node": sources})),
+    )
+    assert rows_of(found, "node", "hops", "source") == sorted((n, *way) for n, way in best.items())
