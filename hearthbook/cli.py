@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import argparse
+import json
 import logging
 import pkgutil
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import date, datetime, timezone
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthbook.jobs import load, merchants, service, stored_ledger, views
+from hearthbook.jobs import load, merchants, repairs, service, stored_ledger, views
+from hearthbook.jobs.configure import configure
 from hearthbook.operators import providers
 from hearthbook.operators.enrichment import BATCH_SIZE
 from hearthbook.plans.catalog import named_queries
@@ -30,9 +34,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session()
     try:
         warehouse = (Warehouse.create if args.creates else Warehouse)(spark, args.warehouse)
-    except FileNotFoundError as error:
+        result = args.run(warehouse, args)
+    except (FileNotFoundError, ValueError) as error:
         raise SystemExit(str(error)) from error
-    result = args.run(warehouse, args)
     if result is not None and args.output:
         result.write.parquet(args.output)
     elif result is not None:
@@ -42,7 +46,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _configure(warehouse: Warehouse, args: Namespace) -> None:
     """Store the account rules of a YAML or JSON file."""
-    load.configure(warehouse, read_rules(args.rules))
+    configure(warehouse, read_rules(args.rules))
 
 
 def _load(warehouse: Warehouse, args: Namespace) -> DataFrame:
@@ -51,17 +55,17 @@ def _load(warehouse: Warehouse, args: Namespace) -> DataFrame:
         warehouse, args.file, args.account, args.household, use_ignore_list=args.use_ignore_list
     )
     row = outcome.first()
-    if row is None or row.status != "loaded":
-        raise SystemExit(f"{args.file} was not loaded: {row.failure if row else 'it is empty'}.")
+    if row.status != "loaded":
+        raise SystemExit(f"{args.file} was not loaded: {row.failure}.")
     return outcome.select("file_path", "n_rows", "n_duplicates", "n_rejected")
 
 
 def _backfill(warehouse: Warehouse, args: Namespace) -> DataFrame:
-    """Load all files waiting in a drop folder, refresh the merchants, and list failed files."""
+    """Load all files waiting in a drop folder, refresh the merchants, and list the rest."""
     files = read_drop_folder(warehouse.spark, args.drop_folder, args.household)
     service.process_statements(warehouse, files, use_ignore_list=args.use_ignore_list)
-    failed = warehouse.read(FILE_MANIFEST).where("status = 'failed'")
-    return failed.select("household_id", "file_path", "failure")
+    unloaded = warehouse.read(FILE_MANIFEST).where("status != 'loaded'")
+    return unloaded.select("household_id", "file_path", "status", "failure")
 
 
 def _serve(warehouse: Warehouse, args: Namespace) -> None:
@@ -86,6 +90,26 @@ def _categorize(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return merchants.set_categories(warehouse, chosen).select("merchant_id", "category")
 
 
+def _label(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Give uncategorised merchants the category of the first TEXT=CATEGORY that fits their name."""
+    return merchants.categorize_by_rules(warehouse, args.rules).select("merchant_id", "category")
+
+
+def _tag(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Set stored rows' tags from a CSV file with the columns source_table, row_id and tags."""
+    return repairs.set_tags(warehouse, warehouse.spark.read.csv(args.file, header=True, escape='"'))
+
+
+def _restore(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Bring back the real repeat purchases that were tagged as duplicates."""
+    return repairs.restore_hidden_purchases(warehouse, args.tag)
+
+
+def _repair_names(warehouse: Warehouse, _: Namespace) -> None:
+    """Merge merchant names that differ only in white space, throughout the warehouse."""
+    repairs.repair_merchant_names(warehouse)
+
+
 def _enrich(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Ask a provider for the place, phone, web address and category of pending merchants."""
     provider = providers.from_function(pkgutil.resolve_name(args.provider), args.concurrency)
@@ -106,7 +130,29 @@ def _sql(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 def _query(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Run a named query. It leaves the warehouse unchanged."""
-    return named_queries()[args.name](warehouse.spark, args.warehouse)
+    query = named_queries()[args.name]
+    defaults = {name: one.default for name, one in list(signature(query).parameters.items())[2:]}
+    if unknown := [name for name, _ in args.arguments if name not in defaults]:
+        raise ValueError(f"{args.name} takes {', '.join(defaults) or 'nothing'}, not {unknown[0]}.")
+    given = {name: _like(defaults[name], text) for name, text in args.arguments}
+    return query(warehouse.spark, args.warehouse, **given)
+
+
+def _like(default: object, text: str) -> object:
+    """Read an argument as its default's type: instants as UTC, lists and mappings as JSON."""
+    if isinstance(default, datetime):
+        instant = datetime.fromisoformat(text)
+        return instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc)
+    if isinstance(default, date):
+        return date.fromisoformat(text)
+    return type(default)(text) if isinstance(default, (str, int, float)) else json.loads(text)
+
+
+def _pair(text: str) -> tuple[str, str]:
+    name, sign, value = text.partition("=")
+    if not sign:
+        raise argparse.ArgumentTypeError(f"{text} has no '='")
+    return name, value
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -134,6 +180,10 @@ def _parser() -> argparse.ArgumentParser:
     loader("serve", _serve, "drop_folder").add_argument("--every", default="30 seconds")
     command("refresh", _refresh)
     command("categorize", _categorize, "file")
+    command("label", _label).add_argument("rules", nargs="+", type=_pair, metavar="TEXT=CATEGORY")
+    command("tag", _tag, "file")
+    command("restore", _restore).add_argument("--tag", default=repairs.RESTORED)
+    command("repair-names", _repair_names)
     enrich = command("enrich", _enrich)
     enrich.add_argument("provider", help="module:function that turns a prompt into a reply")
     enrich.add_argument("--budget", type=int, help="ask about at most this many merchants")
@@ -143,4 +193,5 @@ def _parser() -> argparse.ArgumentParser:
     command("sql", _sql, "text")
     query = command("query", _query)
     query.add_argument("name", choices=named_queries(), help="%(choices)s", metavar="name")
+    query.add_argument("arguments", nargs="*", type=_pair, metavar="NAME=VALUE")
     return parser

@@ -9,6 +9,7 @@ Nothing here depends on the session's time zone or on today's date.
 from __future__ import annotations
 
 import calendar
+import re
 from functools import cache
 
 from pyspark.sql import Column
@@ -34,15 +35,18 @@ _US_FIELDS = r"^(\d+)/(\d+)/(\d+)"
 _ISO_SECONDS_LENGTH = len("2024-01-15T10:00:00")
 
 
-def parse_instant(text: Column | str, zone: str | None = None) -> Column:
+def parse_instant(
+    text: Column | str, zone: str | None = None, formats: Column | None = None
+) -> Column:
     """Read a statement date as an instant in whole seconds; null if it is unreadable.
 
     The month rule shifts every value, even one that states an offset. With a
     ``zone``, a stated offset is final and other values are local times there.
+    Where the array ``formats`` holds Spark date patterns, they are tried in order,
+    in place of the built-in styles.
     """
 
-    def to_instant(trimmed: Column, wall: Column) -> Column:
-        offset = _stated_offset(trimmed)
+    def to_instant(wall: Column, offset: Column) -> Column:
         if zone is None:
             seconds = wall - F.coalesce(offset, F.lit(0)) + _rule_lag(_day_of(wall))
         else:
@@ -51,11 +55,23 @@ def parse_instant(text: Column | str, zone: str | None = None) -> Column:
         return choose(((wall >= _EARLIEST) & (wall < _TOO_LATE), F.timestamp_seconds(seconds)))
 
     def parse(trimmed: Column) -> Column:
-        return bind(_wall_clock(trimmed), lambda wall: to_instant(trimmed, wall))
+        by_style = bind(_wall_clock(trimmed), lambda wall: to_instant(wall, _stated_offset(trimmed)))
+        if formats is None:
+            return by_style
+        no_offset = F.lit(None).cast("int")
+        by_format = bind(_formatted_clock(trimmed, formats), lambda wall: to_instant(wall, no_offset))
+        return choose((F.size(formats) > 0, by_format), otherwise=by_style)
 
     return bind(F.trim(text), parse)
 
 
+def check_date_format(pattern: str) -> str:
+    """Return a Spark date pattern, unless it reads a time zone, which would go unheeded."""
+    if re.search("[OVXZxz]", re.sub("'[^']*'", "", pattern)):
+        raise ValueError(f"The date format {pattern} must not read a time zone.")
+    return pattern
+
+
 @cache
 def utc_day(instant: str) -> Column:
     """The UTC date of the instant in a column."""
@@ -96,6 +112,15 @@ def _wall_clock(text: Column) -> Column:
     return (iso_text.try_cast("timestamp_ntz") - F.expr(_EPOCH)).cast("bigint")
 
 
+def _formatted_clock(text: Column, formats: Column) -> Column:
+    """The same by the first pattern that fits. Naming UTC keeps the session's zone out of it."""
+
+    def read(pattern: Column) -> Column:
+        return F.try_to_timestamp(F.concat(text, F.lit(" UTC")), F.concat(pattern, F.lit(" VV")))
+
+    return F.unix_seconds(F.get(F.array_compact(F.transform(formats, read)), 0))
+
+
 def _stated_offset(text: Column) -> Column:
     """Seconds ahead of UTC that an ISO value states; null if it states none."""
     sign = F.substring(text, -6, 1)

@@ -4,51 +4,40 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Iterator, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthbook.functions.csv_text import RECORDS_PER_BLOCK
 from hearthbook.functions.dates import utc_stamp
-from hearthbook.operators import statements
+from hearthbook.jobs.configure import account_specs
+from hearthbook.jobs.households import HouseholdBuckets
+from hearthbook.jobs.reading import LAST_ROW_ID, last_row_id
+from hearthbook.operators import duplicates, statements
 from hearthbook.operators.account_rows import to_stored_columns, with_stored_places
-from hearthbook.operators.duplicates import DUPLICATE, drop_ignored, repair_card_names, tag_repeats
-from hearthbook.operators.ordered import number_rows
+from hearthbook.operators.duplicates import DUPLICATE, FINGERPRINT_KEY
+from hearthbook.operators.ordered import ascending_ids, number_rows
 from hearthbook.operators.skew import spread
-from hearthbook.sources.drop_folder import read_statement
-from hearthbook.sources.scratch import scratch_scope
-from hearthbook.sources.specs import Rules, built_in_rules, specs_from_rules
+from hearthbook.sources.drop_folder import is_listing, open_files, read_statement
+from hearthbook.sources.scratch import materialize_and_measure, scratch_scope
 from hearthbook.sources.tables import (
-    ACCOUNT_SPECS,
     ACCOUNT_TABLES,
-    CARD_ROWS,
     FILE_MANIFEST,
+    FINGERPRINTS,
     REJECTED_ROWS,
     ROW_COLUMNS,
 )
-from hearthbook.sources.warehouse import Batch, Warehouse
+from hearthbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-FILES_PER_BATCH = 100_000_000
+FILES_PER_BATCH = 1_000_000
 _MIN_ROWS_PER_TASK = 15_000
 _IS_ACCEPTED = f"(target != '{REJECTED_ROWS.name}')"
-_LAST_ROW_ID = "last_row_id"
 _FILE_KEY = list(FILE_MANIFEST.key)
 
 
-def account_specs(warehouse: Warehouse) -> DataFrame:
-    """The warehouse's account specs, or the built-in ones if it has none."""
-    if warehouse.has(ACCOUNT_SPECS):
-        return warehouse.read(ACCOUNT_SPECS)
-    return specs_from_rules(warehouse.spark, built_in_rules())
-
-
-def configure(warehouse: Warehouse, rules: Rules) -> None:
-    """Store the account rules by which all later statements are read."""
-    with warehouse.batch() as batch:
-        batch.replace(ACCOUNT_SPECS, specs_from_rules(warehouse.spark, rules))
-
-
 def load_statements(
     warehouse: Warehouse,
     files: DataFrame,
@@ -58,31 +47,12 @@ def load_statements(
 ) -> DataFrame:
     """Load those of ``files`` that are not loaded yet, as one batch; return the added rows.
 
-    Typed rows go to the account tables, tagged against all history. Records that miss
-    a required cell go to ``rejected_rows``, and the outcome of every file goes to
-    ``file_manifest``. A malformed file adds no rows, stops no other, and is tried
-    again the next time it is offered.
+    ``files`` hold their text, or are the listing of a drop folder. Typed rows go to the
+    account tables, tagged against all history. Records that miss a required cell go to
+    ``rejected_rows``, and the outcome of every file goes to ``file_manifest``. A malformed
+    file adds no rows, stops no other, and is tried again the next time it is offered.
     """
-    specs = account_specs(warehouse)
-    with scratch_scope(), warehouse.batch() as batch:
-        pending = pending_files(warehouse, spread(files, "file_id"))
-        last_id = last_row_id(warehouse)
-        staged, n_staged = number_rows(_parsed(pending, specs, zone), "row_id", start=last_id + 1)
-        if not n_staged:
-            log.info("No statement is waiting.")
-            return warehouse.account_rows().limit(0)
-
-        rows = staged.where("target IS NOT NULL").drop("file")
-        if use_ignore_list:
-            rows = drop_ignored(rows, specs, among=_IS_ACCEPTED)
-        rows = tag_repeats(rows, warehouse.account_rows(), counted=_IS_ACCEPTED)
-        # A small load is written by few tasks, so that it leaves few files.
-        rows = rows.coalesce(math.ceil(n_staged / _MIN_ROWS_PER_TASK))
-        written = batch.append_each((*ACCOUNT_TABLES, REJECTED_ROWS), rows, by="target")
-        batch.upsert(FILE_MANIFEST, _manifest(staged, written))
-        batch.marks[_LAST_ROW_ID] = last_id + n_staged
-    log.info("Loaded statements up to row %d.", last_id + n_staged)
-    return written.where(_IS_ACCEPTED).select(*ROW_COLUMNS)
+    return _load(warehouse, pending_files(warehouse, files), use_ignore_list, zone)
 
 
 def load_file(
@@ -95,93 +65,118 @@ def load_file(
 
 
 def backfill(
-    warehouse: Warehouse, files: DataFrame, *, files_per_batch: int = FILES_PER_BATCH, **options
+    warehouse: Warehouse,
+    files: DataFrame,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+    retry_failed: bool = True,
+    **options,
 ) -> None:
-    """Load a backlog, oldest files first, in batches of about ``files_per_batch``.
+    """Load a backlog, oldest files first, in batches of at most ``files_per_batch``.
 
-    A stop loses at most the batch in progress. Files older than the oldest pending
-    one are not opened at all.
+    What is pending is decided from the files' names and times, and only that is opened.
+    A stop loses at most the batch in progress.
     """
-    arrival = F.unix_micros("arrived_at")
-    waiting = pending_files(warehouse, files)
-    n_files, first, last = waiting.agg(F.count("*"), F.min(arrival), F.max(arrival)).first()
-    if not n_files:
-        log.info("No statement is waiting.")
-        return
-    n_batches = math.ceil(n_files / files_per_batch)
-    ends = {last}
-    if n_batches > 1:
-        shares = [number / n_batches for number in range(1, n_batches)]
-        ends.update(waiting.agg(F.percentile_approx(arrival, shares)).first()[0])
-    for end in sorted(ends):
-        period = (F.timestamp_micros(F.lit(micros)) for micros in (first, end))
-        load_statements(warehouse, files.where(F.col("arrived_at").between(*period)), **options)
-        first = end + 1
-
-
-def repair_cards(warehouse: Warehouse) -> DataFrame:
-    """Rewrite the card table with clean merchant names, and return it with ``was_cleaned``."""
-    with scratch_scope(), warehouse.batch() as batch:
-        return batch.replace(CARD_ROWS, repair_card_names(warehouse.read(CARD_ROWS)))
-
-
-def pending_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    """Those of ``files`` that are new, or that failed when they were last tried."""
+    with scratch_scope():
+        waiting, measured = materialize_and_measure(
+            pending_files(warehouse, files.drop("csv_text"), retry_failed), F.expr("count(*) AS n")
+        )
+        log.info("%d files are waiting.", measured["n"])
+        is_all = measured["n"] <= files_per_batch and not warehouse.has(FILE_MANIFEST)
+        for chosen in _in_batches(waiting, measured["n"], files_per_batch):
+            if not is_listing(files):
+                chosen = files if is_all else _with_text(chosen, files)
+            _load(warehouse, chosen, **options)
+
+
+def pending_files(warehouse: Warehouse, files: DataFrame, retry_failed: bool = True) -> DataFrame:
+    """Those of ``files`` that are new, and with ``retry_failed`` those that failed before."""
     if not warehouse.has(FILE_MANIFEST):
         return files
-    settled = warehouse.read(FILE_MANIFEST, superseded=True).where("status != 'failed'")
-    return files.join(settled, _FILE_KEY, "anti")
+    tried = warehouse.read(FILE_MANIFEST, superseded=True)
+    return files.join(tried.where("status != 'failed'") if retry_failed else tried, _FILE_KEY, "anti")
 
 
-def last_row_id(warehouse: Warehouse) -> int:
-    """A number that no stored ``row_id`` exceeds and that all later ones will."""
-    marked = warehouse.mark(_LAST_ROW_ID)
-    if marked is not None:
-        return marked
-    if not warehouse.has(*ACCOUNT_TABLES):
-        return 0
-    return warehouse.account_rows().agg(F.max("row_id")).first()[0] or 0
+def _in_batches(waiting: DataFrame, n_files: int, size: int) -> Iterator[DataFrame]:
+    if n_files > size:
+        numbered, _ = number_rows(waiting.orderBy("arrived_at", "file_id", "household_id"), "turn")
+        for first in range(0, n_files, size):
+            yield numbered.where(F.col("turn").between(first, first + size - 1)).drop("turn")
+    elif n_files:
+        yield waiting
 
 
-def claim_new_rows(warehouse: Warehouse, batch: Batch, reader: str) -> Column | None:
-    """A filter for the account rows that ``reader`` has not had yet; None if there are none.
+def _with_text(chosen: DataFrame, files: DataFrame) -> DataFrame:
+    period = chosen.selectExpr("unix_micros(min(arrived_at))", "unix_micros(max(arrived_at))")
+    first, last = (F.timestamp_micros(F.lit(micros)) for micros in period.first())
+    return files.where(F.col("arrived_at").between(first, last)).join(chosen, _FILE_KEY, "semi")
 
-    They count as had once the batch commits.
-    """
-    mark = f"{reader}_row_id"
-    done, loaded = warehouse.mark(mark), last_row_id(warehouse)
-    if done == loaded:
-        return None
-    batch.marks[mark] = loaded
-    row_id = F.col("row_id")
-    return row_id <= loaded if done is None else row_id.between(done + 1, loaded)
+
+def _load(
+    warehouse: Warehouse, files: DataFrame, use_ignore_list: bool = False, zone: str | None = None
+) -> DataFrame:
+    specs, buckets = account_specs(warehouse), HouseholdBuckets(warehouse)
+    with scratch_scope():
+        files = open_files(files) if is_listing(files) else spread(files, "file_id")
+        # The blocks are stored because sorting them samples them first.
+        blocks, extent = materialize_and_measure(
+            statements.file_blocks(files, specs), F.expr("count(*) AS n"), *buckets.reach()
+        )
+        if not extent["n"]:
+            log.info("No statement is waiting.")
+            return warehouse.account_rows().limit(0)
+        stored = _stored_fingerprints(warehouse, buckets, extent)
+
+        with warehouse.batch() as batch:
+            last_id, most_rows = last_row_id(warehouse), extent["n"] * RECORDS_PER_BLOCK
+            rows = _parsed(blocks, zone).withColumn("row_id", ascending_ids(last_id + 1, most_rows))
+            rows, staged = materialize_and_measure(
+                rows, F.expr("count(*) AS n"), F.expr("max(row_id) AS last_id")
+            )
+            if use_ignore_list:
+                rows = duplicates.drop_ignored(rows, specs, among=_IS_ACCEPTED)
+            tagged, unseen = duplicates.tag_repeats(rows, stored, counted=_IS_ACCEPTED)
+            # A small load is written by few tasks, so that it leaves few files.
+            tagged = tagged.coalesce(math.ceil((staged["n"] + 1) / _MIN_ROWS_PER_TASK))
+            written = batch.append_each((*ACCOUNT_TABLES, REJECTED_ROWS), tagged, by="target")
+            buckets.append(batch, FINGERPRINTS, unseen)
+            batch.upsert(FILE_MANIFEST, _manifest(blocks, written))
+            batch.marks[LAST_ROW_ID] = staged["last_id"] if staged["n"] else last_id
+    log.info("Read %d records.", staged["n"])
+    return written.where(_IS_ACCEPTED).select(*ROW_COLUMNS)
+
+
+def _stored_fingerprints(warehouse: Warehouse, buckets: HouseholdBuckets, reach: Mapping) -> DataFrame:
+    """The fingerprints that a batch could repeat. History that has no index yet gets one."""
+    if warehouse.has(*ACCOUNT_TABLES) and not warehouse.has(FINGERPRINTS):
+        with warehouse.batch() as batch:
+            history = warehouse.account_rows().select(*FINGERPRINT_KEY)
+            buckets.append(batch, FINGERPRINTS, history.distinct())
+    return buckets.read(FINGERPRINTS, reach)
 
 
-def _parsed(files: DataFrame, specs: DataFrame, zone: str | None) -> DataFrame:
-    """All records as stored rows, in arrival order. A file's first row describes the ``file``."""
-    blocks = with_stored_places(statements.blocks_by_arrival(files, specs))
-    records = statements.with_fingerprints(statements.records_of(blocks), zone)
-    file = "if(starts_file, struct(file_path, failure, names, types), NULL) AS file"
-    return to_stored_columns(records, file)
+def _parsed(blocks: DataFrame, zone: str | None) -> DataFrame:
+    """All data records as stored rows, in arrival order."""
+    records = statements.records_of(with_stored_places(statements.in_arrival_order(blocks)))
+    return to_stored_columns(statements.with_fingerprints(records, zone))
 
 
-def _manifest(staged: DataFrame, written: DataFrame) -> DataFrame:
+def _manifest(blocks: DataFrame, written: DataFrame) -> DataFrame:
     counts = written.groupBy(*_FILE_KEY).agg(
         F.expr(f"count_if({_IS_ACCEPTED}) AS n_rows"),
         F.expr(f"count_if({_IS_ACCEPTED} AND tags = '{DUPLICATE}') AS n_duplicates"),
         F.expr(f"count_if(NOT {_IS_ACCEPTED}) AS n_rejected"),
     )
-    files = staged.where("file IS NOT NULL").selectExpr(
-        *_FILE_KEY,
-        "account",
-        "created AS arrived_at",
-        "file.*",
+    files = blocks.where("block_no IS NULL OR block_no = 0").selectExpr(
+        "* EXCEPT (header, block_no, block)",
+        "header.names",
+        "header.types",
         """CASE WHEN account IS NULL THEN 'ignored'
-                WHEN file.failure IS NULL THEN 'loaded'
+                WHEN failure IS NULL THEN 'loaded'
                 ELSE 'failed' END AS status""",
     )
     completed_path = F.format_string(
-        "%s/%s_%s", "account", utc_stamp("arrived_at"), F.substring_index("file_path", "/", -1)
+        "%s/%s_%s", "account", utc_stamp("loaded_at"), F.substring_index("file_path", "/", -1)
     )
     return (
         files.join(counts, _FILE_KEY, "left")

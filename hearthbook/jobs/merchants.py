@@ -1,21 +1,34 @@
-"""Jobs that keep the stored merchant table complete, tidy and enriched."""
+"""Jobs that keep the stored merchant table complete, categorised and enriched."""
 
 from __future__ import annotations
 
+import contextlib
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthbook.jobs.load import claim_new_rows
+from hearthbook.functions.text import clean_text
+from hearthbook.jobs.reading import claim_new_rows, ledger_rows
+from hearthbook.jobs.stored_ledger import recategorize_if_stored
 from hearthbook.operators import enrichment
 from hearthbook.operators.accounts import transactions
 from hearthbook.operators.enrichment import BATCH_SIZE, MAX_ATTEMPTS, Provider
-from hearthbook.operators.merchants import merge_spellings, spelling_changes, unseen_merchants
+from hearthbook.operators.merchants import categorized_by_rules, unseen_merchants
 from hearthbook.operators.skew import spread
 from hearthbook.sources.scratch import scratch_scope
-from hearthbook.sources.tables import LEDGER_TABLES, MERCHANT_RENAMES, MERCHANTS, PROVIDER_REPLIES
-from hearthbook.sources.warehouse import Warehouse
+from hearthbook.sources.tables import (
+    ENRICHMENT_QUEUE,
+    MERCHANT_RENAMES,
+    MERCHANTS,
+    PROVIDER_REPLIES,
+)
+from hearthbook.sources.warehouse import Batch, ConcurrentWriteError, Warehouse
+
+# While logged replies wait to be merged, this mark is the last reply before them.
+_APPLIED_UP_TO = "replies_applied_up_to"
+_MERGE_RETRIES = 3
 
 
 def refresh_merchants(warehouse: Warehouse, seen: DataFrame | None = None) -> DataFrame:
@@ -24,34 +37,45 @@ def refresh_merchants(warehouse: Warehouse, seen: DataFrame | None = None) -> Da
     They are taken from the transactions ``seen``, by default those of the whole ledger.
     """
     if seen is None:
-        seen = transactions(warehouse.read_each(LEDGER_TABLES))
+        seen = transactions(ledger_rows(warehouse))
+    elif warehouse.has(MERCHANT_RENAMES):
+        seen = seen.withColumn("tx_merchant", clean_text("tx_merchant"))
     with warehouse.batch() as batch:
         return batch.append(MERCHANTS, unseen_merchants(seen, warehouse.read(MERCHANTS)))
 
 
-def refresh_from_new_rows(warehouse: Warehouse) -> None:
-    """Like ``refresh_merchants``, but reading only the rows loaded since this job last ran."""
+def refresh_from_new_rows(warehouse: Warehouse, provider: Provider | None = None) -> None:
+    """Like ``refresh_merchants``, but reading only the rows loaded since this job last ran.
+
+    A ``provider`` is asked about the merchants just added, and about no others. They are
+    queued in the commit that adds them, so a stop neither skips nor repeats a request.
+    """
     with warehouse.batch() as batch:
-        is_new = claim_new_rows(warehouse, batch, MERCHANTS.name)
+        is_new = claim_new_rows(warehouse, batch, MERCHANTS)
         if is_new is not None:
-            seen = transactions(warehouse.read_each(LEDGER_TABLES)).where(is_new)
-            batch.append(MERCHANTS, unseen_merchants(seen, warehouse.read(MERCHANTS)))
+            seen = transactions(ledger_rows(warehouse)).where(is_new)
+            added = batch.append(MERCHANTS, unseen_merchants(seen, warehouse.read(MERCHANTS)))
+            if provider is not None:
+                batch.append(ENRICHMENT_QUEUE, added.select("merchant_id"))
+    if provider is not None and warehouse.has(ENRICHMENT_QUEUE):
+        _ask(warehouse, provider, warehouse.read(ENRICHMENT_QUEUE), BATCH_SIZE)
+    _apply_logged_replies(warehouse)
 
 
 def set_categories(warehouse: Warehouse, categories: DataFrame) -> DataFrame:
     """Set the manual ``category`` of each known ``merchant_id``, and return the changed rows."""
     chosen = categories.groupBy("merchant_id").agg(F.expr("max(category) AS category"))
     with warehouse.batch() as batch:
-        merchants = warehouse.read(MERCHANTS)
-        return batch.upsert(MERCHANTS, merchants.drop("category").join(chosen, "merchant_id"))
+        return _recategorize(batch, batch.read(MERCHANTS).drop("category").join(chosen, "merchant_id"))
 
 
-def merge_merchant_spellings(warehouse: Warehouse) -> DataFrame:
-    """Merge names that differ only in white space, store the renames, and return the table."""
+def categorize_by_rules(warehouse: Warehouse, rules: Sequence[tuple[str, str]]) -> DataFrame:
+    """Give merchants without a manual category that of the first rule that fits; return them.
+
+    A rule is a text to look for in the name, in any letter case, and a category.
+    """
     with warehouse.batch() as batch:
-        merchants = warehouse.read(MERCHANTS)
-        batch.upsert(MERCHANT_RENAMES, spelling_changes(merchants))
-        return batch.replace(MERCHANTS, merge_spellings(merchants))
+        return _recategorize(batch, categorized_by_rules(batch.read(MERCHANTS), rules))
 
 
 def apply_replies(warehouse: Warehouse, replies: DataFrame) -> DataFrame:
@@ -61,8 +85,7 @@ def apply_replies(warehouse: Warehouse, replies: DataFrame) -> DataFrame:
     """
     answers = enrichment.parse_answers(spread(replies, "reply_id"))
     with warehouse.batch() as batch:
-        updated = enrichment.updated_merchants(warehouse.read(MERCHANTS), answers)
-        return batch.upsert(MERCHANTS, updated)
+        return batch.upsert(MERCHANTS, enrichment.updated_merchants(batch.read(MERCHANTS), answers))
 
 
 def enrich_merchants(
@@ -74,30 +97,69 @@ def enrich_merchants(
 ) -> DataFrame:
     """Ask ``provider`` about the pending merchants, and return the rows that it filled in.
 
-    ``budget`` limits how many merchants are asked about. Every call is added to the
-    reply log. An answer counts only for a name that its call asked about, and a
+    ``budget`` limits how many merchants are asked about. Each wave of calls is committed to
+    the reply log before anything else happens, and replies that a stopped run left unused
+    are used first. An answer counts only for a name that its call asked about, and a
     merchant without one stays pending.
     """
-    with scratch_scope(), warehouse.batch() as batch:
-        merchants, logged = warehouse.read(MERCHANTS), warehouse.read(PROVIDER_REPLIES)
-        pending = enrichment.pending_merchants(merchants)
-        if budget is not None:
-            pending = enrichment.least_asked(pending, logged, budget)
-        calls = enrichment.fetch(enrichment.pack_requests(pending, batch_size), provider).calls
-
-        log = _as_log(calls, logged, batch_size + MAX_ATTEMPTS)
-        answers = enrichment.parse_answers(batch.append(PROVIDER_REPLIES, log))
-        asked = answers.where("array_contains(requested, merchant_id)")
-        return batch.upsert(MERCHANTS, enrichment.updated_merchants(merchants, asked))
-
-
-def _as_log(calls: DataFrame, logged: DataFrame, calls_per_request: int) -> DataFrame:
-    """Calls as rows of the reply log, numbered after those already ``logged``."""
-    last_reply, last_request = logged.agg(F.max("reply_id"), F.max("request_id")).first()
-    return calls.select(
-        F.expr(f"{last_reply or 0} + (request_id - 1) * {calls_per_request} + call_no AS reply_id"),
-        F.expr(f"{last_request or 0} + request_id AS request_id"),
-        F.lit(datetime.now(timezone.utc)).alias("received_at"),
-        "requested",
-        "reply_text",
-    )
+    _apply_logged_replies(warehouse)
+    pending = enrichment.pending_merchants(warehouse.read(MERCHANTS))
+    if budget is not None:
+        pending = enrichment.least_asked(pending, warehouse.read(PROVIDER_REPLIES), budget)
+    _ask(warehouse, provider, pending, batch_size)
+    return _apply_logged_replies(warehouse)
+
+
+def _recategorize(batch: Batch, changed: DataFrame) -> DataFrame:
+    written = batch.upsert(MERCHANTS, changed)
+    recategorize_if_stored(batch, written)
+    return written
+
+
+def _ask(warehouse: Warehouse, provider: Provider, merchants: DataFrame, batch_size: int) -> None:
+    """Call the provider, and add each wave of calls to the reply log as soon as it has ended."""
+    logged = warehouse.read(PROVIDER_REPLIES)
+    last_reply, last_request = logged.selectExpr(
+        "nvl(max(reply_id), 0)", "nvl(max(request_id), 0)"
+    ).first()
+    reply_id = f"{last_reply} + (request_id - 1) * {batch_size + MAX_ATTEMPTS} + call_no"
+
+    def log_wave(calls: DataFrame) -> None:
+        replies = calls.select(
+            F.expr(f"{reply_id} AS reply_id"),
+            F.expr(f"{last_request} + request_id AS request_id"),
+            F.lit(datetime.now(timezone.utc)).alias("received_at"),
+            "requested",
+            "reply_text",
+        )
+        with warehouse.batch() as batch:
+            batch.append(PROVIDER_REPLIES, replies)
+            batch.marks[_APPLIED_UP_TO] = last_reply
+            if batch.has(ENRICHMENT_QUEUE):
+                asked = calls.selectExpr("explode(requested) AS merchant_id")
+                rest = batch.read(ENRICHMENT_QUEUE).join(asked, "merchant_id", "anti")
+                if batch.replace(ENRICHMENT_QUEUE, rest).isEmpty():
+                    batch.clear(ENRICHMENT_QUEUE)
+
+    with scratch_scope():
+        enrichment.fetch(enrichment.pack_requests(merchants, batch_size), provider, log_wave)
+
+
+def _apply_logged_replies(warehouse: Warehouse) -> DataFrame | None:
+    """Merge the replies that ``_ask`` has logged, even if other jobs are changing the merchants."""
+    applied = warehouse.mark(_APPLIED_UP_TO)
+    if applied is None:
+        return None
+    replies = warehouse.read(PROVIDER_REPLIES).where(F.col("reply_id") > applied)
+    answers = enrichment.parse_answers(replies).where("array_contains(requested, merchant_id)")
+
+    def merge() -> DataFrame:
+        with warehouse.batch() as batch:
+            batch.marks[_APPLIED_UP_TO] = None
+            updated = enrichment.updated_merchants(batch.read(MERCHANTS), answers)
+            return batch.upsert(MERCHANTS, updated)
+
+    for _ in range(_MERGE_RETRIES):
+        with contextlib.suppress(ConcurrentWriteError):
+            return merge()
+    return merge()

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hearthbook.jobs.load import backfill
-from hearthbook.jobs.merchants import enrich_merchants, refresh_from_new_rows
+from hearthbook.jobs.merchants import refresh_from_new_rows
+from hearthbook.jobs.reading import ledger_rows
 from hearthbook.jobs.views import LEDGER_VIEW
+from hearthbook.operators.accounts import transactions
 from hearthbook.operators.enrichment import Provider
 from hearthbook.operators.ledger import ledger
-from hearthbook.sources.drop_folder import read_drop_folder, watch_drop_folder
-from hearthbook.sources.tables import LEDGER_TABLES, MERCHANTS
+from hearthbook.sources.drop_folder import read_drop_folder
+from hearthbook.sources.tables import MERCHANTS, PROVIDER_REPLIES
 from hearthbook.sources.warehouse import Warehouse
-from hearthbook.streaming.statements import start_ingest
+from hearthbook.streaming.statements import start_folder_watch
 
 
 def process_statements(
@@ -21,15 +24,13 @@ def process_statements(
 ) -> DataFrame:
     """Load ``files``, refresh the merchants once, and publish and return the ledger.
 
-    With a ``provider``, pending merchants are enriched too. Each ledger row names the
+    A ``provider`` is asked about the merchants that this adds. Each ledger row names the
     file and record that it came from.
     """
     backfill(warehouse, files, **load_options)
-    refresh_from_new_rows(warehouse)
-    if provider is not None:
-        enrich_merchants(warehouse, provider)
+    refresh_from_new_rows(warehouse, provider)
     entries = ledger(
-        warehouse.read_each(LEDGER_TABLES),
+        ledger_rows(warehouse),
         warehouse.read(MERCHANTS),
         ids=["row_id", "file_id", "record_no"],
         zone=load_options.get("zone"),
@@ -52,5 +53,31 @@ def serve(
     """
     waiting = read_drop_folder(warehouse.spark, drop_folder, household_id)
     process_statements(warehouse, waiting, **options)
-    arriving = watch_drop_folder(warehouse.spark, drop_folder, household_id)
-    return start_ingest(warehouse, arriving, refresh=True, every=every, **options)
+    return start_folder_watch(warehouse, waiting, every=every, **options)
+
+
+def enrichment_status(warehouse: Warehouse) -> DataFrame:
+    """Each merchant with its transactions, what the provider said, and the requests paid for it."""
+    uses = (
+        transactions(ledger_rows(warehouse))
+        .groupBy(F.expr("tx_merchant AS merchant_id"))
+        .agg(F.expr("count(*) AS n_transactions"))
+    )
+    requests = (
+        warehouse.read(PROVIDER_REPLIES)
+        .selectExpr("request_id", "explode(requested) AS merchant_id")
+        .groupBy("merchant_id")
+        .agg(F.expr("count(DISTINCT request_id) AS n_requests"))
+    )
+    return (
+        warehouse.read(MERCHANTS)
+        .join(uses, "merchant_id", "left")
+        .join(requests, "merchant_id", "left")
+        .selectExpr(
+            "merchant_id",
+            "nvl(n_transactions, 0) AS n_transactions",
+            *("city", "region", "country", "phone_number", "url", "gpt_category"),
+            "nvl2(answer, 'enriched', 'unanswered') AS outcome",
+            "nvl(n_requests, 0) AS n_requests",
+        )
+    )

@@ -1,25 +1,21 @@
-"""A stored copy of the ledger that later loads are merged into."""
+"""A stored copy of the ledger that later loads and edits are merged into."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthbook.jobs.load import claim_new_rows
+from hearthbook.jobs.reading import claim_new_rows, discard_summary, ledger_rows
 from hearthbook.operators.ledger import ledger, ledger_changes
 from hearthbook.sources.scratch import scratch_scope
-from hearthbook.sources.tables import LEDGER, LEDGER_TABLES, MERCHANTS
-from hearthbook.sources.warehouse import Warehouse
+from hearthbook.sources.tables import LEDGER, MERCHANT_REACH, MERCHANTS
+from hearthbook.sources.warehouse import Batch, Warehouse
 
 
 def store_ledger(warehouse: Warehouse, only: Column | None = None) -> None:
     """Write the ledger afresh, from all account rows or ``only`` those that pass a filter."""
-    rows = warehouse.read_each(LEDGER_TABLES)
-    if only is not None:
-        rows = {table: stored.where(only) for table, stored in rows.items()}
     with scratch_scope(), warehouse.batch() as batch:
-        entries = ledger(rows, warehouse.read(MERCHANTS), ordered=False)
-        batch.replace(LEDGER, entries.withColumn("merge_action", F.lit("kept")))
+        batch.replace(LEDGER, _entries(batch, only))
 
 
 def merge_into_ledger(warehouse: Warehouse, is_new: Column) -> None:
@@ -28,20 +24,43 @@ def merge_into_ledger(warehouse: Warehouse, is_new: Column) -> None:
     An older card row that a new order item matches has its ledger rows replaced.
     Merging the same rows again changes nothing.
     """
-    rows = warehouse.read_each(LEDGER_TABLES)
     with scratch_scope(), warehouse.batch() as batch:
-        batch.upsert(LEDGER, ledger_changes(rows, warehouse.read(MERCHANTS), is_new))
+        batch.upsert(LEDGER, ledger_changes(ledger_rows(batch), batch.read(MERCHANTS), is_new))
 
 
 def update_ledger(warehouse: Warehouse, *, rebuild: bool = False) -> None:
     """Bring the stored ledger up to date with the loads since its last update.
 
-    Rows keep the category that they were stored with, so ``rebuild`` after changing
-    the categories of known merchants.
+    A row that was stored before its merchant was added keeps its own category until
+    a ``rebuild``, so refresh the merchants first.
     """
     with warehouse.batch() as batch:
-        is_new = claim_new_rows(warehouse, batch, LEDGER.name)
+        is_new = claim_new_rows(warehouse, batch, LEDGER)
         if rebuild or not warehouse.has(LEDGER):
             store_ledger(warehouse)
         elif is_new is not None:
             merge_into_ledger(warehouse, is_new)
+
+
+def rebuild_if_stored(batch: Batch) -> None:
+    """Let a batch that changes old transactions carry its change into what is stored of them."""
+    discard_summary(batch, MERCHANT_REACH)
+    if batch.has(LEDGER):
+        with scratch_scope():
+            batch.replace(LEDGER, _entries(batch))
+
+
+def recategorize_if_stored(batch: Batch, merchants: DataFrame) -> None:
+    """Rewrite only the stored ledger rows of these merchants, whose categories a batch changes."""
+    if batch.has(LEDGER):
+        names = merchants.selectExpr("merchant_id AS tx_merchant")
+        with scratch_scope():
+            batch.upsert(LEDGER, _entries(batch).join(names, "tx_merchant", "semi"))
+
+
+def _entries(batch: Batch, only: Column | None = None) -> DataFrame:
+    rows = ledger_rows(batch)
+    if only is not None:
+        rows = {table: stored.where(only) for table, stored in rows.items()}
+    entries = ledger(rows, batch.read(MERCHANTS), ordered=False)
+    return entries.withColumn("merge_action", F.lit("kept"))

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from hearthbook.jobs.load import claim_new_rows
+from hearthbook.jobs.reading import cash_rows, claim_new_rows
 from hearthbook.operators import screen
 from hearthbook.operators.ledger import cash_ledger
 from hearthbook.operators.sketches import monthly_reach
-from hearthbook.sources.tables import CASH_TABLES, FINGERPRINT_SCREEN, MERCHANT_REACH
+from hearthbook.sources.tables import FINGERPRINT_SCREEN, MERCHANT_REACH
 from hearthbook.sources.warehouse import Warehouse
 
 _SCREEN_BUCKETS = "fingerprint_screen_buckets"
@@ -17,7 +17,7 @@ _SCREEN_BUCKETS = "fingerprint_screen_buckets"
 def update_screen(warehouse: Warehouse) -> None:
     """Create the summary of stored fingerprints, or extend it by the newly loaded ones."""
     with warehouse.batch() as batch:
-        is_new = claim_new_rows(warehouse, batch, FINGERPRINT_SCREEN.name)
+        is_new = claim_new_rows(warehouse, batch, FINGERPRINT_SCREEN)
         if is_new is None:
             return
         rows = warehouse.account_rows()
@@ -37,7 +37,7 @@ def screen_rows(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
 def update_merchant_reach(warehouse: Warehouse) -> None:
     """Add sketches for the newly loaded purchases. Sketches of one month combine when read."""
     with warehouse.batch() as batch:
-        is_new = claim_new_rows(warehouse, batch, MERCHANT_REACH.name)
+        is_new = claim_new_rows(warehouse, batch, MERCHANT_REACH)
         if is_new is not None:
-            rows = {table: warehouse.read(table).where(is_new) for table in CASH_TABLES}
+            rows = {table: stored.where(is_new) for table, stored in cash_rows(warehouse).items()}
             batch.append(MERCHANT_REACH, monthly_reach(cash_ledger(rows)))

@@ -2,81 +2,177 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable, Iterable
+from functools import partial
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthbook.operators.account_rows import layout_columns, to_statement_columns
+from hearthbook.jobs.reading import ledger_rows, stored_mappings, table_rows, view_rows
+from hearthbook.operators.account_rows import layout_columns, to_cells, to_statement_columns
 from hearthbook.operators.accounts import transactions
 from hearthbook.operators.ledger import ledger, main_card_view
 from hearthbook.sources import tables
-from hearthbook.sources.layouts import LAYOUTS, MAIN_CARD
+from hearthbook.sources.layouts import CONFIGURED, LAYOUTS, MAIN_CARD
+from hearthbook.sources.tables import CARD_ROWS, FILE_MANIFEST, MERCHANTS, ORDER_ROWS, OTHER_ROWS
 from hearthbook.sources.warehouse import Warehouse
 
 LEDGER_VIEW = "all_transactions"
+UNSORTED_LEDGER_VIEW = "unsorted_transactions"
 MAX_TABLE_COLUMNS = 2000
 
 _PUBLISHED_TABLES = (
     *tables.ACCOUNT_TABLES,
-    tables.MERCHANTS,
+    MERCHANTS,
+    tables.MERCHANT_RENAMES,
     tables.PROVIDER_REPLIES,
-    tables.FILE_MANIFEST,
+    FILE_MANIFEST,
     tables.REJECTED_ROWS,
     tables.LEDGER,
 )
 
+_Recipes = dict[str, Callable[[], DataFrame]]
+
 
 def publish_views(warehouse: Warehouse) -> list[str]:
     """Create or replace ``all_transactions`` and each ``<account>_view``; return the names.
 
     A view shows the warehouse as it was when published. An account without rows is empty.
     """
-    rows = warehouse.read_each([*tables.LEDGER_TABLES, tables.DIGITAL_ROWS])
-    merchants = warehouse.read(tables.MERCHANTS)
-    views = {LEDGER_VIEW: ledger(rows, merchants)}
-    for account in LAYOUTS:
-        views[f"{account}_view"] = (
-            main_card_view(rows[tables.CARD_ROWS], rows[tables.ORDER_ROWS], merchants)
-            if account == MAIN_CARD
-            else transactions(rows, [account])
-        )
-    for name, view in views.items():
-        view.createOrReplaceTempView(name)
+    views = _views(warehouse, _ledger_accounts(warehouse))
+    _publish(views, views)
     return list(views)
 
 
 def publish_tables(warehouse: Warehouse) -> None:
-    """Publish the stored tables, and each known account's rows under the account's name."""
-    stored = warehouse.read_each(_PUBLISHED_TABLES)
-    for table, rows in stored.items():
-        rows.createOrReplaceTempView(table.name)
-    for account, layout in LAYOUTS.items():
-        printed = to_statement_columns(stored[layout.table], account, layout_columns(account))
-        printed.createOrReplaceTempView(account)
+    """Publish the stored tables, and the rows of each account that has a view under its name."""
+    recipes = _tables(warehouse, _ledger_accounts(warehouse))
+    _publish(recipes, recipes)
+
+
+def publish_account(warehouse: Warehouse, account: str) -> None:
+    """Publish one account's rows under its name, and its transactions as ``<account>_view``."""
+    recipes = _views(warehouse, [account]) | _tables(warehouse, [account])
+    _publish(recipes, [account, f"{account}_view"])
 
 
 def run_sql(warehouse: Warehouse, query: str, **parameters) -> DataFrame:
-    """Run SQL over the published views and tables. ``:name`` stands for a parameter."""
-    publish_tables(warehouse)
-    publish_views(warehouse)
-    return warehouse.spark.sql(query, args=parameters)
+    """Run SQL over the warehouse, publishing only what it names. ``:name`` is a parameter.
+
+    It may name ``all_transactions``, ``unsorted_transactions``, ``account_cells``, a stored
+    table, any account that was ever loaded, and any ``<account>_view``.
+    """
+    spark = warehouse.spark
+    known = _views(warehouse, LAYOUTS) | _tables(warehouse, LAYOUTS)
+    words = re.findall(r"\w+", " ".join(map(str, [query, *parameters.values()])).lower())
+    _publish(known, known.keys() & words)
+    # Other accounts are looked up only if Spark misses a name, and their views do not stay.
+    passing: list[str] = []
+    try:
+        while True:
+            try:
+                return spark.sql(query, args=parameters)
+            except AnalysisException as error:
+                quoted = (error.getMessageParameters() or {}).get("relationName", "``")
+                missing = quoted[1:-1].replace("``", "`").lower()
+                recipes = _other_account(warehouse, missing) if missing not in passing else {}
+                if not recipes:
+                    raise
+                _publish(recipes, recipes)
+                passing.append(missing)
+    finally:
+        for name in passing:
+            spark.catalog.dropTempView(name)
+
 
+def account_view(warehouse: Warehouse, account: str) -> DataFrame:
+    """One account's live rows as transactions."""
+    if account == MAIN_CARD:
+        cards, orders = table_rows(warehouse, CARD_ROWS), table_rows(warehouse, ORDER_ROWS)
+        return main_card_view(cards, orders, warehouse.read(MERCHANTS))
+    if account in LAYOUTS:
+        return transactions(view_rows(warehouse, LAYOUTS[account].table), [account])
+    if account not in _ledger_accounts(warehouse):
+        raise ValueError(f"The rules of {account} have no ledger mapping.")
+    mapped = transactions(view_rows(warehouse, OTHER_ROWS), [CONFIGURED])
+    return mapped.where(F.col("source_account") == account)
 
-def account_table(warehouse: Warehouse, account: str, household_id: int) -> DataFrame:
-    """One household's rows of any account, with every column that its statements have had."""
-    is_own = (F.col("household_id") == household_id) & (F.col("account") == account)
+
+def account_table(warehouse: Warehouse, account: str, household_id: int | None = None) -> DataFrame:
+    """Any account's rows, of one household or all, with every column that was ever loaded.
+
+    Columns come in the order of their first appearance. One whose name is taken, letter
+    case aside, gets a number after it.
+    """
+    is_own = F.col("account") == account
+    if household_id is not None:
+        is_own &= F.col("household_id") == household_id
     printed = (
-        warehouse.read(tables.FILE_MANIFEST)
-        .where(is_own & (F.col("status") == "loaded"))
+        _loaded_files(warehouse)
+        .where(is_own)
         .selectExpr("*", "posexplode(names) AS (place, name)")
-        .groupBy("name")
-        .agg(F.expr("min(struct(arrived_at, file_id, place, types[place] AS type)) AS first"))
-        .orderBy("first")
+        .groupBy("name", F.expr("types[place] AS type"))
+        .agg(F.expr("min(struct(arrived_at, file_id, place)) AS first"))
+        .orderBy("first", "name")
+        .select("name", "type")
         .take(MAX_TABLE_COLUMNS + 1)
     )
     if len(printed) > MAX_TABLE_COLUMNS:
-        raise ValueError(f"{account} has over {MAX_TABLE_COLUMNS} columns; read its other_cells.")
-    columns = {row.name: row.first.type for row in printed}
-    for name, declared_type in layout_columns(account).items():
-        columns.setdefault(name, declared_type)
-    table = LAYOUTS[account].table if account in LAYOUTS else tables.OTHER_ROWS
+        raise ValueError(f"{account} is too wide for one table; account_cells has all of it.")
+    columns = [tuple(row) for row in printed]
+    seen = {name for name, _ in columns}
+    columns += [column for column in layout_columns(account).items() if column[0] not in seen]
+    table = LAYOUTS[account].table if account in LAYOUTS else OTHER_ROWS
     return to_statement_columns(warehouse.read(table).where(is_own), account, columns)
+
+
+def account_cells(warehouse: Warehouse) -> DataFrame:
+    """Every filled cell of every account, one per row. Unlike a table, it has no limit of width."""
+    return to_cells(warehouse.read_each(tables.ACCOUNT_TABLES))
+
+
+def _ledger_accounts(warehouse: Warehouse) -> list[str]:
+    return [*LAYOUTS, *(mapping.account for mapping in stored_mappings(warehouse))]
+
+
+def _ledger(warehouse: Warehouse, ordered: bool) -> DataFrame:
+    return ledger(ledger_rows(warehouse), warehouse.read(MERCHANTS), ordered=ordered)
+
+
+def _loaded_files(warehouse: Warehouse) -> DataFrame:
+    # A loaded file's row is never superseded, so older rows need no sorting out.
+    return warehouse.read(FILE_MANIFEST, superseded=True).where("status = 'loaded'")
+
+
+def _views(warehouse: Warehouse, accounts: Iterable[str]) -> _Recipes:
+    return {
+        LEDGER_VIEW: partial(_ledger, warehouse, True),
+        **{f"{account}_view": partial(account_view, warehouse, account) for account in accounts},
+    }
+
+
+def _tables(warehouse: Warehouse, accounts: Iterable[str]) -> _Recipes:
+    return {
+        **{account: partial(account_table, warehouse, account) for account in accounts},
+        **{table.name: partial(warehouse.read, table) for table in _PUBLISHED_TABLES},
+        UNSORTED_LEDGER_VIEW: partial(_ledger, warehouse, False),
+        "account_cells": partial(account_cells, warehouse),
+    }
+
+
+def _other_account(warehouse: Warehouse, name: str) -> _Recipes:
+    """The view or table of that lower-case name, if an account without a built-in layout has it."""
+    if not name:
+        return {}
+    mapped = [mapping.account for mapping in stored_mappings(warehouse)]
+    alike = _loaded_files(warehouse).where(F.lower("account") == name)
+    loaded = filter(None, alike.agg(F.min("account")).first())
+    recipes = _views(warehouse, mapped) | _tables(warehouse, [*mapped, *loaded])
+    return {name: recipe for own, recipe in recipes.items() if own.lower() == name}
+
+
+def _publish(recipes: _Recipes, names: Iterable[str]) -> None:
+    for name in names:
+        recipes[name]().createOrReplaceTempView(f"`{name.replace('`', '``')}`")

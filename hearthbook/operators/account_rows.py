@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthbook.functions.money import MONEY, parse_amount
 from hearthbook.sources.layouts import LAYOUTS
-from hearthbook.sources.specs import DATETIME, DECLARED_TYPES, NUMERIC, TEXT
-from hearthbook.sources.tables import OTHER_ROWS, REJECTED_ROWS
+from hearthbook.sources.specs import DATETIME, DECLARED_TYPES, NUMERIC, TEXT, LedgerMapping
+from hearthbook.sources.tables import OTHER_ROWS, REJECTED_ROWS, ROW_COLUMNS, Table
 
 _VALUE_FIELDS = {DATETIME: "instant", NUMERIC: "amount", TEXT: "text"}
 
@@ -23,35 +26,55 @@ _STORED_COLUMNS = {
 _STORED_TYPES = {stored: kind for (_, kind, _), stored in _STORED_COLUMNS.items()}
 _STORED_NAMES = list(_STORED_TYPES)
 
+# The column and type that each role of a ledger mapping fills.
+_ROLE_COLUMNS = {
+    "account": ("label", "string"),
+    "date": ("tx_date", "timestamp"),
+    "merchant": ("description", "string"),
+    "amount": ("amount", MONEY),
+    "category": ("category", "string"),
+    "note": ("note", "string"),
+}
+
 
 def with_stored_places(blocks: DataFrame) -> DataFrame:
-    """Work out, once for each block of records, which cell fills which stored column."""
+    """Work out, once for each block of records, which cell fills which stored column.
+
+    An amount that was declared as text fills its column too, and is also kept as text. Its
+    entry in ``stored_as`` is the complement of the column's number.
+    """
     entries: dict[str, list[str]] = {}
     for (account, kind, printed), stored in _STORED_COLUMNS.items():
-        entries.setdefault(account, []).append(f"'{kind} {printed}', {_STORED_NAMES.index(stored)}")
+        number = _STORED_NAMES.index(stored)
+        entries.setdefault(account, []).append(f"'{kind} {printed}', {number}")
+        if kind == NUMERIC:
+            entries[account].append(f"'{TEXT} {printed}', {~number}")
     by_account = ", ".join(f"'{name}', map({', '.join(pairs)})" for name, pairs in entries.items())
     stored_as = f"""zip_with(header.types, header.names,
         (kind, name) -> map({by_account})[account][concat(kind, ' ', name)])"""
-    places = (f"int(array_position(stored_as, {i})) - 1" for i in range(len(_STORED_NAMES)))
+    places = f"""transform(sequence(0, {len(_STORED_NAMES) - 1}),
+        i -> int(array_position(stored_as, i) + array_position(stored_as, ~i)) - 1)"""
     return blocks.selectExpr("*", f"{stored_as} AS stored_as").selectExpr(
         "*",
-        f"array({', '.join(places)}) AS stored_at",
-        "array_compact(transform(stored_as, (stored, i) -> nvl2(stored, NULL, i))) AS other_at",
+        f"{places} AS stored_at",
+        "array_compact(transform(stored_as, (stored, i) -> if(stored >= 0, NULL, i))) AS other_at",
+        "array_min(stored_as) < 0 AS has_text_amount",
     )
 
 
-def to_stored_columns(records: DataFrame, *keep: str) -> DataFrame:
+def to_stored_columns(records: DataFrame) -> DataFrame:
     """Lay out the fingerprinted records of such blocks as rows of their account's table.
 
-    Cells for which the table has no column go into the typed map ``other_cells``.
-    ``target`` names the table, and is null for a row that is no data record.
-    ``keep`` are further SQL expressions to select.
+    Cells for which the table has no column go into the typed map ``other_cells``,
+    and ``target`` names the table.
     """
     tables = [f"WHEN '{name}' THEN '{layout.table.name}'" for name, layout in LAYOUTS.items()]
-    return records.selectExpr(
-        *keep,
-        f"""CASE WHEN is_data IS NOT TRUE THEN NULL
-                 WHEN size(missing_columns) > 0 THEN '{REJECTED_ROWS.name}'
+    with_amounts = F.transform(
+        "values", lambda v: v.withField("amount", F.coalesce(v["amount"], parse_amount(v["text"])))
+    )
+    roles = F.when(F.col("has_text_amount"), with_amounts).otherwise(F.col("values"))
+    return records.withColumn("roles", roles).selectExpr(
+        f"""CASE WHEN size(missing_columns) > 0 THEN '{REJECTED_ROWS.name}'
                  ELSE CASE account {" ".join(tables)} ELSE '{OTHER_ROWS.name}' END
             END AS target""",
         "file_id",
@@ -59,31 +82,85 @@ def to_stored_columns(records: DataFrame, *keep: str) -> DataFrame:
         "household_id",
         "account",
         "unique_hash",
-        "arrived_at AS created",
+        "loaded_at AS created",
         "missing_columns",
         *(
-            f"get(values, stored_at[{number}]).{_VALUE_FIELDS[kind]} AS {name}"
+            f"get(roles, stored_at[{number}]).{_VALUE_FIELDS[kind]} AS {name}"
             for number, (name, kind) in enumerate(_STORED_TYPES.items())
         ),
-        """if(is_data, map_from_entries(transform(other_at, i -> (names[i], values[i]))), NULL)
-           AS other_cells""",
+        "map_from_entries(transform(other_at, i -> (names[i], values[i]))) AS other_cells",
     )
 
 
-def to_statement_columns(rows: DataFrame, account: str, columns: Mapping[str, str]) -> DataFrame:
-    """An account's stored rows under their statement ``columns`` (name to declared type)."""
-
-    def cell(name: str, declared_type: str) -> Column:
-        stored = _STORED_COLUMNS.get((account, declared_type, name))
-        if stored:
-            return F.col(stored)
-        return F.try_element_at("other_cells", F.lit(name))[_VALUE_FIELDS[declared_type]]
-
-    cells = (cell(name, declared_type).alias(name) for name, declared_type in columns.items())
-    own = rows.where(F.col("account") == account)
-    return own.select("household_id", "unique_hash", "tags", "created", *cells)
+def to_statement_columns(
+    rows: DataFrame, account: str, columns: Iterable[tuple[str, str]]
+) -> DataFrame:
+    """An account's stored rows under their statement ``columns``: names with declared types."""
+    shown = {name: F.col(name) for name in ("household_id", "unique_hash", "tags", "created")}
+    for name, declared_type in columns:
+        titles = (f"{name} ({number})" if number > 1 else name for number in count(1))
+        title = next(title for title in titles if title.lower() not in shown)
+        shown[title.lower()] = _cell(account, name, declared_type).alias(title)
+    return rows.where(F.col("account") == account).select(*shown.values())
+
+
+def to_cells(rows: Mapping[Table, DataFrame]) -> DataFrame:
+    """One row per filled cell of stored rows: its ``column_name`` and its one typed value."""
+    place = ["household_id", "account", "row_id", "file_id", "record_no", "tags"]
+    cells = (
+        stored.select(*place, F.inline(_cell_entries(table)).alias("column_name", "value"))
+        for table, stored in rows.items()
+    )
+    flat = reduce(lambda one, other: one.union(other), cells).select(*place, "column_name", "value.*")
+    return flat.dropna("all", subset=list(_VALUE_FIELDS.values()))
+
+
+def with_mapped_roles(rows: DataFrame, mapping: LedgerMapping) -> DataFrame:
+    """An account's stored rows, with the columns that its ledger mapping computes."""
+    account = mapping.account
+    cells = (_cell(account, *column).alias(column[0]) for column in mapping.column_types.items())
+    roles = {"account": F.lit(account)} | {role: F.expr(sql) for role, sql in mapping.roles.items()}
+    return (
+        rows.where(F.col("account") == account)
+        .select(F.struct(*ROW_COLUMNS).alias("_stored"), *cells)
+        .select(
+            *(f"_stored.{name}" for name in ROW_COLUMNS if name != "tx_date"),
+            *(
+                roles.get(role, F.lit(None)).try_cast(data_type).alias(name)
+                for role, (name, data_type) in _ROLE_COLUMNS.items()
+            ),
+        )
+    )
 
 
 def layout_columns(account: str) -> dict[str, str]:
     """The statement columns of an account's layout, with their declared types."""
     return {name: kind for owner, kind, name in _STORED_COLUMNS if owner == account}
+
+
+def _cell(account: str, name: str, declared_type: str) -> Column:
+    if stored := _STORED_COLUMNS.get((account, declared_type, name)):
+        return F.col(stored)
+    return F.try_element_at("other_cells", F.lit(name))[_VALUE_FIELDS[declared_type]]
+
+
+def _cell_entries(table: Table) -> Column:
+    """All cells of a row of ``table``, in the form of the entries of ``other_cells``."""
+
+    def value(kind: str, stored: str) -> Column:
+        return F.struct(
+            *(
+                F.expr(stored if own == kind else "NULL").cast(data_type).alias(_VALUE_FIELDS[own])
+                for data_type, own in DECLARED_TYPES.items()
+            )
+        )
+
+    by_account: dict[str, list[Column]] = {}
+    for (account, kind, printed), stored in _STORED_COLUMNS.items():
+        if LAYOUTS[account].table == table:
+            entry = F.struct(F.lit(printed).alias("key"), value(kind, stored).alias("value"))
+            # An amount that was loaded as text is listed only as that text.
+            is_own = F.try_element_at("other_cells", F.lit(printed)).isNull()
+            by_account.setdefault(account, []).append(F.when(is_own, entry))
+    lists = (F.when(F.col("account") == name, F.array(*own)) for name, own in by_account.items())
+    return F.flatten(F.array_compact(F.array(*lists, F.map_entries("other_cells"))))

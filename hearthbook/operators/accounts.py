@@ -6,16 +6,31 @@ from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hearthbook.functions.fingerprint import SHORT_HASH
 from hearthbook.functions.money import MONEY
+from hearthbook.functions.text import clean_text
 from hearthbook.operators.duplicates import IS_LIVE
-from hearthbook.sources.layouts import LAYOUTS
+from hearthbook.sources import tables
+from hearthbook.sources.layouts import CONFIGURED, VIEW_LAYOUTS
 from hearthbook.sources.tables import Table
 
 AccountRows = Mapping[Table, DataFrame]
 ROW_ID = ("row_id",)
 
+# The columns that can give a table's merchant, where that is not just ``description``.
+_MERCHANT_COLUMNS = {
+    tables.WALLET_ROWS: {
+        **{name: name for name in ("from_name", "to_name", "destination")},
+        # The type stands in for a missing name, but must stay as it is for the category.
+        "contact_name": "coalesce(contact_name, tx_type)",
+    },
+    tables.AGGREGATOR_ROWS: {"original_description": "original_description"},
+    tables.ORDER_ROWS: {"product_name": "product_name"},
+    tables.DIGITAL_ROWS: {"product_name": "product_name"},
+}
+
 
 def live_rows(rows: DataFrame, *accounts: str) -> DataFrame:
     """The rows of these accounts that are not tagged as duplicates."""
@@ -23,7 +38,7 @@ def live_rows(rows: DataFrame, *accounts: str) -> DataFrame:
 
 
 def transactions(
-    rows: AccountRows, accounts: Collection[str] = LAYOUTS, ids: Sequence[str] = ROW_ID
+    rows: AccountRows, accounts: Collection[str] = VIEW_LAYOUTS, ids: Sequence[str] = ROW_ID
 ) -> DataFrame:
     """The live rows of ``accounts`` as transactions, identified by the columns ``ids``.
 
@@ -32,12 +47,28 @@ def transactions(
     """
     views = []
     for table, stored in rows.items():
-        held = [account for account in accounts if LAYOUTS[account].table == table]
+        held = [account for account in accounts if VIEW_LAYOUTS[account].table == table]
         if held:
-            views.append(live_rows(stored, *held).selectExpr(*_view_columns(held, ids)))
+            live = stored.where(IS_LIVE) if CONFIGURED in held else live_rows(stored, *held)
+            views.append(live.selectExpr(*_view_columns(held, ids)))
     return reduce(lambda one, other: one.unionByName(other), views)
 
 
+def with_clean_merchants(table: Table, rows: DataFrame) -> DataFrame:
+    """A table's rows with the white space of their merchant text tidied."""
+    columns = _MERCHANT_COLUMNS.get(table, {"description": "description"})
+    return rows.withColumns({name: clean_text(F.expr(text)) for name, text in columns.items()})
+
+
+def with_source_table(rows: AccountRows) -> DataFrame:
+    """The shared columns of all these tables, and the name of each row's ``source_table``."""
+    named = (
+        stored.select(F.lit(table.name).alias("source_table"), *tables.ROW_COLUMNS)
+        for table, stored in rows.items()
+    )
+    return reduce(lambda one, other: one.union(other), named)
+
+
 def _view_columns(accounts: Sequence[str], ids: Sequence[str]) -> list[str]:
     return [
         "household_id",
@@ -57,7 +88,7 @@ def _by_account(accounts: Sequence[str], role: str, data_type: str) -> str:
     """One SQL expression that applies to each row what its own layout says for ``role``."""
     sharing: dict[str, list[str]] = {}
     for account in accounts:
-        sharing.setdefault(getattr(LAYOUTS[account], role), []).append(account)
+        sharing.setdefault(getattr(VIEW_LAYOUTS[account], role), []).append(account)
     result, *others = sharing
     for expression in others:
         result = f"if({_is_one_of(sharing[expression])}, {expression}, {result})"

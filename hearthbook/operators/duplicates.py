@@ -13,8 +13,9 @@ from hearthbook.functions.fingerprint import (
 )
 from hearthbook.functions.text import clean_text
 from hearthbook.operators.skew import lookup, salted_lookup
+from hearthbook.session import task_count
 from hearthbook.sources.layouts import MAIN_CARD
-from hearthbook.sources.scratch import materialize
+from hearthbook.sources.scratch import materialize, materialize_and_measure
 
 DUPLICATE = "duplicate"
 IS_LIVE = f"(tags IS NULL OR tags != '{DUPLICATE}')"
@@ -22,33 +23,36 @@ ACCOUNT_KEY = ["household_id", "account"]
 FINGERPRINT_KEY = [*ACCOUNT_KEY, "unique_hash"]
 
 
-def tag_repeats(rows: DataFrame, history: DataFrame, counted: str = "true") -> DataFrame:
+def tag_repeats(
+    rows: DataFrame, stored: DataFrame, counted: str = "true"
+) -> tuple[DataFrame, DataFrame]:
     """Add ``seen_before`` and ``tags`` to new rows, whose ``row_id`` is their arrival order.
 
-    A row is a duplicate if its fingerprint is in the history of its household's
-    account, or on an earlier new row that meets the SQL condition ``counted``.
-
-    Only the key columns of the history are read, and only fingerprints that do repeat
-    are joined back. While those are few, the rows themselves are not shuffled.
+    A row is a duplicate if its fingerprint is among the distinct ``stored`` ones of its
+    household's account, or on an earlier new row that meets the SQL condition ``counted``.
+    Returns the tagged rows, and the distinct fingerprints that are not stored yet.
     """
-    incoming = rows.where(counted).select(*FINGERPRINT_KEY, "row_id")
-    asked = incoming.drop("row_id").distinct()
-    stored = lookup(history.select(*FINGERPRINT_KEY), asked, FINGERPRINT_KEY, "semi")
-    repeats = (
-        incoming.unionByName(stored, allowMissingColumns=True)
+    incoming = (
+        rows.where(counted)
         .groupBy(*FINGERPRINT_KEY)
-        .agg(
-            F.expr("count(*) AS n_copies"),
-            F.expr("min(row_id) AS first_row_id"),
-            F.expr("bool_or(row_id IS NULL) AS is_stored"),
-        )
-        .where("n_copies > 1")
+        .agg(F.expr("count(*) AS n_copies"), F.expr("min(row_id) AS first_row_id"))
+    )
+    marked = stored.selectExpr(*FINGERPRINT_KEY, "true AS is_stored")
+    fingerprints, sizes = materialize_and_measure(
+        incoming.join(marked, FINGERPRINT_KEY, "left"),
+        F.expr("nvl(max(n_copies) / sum(n_copies), 0) AS largest_share"),
     )
-    return salted_lookup(rows, materialize(repeats), FINGERPRINT_KEY, by="row_id").selectExpr(
+    repeats = fingerprints.where("n_copies > 1 OR is_stored")
+    if sizes["largest_share"] * task_count(rows.sparkSession) > 1:
+        joined = salted_lookup(rows, repeats, FINGERPRINT_KEY, by="row_id")
+    else:
+        joined = lookup(rows, repeats, FINGERPRINT_KEY)
+    tagged = joined.selectExpr(
         "* EXCEPT (n_copies, first_row_id, is_stored)",
         "coalesce(is_stored, false) AS seen_before",
         f"if(is_stored OR row_id > first_row_id, '{DUPLICATE}', '') AS tags",
     )
+    return tagged, fingerprints.where("is_stored IS NULL").select(*FINGERPRINT_KEY)
 
 
 def drop_ignored(rows: DataFrame, specs: DataFrame, among: str = "true") -> DataFrame:

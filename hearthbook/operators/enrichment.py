@@ -72,7 +72,9 @@ def pack_requests(pending: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame
     )
 
 
-def fetch(requests: DataFrame, provider: Provider) -> Fetched:
+def fetch(
+    requests: DataFrame, provider: Provider, keep: Callable[[DataFrame], None] | None = None
+) -> Fetched:
     """Call the provider for every request, and retry until each has ended.
 
     A cut-off reply is retried with one name fewer. An error or an invalid reply uses
@@ -81,12 +83,14 @@ def fetch(requests: DataFrame, provider: Provider) -> Fetched:
 
     Retries go out in waves, at most as many as a request has names and attempts.
     Each wave is stored before it is read, so a lost executor does not repeat the
-    paid calls of finished tasks.
+    paid calls of finished tasks, and its calls are handed to ``keep`` before the next.
     """
     fresh = requests.selectExpr("request_id", "names", "0 AS n_calls", "0 AS attempts_used")
     waves = [fresh.selectExpr("*", f"{_GIVING_UP} AS status")]
     while len(waves) == 1 or not waves[-1].where("status IS NULL").isEmpty():
         waves.append(materialize(_call_once(waves[-1].where("status IS NULL"), provider)))
+        if keep:
+            keep(waves[-1].where("replied"))
     steps = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), waves)
     return Fetched(outcomes=steps.where("status IS NOT NULL"), calls=steps.where("replied"))
 

@@ -22,6 +22,28 @@ def hidden_repeats(rows: DataFrame) -> DataFrame:
 
     A statement does not list a purchase twice, so such copies are real purchases.
     """
+    return _hiding_groups(rows).drop("created")
+
+
+def wrongly_hidden_rows(rows: DataFrame) -> DataFrame:
+    """The ``source_table`` and ``row_id`` of the rows to show so that no purchase is hidden.
+
+    They are the first duplicates in the load that listed their fingerprint most often.
+    """
+    load = [*FINGERPRINT_KEY, "created"]
+    groups = materialize(_hiding_groups(rows).select(*load, "n_hidden"))
+    hidden = rows.where(f"tags = '{DUPLICATE}'").select(*load, "source_table", "row_id")
+    ranked = scan_in_order(
+        materialize(lookup(hidden, groups, load, "inner")),
+        FINGERPRINT_KEY,
+        ["row_id", "source_table"],
+        {"n_before": sum_before("1")},
+    )
+    return ranked.where("n_before < n_hidden").select("source_table", "row_id")
+
+
+def _hiding_groups(rows: DataFrame) -> DataFrame:
+    """The groups of ``hidden_repeats``, each with the ``created`` of its fullest load."""
     per_load = rows.groupBy(*FINGERPRINT_KEY, "created").agg(
         F.expr("count(*) AS n"),
         F.expr(f"count_if({IS_LIVE}) AS live"),
@@ -36,6 +58,7 @@ def hidden_repeats(rows: DataFrame) -> DataFrame:
             F.expr("sum(live) AS n_live"),
             F.expr("max(n) - sum(live) AS n_hidden"),
             F.expr("min(row_id) AS first_row_id"),
+            F.expr("min(struct(-n, created)).created AS created"),
         )
         .where("n_real >= 2 AND n_hidden > 0")
     )

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthbook.functions.binding import bind
 from hearthbook.functions.text import clean_text
 from hearthbook.sources.tables import MERCHANT_COLUMNS
 
@@ -52,6 +55,23 @@ def stale_categories(transactions: DataFrame, merchants: DataFrame) -> DataFrame
     )
 
 
+def categorized_by_rules(merchants: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
+    """The merchants without a manual category whose name holds a rule's text, with its category.
+
+    Both are compared in lower case, and the first rule that fits wins.
+    """
+    if not rules:
+        return merchants.limit(0)
+    texts = F.array(*(F.lower(F.lit(text)) for text, _ in rules))
+    fits = bind(F.lower("merchant_id"), lambda name: F.transform(texts, lambda t: name.contains(t)))
+    categories = F.lit([category for _, category in rules])
+    return (
+        merchants.where("nvl(category, '') = ''")
+        .withColumn("category", F.get(categories, F.array_position(fits, True).cast("int") - 1))
+        .where("category IS NOT NULL")
+    )
+
+
 def spelling_changes(merchants: DataFrame) -> DataFrame:
     """Each ``old_merchant_id`` with the ``merchant_id`` that ``merge_spellings`` gives it."""
     old_names = merchants.selectExpr("merchant_id AS old_merchant_id")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from hearthbook.sources.scratch import materialize
 
 _ORDER_KEY = ["household_id", "order_ref"]
 _AMOUNT_KEY = ["household_id", "amount"]
+_PAYMENT = ["row_id", "billing", "offer", "offer_date", "amount", "n_items"]
 
 
 def pair_items_with_charges(cards: DataFrame, orders: DataFrame) -> DataFrame:
@@ -47,7 +50,8 @@ def pair_items_with_charges(cards: DataFrame, orders: DataFrame) -> DataFrame:
 def match_order_totals(card_cash: DataFrame, orders: DataFrame, max_days: int = 3) -> DataFrame:
     """Every order with the earliest charge for its total in the ``max_days`` that follow."""
     totals = (
-        _ordered_items(orders)
+        _items(orders)
+        .where("order_ref IS NOT NULL")
         .groupBy(*_ORDER_KEY)
         .agg(
             F.expr("count(*) AS n_items"),
@@ -67,7 +71,9 @@ def match_order_totals(card_cash: DataFrame, orders: DataFrame, max_days: int =
     )
 
 
-def match_split_shipments(card_cash: DataFrame, orders: DataFrame, max_days: int = 3) -> DataFrame:
+def match_split_shipments(
+    card_cash: DataFrame, orders: DataFrame, marketplace: str, max_days: int = 3
+) -> DataFrame:
     """Assign groups of an order's items to the card charges that paid for them.
 
     An order is billed ``whole``, in two ``instalments`` (its first items and the rest,
@@ -75,28 +81,50 @@ def match_split_shipments(card_cash: DataFrame, orders: DataFrame, max_days: int
     billing under which charges exist for most of its items, then the one with the
     fewest charges. Its groups are then paired one to one with charges of exactly
     their total, 0 to ``max_days`` days after the order, so no charge is used twice.
+    What that leaves of an order is tried as one more group, its ``leftovers``.
+
+    Charges whose merchant holds the text ``marketplace``, in any letter case, are used
+    first. Other merchants' charges can explain only the items that remain.
 
-    One row per priced, dated item of an order. The columns from ``billing`` on are
-    null for an item that no charge explains.
+    One row per live item. The columns from ``billing`` on are null for an item that no
+    charge explains, as they are for one without an order, a date or a positive price.
     """
-    priced = _ordered_items(orders).where("total_owed > 0 AND tx_date IS NOT NULL")
+    items = materialize(_items(orders))
+    is_marketplace = F.contains(F.lower("tx_merchant"), F.lower(F.lit(marketplace))).eqNullSafe(True)
+    unpaid = items.where("order_ref IS NOT NULL AND tx_date IS NOT NULL AND total_owed > 0")
+    explained = []
+    for cash in (card_cash.where(is_marketplace), card_cash.where(~is_marketplace)):
+        billed = materialize(_bill(unpaid, _charges(cash), max_days))
+        unpaid = materialize(unpaid.join(billed, "row_id", "anti"))
+        unused = _charges(cash).join(billed.selectExpr("offer AS row_id"), "row_id", "anti")
+        rest = materialize(_bill_leftovers(unpaid, unused, max_days))
+        unpaid = unpaid.join(rest, "row_id", "anti")
+        explained += [billed, rest]
+    paid = reduce(lambda one, other: one.unionByName(other), explained)
+    return items.join(paid, "row_id", "left").selectExpr(
+        "row_id AS order_row_id",
+        *_ORDER_KEY,
+        "product_name",
+        "total_owed AS item_amount",
+        "billing",
+        "offer AS charge_row_id",
+        "offer_date AS charge_date",
+        "amount AS charge_amount",
+        "n_items AS n_items_in_charge",
+    )
+
+
+def _bill(unpaid: DataFrame, charges: DataFrame, max_days: int) -> DataFrame:
+    """The items that get a charge under their order's likeliest billing."""
     running = {
         "n_before": sum_before("1"),
         "owed_before": sum_before("total_owed"),
         "n_in_order": group_sum("1"),
         "order_total": group_sum("total_owed"),
     }
-    items = materialize(scan_in_order(priced, _ORDER_KEY, ["row_id"], running))
-    charges = _charges(card_cash)
+    items = materialize(scan_in_order(unpaid, _ORDER_KEY, ["row_id"], running))
     groups = _best_billing(_possible_groups(items), charges, max_days)
-
-    claims = groups.selectExpr("*", "struct(order_ref, billing, cut, part, n_items) AS claim")
-    wanted = lookup(charges, groups.select(*_AMOUNT_KEY).distinct(), _AMOUNT_KEY, "semi")
-    offers = wanted.withColumnRenamed("row_id", "offer")
-    paid = materialize(
-        assign_by_date(claims, offers, _AMOUNT_KEY, max_days).select("*", "claim.*").drop("claim")
-    )
-
+    paid = _charged(groups, charges, max_days, "order_ref, billing, cut, part, n_items")
     billings = paid.select(*_ORDER_KEY, "billing", "cut").distinct()
     part = """CASE billing
         WHEN 'whole' THEN 0
@@ -104,16 +132,28 @@ def match_split_shipments(card_cash: DataFrame, orders: DataFrame, max_days: int
         WHEN 'shipping_day' THEN ship_day
         WHEN 'per_item' THEN n_before END AS part"""
     placed = lookup(items, billings, _ORDER_KEY).selectExpr(*items.columns, part)
-    return placed.join(paid, [*_ORDER_KEY, "part"], "left").selectExpr(
-        "row_id AS order_row_id",
-        *_ORDER_KEY,
-        "product_name",
-        "total_owed AS item_amount",
-        "billing",
-        "offer AS charge_row_id",
-        "offer_date AS charge_date",
-        "amount AS charge_amount",
-        "n_items AS n_items_in_charge",
+    return placed.join(paid, [*_ORDER_KEY, "part"]).select(*_PAYMENT)
+
+
+def _bill_leftovers(unpaid: DataFrame, charges: DataFrame, max_days: int) -> DataFrame:
+    """The items that get one charge for all that is still unpaid of their order."""
+    groups = unpaid.groupBy(*_ORDER_KEY).agg(
+        F.expr("'leftovers' AS billing"),
+        F.expr("count(*) AS n_items"),
+        F.expr(f"CAST(sum(total_owed) AS {MONEY_TOTAL}) AS amount"),
+        F.expr("min(tx_date) AS tx_date"),
+    )
+    paid = _charged(groups, charges, max_days, "order_ref, billing, n_items")
+    return lookup(unpaid, paid, _ORDER_KEY, "inner").select(*_PAYMENT)
+
+
+def _charged(groups: DataFrame, charges: DataFrame, max_days: int, identity: str) -> DataFrame:
+    """The ``identity`` columns of the groups that get a charge, each with its own ``offer``."""
+    claims = groups.selectExpr("*", f"struct({identity}) AS claim")
+    wanted = lookup(charges, groups.select(*_AMOUNT_KEY).distinct(), _AMOUNT_KEY, "semi")
+    offers = wanted.withColumnRenamed("row_id", "offer")
+    return materialize(
+        assign_by_date(claims, offers, _AMOUNT_KEY, max_days).select("*", "claim.*").drop("claim")
     )
 
 
@@ -170,11 +210,10 @@ def _best_billing(groups: DataFrame, charges: DataFrame, max_days: int) -> DataF
     return materialize(lookup(charged, best, billing, "semi"))
 
 
-def _ordered_items(orders: DataFrame) -> DataFrame:
+def _items(orders: DataFrame) -> DataFrame:
     ship_day = F.coalesce(F.unix_date(local_date("ship_date")), F.lit(0)).cast("bigint")
     return (
         live_rows(orders, MARKETPLACE)
-        .where("order_ref IS NOT NULL")
         .withColumns({"tx_date": local_date("tx_date"), "ship_day": ship_day})
         .select(*_ORDER_KEY, "row_id", "product_name", "total_owed", "tx_date", "ship_day")
     )

@@ -97,6 +97,15 @@ def number_rows(rows: DataFrame, name: str, start: int = 0) -> tuple[DataFrame,
     return stored.withColumn(name, F.col(name) + shift).drop("_task"), n_rows
 
 
+def ascending_ids(start: int, most_rows: int) -> Column:
+    """Numbers from ``start`` that rise with the order of at most ``most_rows`` sorted rows.
+
+    They have gaps, and in return need no count of the rows.
+    """
+    within_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    return start + F.spark_partition_id().cast("bigint") * min(most_rows, 2**33) + within_task
+
+
 def _scan_by_window(
     rows: DataFrame, keys: Sequence[str], order: Order, steps: Sequence[Step]
 ) -> DataFrame:

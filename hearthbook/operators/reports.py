@@ -45,9 +45,10 @@ def register(cash_transactions: DataFrame) -> DataFrame:
 
 def monthly_cash_flow(cash: DataFrame) -> DataFrame:
     """Monthly income, spend and savings, without internal transfers and aggregator repeats."""
+    cash = materialize(cash.dropna(subset=["tx_date", "tx_amount"]).drop("account"))
     # Rows to leave out are added again with weight -1, which spares the ledger two joins.
     columns = ["household_id", "tx_date", "tx_amount"]
-    counted = cash.dropna(subset=columns).selectExpr(*columns, "1 AS weight")
+    counted = cash.selectExpr(*columns, "1 AS weight")
     repeated = aggregator_repeats(cash).selectExpr(*columns, "-1")
     moved = transfers(cash).selectExpr(
         "household_id", "stack(2, out_date, -amount, in_date, amount)", "-1"

@@ -81,17 +81,26 @@ def pair_join(
     keys: Sequence[str],
     how: str = "inner",
     tile_rows: int = TILE_ROWS,
+    count_left: bool = False,
 ) -> DataFrame:
     """An inner or left many-to-many join whose crowded keys are shared among tasks.
 
     Adaptive execution sees only input sizes and never splits the right side of a
-    left join. So the pairs of each key with more than ``tile_rows`` right rows are
-    laid out as a grid of tiles, and every tile is joined on its own. The result is
-    exactly that of the plain join.
+    left join. So the pairs of each key with more than ``tile_rows`` right rows, or with
+    ``count_left`` that many on both sides together, are laid out as a grid of tiles, and
+    every tile is joined on its own. The result is exactly that of the plain join.
     """
     keys = list(keys)
-    right_sizes = right.dropna(subset=keys).groupBy(*keys).agg(F.count("*").alias("_n_right"))
-    crowded = right_sizes.where(f"_n_right > {tile_rows}")
+    counted = right.selectExpr(*keys, "1 AS _is_right")
+    if count_left:
+        counted = counted.union(left.selectExpr(*keys, "0"))
+    crowded = (
+        counted.dropna()
+        .groupBy(*keys)
+        .agg(F.expr("sum(_is_right) AS _n_right"), F.expr("count(*) AS _n"))
+        .where(f"_n > {tile_rows} AND _n_right > 0")
+        .drop("_n")
+    )
     if crowded.isEmpty():
         return left.join(right, keys, how)
 

@@ -153,10 +153,10 @@ def month_rule_errors(cells: DataFrame, zone: str) -> DataFrame:
     """The date cells for which the month rule gives another instant than the true ``zone``."""
     dates = cells.where(f"declared_type = '{DATETIME}' AND raw_value IS NOT NULL")
     read = with_columns_once(
-        dates.select("file_id", "record_no", "column_name", "raw_value"),
-        rule_instant=parse_instant("raw_value"),
-        zone_instant=parse_instant("raw_value", zone),
-    )
+        dates.select("file_id", "record_no", "column_name", "raw_value", "date_formats"),
+        rule_instant=parse_instant("raw_value", None, F.col("date_formats")),
+        zone_instant=parse_instant("raw_value", zone, F.col("date_formats")),
+    ).drop("date_formats")
     return read.where("rule_instant != zone_instant").selectExpr(
         "*", "unix_seconds(rule_instant) - unix_seconds(zone_instant) AS error_seconds"
     )

@@ -28,7 +28,7 @@ from hearthbook.operators.skew import spread
 from hearthbook.session import task_count
 from hearthbook.sources.specs import DATETIME, NUMERIC, TEXT
 
-_FILE_COLUMNS = ("file_id", "household_id", "file_path", "arrived_at", "account", "failure")
+_FILE_COLUMNS = "file_id household_id file_path arrived_at loaded_at account failure".split()
 
 
 def route(files: DataFrame) -> DataFrame:
@@ -62,31 +62,26 @@ def failed_files(files: DataFrame, specs: DataFrame) -> DataFrame:
 
 def named_records(files: DataFrame, specs: DataFrame) -> DataFrame:
     """The loadable statements' data records, with parallel ``names``, ``types`` and ``cells``."""
-    blocks = _blocks(_with_headers(spread(files, "file_id"), specs))
-    return records_of(_dealt(blocks)).where("is_data")
+    return records_of(_dealt(file_blocks(spread(files, "file_id"), specs)))
 
 
-def blocks_by_arrival(files: DataFrame, specs: DataFrame) -> DataFrame:
-    """The blocks of all files in arrival order. A failed or ignored file has one empty block."""
+def file_blocks(files: DataFrame, specs: DataFrame) -> DataFrame:
+    """The blocks of all files with their ``header``. A failed or ignored file has a null block."""
+    return _blocks(_with_headers(files, specs))
+
+
+def in_arrival_order(blocks: DataFrame) -> DataFrame:
+    """The blocks that hold records, sorted by their file's arrival and dealt evenly."""
     order = ["arrived_at", "file_id", "household_id", "block_no"]
-    blocks = _blocks(_with_headers(files, specs))
-    ranged = blocks.repartitionByRange(task_count(files.sparkSession), *order)
+    filled = blocks.where("block IS NOT NULL")
+    ranged = filled.repartitionByRange(task_count(blocks.sparkSession), *order)
     return ranged.sortWithinPartitions(*order)
 
 
 def records_of(blocks: DataFrame) -> DataFrame:
-    """The named records of blocks, in their order. Only those with ``is_data`` have ``cells``.
-
-    Each file, even one with an empty block, has exactly one row with ``starts_file``.
-    """
-    is_data = F.expr("record_no > header_row")
-    return _raw_records(blocks.select("*", "header.*")).withColumns(
-        {
-            "starts_file": F.expr("coalesce(record_no, 1) = 1"),
-            "is_data": is_data,
-            "cells": F.when(is_data, _cells_at("named_at")),
-        }
-    )
+    """The data records of blocks, in their order, with their named ``cells``."""
+    records = _raw_records(blocks.select("*", "header.*")).where("record_no > header_row")
+    return records.withColumn("cells", _cells_at("named_at"))
 
 
 def with_fingerprints(records: DataFrame, zone: str | None = None) -> DataFrame:
@@ -115,14 +110,19 @@ def cells(records: DataFrame) -> DataFrame:
         "file_id",
         "record_no",
         "account",
+        "date_formats",
         "inline(arrays_zip(names, types, cells)) AS (column_name, declared_type, raw_value)",
     )
 
 
 def typed_value(declared_type: Column, raw: Column, zone: str | None = None) -> Column:
-    """A cleaned cell: a struct in which only the field of its declared type can be set."""
+    """A cleaned cell: a struct in which only the field of its declared type can be set.
+
+    The row must have its account's ``date_formats``.
+    """
+    instant = parse_instant(raw, zone, F.col("date_formats"))
     return F.struct(
-        choose((declared_type == DATETIME, parse_instant(raw, zone))).alias("instant"),
+        choose((declared_type == DATETIME, instant)).alias("instant"),
         choose((declared_type == NUMERIC, parse_amount(raw))).alias("amount"),
         choose((declared_type == TEXT, clean_text(raw))).alias("text"),
     )
@@ -130,7 +130,9 @@ def typed_value(declared_type: Column, raw: Column, zone: str | None = None) ->
 
 def _split(files: DataFrame) -> DataFrame:
     """Add each statement's ``blocks``, its ``width`` and the ``failure`` of a malformed one."""
-    split = route(files)
+    defaults = {"loaded_at": F.col("arrived_at"), "refusal": F.lit(None).cast("string")}
+    absent = {name: value for name, value in defaults.items() if name not in files.columns}
+    split = route(files.withColumns(absent))
     for columns in _splitting():
         split = split.withColumns(columns)
     return split
@@ -141,6 +143,7 @@ def _splitting() -> list[dict[str, Column]]:
     text = csv_text.without_byte_order_mark(F.col("csv_text"))
     first_record = F.get(csv_text.split_records(F.get("blocks", 0)), 0)
     failure = """CASE
+        WHEN refusal IS NOT NULL THEN refusal
         WHEN NOT is_valid_utf8(text) THEN 'the text is not UTF-8'
         WHEN contains(skeleton, '"') THEN 'a quote is never closed'
         WHEN size(blocks) = 0 THEN 'there is no record'
@@ -179,6 +182,7 @@ def _naming() -> list[dict[str, Column]]:
     END"""
     header = f"""struct(
         header_row,
+        date_formats,
         names,
         transform(names, name -> CASE
             WHEN array_contains(datetime_columns, name) THEN '{DATETIME}'

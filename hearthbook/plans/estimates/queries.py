@@ -6,7 +6,8 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthbook.jobs.load import account_specs
+from hearthbook.jobs.configure import account_specs
+from hearthbook.jobs.reading import cash_rows, view_rows
 from hearthbook.jobs.summaries import screen_rows, update_merchant_reach
 from hearthbook.operators import sketches, statements, suggestions
 from hearthbook.operators.accounts import transactions
@@ -15,7 +16,7 @@ from hearthbook.operators.forecast import forecast_spend
 from hearthbook.operators.ledger import cash_ledger
 from hearthbook.operators.segments import spend_segments
 from hearthbook.sources import tables
-from hearthbook.sources.tables import CARD_ROWS, CASH_TABLES, MERCHANTS, STATEMENT_FILES
+from hearthbook.sources.tables import CARD_ROWS, MERCHANTS, STATEMENT_FILES
 from hearthbook.sources.warehouse import Warehouse
 
 _LAST_QUARTER = datetime(2024, 10, 1, tzinfo=timezone.utc)
@@ -31,7 +32,7 @@ def seen_before_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_merchant_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many households pay each merchant, from stored monthly sketches."""
-    branch = Warehouse(spark, data_dir).branch(*CASH_TABLES)
+    branch = Warehouse(spark, data_dir).branch(*tables.ACCOUNT_TABLES)
     update_merchant_reach(branch)
     return sketches.reach_by_year(branch.read(tables.MERCHANT_REACH))
 
@@ -39,13 +40,13 @@ def approx_merchant_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate typical and high purchase sizes per category."""
     warehouse = Warehouse(spark, data_dir)
-    cash = cash_ledger(warehouse.read_each(CASH_TABLES), warehouse.read(MERCHANTS))
+    cash = cash_ledger(cash_rows(warehouse), warehouse.read(MERCHANTS))
     return sketches.spend_quantiles(cash)
 
 
 def approx_frequent_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the merchants that dominate the ledger, without a count for every name."""
-    cash = cash_ledger(Warehouse(spark, data_dir).read_each(CASH_TABLES))
+    cash = cash_ledger(cash_rows(Warehouse(spark, data_dir)))
     return sketches.frequent_merchants(cash)
 
 
@@ -53,7 +54,7 @@ def learn_transaction_category(
     spark: SparkSession, data_dir: str, until: datetime = _LAST_QUARTER
 ) -> DataFrame:
     """Learn one card's categories, and apply them to its newer rows and to a card without any."""
-    cards = transactions(Warehouse(spark, data_dir).read_each([CARD_ROWS]), ["chasecc", "citicc"])
+    cards = transactions(view_rows(Warehouse(spark, data_dir), CARD_ROWS), ["chasecc", "citicc"])
     return suggestions.transaction_categories(cards, teacher="chasecc", until=until)
 
 
@@ -72,12 +73,12 @@ def learn_statement_account(spark: SparkSession, data_dir: str) -> DataFrame:
 def household_spend_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group households by the mix of their card spending, as peers to compare budgets with."""
     warehouse = Warehouse(spark, data_dir)
-    return spend_segments(cash_ledger(warehouse.read_each([CARD_ROWS])), warehouse.read(MERCHANTS))
+    return spend_segments(cash_ledger(view_rows(warehouse, CARD_ROWS)), warehouse.read(MERCHANTS))
 
 
 def forecast_monthly_spend(
     spark: SparkSession, data_dir: str, first_month: date = _LAST_QUARTER.date()
 ) -> DataFrame:
     """Forecast three months of spending for every account of every household."""
-    cash = cash_ledger(Warehouse(spark, data_dir).read_each(CASH_TABLES))
+    cash = cash_ledger(cash_rows(Warehouse(spark, data_dir)))
     return forecast_spend(cash, first_month)

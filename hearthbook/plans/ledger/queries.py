@@ -7,43 +7,56 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthbook.jobs.configure import configure
+from hearthbook.jobs.reading import cash_rows, ledger_rows, view_rows
 from hearthbook.jobs.service import process_statements
 from hearthbook.jobs.stored_ledger import merge_into_ledger, store_ledger
-from hearthbook.jobs.views import publish_views
+from hearthbook.jobs.views import LEDGER_VIEW, account_view, publish_account, publish_views
 from hearthbook.operators import ledger, reports
 from hearthbook.operators.accounts import transactions
 from hearthbook.sources import tables
 from hearthbook.sources.layouts import LAYOUTS, MAIN_CARD
+from hearthbook.sources.specs import DATETIME, NUMERIC, TEXT, Rules, ledger_mappings
 from hearthbook.sources.warehouse import Warehouse
 
 _MID_2024 = datetime(2024, 7, 1, tzinfo=timezone.utc)
 
+BROKERAGE_RULES = {
+    "brokerage": {
+        "column_types": {"Date": DATETIME, "Fund": TEXT, "Units": NUMERIC, "Amount": NUMERIC},
+        "date_formats": ["yyyy/MM/dd", "MM/dd/yyyy"],
+        "ledger": {
+            "date": "Date",
+            "merchant": "Fund",
+            "amount": "-Amount",
+            "category": "'Investments'",
+        },
+    }
+}
+
 
 def all_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger: fourteen account layouts as one categorised list in time order."""
     warehouse = Warehouse(spark, data_dir)
-    rows = warehouse.read_each(tables.LEDGER_TABLES)
+    rows = ledger_rows(warehouse)
     return ledger.ledger(rows, warehouse.read(tables.MERCHANTS))
 
 
 def cash_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger fit for sums: without order items, and with each charge once."""
     warehouse = Warehouse(spark, data_dir)
-    rows = warehouse.read_each(tables.CASH_TABLES)
+    rows = cash_rows(warehouse)
     return ledger.cash_ledger(rows, warehouse.read(tables.MERCHANTS))
 
 
 def ledger_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each household's transactions in time order, with a running total."""
-    return reports.register(transactions(Warehouse(spark, data_dir).read_each(tables.CASH_TABLES)))
+    return reports.register(transactions(cash_rows(Warehouse(spark, data_dir))))
 
 
 def amexcc_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main card's transactions, with manual categories and the products behind charges."""
-    read = Warehouse(spark, data_dir).read
-    return ledger.main_card_view(
-        read(tables.CARD_ROWS), read(tables.ORDER_ROWS), read(tables.MERCHANTS)
-    )
+    return account_view(Warehouse(spark, data_dir), MAIN_CARD)
 
 
 def card_account_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,17 +91,19 @@ def amazon_digital_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the account views and the ledger, and summarise each through SQL."""
-    summaries = (
-        f"""SELECT '{name}' AS view_name, household_id, tx_merchant, tx_amount FROM {name}
+    # The row of nulls counts for nothing, and keeps an empty view in the report.
+    accounts = (
+        f"""SELECT '{name}' AS view_name, household_id, tx_merchant, tx_amount FROM `{name}`
             UNION ALL SELECT '{name}', NULL, NULL, NULL"""
         for name in publish_views(Warehouse(spark, data_dir))
+        if name != LEDGER_VIEW
     )
-    # The row of nulls counts for nothing, and keeps an empty view in the report.
+    summary = """count(household_id) AS n_rows, count(DISTINCT household_id) AS n_households,
+                 count(DISTINCT tx_merchant) AS n_merchants, sum(tx_amount) AS total_amount"""
+    # Spark drops the ledger's sort only if no union lies between it and the aggregate.
     return spark.sql(
-        f"""SELECT view_name, count(household_id) AS n_rows,
-                   count(DISTINCT household_id) AS n_households,
-                   count(DISTINCT tx_merchant) AS n_merchants, sum(tx_amount) AS total_amount
-            FROM ({" UNION ALL ".join(summaries)}) GROUP BY view_name"""
+        f"""SELECT view_name, {summary} FROM ({" UNION ALL ".join(accounts)}) GROUP BY view_name
+            UNION ALL SELECT '{LEDGER_VIEW}', {summary} FROM {LEDGER_VIEW}"""
     )
 
 
@@ -96,7 +111,7 @@ def ledger_incremental_merge(
     spark: SparkSession, data_dir: str, cut: datetime = _MID_2024
 ) -> DataFrame:
     """Store the ledger as it stood at ``cut``, and merge in all that was loaded since."""
-    branch = Warehouse(spark, data_dir).branch(*tables.LEDGER_TABLES, tables.MERCHANTS)
+    branch = Warehouse(spark, data_dir).branch(*tables.ACCOUNT_TABLES, tables.MERCHANTS)
     is_new = F.col("created") >= cut
     store_ledger(branch, only=~is_new)
     merge_into_ledger(branch, is_new)
@@ -110,6 +125,19 @@ def statements_to_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return process_statements(branch, source.read(tables.STATEMENT_FILES)).drop("row_id")
 
 
+def new_account_to_ledger(
+    spark: SparkSession, data_dir: str, rules: Rules = BROKERAGE_RULES
+) -> DataFrame:
+    """The same after adding an institution by ``rules`` alone, with its table and view for SQL."""
+    source = Warehouse(spark, data_dir)
+    branch = source.branch(tables.ACCOUNT_SPECS, tables.MERCHANTS)
+    configure(branch, rules)
+    entries = process_statements(branch, source.read(tables.STATEMENT_FILES))
+    for mapping in ledger_mappings(rules):
+        publish_account(branch, mapping.account)
+    return entries.drop("row_id")
+
+
 def _plain_views(spark: SparkSession, data_dir: str, table: tables.Table) -> DataFrame:
     accounts = [account for account in LAYOUTS if account != MAIN_CARD]
-    return transactions(Warehouse(spark, data_dir).read_each([table]), accounts)
+    return transactions(view_rows(Warehouse(spark, data_dir), table), accounts)

@@ -5,7 +5,13 @@ WITH records AS (
     LEFT JOIN (SELECT file_id, record_no, map_from_entries(list((column_name, instant))) AS d
                FROM dates_to_utc GROUP BY ALL) USING (file_id, record_no)
     LEFT JOIN (SELECT file_id, record_no, map_from_entries(list((column_name, amount))) AS n
-               FROM clean_amounts GROUP BY ALL) USING (file_id, record_no)
+               FROM (FROM clean_amounts
+                     UNION ALL BY NAME
+                     SELECT *, try_cast(regexp_extract(regexp_replace(raw_value, '[^0-9.-]', '', 'g'),
+                                                       '^-?([0-9]+\.?[0-9]*|\.[0-9]+)$')
+                                        AS DECIMAL(18, 4)) AS amount
+                     FROM normalize_text)
+               GROUP BY ALL) USING (file_id, record_no)
     LEFT JOIN (SELECT file_id, record_no, map_from_entries(list((column_name, clean_value))) AS t
                FROM normalize_text GROUP BY ALL) USING (file_id, record_no)
     WHERE tags = ''

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthbook.jobs.load import backfill, load_statements, repair_cards
+from hearthbook.jobs import repairs, views
+from hearthbook.jobs.load import backfill, load_statements
+from hearthbook.jobs.reading import cash_rows
 from hearthbook.operators import history_audits
-from hearthbook.operators.account_rows import layout_columns, to_statement_columns
+from hearthbook.operators.accounts import with_source_table
 from hearthbook.operators.duplicates import FINGERPRINT_KEY
 from hearthbook.operators.ledger import cash_ledger
 from hearthbook.sources import tables
-from hearthbook.sources.layouts import LAYOUTS, MAIN_CARD
+from hearthbook.sources.layouts import MAIN_CARD
 from hearthbook.sources.warehouse import Warehouse
 
 _LOADED_COLUMNS = ["file_id", "record_no", *FINGERPRINT_KEY, "tags"]
@@ -37,8 +39,15 @@ def typed_account_table(spark: SparkSession, data_dir: str, account: str = MAIN_
     source = Warehouse(spark, data_dir)
     branch = source.branch(tables.ACCOUNT_SPECS)
     load_statements(branch, source.read(tables.STATEMENT_FILES))
-    stored = branch.read(LAYOUTS[account].table)
-    return to_statement_columns(stored, account, layout_columns(account))
+    return views.account_table(branch, account)
+
+
+def typed_account_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the waiting statements, and list every filled, typed cell of every account."""
+    source = Warehouse(spark, data_dir)
+    branch = source.branch(tables.ACCOUNT_SPECS)
+    load_statements(branch, source.read(tables.STATEMENT_FILES))
+    return views.account_cells(branch).drop("row_id")
 
 
 def drop_folder_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +69,7 @@ def drop_folder_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retag_after_name_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the main card's badly spaced merchant names, and tag the repeats this uncovers."""
-    repaired = repair_cards(Warehouse(spark, data_dir).branch(tables.CARD_ROWS))
+    repaired = repairs.repair_cards(Warehouse(spark, data_dir).branch(tables.CARD_ROWS))
     return repaired.where(f"account = '{MAIN_CARD}'").select(
         "row_id", "household_id", "description", "unique_hash", "tags", "was_cleaned"
     )
@@ -71,6 +80,17 @@ def hidden_repeat_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return history_audits.hidden_repeats(Warehouse(spark, data_dir).account_rows())
 
 
+def restore_hidden_purchases(
+    spark: SparkSession, data_dir: str, tag: str = repairs.RESTORED
+) -> DataFrame:
+    """Bring those purchases back by editing their tags, and list all stored rows afterwards."""
+    branch = Warehouse(spark, data_dir).branch(*tables.ACCOUNT_TABLES)
+    key = ["source_table", "row_id"]
+    edits = repairs.restore_hidden_purchases(branch, tag).selectExpr(*key, "true AS is_edited")
+    stored = with_source_table(branch.read_each(tables.ACCOUNT_TABLES)).join(edits, key, "left")
+    return stored.selectExpr(*key, *FINGERPRINT_KEY, "tags", "is_edited IS TRUE AS was_restored")
+
+
 def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise every past load: its size, repeats, date range and late rows."""
     return history_audits.load_history(Warehouse(spark, data_dir).account_rows())
@@ -78,7 +98,7 @@ def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def statement_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find months without transactions, a sign of statements that were never loaded."""
-    rows = Warehouse(spark, data_dir).read_each(tables.CASH_TABLES)
+    rows = cash_rows(Warehouse(spark, data_dir))
     return history_audits.coverage_gaps(cash_ledger(rows))
 
 

@@ -4,21 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthbook.jobs.reading import cash_rows, view_rows
 from hearthbook.operators import matching, order_matching
 from hearthbook.operators.aliases import payment_circles
 from hearthbook.operators.ledger import cash_ledger, reconcile_credits
-from hearthbook.sources.tables import CARD_ROWS, CASH_TABLES, MERCHANTS, ORDER_ROWS, WALLET_ROWS
+from hearthbook.sources.tables import CARD_ROWS, MERCHANTS, ORDER_ROWS, WALLET_ROWS
 from hearthbook.sources.warehouse import Warehouse
 
-MARKETPLACE_DESCRIPTION = "ZORVANA MARKETPLACE NA"
+MARKETPLACE_NAME = "ZORVANA"
+MARKETPLACE_DESCRIPTION = f"{MARKETPLACE_NAME} MARKETPLACE NA"
 
 
 def opposite_sign_reconciliation(
     spark: SparkSession, data_dir: str, description: str = MARKETPLACE_DESCRIPTION
 ) -> DataFrame:
     """Show one description's card rows beside the order items of that day and opposite amount."""
-    read = Warehouse(spark, data_dir).read
-    return reconcile_credits(read(CARD_ROWS), read(ORDER_ROWS), read(MERCHANTS), description)
+    warehouse = Warehouse(spark, data_dir)
+    cards, orders = view_rows(warehouse, CARD_ROWS, ORDER_ROWS).values()
+    return reconcile_credits(cards, orders, warehouse.read(MERCHANTS), description)
 
 
 def reconciliation_sample(
@@ -41,10 +44,13 @@ def order_total_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_matching.match_order_totals(_card_cash(warehouse), warehouse.read(ORDER_ROWS))
 
 
-def split_shipment_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_shipment_matching(
+    spark: SparkSession, data_dir: str, marketplace: str = MARKETPLACE_NAME
+) -> DataFrame:
     """Assign groups of an order's items to the card charges that paid for them."""
     warehouse = Warehouse(spark, data_dir)
-    return order_matching.match_split_shipments(_card_cash(warehouse), warehouse.read(ORDER_ROWS))
+    orders = warehouse.read(ORDER_ROWS)
+    return order_matching.match_split_shipments(_card_cash(warehouse), orders, marketplace)
 
 
 def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,12 +65,12 @@ def double_charge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transfer_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair the two sides of money moved between a household's own accounts."""
-    return matching.transfers(cash_ledger(Warehouse(spark, data_dir).read_each(CASH_TABLES)))
+    return matching.transfers(cash_ledger(cash_rows(Warehouse(spark, data_dir))))
 
 
 def aggregator_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the aggregator rows that repeat a directly loaded transaction."""
-    cash = cash_ledger(Warehouse(spark, data_dir).read_each(CASH_TABLES))
+    cash = cash_ledger(cash_rows(Warehouse(spark, data_dir)))
     return matching.aggregator_repeats(cash)
 
 
@@ -74,4 +80,4 @@ def wallet_payment_circles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _card_cash(warehouse: Warehouse) -> DataFrame:
-    return cash_ledger(warehouse.read_each([CARD_ROWS]))
+    return cash_ledger(view_rows(warehouse, CARD_ROWS))

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthbook.jobs import merchants as jobs
+from hearthbook.jobs import repairs
+from hearthbook.jobs.reading import cash_rows, ledger_rows
+from hearthbook.jobs.stored_ledger import store_ledger
 from hearthbook.operators import aliases, enrichment, providers
 from hearthbook.operators.accounts import transactions
 from hearthbook.operators.brands import brand_names
@@ -18,10 +23,18 @@ from hearthbook.sources.layouts import MARKETPLACE_CATEGORY
 from hearthbook.sources.tables import MERCHANT_COLUMNS, MERCHANTS, PROVIDER_REPLIES
 from hearthbook.sources.warehouse import Warehouse
 
+# A text to look for in a merchant's name, and the category that it gives.
+CATEGORY_RULES = (
+    ("zorvana", MARKETPLACE_CATEGORY),
+    ("payroll", "Wages"),
+    ("café", "Dining"),
+    ("parking", "Transit"),
+)
+
 
 def merchant_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the ledger's unseen merchants to the merchant table, with their categories."""
-    branch = Warehouse(spark, data_dir).branch(*tables.LEDGER_TABLES, MERCHANTS)
+    branch = Warehouse(spark, data_dir).branch(*tables.ACCOUNT_TABLES, MERCHANTS)
     known = branch.read(MERCHANTS).selectExpr(*MERCHANT_COLUMNS, "false AS is_new")
     return known.union(jobs.refresh_merchants(branch).selectExpr(*MERCHANT_COLUMNS, "true"))
 
@@ -29,27 +42,49 @@ def merchant_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the merchants and categories that a refresh would add, without writing."""
     warehouse = Warehouse(spark, data_dir)
-    seen = transactions(warehouse.read_each(tables.LEDGER_TABLES))
+    seen = transactions(ledger_rows(warehouse))
     return unseen_merchants(seen, warehouse.read(MERCHANTS)).select("merchant_id", "tx_category")
 
 
 def merchant_name_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the merchants whose names differ only in white space, keeping their metadata."""
-    merged = jobs.merge_merchant_spellings(Warehouse(spark, data_dir).branch(MERCHANTS))
+    merged = repairs.merge_merchant_spellings(Warehouse(spark, data_dir).branch(MERCHANTS))
     return merged.select(*MERCHANT_COLUMNS, "n_spellings")
 
 
+def repair_merchant_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair merchant spellings in cards, merchants and the stored ledger, and show that ledger."""
+    branch = Warehouse(spark, data_dir).branch(*tables.ACCOUNT_TABLES, MERCHANTS)
+    store_ledger(branch)
+    repairs.repair_merchant_names(branch)
+    return branch.read(tables.LEDGER).drop("merge_action")
+
+
+def set_manual_categories(
+    spark: SparkSession, data_dir: str, rules: Sequence[tuple[str, str]] = CATEGORY_RULES
+) -> DataFrame:
+    """Label merchants in bulk by ``rules``, and show their ledger rows with the old category."""
+    branch = Warehouse(spark, data_dir).branch(*tables.ACCOUNT_TABLES, MERCHANTS)
+    jobs.refresh_merchants(branch)
+    store_ledger(branch)
+    before, key = branch.read(tables.LEDGER), list(tables.LEDGER.key)
+    edited = jobs.categorize_by_rules(branch, rules).selectExpr("merchant_id AS tx_merchant")
+    old = before.join(edited, "tx_merchant", "semi").selectExpr(*key, "tx_category AS old_category")
+    after = branch.read(tables.LEDGER).drop("merge_action")
+    return after.join(old.distinct(), key).select(*after.columns, "old_category")
+
+
 def stale_merchant_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the merchants whose frozen category list hides categories seen since."""
     warehouse = Warehouse(spark, data_dir)
-    seen = transactions(warehouse.read_each(tables.LEDGER_TABLES))
+    seen = transactions(ledger_rows(warehouse))
     return stale_categories(seen, warehouse.read(MERCHANTS))
 
 
 def uncategorized_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the merchants without a manual category by the money spent with them."""
     warehouse = Warehouse(spark, data_dir)
-    cash = cash_ledger(warehouse.read_each(tables.CASH_TABLES))
+    cash = cash_ledger(cash_rows(warehouse))
     return unlabelled_spend_ranking(cash, warehouse.read(MERCHANTS))
 
 

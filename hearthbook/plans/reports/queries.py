@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthbook.jobs.reading import cash_rows, view_rows
 from hearthbook.operators import reports
 from hearthbook.operators.accounts import transactions
 from hearthbook.operators.ledger import cash_ledger
 from hearthbook.sources.layouts import PEER_WALLET
-from hearthbook.sources.tables import BANK_ROWS, CARD_ROWS, CASH_TABLES, MERCHANTS, WALLET_ROWS
+from hearthbook.sources.tables import BANK_ROWS, CARD_ROWS, MERCHANTS, WALLET_ROWS
 from hearthbook.sources.warehouse import Warehouse
 
 
@@ -20,7 +21,7 @@ def monthly_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The budget report: spending by household, year and category, with subtotals."""
     warehouse = Warehouse(spark, data_dir)
-    cash = cash_ledger(warehouse.read_each(CASH_TABLES), warehouse.read(MERCHANTS))
+    cash = cash_ledger(cash_rows(warehouse), warehouse.read(MERCHANTS))
     return reports.category_rollup(cash)
 
 
@@ -37,7 +38,7 @@ def rolling_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 def spend_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spending by the merchants' country, region and city."""
     warehouse = Warehouse(spark, data_dir)
-    cash = cash_ledger(warehouse.read_each(CASH_TABLES))
+    cash = cash_ledger(cash_rows(warehouse))
     return reports.spend_by_place(cash, warehouse.read(MERCHANTS))
 
 
@@ -63,9 +64,9 @@ def card_member_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wallet_counterparty_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each household has paid to and received from each person through its wallet."""
-    payments = transactions(Warehouse(spark, data_dir).read_each([WALLET_ROWS]), [PEER_WALLET])
+    payments = transactions(view_rows(Warehouse(spark, data_dir), WALLET_ROWS), [PEER_WALLET])
     return reports.counterparty_totals(payments)
 
 
 def _cash(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cash_ledger(Warehouse(spark, data_dir).read_each(CASH_TABLES))
+    return cash_ledger(cash_rows(Warehouse(spark, data_dir)))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthbook.functions.dates import parse_instant
 from hearthbook.functions.money import parse_amount
 from hearthbook.functions.text import clean_text
-from hearthbook.jobs.load import account_specs
+from hearthbook.jobs.configure import account_specs
 from hearthbook.operators import statement_audits, statements
 from hearthbook.sources.specs import DATETIME, NUMERIC, TEXT
 from hearthbook.sources.tables import REJECTED_ROWS, STATEMENT_FILES
@@ -49,8 +49,9 @@ def clean_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dates_to_utc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the date cells, in their mixed styles, as UTC instants by the month rule."""
-    dates = _filled_cells(spark, data_dir, DATETIME)
-    return dates.withColumn("instant", parse_instant("raw_value"))
+    dates = _filled_cells(spark, data_dir, DATETIME, "date_formats")
+    instant = parse_instant("raw_value", formats=dates["date_formats"])
+    return dates.withColumn("instant", instant).drop("date_formats")
 
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,9 +108,9 @@ def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements.cells(statements.named_records(*_inputs(spark, data_dir)))
 
 
-def _filled_cells(spark: SparkSession, data_dir: str, declared_type: str) -> DataFrame:
+def _filled_cells(spark: SparkSession, data_dir: str, declared_type: str, *more: str) -> DataFrame:
     return (
         _cells(spark, data_dir)
         .where(f"declared_type = '{declared_type}' AND raw_value IS NOT NULL")
-        .select("file_id", "record_no", "column_name", "account", "raw_value")
+        .select("file_id", "record_no", "column_name", "account", "raw_value", *more)
     )

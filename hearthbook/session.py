@@ -1,9 +1,14 @@
-"""Spark settings that suit the library, and the one sizing knob that it reads."""
+"""Spark settings that suit the library, its one sizing knob, and its way to the executors."""
 
 from __future__ import annotations
 
+import tempfile
+import zipfile
 from collections.abc import Mapping
+from functools import cache
+from pathlib import Path
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -38,3 +43,20 @@ def task_count(spark: SparkSession) -> int:
     """Number of tasks for work whose cost Spark cannot tell from its input size."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)
     return int(configured) if configured else spark.sparkContext.defaultParallelism
+
+
+@cache
+def ship_library(context: SparkContext) -> tempfile.TemporaryDirectory:
+    """Hand the library's code to Spark once, so that executors need not have it installed.
+
+    The cache keeps the returned folder, from which Spark serves the archive. It holds no data.
+    """
+    package = Path(__file__).resolve().parent
+    folder = tempfile.TemporaryDirectory(prefix=f"{package.name}-code-")
+    if package.is_dir():
+        archive = Path(folder.name, f"{Path(folder.name).name}.zip")
+        with zipfile.ZipFile(archive, "w") as bundle:
+            for module in package.rglob("*.py"):
+                bundle.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+        context.addPyFile(str(archive))
+    return folder

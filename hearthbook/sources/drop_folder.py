@@ -1,66 +1,159 @@
-"""Statement files on disk, read into the shape of the ``statement_files`` table.
+"""Statement files on disk: listed first, and opened only if they are still to be loaded.
 
 A drop folder holds ``<household_id>/<account>/<name>.csv``. When ``household_id``
 is given, it is that one household's folder and holds ``<account>/<name>.csv``.
 Files are only read: the manifest, not a move, keeps them from being loaded twice.
+
+The executors do the listing. Spark's file sources would gather every path in one
+process, and would pass over empty files and names that start with ``_`` or ``.``.
 """
 
 from __future__ import annotations
 
-import os
+import time
+from collections.abc import Iterable, Iterator
+from functools import partial
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from hearthbook.operators.ordered import number_rows
+from hearthbook.session import ship_library, task_count
+from hearthbook.sources.files import resolve
 from hearthbook.sources.folder import Folder
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[cC][sS][vV]"}
-
+NO_HOUSEHOLD = -1
 
-def read_drop_folder(spark: SparkSession, root: str, household_id: int | None = None) -> DataFrame:
-    """All CSV files that are under ``root`` now, at any depth."""
-    files = spark.read.format("binaryFile").options(**_CSV_FILES).load(root)
-    return _under_root(files, Folder(spark, root), household_id)
+_FILES_AT_ONCE = 64
+_ENTRY = pa.schema(
+    {"name": pa.string(), "is_folder": pa.bool_(), "n_bytes": pa.int64(), "millis": pa.int64()}
+)
 
 
-def watch_drop_folder(
-    spark: SparkSession, root: str, household_id: int | None = None, **options: str
-) -> DataFrame:
-    """A stream of the CSV files under ``root``, however old they are when they appear.
+def read_drop_folder(spark: SparkSession, root: str, household_id: int | None = None) -> DataFrame:
+    """A listing of all CSV files under ``root``, at any depth, as they are when it is run.
 
-    Spark reports each path once. A file that takes the name of an earlier one is
-    left to the next backfill.
+    A file outside any household's folder gets ``NO_HOUSEHOLD`` and a ``refusal``.
     """
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    files = reader.options(**_CSV_FILES, maxFileAge="36500d", **options).load(root)
-    return _under_root(files, Folder(spark, root), household_id)
+    folder = Folder(spark, root)
+    if not folder.exists():
+        raise FileNotFoundError(f"There is no drop folder at {root}.")
+    ship_library(spark.sparkContext)
+    entries = spark.createDataFrame(pa.Table.from_pylist([{"name": "", "is_folder": True}], _ENTRY))
+    # Households and then accounts are dealt to the tasks; below that, a task lists alone.
+    for _ in range(2 if household_id is None else 1):
+        listed = entries.mapInArrow(partial(_list, folder.location, False), entries.schema)
+        entries = listed.repartition(task_count(spark), "name")
+    files = entries.mapInArrow(partial(_list, folder.location, True), entries.schema)
+
+    location = F.concat(F.lit(folder / ""), "name")
+    if household_id is not None:
+        return _listing(files, location, F.lit(household_id), F.col("name"))
+    household = F.regexp_extract("name", r"^(\d+)/", 1).try_cast("bigint")
+    file_path = F.nvl2(household, F.regexp_replace("name", r"^\d+/", ""), "name")
+    refusal = F.when(household.isNull(), "the file is in no household's folder")
+    return _listing(files, location, F.coalesce(household, F.lit(NO_HOUSEHOLD)), file_path, refusal)
 
 
 def read_statement(spark: SparkSession, path: str, account: str, household_id: int) -> DataFrame:
-    """One file, wherever it lies and whatever its ending, as a statement of ``account``."""
-    name = os.path.basename(path)
-    name = name if name.lower().endswith(".csv") else f"{name}.csv"
-    files = spark.read.format("binaryFile").load(path)
-    return _as_statement_files(files, F.lit(household_id), F.lit(f"{account}/{name}"))
+    """A listing of one file, wherever it lies and whatever its ending, as one of ``account``."""
+    location = Folder(spark, path).location
+    system, inner = resolve(location)
+    info = system.get_file_info(inner)
+    if not info.is_file:
+        raise FileNotFoundError(f"There is no file at {path}.")
+    name = info.base_name if _is_csv(info.base_name) else f"{info.base_name}.csv"
+    files = spark.createDataFrame(pa.Table.from_pylist([_entry(info, name)], _ENTRY))
+    return _listing(files, F.lit(location), F.lit(household_id), F.lit(f"{account}/{name}"))
 
 
-def _under_root(files: DataFrame, root: Folder, household_id: int | None) -> DataFrame:
-    relative = F.substr("path", F.lit(len(root / "") + 1))
-    if household_id is not None:
-        return _as_statement_files(files, F.lit(household_id), relative)
-    household = F.regexp_extract(relative, r"^(\d+)/", 1).try_cast("bigint")
-    file_path = F.regexp_replace(relative, r"^\d+/", "")
-    return _as_statement_files(files.where(household.isNotNull()), household, file_path)
+def is_listing(files: DataFrame) -> bool:
+    """Whether these files come without their text."""
+    return "csv_text" not in files.columns
+
+
+def open_files(listing: DataFrame) -> DataFrame:
+    """Add each listed file's ``csv_text`` and ``loaded_at``; an unreadable one gets a ``refusal``.
+
+    The load times are a microsecond apart, because rows of one time count as one load.
+    """
+    spark = listing.sparkSession
+    ship_library(spark.sparkContext)
+    numbered, _ = number_rows(listing.orderBy("arrived_at", "file_id"), "place")
+    stamped = numbered.withColumn(
+        "loaded_at", F.timestamp_micros(time.time_ns() // 1000 + F.col("place"))
+    )
+    schema = StructType(list(stamped.schema)).add("content", "binary")
+    opened = stamped.repartition(task_count(spark), "file_id").mapInArrow(_read, schema)
+    return opened.selectExpr(
+        "* EXCEPT (place, content, refusal)",
+        "string(content) AS csv_text",
+        "coalesce(refusal, nvl2(content, NULL, 'the file cannot be read')) AS refusal",
+    )
 
 
-def _as_statement_files(files: DataFrame, household: Column, file_path: Column) -> DataFrame:
-    household = household.cast("bigint")
+def _listing(
+    files: DataFrame,
+    location: Column,
+    household: Column,
+    file_path: Column,
+    refusal: Column | None = None,
+) -> DataFrame:
+    household, modified = household.cast("bigint"), F.timestamp_millis("millis")
     return files.select(
         # A name that is used again, with another time or size, is a new file.
-        F.xxhash64(household, file_path, "modificationTime", "length").alias("file_id"),
+        F.xxhash64(household, file_path, modified, "n_bytes").alias("file_id"),
         household.alias("household_id"),
         file_path.alias("file_path"),
-        F.col("modificationTime").alias("arrived_at"),
-        F.col("content").cast("string").alias("csv_text"),
+        modified.alias("arrived_at"),
+        location.alias("location"),
+        F.lit(refusal).cast("string").alias("refusal"),
     )
+
+
+def _list(root: str, deep: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each folder by its CSV files, and by its subfolders or, if ``deep``, by theirs."""
+    system, top = resolve(root)
+    for batch in batches:
+        yield batch.filter(~batch["is_folder"].to_numpy(zero_copy_only=False))
+        for name in batch.filter(batch["is_folder"])["name"].to_pylist():
+            inside = fs.FileSelector(f"{top}/{name}", allow_not_found=True, recursive=deep)
+            entries = [
+                _entry(info, info.path.removeprefix(top).lstrip("/"))
+                for info in system.get_file_info(inside)
+                if (_is_csv(info.path) if info.is_file else not deep and _is_folder(info))
+            ]
+            yield pa.RecordBatch.from_pylist(entries, _ENTRY)
+
+
+def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), _FILES_AT_ONCE):
+            some = batch.slice(start, _FILES_AT_ONCE)
+            contents = [_content(location) for location in some["location"].to_pylist()]
+            yield some.append_column("content", pa.array(contents, pa.binary()))
+
+
+def _content(location: str) -> bytes | None:
+    system, path = resolve(location)
+    try:
+        with system.open_input_file(path) as file:
+            return file.read()
+    except OSError:
+        return None
+
+
+def _entry(info: fs.FileInfo, name: str) -> dict:
+    millis = (info.mtime_ns or 0) // 10**6
+    return {"name": name, "is_folder": _is_folder(info), "n_bytes": info.size, "millis": millis}
+
+
+def _is_folder(info: fs.FileInfo) -> bool:
+    return info.type == fs.FileType.Directory
+
+
+def _is_csv(name: str) -> bool:
+    return name.lower().endswith(".csv")

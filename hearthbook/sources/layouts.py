@@ -1,7 +1,6 @@
 """The statement layouts that the ledger understands.
 
-A layout is data: supporting another institution takes one more entry here.
-Statements of any other account still load, but stay out of the ledger.
+Statements of any other account load too, and enter the ledger if its rules say how.
 """
 
 from __future__ import annotations
@@ -203,5 +202,9 @@ LAYOUTS = {
     ),
 }
 
-LEDGER_ACCOUNTS = tuple(account for account in LAYOUTS if account != DIGITAL_ORDERS)
+# Stands for all accounts that rules map to the ledger, once their roles are columns.
+CONFIGURED = "<configured>"
+VIEW_LAYOUTS = {**LAYOUTS, CONFIGURED: Layout(tables.OTHER_ROWS, {}, label="label")}
+
+LEDGER_ACCOUNTS = tuple(account for account in VIEW_LAYOUTS if account != DIGITAL_ORDERS)
 CASH_ACCOUNTS = tuple(account for account in LEDGER_ACCOUNTS if account != MARKETPLACE)

@@ -8,12 +8,18 @@ A rules file maps each account to any of these keys:
 ``required_column``  columns that a record must fill to be loaded
 ``hash_columns``     the ordered columns that identify a row; by default all
 ``ignore_hash``      fingerprints to drop when a load asks for it
+``date_formats``     Spark date patterns to try in order, in place of the built-in styles
+``ledger``           for an account without a built-in layout, how it enters the ledger
+
+``ledger`` maps any of ``date``, ``merchant``, ``amount``, ``category``, ``note`` and ``account``
+to a Spark SQL expression over the columns in ``column_types``, where ``TEXT`` may be stated too.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Mapping
+from dataclasses import asdict, dataclass
 from pathlib import Path
 from typing import Any
 
@@ -22,11 +28,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthbook.functions.money import MONEY
 from hearthbook.sources.layouts import AGGREGATOR, LAYOUTS, MAIN_CARD, PEER_WALLET
-from hearthbook.sources.tables import ACCOUNT_SPECS
+from hearthbook.sources.tables import ACCOUNT_SPECS, LEDGER_MAPPINGS, Table
 
 DATETIME, NUMERIC, TEXT = "DATETIME", "NUMERIC", "TEXT"
 DECLARED_TYPES = {"timestamp": DATETIME, MONEY: NUMERIC, "string": TEXT}
 
+ROLES = ("account", "date", "merchant", "amount", "category", "note")
+
 Rules = Mapping[str, Mapping[str, Any] | None]
 
 # The built-in rules that do not follow from a layout's stored columns.
@@ -42,6 +50,15 @@ _WALLET_SUMMARY_AMOUNTS = (
 )
 
 
+@dataclass(frozen=True)
+class LedgerMapping:
+    """How an account that was added by rules reads as transactions."""
+
+    account: str
+    column_types: dict[str, str]
+    roles: dict[str, str]
+
+
 def built_in_rules() -> Rules:
     """Rules for every known layout."""
     rules = {}
@@ -69,9 +86,40 @@ def read_rules(path: str) -> Rules:
 
 def specs_from_rules(spark: SparkSession, rules: Rules) -> DataFrame:
     """Turn rules into rows of the ``account_specs`` table."""
-    arrow_types = {"string": pa.string(), "int": pa.int32(), "array<string>": pa.list_(pa.string())}
-    schema = pa.schema({name: arrow_types[kind] for name, kind in ACCOUNT_SPECS.columns.items()})
     rows = [_spec_row(str(account), rule or {}) for account, rule in rules.items()]
+    return _small_table(spark, ACCOUNT_SPECS, rows)
+
+
+def ledger_mappings(rules: Rules) -> list[LedgerMapping]:
+    """The ledger mappings among the rules."""
+    mappings = []
+    for account, rule in rules.items():
+        if not (roles := (rule or {}).get("ledger")):
+            continue
+        if account in LAYOUTS:
+            raise ValueError(f"{account} has a built-in layout, so it takes no ledger mapping.")
+        if not roles.keys() <= set(ROLES):
+            raise ValueError(f"A ledger mapping can only give: {', '.join(ROLES)}.")
+        declared = (rule.get("column_types") or {}).items()
+        types = {name: kind if kind in (DATETIME, NUMERIC) else TEXT for name, kind in declared}
+        expressions = {role: str(sql) for role, sql in roles.items() if sql is not None}
+        mappings.append(LedgerMapping(str(account), types, expressions))
+    return mappings
+
+
+def mapping_rows(spark: SparkSession, mappings: list[LedgerMapping]) -> DataFrame:
+    """Turn mappings into rows of the ``ledger_mappings`` table."""
+    return _small_table(spark, LEDGER_MAPPINGS, [asdict(mapping) for mapping in mappings])
+
+
+def _small_table(spark: SparkSession, table: Table, rows: list[dict[str, Any]]) -> DataFrame:
+    arrow_types = {
+        "string": pa.string(),
+        "int": pa.int32(),
+        "array<string>": pa.list_(pa.string()),
+        "map<string, string>": pa.map_(pa.string(), pa.string()),
+    }
+    schema = pa.schema({name: arrow_types[kind] for name, kind in table.columns.items()})
     # Spark knows the size of an Arrow table, and so can decide to broadcast it.
     return spark.createDataFrame(pa.Table.from_pylist(rows, schema))
 
@@ -87,4 +135,5 @@ def _spec_row(account: str, rule: Mapping[str, Any]) -> dict[str, Any]:
         "required_columns": rule.get("required_column"),
         "hash_columns": rule.get("hash_columns"),
         "ignore_hashes": rule.get("ignore_hash"),
+        "date_formats": rule.get("date_formats"),
     }

@@ -9,11 +9,15 @@ from hearthbook.functions.money import MONEY, MONEY_TOTAL
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. An upsert replaces all earlier rows that have the same ``key``."""
+    """A stored table. An upsert replaces all earlier rows that have the same ``key``.
+
+    With ``folder_by``, it is partitioned by that column and sorted by all its columns.
+    """
 
     name: str
     columns: dict[str, str] = field(compare=False, repr=False)
     key: tuple[str, ...] = ()
+    folder_by: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -42,10 +46,14 @@ ACCOUNT_SPECS = Table(
         "account": "string",
         "header_row": "int",
         **_all("array<string>", "headers datetime_columns numeric_columns"),
-        **_all("array<string>", "required_columns hash_columns ignore_hashes"),
+        **_all("array<string>", "required_columns hash_columns ignore_hashes date_formats"),
     },
 )
 
+LEDGER_MAPPINGS = Table(
+    "ledger_mappings", {"account": "string", **_all("map<string, string>", "column_types roles")}
+)
+
 # The columns that all tables of account rows share. History that was not loaded
 # by this library lacks the last four, which then read as null.
 ROW_COLUMNS = {
@@ -109,6 +117,13 @@ CASH_TABLES = (CARD_ROWS, BANK_ROWS, WALLET_ROWS, AGGREGATOR_ROWS)
 LEDGER_TABLES = (*CASH_TABLES, ORDER_ROWS)
 ACCOUNT_TABLES = (*LEDGER_TABLES, DIGITAL_ROWS, OTHER_ROWS)
 
+# Each stored fingerprint once, so that a load need not scan the account tables.
+FINGERPRINTS = Table(
+    "fingerprints",
+    {"household_id": "bigint", **_all("string", "account unique_hash"), "bucket": "int"},
+    folder_by="bucket",
+)
+
 REJECTED_ROWS = Table(
     "rejected_rows",
     {
@@ -126,7 +141,7 @@ FILE_MANIFEST = Table(
     {
         **_all("bigint", "file_id household_id"),
         **_all("string", "file_path account status failure completed_path"),
-        "arrived_at": "timestamp",
+        **_all("timestamp", "arrived_at loaded_at"),
         **_all("array<string>", "names types"),
         **_all("bigint", "n_rows n_duplicates n_rejected"),
     },
@@ -152,6 +167,8 @@ MERCHANT_RENAMES = Table(
     "merchant_renames", _all("string", "old_merchant_id merchant_id"), key=("old_merchant_id",)
 )
 
+ENRICHMENT_QUEUE = Table("enrichment_queue", {"merchant_id": "string"})
+
 PROVIDER_REPLIES = Table(
     "provider_replies",
     {
@@ -220,6 +237,21 @@ CARD_ORDER_PAIRS = Table(
     },
 )
 
+# The charges and order items that a stream has seen, for later arrivals to be paired with.
+PAIR_CANDIDATES = Table(
+    "pair_candidates",
+    {
+        "household_id": "bigint",
+        "utc_day": "date",
+        "amount": MONEY,
+        "is_charge": "boolean",
+        "row_id": "bigint",
+        "name": "string",
+        "bucket": "int",
+    },
+    folder_by="bucket",
+)
+
 UPLOAD_SLOTS = Table(
     "upload_slots",
     {

@@ -4,7 +4,7 @@ A plain folder of ``<table>.parquet`` datasets is already a warehouse. A batch
 writes its rows to fresh folders and then adds one small commit file that lists
 the parts of each table. Readers see only listed parts, so a job that stops
 half-way changes nothing and can be run again. Nothing is overwritten or deleted.
-A warehouse takes one writer at a time per table.
+A warehouse takes one writing process, and within it one writer at a time per table.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ _SMALL_PART_BYTES = 4 * 2**30
 
 # Each written row holds the place of its part in the table.
 _VERSION = "_version"
+_FOLDER = "folder"
 _commit_lock = threading.Lock()
 
 
@@ -55,7 +56,7 @@ class Part:
 class _Commit:
     version: int = 0
     parts: dict[str, list[Part]] = field(default_factory=dict)
-    marks: dict[str, int] = field(default_factory=dict)
+    marks: dict[str, int | None] = field(default_factory=dict)
 
 
 class Warehouse:
@@ -98,6 +99,17 @@ class Warehouse:
         """The current rows of several tables."""
         return {table: self.read(table) for table in tables}
 
+    def read_folders(self, table: Table, values: Iterable[int]) -> DataFrame:
+        """The rows with these values in the table's ``folder_by``. No other file is opened."""
+        wanted = {f"{_FOLDER}={value}" for value in values}
+        folders = [
+            replace(part, path=f"{part.path}/{name}")
+            for part in self.parts(table)
+            for name in Folder(self.spark, part.root or self.folder.location).names(part.path)
+            if name in wanted
+        ]
+        return self._scan(folders, table.columns)
+
     def account_rows(self) -> DataFrame:
         """The columns that the rows of all accounts share, in one scan."""
         parts = [part for table in ACCOUNT_TABLES for part in self.parts(table)]
@@ -146,7 +158,7 @@ class Warehouse:
     def _current(self, parts: list[Part], table: Table) -> DataFrame:
         upserts = [place for place, part in enumerate(parts) if place and part.upsert]
         if not upserts:
-            return self._scan(parts, table.columns)
+            return self._scan(parts, table.columns, nested=bool(table.folder_by))
         versioned = {**table.columns, _VERSION: "bigint"}
         replacing = self._scan([parts[place] for place in upserts], versioned)
         newest = replacing.groupBy(*table.key).agg(F.max(_VERSION).alias("_newest"))
@@ -157,13 +169,13 @@ class Warehouse:
             .union(self._scan(parts[upserts[-1] :], table.columns))
         )
 
-    def _scan(self, parts: list[Part], columns: Mapping[str, str]) -> DataFrame:
+    def _scan(self, parts: list[Part], columns: Mapping[str, str], nested: bool = False) -> DataFrame:
         if not parts:
             nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items()]
             return self.spark.range(1).selectExpr(*nulls).limit(0)
         schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
         paths = [f"{part.root or self.folder.location}/{part.path}" for part in parts]
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=nested)
 
     def _latest(self) -> _Commit:
         # Commits are numbered without gaps, so doubling steps find the last without a listing.
@@ -192,12 +204,24 @@ class Warehouse:
 
 
 class Batch:
-    """Writes that become visible together. Each method returns the rows as it wrote them."""
+    """Writes that become visible together. Each write returns the rows as it wrote them."""
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
         self.parts: dict[str, list[Part]] = {}
-        self.marks: dict[str, int] = {}
+        self.marks: dict[str, int | None] = {}
+
+    def read(self, table: Table) -> DataFrame:
+        """The rows that a table will have once the writes so far are committed."""
+        return self._warehouse._current(self._parts_so_far(table), table)
+
+    def has(self, table: Table) -> bool:
+        """Whether the table will then have been written."""
+        return bool(self._parts_so_far(table))
+
+    def clear(self, table: Table) -> None:
+        """Make a table as if it had never been written."""
+        self.parts[table.name] = []
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table. If it has a key, theirs must be new."""
@@ -230,9 +254,13 @@ class Batch:
         self, table: Table, rows: DataFrame, kept: list[Part], upsert: bool = False
     ) -> DataFrame:
         version = F.lit(len(kept)).cast("bigint")
-        path, written = self._write(rows.withColumn(_VERSION, version), table.name)
+        rows, folders = rows.withColumn(_VERSION, version), []
+        if table.folder_by:
+            rows = rows.withColumn(_FOLDER, F.col(table.folder_by)).hint("rebalance", _FOLDER)
+            rows, folders = rows.sortWithinPartitions(_FOLDER, *table.columns), [_FOLDER]
+        path, written = self._write(rows, table.name, *folders)
         self.parts[table.name] = [*kept, self._part(path, upsert)]
-        return written.drop(_VERSION)
+        return written.drop(_VERSION, *folders)
 
     def _part(self, path: str, upsert: bool = False) -> Part:
         return Part(path, self._warehouse.folder.size(path), upsert)

@@ -7,10 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hearthbook.functions.money import negative_total, positive_total
+from hearthbook.jobs.households import HouseholdBuckets
 from hearthbook.operators.accounts import AccountRows
 from hearthbook.operators.duplicates import IS_LIVE
 from hearthbook.operators.ledger import MATCH_KEY, cash_ledger, keyed_charges, keyed_items
-from hearthbook.sources.tables import CARD_ORDER_PAIRS, LATEST_BALANCES, MONTHLY_TOTALS
+from hearthbook.operators.skew import TILE_ROWS, pair_join
+from hearthbook.sources.scratch import materialize_and_measure
+from hearthbook.sources.tables import (
+    CARD_ORDER_PAIRS,
+    LATEST_BALANCES,
+    MONTHLY_TOTALS,
+    PAIR_CANDIDATES,
+)
 from hearthbook.sources.warehouse import Warehouse
 from hearthbook.streaming.runner import start, start_upserts
 
@@ -55,41 +63,44 @@ def start_card_order_pairs(
     cards: DataFrame,
     orders: DataFrame,
     *,
-    grid: tuple[int, int] = (4, 2),
+    tile_rows: int = TILE_ROWS,
     every: str | None = None,
 ) -> StreamingQuery:
     """Append each pair of main-card charge and order item once both have arrived.
 
-    Adaptive execution does not split stream state, so every key is salted over a
-    ``grid`` of state partitions: a charge waits in one line of it and an item in one
-    column, and they meet exactly once. The grid is fixed for the life of the checkpoint.
+    Stream state could be neither split nor resized, so each row waits once in a table
+    instead. A micro-batch reads only its own households and days from there, and tiles
+    the pairs of whichever keys turn out to be crowded over the whole cluster.
     """
-    n_lines, n_columns = grid
     charges = keyed_charges(cards).selectExpr(
-        *MATCH_KEY,
-        "row_id AS card_row_id",
-        "description",
-        f"pmod(hash(row_id), {n_lines}) AS line",
-        f"explode(sequence(0, {n_columns - 1})) AS column",
+        *MATCH_KEY, "true AS is_charge", "row_id", "description AS name"
     )
-    items = keyed_items(orders).selectExpr(
-        *MATCH_KEY,
-        "row_id AS order_row_id",
-        "product_name",
-        f"explode(sequence(0, {n_lines - 1})) AS line",
-        f"pmod(hash(row_id), {n_columns}) AS column",
-    )
-    pairs = charges.join(items, [*MATCH_KEY, "line", "column"]).select(*CARD_ORDER_PAIRS.columns)
+    items = keyed_items(orders).selectExpr(*MATCH_KEY, "false", "row_id", "product_name")
 
-    def append_once(found: DataFrame, batch_id: int) -> None:
+    def pairs(with_charges: DataFrame, with_items: DataFrame) -> DataFrame:
+        left = with_charges.where("is_charge").selectExpr(
+            *MATCH_KEY, "row_id AS card_row_id", "name AS description"
+        )
+        right = with_items.where("NOT is_charge").selectExpr(
+            *MATCH_KEY, "row_id AS order_row_id", "name AS product_name"
+        )
+        joined = pair_join(left, right, MATCH_KEY, tile_rows=tile_rows, count_left=True)
+        return joined.select(*CARD_ORDER_PAIRS.columns)
+
+    def append_once(arrived: DataFrame, batch_id: int) -> None:
         if warehouse.mark(_PAIRS_BATCH) == batch_id:
-            # The pairs are stored, but the join must still run to bring its state forward.
-            found.count()
             return
+        buckets = HouseholdBuckets(warehouse)
+        days = F.expr("array(unix_date(min(utc_day)), unix_date(max(utc_day))) AS days")
+        new, reach = materialize_and_measure(arrived, days, *buckets.reach())
+        period = (F.date_from_unix_date(F.lit(day)) for day in reach["days"])
+        old = buckets.read(PAIR_CANDIDATES, reach).where(F.col("utc_day").between(*period))
+        found = pairs(new, new.union(old.select(new.columns))).union(pairs(old, new))
         with warehouse.batch() as batch:
             batch.append(CARD_ORDER_PAIRS, found)
+            buckets.append(batch, PAIR_CANDIDATES, new)
             batch.marks[_PAIRS_BATCH] = batch_id
 
-    return start(
-        warehouse, CARD_ORDER_PAIRS.name, pairs, append_once, every=every, writes=[CARD_ORDER_PAIRS]
-    )
+    both = charges.union(items).dropna(subset=MATCH_KEY)
+    writes = [CARD_ORDER_PAIRS, PAIR_CANDIDATES]
+    return start(warehouse, CARD_ORDER_PAIRS.name, both, append_once, every=every, writes=writes)

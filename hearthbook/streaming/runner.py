@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from hearthbook.sources.scratch import scratch_scope
+from hearthbook.sources.scratch import scratch_location, scratch_scope
 from hearthbook.sources.tables import Table
 from hearthbook.sources.warehouse import Warehouse
 
@@ -20,7 +20,7 @@ def read_stream(spark: SparkSession, table: Table, location: str, **options: str
 
 def start(
     warehouse: Warehouse,
-    name: str,
+    name: str | None,
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],
     *,
@@ -31,6 +31,7 @@ def start(
     """Run ``handle`` on each micro-batch, and keep the tables it ``writes`` compact.
 
     Spark repeats a micro-batch that was cut short, so ``handle`` must be idempotent.
+    A stream with a ``name`` resumes from its checkpoint, and one without starts afresh.
     """
 
     def run(rows: DataFrame, batch_id: int) -> None:
@@ -40,9 +41,10 @@ def start(
             warehouse.compact_recent(table)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
+    checkpoint = warehouse.folder / f"_streams/{name}" if name else scratch_location(warehouse.spark)
     return (
         stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", warehouse.folder / f"_streams/{name}")
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .foreachBatch(run)
         .start()

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hearthbook.jobs.load import load_statements
-from hearthbook.jobs.merchants import enrich_merchants, refresh_from_new_rows
+from hearthbook.jobs.load import backfill, load_statements
+from hearthbook.jobs.merchants import refresh_from_new_rows
 from hearthbook.operators.enrichment import Provider
 from hearthbook.operators.skew import lookup
 from hearthbook.operators.statements import route
@@ -17,6 +17,12 @@ from hearthbook.sources.tables import UPLOAD_SESSIONS, UPLOAD_SLOTS
 from hearthbook.sources.warehouse import Warehouse
 from hearthbook.streaming.runner import start
 
+_INGEST_TABLES = (
+    *tables.ACCOUNT_TABLES,
+    *(tables.FINGERPRINTS, tables.REJECTED_ROWS, tables.FILE_MANIFEST),
+    *(tables.MERCHANTS, tables.PROVIDER_REPLIES),
+)
+
 
 def start_ingest(
     warehouse: Warehouse,
@@ -29,21 +35,41 @@ def start_ingest(
 ) -> StreamingQuery:
     """Load each statement as it arrives, and with ``refresh`` add its new merchants.
 
-    With a ``provider``, the pending merchants are enriched after each load.
+    A ``provider`` implies ``refresh``, and is asked once about each merchant that is added.
     Repeats are tagged against the stored rows, so no fingerprint is ever forgotten.
     The manifest is committed with the rows, so a repeated micro-batch loads nothing.
     """
 
     def load(arrived: DataFrame, _: int) -> None:
         load_statements(warehouse, arrived, **load_options)
-        if refresh:
-            refresh_from_new_rows(warehouse)
-        if provider is not None:
-            enrich_merchants(warehouse, provider)
-
-    writes = [*tables.ACCOUNT_TABLES, tables.REJECTED_ROWS, tables.FILE_MANIFEST]
-    writes += [tables.MERCHANTS, tables.PROVIDER_REPLIES]
-    return start(warehouse, "ingest", files, load, every=every, writes=writes)
+        if refresh or provider is not None:
+            refresh_from_new_rows(warehouse, provider)
+
+    return start(warehouse, "ingest", files, load, every=every, writes=_INGEST_TABLES)
+
+
+def start_folder_watch(
+    warehouse: Warehouse,
+    listing: DataFrame,
+    *,
+    provider: Provider | None = None,
+    every: str | None = None,
+    **backfill_options,
+) -> StreamingQuery:
+    """At each trigger, load the new files of a drop folder's ``listing`` and add their merchants.
+
+    The manifest says what is new, so the stream holds no state, a name may be used again,
+    and a burst of any size is loaded in bounded batches. A failed file is tried again when
+    it changes, or by the next backfill. Every trigger counts as data, so end the query
+    with ``stop`` and do not wait in ``processAllAvailable``.
+    """
+
+    def look(*_) -> None:
+        backfill(warehouse, listing, retry_failed=False, **backfill_options)
+        refresh_from_new_rows(warehouse, provider)
+
+    clock = warehouse.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return start(warehouse, None, clock, look, every=every, writes=_INGEST_TABLES)
 
 
 def start_upload_sessions(

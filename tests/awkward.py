@@ -1,5 +1,6 @@
 """Small made-up tables that are dense in ties, nulls, repeats, hot keys and broken text."""
 
+import hashlib
 import json
 import random
 from datetime import timedelta
@@ -99,7 +100,10 @@ def _specs():
         "amexcc": {"hash_columns": ["Description", "Absent", "Amount"]},
         "amexsv": {"headers": ["Date", "Type", "Amount"], "header_row": 2},
         "chasecc": {"header_row": 0, "headers": [], "required_columns": ["Memo", "Amount", "Memo"]},
-        "citicc": {"hash_columns": ["Debit", "Debit", None], "ignore_hashes": [None, "nothing"]},
+        "citicc": {
+            "hash_columns": ["Debit", "Debit", None],
+            "ignore_hashes": [None, "nothing", hashlib.sha256(b"citicc5.05.0").hexdigest()],
+        },
         "chasemo": {"numeric_columns": ["Date"], "hash_columns": ["Absent"]},
         "venmo": {"header_row": 3, "required_columns": ["ID", "Absent"]},
     }

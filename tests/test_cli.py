@@ -19,7 +19,8 @@ def test_from_rules_and_a_file_to_sql_and_reports(spark, tmp_path, capsys):
         return capsys.readouterr().out
 
     run("configure", file("rules.json", RULES))
-    assert "amexsv/jan.csv" in run("load", "amexsv", file("jan.csv", "Wire Fee,-$12,1/15/2024\n"))
+    twice = file("jan[1].csv", "Wire Fee,-$12,1/15/2024\n" * 2)
+    assert "amexsv/jan[1].csv" in run("load", "amexsv", twice)
     with pytest.raises(SystemExit, match="a quote is never closed"):
         run("load", "amexsv", file("cut.csv", '"Wire'))
     assert "Wire Fee" in run("refresh")
@@ -28,3 +29,11 @@ def test_from_rules_and_a_file_to_sql_and_reports(spark, tmp_path, capsys):
 
     run("query", "rolling_spend", "--output", str(tmp_path / "report"))
     assert rows_of(spark.read.parquet(str(tmp_path / "report")), "spend_7d") == [(12,)]
+
+    assert "restored" in run("restore")
+    assert "24.0000" in run("query", "top_merchants", "count=1")
+    assert "Wire Fee" not in run("query", "top_merchants", "count=0")
+    with pytest.raises(SystemExit, match="takes count, not size"):
+        run("query", "top_merchants", "size=1")
+    run("tag", file("tags.csv", "source_table,row_id,tags\nbank_rows,1,duplicate\n"))
+    assert "12.0000" in run("query", "top_merchants")

@@ -2,8 +2,11 @@
 
 import json
 
+import pytest
+
 from hearthbook.functions.replies import REPLY_KEYS
-from hearthbook.jobs.merchants import apply_replies, enrich_merchants, merge_merchant_spellings
+from hearthbook.jobs.merchants import apply_replies, enrich_merchants
+from hearthbook.jobs.repairs import merge_merchant_spellings
 from hearthbook.operators import enrichment, providers
 from hearthbook.plans.merchants import queries
 from hearthbook.sources.tables import MERCHANT_RENAMES, MERCHANTS, PROVIDER_REPLIES
@@ -90,6 +93,33 @@ def test_only_pending_merchants_that_were_asked_about_change(warehouse):
     assert logged == [(1, 1, ["a", "omitted"]), (2, 2, ["unasked"]), (3, 3, ["omitted"])]
 
 
+def test_paid_replies_survive_other_writers_and_a_failed_merge(warehouse, monkeypatch):
+    def busy_provider(calls):
+        store_merchants(warehouse, {"merchant_id": "added during the calls", "city": ""})
+        return moody_provider()(calls)
+
+    def fail(*_):
+        raise OSError("disk full")
+
+    store_merchants(warehouse, {"merchant_id": "a"})
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
+        patch.setattr(enrichment, "updated_merchants", fail)
+        enrich_merchants(warehouse, busy_provider)
+    assert rows_of(warehouse.read(PROVIDER_REPLIES), "requested") == [(["a"],)]
+
+    update, interruptions = enrichment.updated_merchants, ["added during the merge"]
+
+    def update_while_another_job_writes(*arguments):
+        if interruptions:
+            store_merchants(warehouse, {"merchant_id": interruptions.pop(), "city": ""})
+        return update(*arguments)
+
+    monkeypatch.setattr(enrichment, "updated_merchants", update_while_another_job_writes)
+    enrich_merchants(warehouse, moody_provider())
+    assert rows_of(warehouse.read(MERCHANTS), "city") == [("",), ("",), ("a town",)]
+    assert warehouse.read(PROVIDER_REPLIES).count() == 1
+
+
 def test_an_older_or_repeated_reply_changes_nothing(spark, warehouse):
     def reply(reply_id, received_at):
         text = json.dumps([{"merchant": "a", "city": received_at}])

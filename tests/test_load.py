@@ -1,19 +1,22 @@
 """Loading made-up statements into a warehouse, and the jobs that follow a load."""
 
 import os
-from datetime import date
+from datetime import date, datetime, timezone
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from hearthbook.jobs import load, stored_ledger, summaries, views
+from hearthbook.jobs.configure import configure
 from hearthbook.jobs.merchants import refresh_merchants
 from hearthbook.jobs.service import process_statements
+from hearthbook.operators import duplicates
+from hearthbook.operators.history_audits import hidden_repeats
 from hearthbook.operators.ledger import ledger
 from hearthbook.operators.sketches import reach_by_year
 from hearthbook.sources import tables
-from hearthbook.sources.drop_folder import read_drop_folder
+from hearthbook.sources.drop_folder import NO_HOUSEHOLD, read_drop_folder
 from hearthbook.sources.tables import FILE_MANIFEST, MERCHANTS
 from hearthbook.sources.warehouse import Batch
 from tests.support import at, frame, rows_of, statement, statement_files, tuples
@@ -116,7 +119,7 @@ def test_new_rules_rescue_a_failed_file_and_cells_align_by_name(spark, warehouse
 
     types = {"Day": "DATETIME", "No. `units`": "NUMERIC"}
     rules = {"fund": {"header_row": 2, "column_types": types, "required_column": ["Ref"]}}
-    load.configure(warehouse, rules)
+    configure(warehouse, rules)
     load.load_statements(warehouse, files)
 
     table = views.account_table(warehouse, "fund", household_id=1)
@@ -139,7 +142,11 @@ def test_a_real_drop_folder(spark, warehouse, tmp_path):
         "7/amexcc/a b+%20.CSV": CARD.encode(),
         "7/amexcc/2025/latin.csv": "Name\nCafé".encode("latin-1"),
         "7/amexcc/notes.txt": b"x",
+        "7/amexcc/empty.csv": b"",
+        "7/amexsv/_jan.csv": b"1/2/2024,Bonus,5",
+        "7/amexsv/.feb.csv": b"2/2/2024,Bonus,5",
         "7/loose.csv": b"x",
+        "top.csv": b"x",
         "shared/amexcc/a.csv": b"x",
     }
     for name, content in contents.items():
@@ -153,14 +160,60 @@ def test_a_real_drop_folder(spark, warehouse, tmp_path):
 
     shown = ["household_id", "file_path", "status", "n_duplicates", "failure"]
     assert rows_of(warehouse.read(FILE_MANIFEST), *shown) == [
+        (NO_HOUSEHOLD, "shared/amexcc/a.csv", "failed", 0, "the file is in no household's folder"),
+        (NO_HOUSEHOLD, "top.csv", "ignored", 0, "the file is in no household's folder"),
         (7, "amexcc/2025/latin.csv", "failed", 0, "the text is not UTF-8"),
         (7, "amexcc/a b+%20.CSV", "loaded", 1, None),
         (7, "amexcc/a b+%20.CSV", "loaded", 3, None),
+        (7, "amexcc/empty.csv", "failed", 0, "there is no record"),
+        (7, "amexsv/.feb.csv", "loaded", 0, None),
+        (7, "amexsv/_jan.csv", "loaded", 0, None),
         (7, "loose.csv", "ignored", 0, None),
     ]
     assert all((root / name).exists() for name in contents)
 
 
+def test_each_real_file_is_a_load_of_its_own_and_is_opened_once(spark, warehouse, tmp_path, monkeypatch):
+    (folder := tmp_path / "drop/1/amexsv").mkdir(parents=True)
+    for name, text in {"a.csv": "1/2/2024,Bonus,5", "copy.csv": "1/2/2024,Bonus,5", "bad.csv": '"'}.items():
+        (folder / name).write_text(text)
+        os.utime(folder / name, (0, 10**9))
+    opened, open_files = [], load.open_files
+
+    def note_and_open(listing):
+        opened.append([path for (path,) in rows_of(listing, "file_path")])
+        return open_files(listing)
+
+    monkeypatch.setattr(load, "open_files", note_and_open)
+    started = datetime.now(timezone.utc)
+    for _ in range(2):
+        load.backfill(warehouse, read_drop_folder(spark, str(tmp_path / "drop")))
+
+    assert opened == [["amexsv/a.csv", "amexsv/bad.csv", "amexsv/copy.csv"], ["amexsv/bad.csv"]]
+    (first,), (second,) = rows_of(warehouse.account_rows(), "created")
+    assert started < first < second
+    assert hidden_repeats(warehouse.account_rows()).isEmpty()
+
+
+def test_a_small_load_reads_only_the_fingerprints_of_its_own_bucket(spark, warehouse, monkeypatch):
+    history = (statement(n, "amexcc/a.csv", CARD, household_id=n) for n in range(1, 60))
+    load.load_statements(warehouse, statement_files(spark, *history))
+    warehouse.compact(tables.FINGERPRINTS)
+    consulted, tag_repeats = [], duplicates.tag_repeats
+
+    def note_and_tag(rows, stored, **options):
+        consulted.append((len(stored.inputFiles()), rows_of(stored, "household_id")))
+        return tag_repeats(rows, stored, **options)
+
+    monkeypatch.setattr(duplicates, "tag_repeats", note_and_tag)
+    monkeypatch.setattr(warehouse, "account_rows", None)
+    again = statement_files(spark, statement(99, "amexcc/b.csv", CARD, household_id=7))
+    assert rows_of(load.load_statements(warehouse, again), "seen_before") == [(True,)] * 3
+    assert consulted == [(1, [(7,), (7,)])]
+    assert len(warehouse.read(tables.FINGERPRINTS).inputFiles()) > 10
+    assert warehouse.read(tables.FINGERPRINTS).count() == 2 * 59
+
+
 def test_stored_ledger_and_summaries_follow_later_loads(spark, warehouse):
     def load_and_update(*files):
         added = load.load_statements(warehouse, statement_files(spark, *files))

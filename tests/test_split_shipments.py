@@ -39,18 +39,40 @@ def test_each_way_of_billing(spark, tmp_path):
     assert rows_of(found, "order_row_id", "billing", "charge_amount") == expected
 
 
+def test_leftovers_the_marketplace_first_and_items_that_cannot_be_matched(spark, tmp_path):
+    day = {"tx_date": "2024-05-01T12:00"}
+    prices = [("a", 10), ("a", 21), ("a", 43), ("b", 7), ("c", 0), ("c", None), (None, 7)]
+    ordered = [day | {"order_ref": ref, "total_owed": price} for ref, price in prices]
+    ordered.append({"order_ref": "d", "total_owed": 7})
+    amounts = [("CAFE", 7), *(("Zorvana Retail", amount) for amount in (53, 21, 7))]
+    charges = [day | {"description": name, "amount": amount} for name, amount in amounts]
+    tables = {ORDER_ROWS: stored("amazon", *ordered), CARD_ROWS: stored("amexcc", *charges)}
+    found = split_shipment_matching(spark, write_tables(tmp_path, tables))
+    assert rows_of(found, "order_row_id", "billing", "charge_row_id") == [
+        (1, "leftovers", 2),
+        (2, "per_item", 3),
+        (3, "leftovers", 2),
+        (4, "whole", 4),
+        *((row_id, None, None) for row_id in range(5, 9)),
+    ]
+
+
 @pytest.mark.parametrize("data, least_explained", [("sample_dir", 0.8), ("awkward_dir", 0.5)])
 def test_every_used_charge_is_the_exact_sum_of_its_items(spark, request, data, least_explained):
     data_dir = request.getfixturevalue(data)
     text = f"SELECT row_id, household_id, tx_date, -tx_amount FROM ({SQL['card_transactions']})"
     charges = {row[0]: row[1:] for row in tuples(run_sql(data_dir, text))}
     items = split_shipment_matching(spark, data_dir).collect()
-    assert len({item.order_row_id for item in items}) == len(items)
+    text = """SELECT row_id, order_ref IS NOT NULL AND tx_date IS NOT NULL AND total_owed > 0
+              FROM order_rows WHERE account = 'amazon' AND tags IS DISTINCT FROM 'duplicate'"""
+    can_match = dict(tuples(run_sql(data_dir, text)))
+    assert sorted(item.order_row_id for item in items) == sorted(can_match)
 
     paid_by = defaultdict(list)
     for item in items:
         paid_by[item.charge_row_id].append(item)
-    assert len(paid_by.pop(None, [])) <= (1 - least_explained) * len(items)
+    n_explained = len(items) - len(paid_by.pop(None, []))
+    assert n_explained >= least_explained * sum(map(bool, can_match.values()))
     for row_id, group in paid_by.items():
         total = sum(item.item_amount for item in group)
         assert {(item.household_id, item.charge_date, total) for item in group} == {charges[row_id]}

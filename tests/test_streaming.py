@@ -2,17 +2,19 @@
 
 import json
 import os
+import time
 from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from hearthbook.jobs.service import serve
 from hearthbook.operators import providers
 from hearthbook.sources import tables
 from hearthbook.sources.tables import BANK_ROWS, CARD_ROWS, MERCHANTS, ORDER_ROWS, STATEMENT_FILES
-from hearthbook.sources.warehouse import Warehouse
+from hearthbook.sources.warehouse import Batch, Warehouse
 from hearthbook.streaming import accounts, merchants, runner, statements
 from tests.support import arrow_table, at, frame, rows_of, statement, stored, write_tables
 
@@ -59,33 +61,51 @@ def test_ingest(warehouse, deliver):
     assert rows_of(warehouse.read(MERCHANTS), "merchant_id") == [("Bonus",), ("Interest",)]
 
 
-def test_ingest_enriches_new_merchants_through_a_provider(spark, warehouse, tmp_path):
+def test_ingest_asks_once_about_each_new_merchant(warehouse, deliver):
     # The provider's reply is made up for this test.
     provider = providers.from_function(lambda _: '[{"merchant": "Bonus", "city": "Haven"}]')
-    waiting = [statement(1, "amexsv/a.csv", "1/2/2024,Bonus,5\n")]
-    inbox = write_tables(tmp_path / "inbox", {STATEMENT_FILES: waiting})
-    files = runner.read_stream(spark, STATEMENT_FILES, inbox)
-    statements.start_ingest(warehouse, files, refresh=True, provider=provider).awaitTermination()
-    assert rows_of(warehouse.read(MERCHANTS), "merchant_id", "city") == [("Bonus", "Haven")]
+    first = [statement(1, "amexsv/a.csv", "1/2/2024,Bonus,5\n1/2/2024,Unknown,5\n")]
+    second = [statement(2, "amexsv/b.csv", "2/2/2024,Unknown,6\n2/2/2024,Later,6\n")]
+    deliver(
+        lambda files: statements.start_ingest(warehouse, files, provider=provider),
+        {STATEMENT_FILES: [first, second]},
+    )
+    cities = rows_of(warehouse.read(MERCHANTS), "merchant_id", "city")
+    assert cities == [("Bonus", "Haven"), ("Later", None), ("Unknown", None)]
+    asked = rows_of(warehouse.read(tables.PROVIDER_REPLIES), "requested")
+    assert asked == [(["Bonus", "Unknown"],), (["Later"],)]
 
 
-def test_the_service_takes_the_backlog_and_then_even_very_old_files(warehouse, tmp_path):
-    (folder := tmp_path / "drop/amexsv").mkdir(parents=True)
+def test_the_service_takes_the_backlog_and_then_every_kind_of_file(warehouse, tmp_path):
+    (folder := tmp_path / "drop/1/amexsv").mkdir(parents=True)
     (folder / "waiting.csv").write_text("1/2/2024,Bonus,5\n")
-    (old := tmp_path / "old é+%.csv").write_text("1/2/2024,Bonus,5\n1/3/2001,Interest,1\n")
-    os.utime(old, (0, 10**9))
-
-    watcher = serve(warehouse, str(folder.parent), household_id=1, every="200 milliseconds")
+    later = {
+        "1/amexsv/old é+%.csv": "1/2/2024,Bonus,5\n1/3/2001,Interest,1\n",
+        "1/amexsv/waiting.csv": "1/4/2024,Bonus,5\n1/5/2024,Bonus,5\n",
+        "1/amexsv/_empty.csv": "",
+        "misplaced.csv": "x",
+    }
+    watcher = serve(warehouse, str(tmp_path / "drop"), every="200 milliseconds")
     try:
-        watcher.processAllAvailable()
-        old.rename(folder / old.name)
-        for _ in range(2):
-            watcher.processAllAvailable()
+        for name, text in later.items():
+            (upload := tmp_path / "drop/upload.part").write_text(text)
+            os.utime(upload, (0, 10**9))
+            upload.replace(tmp_path / "drop" / name)
+        deadline = time.monotonic() + 300
+        while warehouse.read(tables.FILE_MANIFEST).count() < 5 or warehouse.read(MERCHANTS).count() < 2:
+            assert not watcher.awaitTermination(1) and time.monotonic() < deadline
     finally:
         watcher.stop()
-    manifest = rows_of(warehouse.read(tables.FILE_MANIFEST), "file_path", "n_rows", "n_duplicates")
-    assert manifest == [("amexsv/old é+%.csv", 2, 1), ("amexsv/waiting.csv", 1, 0)]
-    assert warehouse.read(MERCHANTS).count() == 2
+    shown = ["file_path", "status", "n_rows", "n_duplicates"]
+    assert rows_of(warehouse.read(tables.FILE_MANIFEST), *shown) == [
+        ("amexsv/_empty.csv", "failed", 0, 0),
+        ("amexsv/old é+%.csv", "loaded", 2, 1),
+        ("amexsv/waiting.csv", "loaded", 1, 0),
+        ("amexsv/waiting.csv", "loaded", 2, 0),
+        ("misplaced.csv", "ignored", 0, 0),
+    ]
+    assert serve(warehouse, str(tmp_path / "drop"), every=None).awaitTermination(300)
+    assert warehouse.account_rows().count() == 5
 
 
 def test_a_late_file_joins_two_upload_sessions(warehouse, deliver):
@@ -149,6 +169,29 @@ def test_each_pair_is_stored_once_whichever_side_comes_first(warehouse, deliver)
     assert pairs == [(charge, item) for charge in range(1, 7) for item in range(1, 5)]
 
 
+def test_rows_wait_once_and_a_crowded_key_is_spread(spark, warehouse, tmp_path, monkeypatch):
+    day = {"tx_date": "2024-01-15T12:00"}
+    rows = {
+        CARD_ROWS: stored("amexcc", *[day | {"amount": 25}] * 80, day | {"amount": 1}),
+        ORDER_ROWS: stored("amazon", *[day | {"total_owed": 25}] * 80),
+    }
+    streams = [
+        runner.read_stream(spark, table, write_tables(tmp_path / table.name, {table: rows[table]}))
+        for table in rows
+    ]
+    tasks, append = [], Batch.append
+
+    def note_and_append(batch, table, found):
+        if table == tables.CARD_ORDER_PAIRS:
+            tasks.extend(rows_of(found.groupBy(F.spark_partition_id()).count(), "count"))
+        return append(batch, table, found)
+
+    monkeypatch.setattr(Batch, "append", note_and_append)
+    accounts.start_card_order_pairs(warehouse, *streams, tile_rows=20).awaitTermination()
+    assert len(tasks) > 8 and warehouse.read(tables.CARD_ORDER_PAIRS).distinct().count() == 80 * 80
+    assert warehouse.read(tables.PAIR_CANDIDATES).count() == 161
+
+
 def test_categories_freeze_at_first_sight(warehouse, deliver):
     seen = [("CAFE", "Food"), ("CAFE", "Dining"), (None, "Food"), ("CAFE", "Bar"), ("GYM", None)]
     rows = stored("chasecc", *({"description": name, "category": kind} for name, kind in seen))
