@@ -1,22 +1,17 @@
-"""Binary files in a shared folder, written and read by the executors.
-
-Spark has no writer for raw bytes, so these files go through Arrow's file systems:
-a mounted folder, HDFS or an object store.
-"""
+"""Binary files in a shared folder, written and read by the executors."""
 
 from __future__ import annotations
 
 import contextlib
-import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from typing import TypeVar
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
+from hearthbook.sources.files import resolve
 from hearthbook.sources.folder import Folder
 
 _WRITE_BUFFER_BYTES = 2**20
@@ -45,7 +40,7 @@ def create(location: str) -> Iterator[pa.NativeFile]:
     A lost executor leaves only a hidden draft, and the task's next attempt
     replaces whatever files an earlier one finished.
     """
-    system, path = _resolve(location)
+    system, path = resolve(location)
     folder, _, name = path.rpartition("/")
     draft = f"{folder}/.{name}.{uuid.uuid4().hex}.draft"
     with system.open_output_stream(draft, None, _WRITE_BUFFER_BYTES) as stream:
@@ -55,7 +50,7 @@ def create(location: str) -> Iterator[pa.NativeFile]:
 
 def open_file(location: str) -> pa.NativeFile:
     """Open a file for reading at any offset."""
-    system, path = _resolve(location)
+    system, path = resolve(location)
     return system.open_input_file(path)
 
 
@@ -73,12 +68,3 @@ def portions(
             total += size(item)
 
     return map(portion, rest)
-
-
-def _resolve(location: str) -> tuple[fs.FileSystem, str]:
-    # Hadoop writes paths without percent-encoding, so only the root is parsed as a URI.
-    scheme, authority, path = re.fullmatch(r"(?s)(?:(\w+):)?(?://([^/]*))?(.*)", location).groups()
-    if scheme in (None, "file"):
-        return fs.LocalFileSystem(), path
-    system, root = fs.FileSystem.from_uri(f"{re.sub('^s3[an]$', 's3', scheme)}://{authority or ''}/")
-    return system, root.rstrip("/") + path

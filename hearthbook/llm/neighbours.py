@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from hearthbook.llm.arrays import bounds_of, expand, run_bounds, scramble
 from hearthbook.llm.dimension_scan import Scan, Space, directions
-from hearthbook.llm.tasks import Batches, map_batches, ship_library
+from hearthbook.llm.tasks import Batches, map_batches
 from hearthbook.operators.skew import lookup
-from hearthbook.session import task_count
+from hearthbook.session import ship_library, task_count
 from hearthbook.sources.scratch import materialize
 
 SAMPLE_ROWS = 40_000
@@ -185,8 +185,7 @@ def nearest_neighbours(
 
     def tiled(side: DataFrame, block: str):
         tiles = lookup(side, loads, ["shard"], "inner").withColumn("block", F.expr(block))
-        tiles = tiles.toDF(*tiles.columns).repartition(task_count(spark), "shard", "block")
-        return tiles.groupBy("shard", "block")
+        return tiles.repartition(task_count(spark), "shard", "block").groupBy("shard", "block")
 
     ship_library(spark.sparkContext)
     found = (

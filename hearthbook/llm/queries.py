@@ -48,9 +48,9 @@ def language_profiles(documents: DataFrame) -> language.LanguageProfiles:
 
 
 def toxicity_model(documents: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
-    """The model learned from the documents that are not held out, and from their labels."""
+    """The model learned from the votes on all documents, and the labels that are not held out."""
     labels = read_table(documents.sparkSession, data_dir, "labels")
-    return toxicity.learn_toxicity(documents.where(~held_out()), labels.where(~held_out()))
+    return toxicity.learn_toxicity(documents, labels.where(~held_out()))
 
 
 def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:

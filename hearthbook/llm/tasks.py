@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-import tempfile
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from hearthbook.llm.arrays import bounds_of, run_bounds
+from hearthbook.session import ship_library
 
 CHUNK_BYTES = 2**19
 _LEAST_ROW_BYTES = 512
@@ -37,7 +34,7 @@ def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[lis
 
 def map_texts(
     function: Callable[[list[str]], pa.Array],
-    returns: str,
+    returns: DataType | str,
     text: Column | str = "text",
     chunk_bytes: int = CHUNK_BYTES,
 ) -> Column:
@@ -52,7 +49,9 @@ def map_texts(
     return over_texts.asNondeterministic()(text)
 
 
-def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], returns: str) -> DataFrame:
+def map_batches(
+    rows: DataFrame, function: Callable[[Batches], Batches], returns: DataType | str
+) -> DataFrame:
     """``mapInArrow`` for a function that needs this library on the executors."""
     ship_library(rows.sparkSession.sparkContext)
     return rows.mapInArrow(function, returns)
@@ -69,20 +68,3 @@ def whole_groups(batches: Batches, *keys: str) -> Iterator[tuple[pa.RecordBatch,
         rest = rows[bounds[-1] :] if len(bounds) else None
     if rest is not None:
         yield rest, np.array([0, len(rest)])
-
-
-@cache
-def ship_library(context: SparkContext) -> tempfile.TemporaryDirectory:
-    """Hand the library's code to Spark once, so that executors need not have it installed.
-
-    The cache keeps the returned folder, from which Spark serves the archive.
-    """
-    package = Path(__file__).resolve().parents[1]
-    folder = tempfile.TemporaryDirectory(prefix=f"{package.name}-")
-    if package.is_dir():
-        archive = Path(folder.name, f"{Path(folder.name).name}.zip")
-        with zipfile.ZipFile(archive, "w") as bundle:
-            for module in package.rglob("*.py"):
-                bundle.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-        context.addPyFile(str(archive))
-    return folder
