@@ -12,7 +12,7 @@ import numpy as np
 from hearthbook.llm.arrays import counted, expand, locate, run_bounds, running_sums
 
 _K1, _B = 1.2, 0.75
-_FILTER_BITS_PER_TERM = 32
+_FILTER_SLOTS_PER_TERM = 32
 _CURSORS_AT_ONCE = 2**20
 _ROUNDING = 1e-9
 
@@ -29,7 +29,8 @@ class Bm25Index:
             raise ValueError("The threshold must be in (0, 1].")
         self._threshold = threshold - _ROUNDING
         self._vocabulary, term_numbers = np.unique(terms, return_inverse=True)
-        self._filter = np.zeros(1 << (_FILTER_BITS_PER_TERM * len(self._vocabulary)).bit_length(), bool)
+        n_slots = _FILTER_SLOTS_PER_TERM * len(self._vocabulary)
+        self._filter = np.zeros(1 << n_slots.bit_length(), bool)
         self._filter[self._filter_places(self._vocabulary)] = True
 
         term, entry, weight = _postings(term_numbers, np.diff(bounds))
@@ -76,7 +77,7 @@ class Bm25Index:
         return tuple(map(np.concatenate, zip(*hits)))
 
     def _search_blocks(self, query: np.ndarray, term: np.ndarray) -> list[tuple]:
-        """Open cursors only in the blocks where a query's rare terms can give half the threshold."""
+        """Open cursors only in blocks where a query's rare terms can give half the threshold."""
         owners, places = expand(self._rare_bounds[term], self._rare_bounds[term + 1])
         lanes, lane_of = np.unique(
             query[owners] * self._n_blocks + self._rare_blocks[places], return_inverse=True

@@ -50,13 +50,15 @@ class LeakRules:
     The overlap of a question or answer is the share of its words that lie in a run of
     ``run_words`` words of the item which the document also has. A match needs ``min_overlap``
     in one of the two, and ``min_words`` such words in all, or the whole item if it is shorter.
+    Failing that, ``excerpt_words`` consecutive words of the item are a match too.
     """
 
     passage_words: int = 128
-    min_bm25_share: float = 0.4
+    min_bm25_share: float = 0.35
     run_words: int = 4
     min_overlap: float = 0.5
     min_words: int = 10
+    excerpt_words: int = 13
 
 
 def split_items(items: DataFrame) -> DataFrame:
@@ -88,7 +90,7 @@ def find_leaks(
 
     It has ``doc_id``, ``item_id``, the best passage's ``bm25_share``, ``question_overlap``,
     ``answer_overlap`` (null for a part without words) and ``leaked``: ``question``,
-    ``answer`` or ``both``. Case, punctuation and spacing do not matter.
+    ``answer``, ``both`` or ``excerpt``. Case, punctuation and spacing do not matter.
 
     Null and empty texts leak nothing, and items without words match nothing. Repeated items
     count once, and equal items under different ids all match. Each row of ``documents`` is
@@ -176,22 +178,23 @@ class _Benchmark:
             runs = _Runs(words.hashes[words.bounds[text] : words.bounds[text + 1]])
             for item, score in best.items():
                 if overlap := self._verify(item, runs):
-                    share = round(float(score), 9)
-                    result[text].append({"item_id": self._ids[item], "bm25_share": share, **overlap})
+                    match = {"item_id": self._ids[item], "bm25_share": round(float(score), 9)}
+                    result[text].append(match | overlap)
         return result
 
     def _verify(self, item: int, runs: _Runs) -> dict | None:
         start, middle, end = self._bounds[2 * item : 2 * item + 3]
-        covered = runs.cover(self._hashes[start:end], min(self._rules.run_words, end - start))
+        words = self._hashes[start:end]
+        covered = runs.cover(words, min(self._rules.run_words, len(words)))
         if covered.sum() < min(self._rules.min_words, len(covered)):
             return None
         parts = {"question": covered[: middle - start], "answer": covered[middle - start :]}
         shares = {name: float(part.mean()) for name, part in parts.items() if len(part)}
         leaked = [name for name, share in shares.items() if share >= self._rules.min_overlap]
-        if not leaked:
+        if not leaked and not runs.cover(words, self._rules.excerpt_words).any():
             return None
         overlaps = {f"{name}_overlap": share for name, share in shares.items()}
-        return {**overlaps, "leaked": "both" if len(leaked) == 2 else leaked[0]}
+        return {**overlaps, "leaked": "both" if len(leaked) == 2 else next(iter(leaked), "excerpt")}
 
 
 class _Runs:

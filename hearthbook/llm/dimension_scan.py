@@ -79,7 +79,11 @@ class Scan:
         self.n_abandoned = 0
 
     def visit(
-        self, queries: np.ndarray, ids: np.ndarray, blocks: Sequence[np.ndarray], vectors: np.ndarray
+        self,
+        queries: np.ndarray,
+        ids: np.ndarray,
+        blocks: Sequence[np.ndarray],
+        vectors: np.ndarray,
     ) -> None:
         """Scan one list, given as ids, column blocks and original vectors, for these queries."""
         step = max(_VALUES_AT_ONCE // len(ids), 1)

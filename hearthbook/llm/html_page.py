@@ -46,7 +46,8 @@ _CONTENT_WORDS = _names("article articlebody content entry main post story")
 _STATE_WORDS = _names("category has no tag with without")
 
 _PATH_DEPTH = 64
-_WRAPPER_SHARE = 0.8
+_WRAPPER_SHARE, _IN_CLUTTER = 0.8, 0.5
+_MENU_LINK_SHARE = 0.8
 _ARTICLE_BONUS, _HINT_BONUS, _TITLE_BONUS = 1.5, 1.15, 1.3
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
@@ -77,10 +78,11 @@ class _Container:
     has_title: bool = False
     worth: float = 0.0
 
-    def score(self) -> tuple[bool, float]:
-        bonus = self.bonus * (_TITLE_BONUS if self.has_title else 1)
-        is_titled_article = self.has_title and self.bonus > 1
-        return self.clutter == 0 or is_titled_article, self.worth * bonus
+    def score(self) -> float:
+        score = self.worth * self.bonus * (_TITLE_BONUS if self.has_title else 1)
+        # An article may lie in a form or a misnamed wrapper, but then it must have its title.
+        is_titled_text = self.has_title and self.end_block - self.first_block > 1
+        return score * _IN_CLUTTER * is_titled_text if self.clutter else score
 
 
 @dataclass(frozen=True, slots=True)
@@ -112,28 +114,23 @@ class Page:
 
     def best_path(self) -> int | None:
         """The path of the container that looks most like the article, if any holds prose."""
-        best = self._best(self._containers)
-        return best.path if best else None
+        best = max(self._containers, key=_Container.score)
+        return best.path if best.score() else None
 
     def main_text(self, paths: Sequence[int] = ()) -> str:
-        """The text of the best container at the first of ``paths`` with prose, or of any."""
-        at_paths = ([one for one in self._containers if one.path == path] for path in paths)
-        best = next(filter(None, map(self._best, at_paths)), None) or self._best(self._containers)
-        if not best:
-            return ""
-        blocks = self._blocks[best.first_block : best.end_block]
+        """The text at the first of ``paths`` that holds prose.
+
+        A page that has none of the paths gives the text of its own best container.
+        """
+        at_paths = [[one for one in self._containers if one.path == path] for path in paths]
+        leaders = [max(found, key=_Container.score) for found in at_paths if found]
+        if leaders:
+            best = next(filter(_Container.score, leaders), leaders[0])
+        else:
+            best = max(self._containers, key=_Container.score)
+        blocks = self._blocks[best.first_block : best.end_block] if best.score() else []
         return "\n\n".join(text for text, clutter in blocks if clutter == best.clutter)
 
-    @staticmethod
-    def _best(containers: Sequence[_Container]) -> _Container | None:
-        # A page may lie wholly in a form or a misnamed wrapper, but then its article must say so.
-        fit = [
-            one
-            for one in containers
-            if one.worth > 0 and (not one.clutter or one.has_title or one.bonus == _ARTICLE_BONUS)
-        ]
-        return max(fit, key=_Container.score, default=None)
-
     def _read(self, markup: str) -> None:
         at = 0
         for found in _MARKUP.finditer(markup):
@@ -230,12 +227,13 @@ class Page:
             return
         tags, container = self._open_tags, self._current
         # Of a header, only an article's own heading belongs to the text.
-        clutter = self._clutter + bool(
-            self._headers and not (tags["any heading"] and tags["any article"])
-        )
+        is_banner = self._headers and not (tags["any heading"] and tags["any article"])
+        is_running_text = tags["p"] or tags["any heading"] or tags["article"]
+        is_menu = links >= _MENU_LINK_SHARE * len(text) and not is_running_text
+        clutter = self._clutter + bool(is_banner or is_menu)
         self._blocks.append((text, clutter))
         if clutter == container.clutter:
-            container.worth += len(text) - links if 2 * links <= len(text) or tags["p"] else 0
+            container.worth += max(len(text) - 2 * links, 1)
             container.has_title |= bool(tags["h1"])
 
 

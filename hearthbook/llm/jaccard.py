@@ -182,10 +182,13 @@ def _prune_tiles(similarity: Similarity, batches: Batches) -> Batches:
 
 def _own_pairs(keys: np.ndarray, band: int, sides: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The pairs across a tile's two stripes that agree on ``band`` and on no earlier band."""
-    by_band = np.ascontiguousarray(keys[:, : band + 1].T)
-    equal = by_band[:, :, None] == by_band[:, None, :]
-    left, right = np.nonzero(equal[-1] & ~equal[:-1].any(axis=0) & (sides[:, None] == -sides))
-    return left[left < right], right[left < right]
+    lefts, rights = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
+    by_band = keys[:, : band + 1].T
+    equal = by_band.take(lefts, axis=1)[:, :, None] == by_band.take(rights, axis=1)[:, None, :]
+    left, right = np.nonzero(equal[-1] & ~equal[:-1].any(axis=0))
+    left, right = lefts[left], rights[right]
+    once = (left < right) | (sides[left] != 0)
+    return left[once], right[once]
 
 
 def _with_texts(survivors: DataFrame, distinct: DataFrame, texts: DataFrame) -> DataFrame:

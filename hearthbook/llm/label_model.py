@@ -12,6 +12,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from hearthbook.llm.logistic import sigmoid
+
 UNKNOWN = -1
 
 _ROUNDS = 200
@@ -66,11 +68,6 @@ def fit_label_model(
     return model
 
 
-def sigmoid(values: np.ndarray) -> np.ndarray:
-    """The logistic function, without overflow."""
-    return 0.5 + 0.5 * np.tanh(values / 2)
-
-
 def _most_likely_model(votes: np.ndarray, weights: np.ndarray, classes: np.ndarray) -> LabelModel:
     states = np.stack([1 - votes, votes]).astype(np.float64)
     # joint[c, a, b, i, j]: the rows of class c in which voter i says a and voter j says b.

@@ -111,7 +111,9 @@ class LanguageProfiles:
         return np.where(has_letter, nearest, UNDETERMINED), scores * has_letter
 
 
-def learn_profiles(documents: DataFrame, vectors: Hypervectors = Hypervectors()) -> LanguageProfiles:
+def learn_profiles(
+    documents: DataFrame, vectors: Hypervectors = Hypervectors()
+) -> LanguageProfiles:
     """Bundle the ``text`` of all rows with a ``lang`` into one prototype per language.
 
     A repeated row counts again, and a language none of whose texts has a letter is not

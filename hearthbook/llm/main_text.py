@@ -55,8 +55,9 @@ def winning_paths(
 def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> DataFrame:
     """``page_id``, ``url`` and ``text`` for every row of ``pages``, from its whole ``html``.
 
-    The text is that of the host's first winning path that holds prose on the page, or else
-    of the page's own best container, without menus, adverts, forms, comments and the like.
+    The text is that of the host's first winning path that holds prose on the page, without
+    menus, adverts, forms, comments and the like. A page with none of those paths gives
+    that of its own best container.
     Character references are decoded, white space in a block becomes one space, and blocks
     are joined by an empty line. Equally good containers yield to the first.
 

@@ -137,7 +137,8 @@ def build_index(
                 )
 
     assigned = map_batches(vectors, assign, "id long, embedding array<double>, segment long")
-    ordered = assigned.repartition(task_count(spark), "segment").sortWithinPartitions("segment", "id")
+    dealt = assigned.repartition(task_count(spark), "segment")
+    ordered = dealt.sortWithinPartitions("segment", "id")
     columns = "shard long, segment long, ids binary, blocks array<binary>, vectors binary"
     return VectorIndex(materialize(map_batches(ordered, pack, columns)), space, lists, sample[1::2])
 
@@ -168,7 +169,8 @@ def nearest_neighbours(
         for batch in batches:
             for start in range(0, len(batch), _ROWS_AT_ONCE):
                 some = batch.slice(start, _ROWS_AT_ONCE)
-                owners, segments = lists.probes(_matrix(some["embedding"], space.dimensions), n_probes)
+                vectors = _matrix(some["embedding"], space.dimensions)
+                owners, segments = lists.probes(vectors, n_probes)
                 shards = lists.shard_of_segment[segments]
                 bounds = run_bounds(owners, shards)
                 probed = pa.ListArray.from_arrays(bounds.astype(np.int32), segments)
@@ -233,7 +235,7 @@ def _search_shard(
 
 def _usable(rows: DataFrame, id_column: str) -> DataFrame:
     return (
-        rows.selectExpr(f"bigint({id_column}) AS id", "CAST(embedding AS array<double>) AS embedding")
+        rows.selectExpr(f"bigint({id_column}) AS id", "CAST(embedding AS array<double>)")
         .where(
             """id IS NOT NULL AND exists(embedding, x -> x != 0)
             AND forall(embedding, x -> abs(x) < double('infinity'))"""

@@ -132,7 +132,8 @@ def read_documents(wanted: DataFrame, location: str) -> DataFrame:
 
 def _route(ids: DataFrame, manifest: DataFrame, first_shard: int) -> DataFrame:
     """Pair ids with the shards whose range holds them, among a bounded run of shards."""
-    run = manifest.where(F.col("shard_no").between(first_shard, first_shard + _SHARDS_PER_LOOKUP - 1))
+    last_shard = first_shard + _SHARDS_PER_LOOKUP - 1
+    run = manifest.where(F.col("shard_no").between(first_shard, last_shard))
     ranges = run.select("shard_no", "first_id", "last_id").dropna().toArrow().sort_by("shard_no")
     shared = ids.sparkSession.sparkContext.broadcast([column.to_numpy() for column in ranges])
 

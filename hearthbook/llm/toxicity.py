@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.llm.arrays import counted
-from hearthbook.llm.label_model import UNKNOWN, LabelModel, fit_label_model, sigmoid
+from hearthbook.llm.label_model import UNKNOWN, LabelModel, fit_label_model
+from hearthbook.llm.logistic import fit_logistic, sigmoid
 from hearthbook.llm.tasks import Batches, map_batches, map_texts, text_chunks
 from hearthbook.llm.voters import ENGLISH_VOTERS, TOXIC, AbsenceVoter, LexiconVoter, Terms, Voter
 from hearthbook.session import task_count
@@ -35,7 +36,6 @@ _MIN_PRECISION = 0.5
 # A term's uses must be this many nats likelier under its own toxic share than the overall one.
 _MIN_EVIDENCE = 8.0
 _PENALTY, _SHARED_PENALTY = 0.3, 0.001
-_NEWTON_STEPS, _SOLVER_STEPS = 25, 40
 
 
 @dataclass(frozen=True)
@@ -72,7 +72,7 @@ class ToxicityModel:
                 "voter": voter.name,
                 "accuracy": float(model.accuracies[place]),
                 "depends_on": self.voters[parent].name if parent != place else None,
-                "correlation": float(model.correlations[place, parent]) if parent != place else None,
+                "correlation": model.correlations.item(place, parent) if parent != place else None,
             }
             for place, (voter, parent) in enumerate(zip(self.voters, model.parents))
         ]
@@ -92,7 +92,7 @@ def learn_toxicity(
     texts; both are drawn by hash. Null labels, and ids with conflicting ones, are ignored.
     A null text is empty. Without a sign of toxicity in the input, nothing scores as toxic.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = documents.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text")
     with scratch_scope():
         texts = _with_known_class(texts, labels, max_labels)
         seeds = _distinct(texts.where(F.col("known") != UNKNOWN))
@@ -246,7 +246,8 @@ def _fit_classifier(examples: DataFrame, listed: np.ndarray) -> Classifier:
         return pa.ListArray.from_arrays(offsets, cells)
 
     features = map_texts(sparse, "array<struct<place long, value double>>").alias("features")
-    table = examples.select(F.xxhash64("text").alias("hash"), "p", features).toArrow().sort_by("hash")
+    hashed = examples.select(F.xxhash64("text").alias("hash"), "p", features)
+    table = hashed.toArrow().sort_by("hash")
     lists = table["features"].combine_chunks()
     rows = np.repeat(np.arange(len(table)), lists.value_lengths().to_numpy())
     columns, values = (part.to_numpy() for part in lists.flatten().flatten())
@@ -254,7 +255,7 @@ def _fit_classifier(examples: DataFrame, listed: np.ndarray) -> Classifier:
     # One more, empty and clean example keeps the bias negative even when there is no other.
     targets = np.append(table["p"].to_numpy(), 0)
     every = np.arange(len(targets))
-    solution = _logistic_regression(
+    solution = fit_logistic(
         np.concatenate([rows, every]),
         np.concatenate([columns, np.full(len(every), len(listed) + 1)]),
         np.concatenate([values, np.ones(len(every))]),
@@ -262,52 +263,3 @@ def _fit_classifier(examples: DataFrame, listed: np.ndarray) -> Classifier:
         np.append(np.full(len(listed), _PENALTY), [_SHARED_PENALTY] * 2),
     )
     return Classifier(listed, solution[:-1], float(min(solution[-1], -1)))
-
-
-def _logistic_regression(
-    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, targets: np.ndarray, ridge: np.ndarray
-) -> np.ndarray:
-    """Minimise the cross entropy with soft targets over a sparse matrix, by damped Newton steps."""
-
-    def forward(weights: np.ndarray) -> np.ndarray:
-        return np.bincount(rows, values * weights[columns], len(targets))
-
-    def backward(errors: np.ndarray, cells: np.ndarray = values) -> np.ndarray:
-        return np.bincount(columns, cells * errors[rows], len(ridge))
-
-    def loss(weights: np.ndarray) -> float:
-        logits = forward(weights)
-        return (np.logaddexp(0, logits) - targets * logits).sum() + ridge @ weights**2 / 2
-
-    weights = np.zeros(len(ridge))
-    for _ in range(_NEWTON_STEPS):
-        chances = sigmoid(forward(weights))
-        curvature = chances * (1 - chances)
-        step = _conjugate_gradients(
-            lambda vector: backward(curvature * forward(vector)) + ridge * vector,
-            backward(chances - targets) + ridge * weights,
-            backward(curvature, values**2) + ridge,
-        )
-        before = loss(weights)
-        while loss(weights - step) > before and np.abs(step).max() > 1e-6:
-            step /= 2
-        weights -= step
-        if np.abs(step).max() <= 1e-4:
-            break
-    return weights
-
-
-def _conjugate_gradients(multiply, wanted: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
-    """Approximately solve ``multiply(x) = wanted``, preconditioned by the matrix's diagonal."""
-    solution, residual = np.zeros_like(wanted), wanted.copy()
-    direction = residual / diagonal
-    size = residual @ direction
-    for _ in range(_SOLVER_STEPS):
-        if size < 1e-12:
-            break
-        image = multiply(direction)
-        length = size / (direction @ image)
-        solution, residual = solution + length * direction, residual - length * image
-        size, before = residual @ (residual / diagonal), size
-        direction = residual / diagonal + size / before * direction
-    return solution

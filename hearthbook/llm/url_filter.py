@@ -69,6 +69,7 @@ def judge_urls(
 
 def _listed_rules(rules: DataFrame) -> DataFrame:
     path = F.coalesce("path", F.lit(""))
+    is_parted = F.substring(path, 1, 1).isin("", "/") & ~F.col("host").contains("/")
     return (
         rules.where("host != '' AND verdict IS NOT NULL")
         .select(
@@ -76,7 +77,7 @@ def _listed_rules(rules: DataFrame) -> DataFrame:
             F.size(F.split("host", r"\.")).alias("depth"),
             F.length(path).alias("path_length"),
             "verdict",
-            (F.substring(path, 1, 1).isin("", "/") & ~F.col("host").contains("/")).alias("parted"),
+            (is_parted & F.col("verdict").isin(*VERDICTS)).alias("is_well_formed"),
         )
         .distinct()
     )
@@ -84,7 +85,7 @@ def _listed_rules(rules: DataFrame) -> DataFrame:
 
 def _rule_shapes(listed: DataFrame) -> tuple[list[int], list[int]]:
     """The host depths and path lengths that rules have: at most ``MAX_RULE_LENGTH`` of each."""
-    valid = F.col("verdict").isin(*VERDICTS) & (F.length("rule") <= MAX_RULE_LENGTH) & F.col("parted")
+    valid = F.col("is_well_formed") & (F.length("rule") <= MAX_RULE_LENGTH)
     depths, lengths, invalid = listed.agg(
         F.collect_set(F.when(valid, F.col("depth"))),
         F.collect_set(F.when(valid, F.col("path_length"))),

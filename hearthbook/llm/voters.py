@@ -95,7 +95,9 @@ class PatternVoter:
 Voter = LexiconVoter | AbsenceVoter | PatternVoter
 
 # Common English abuse, by kind.
-STUPIDITY = "brainless cretin dimwit dumb fool halfwit idiot idiotic idiots imbecile moron morons stupid"
+STUPIDITY = (
+    "brainless cretin dimwit dumb fool halfwit idiot idiotic idiots imbecile moron morons stupid"
+)
 CONTEMPT = "clown clowns coward creep freak jerk loser losers pathetic useless worthless"
 DISGUST = "disgusting filth filthy garbage repulsive revolting scum scumbag trash vermin vile"
 PROFANITY = "asshole bastard bitch bullshit dickhead fuck fucker fucking prick shit"

@@ -72,7 +72,9 @@ def gzip_member(data: bytes, level: int) -> bytes:
     return deflater.compress(data) + deflater.flush()
 
 
-def salvage(file: pa.NativeFile, max_record_bytes: int = MAX_RECORD_BYTES) -> Iterator[Record | Gap]:
+def salvage(
+    file: pa.NativeFile, max_record_bytes: int = MAX_RECORD_BYTES
+) -> Iterator[Record | Gap]:
     """The valid records of a plain or gzipped archive, and the gaps between them, in order.
 
     Where a check fails, the scan tries each later gzip magic number or version line
@@ -182,8 +184,8 @@ def _digests_agree(fields: Mapping[str, str], block: bytes, payload: bytes) -> b
     if "warc-block-digest" in fields:
         return _digest_agrees(fields["warc-block-digest"], block)
     http_head = block[: len(block) - len(payload)].lower()
-    partial = fields["warc-type"] == "revisit" or {"warc-truncated", "warc-segment-number"} & {*fields}
-    if partial or b"transfer-encoding" in http_head:
+    is_partial = "warc-truncated" in fields or "warc-segment-number" in fields
+    if is_partial or fields["warc-type"] == "revisit" or b"transfer-encoding" in http_head:
         return True
     return _digest_agrees(fields.get("warc-payload-digest", ""), payload)
 
@@ -193,7 +195,8 @@ def _digest_agrees(label: str, data: bytes) -> bool:
     if algorithm not in _DIGESTS:
         return True
     digest = hashlib.new(algorithm, data).digest()
-    return stated.rstrip("=") in (base64.b32encode(digest).decode().lower().rstrip("="), digest.hex())
+    base32 = base64.b32encode(digest).decode().lower()
+    return stated.rstrip("=") in (base32.rstrip("="), digest.hex())
 
 
 def _one_line(value: str) -> str:

@@ -66,11 +66,14 @@ def test_planted_items_are_found_and_clean_documents_are_not(spark, shard_charac
         (3, edited(whole, 1, 3)),
         *[(4, f"{prose(4, 33)} {ESSAY}")] * 2,
         (None, "They asked: quux zork? Plugh!"),
+        (5, " ".join(ESSAY.split()[400:460])),
         (6, " ".join(reversed(whole.split()))),
         *((7, None), (8, ""), (9, prose(9, 20_000))),
     ]
     given = with_clashing_columns(documents(spark, rows))
-    found = find_leaks(given, with_clashing_columns(items(spark)), shard_characters=shard_characters)
+    found = find_leaks(
+        given, with_clashing_columns(items(spark)), shard_characters=shard_characters
+    )
     assert rows_of(found, "doc_id", "item_id", "leaked") == [
         (None, None, "both"),
         (None, 3, "both"),
@@ -78,6 +81,7 @@ def test_planted_items_are_found_and_clean_documents_are_not(spark, shard_charac
         (2, 1, "question"),
         (3, 1, "both"),
         *[(4, 2, "question")] * 2,
+        (5, 2, "excerpt"),
         *((number, 1, "both") for number in range(100, 230)),
     ]
 
@@ -98,6 +102,8 @@ def test_items_are_split_into_question_and_answer(spark):
         ("Is that all?", ""),
         (None, ""),
     ]
-    rows = [(number, question and question + answer) for number, (question, answer) in enumerate(parts)]
+    rows = [
+        (number, question and question + answer) for number, (question, answer) in enumerate(parts)
+    ]
     split = split_items(table(spark, rows, item_id=pa.int64(), text=pa.string()))
     assert [row[1:] for row in rows_of(split)] == parts

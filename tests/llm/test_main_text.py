@@ -21,12 +21,14 @@ TEMPLATES = [
     <p hidden>no</p><div style="display: none">no</div></article>
     <section id="comments"><article><p>{NOISE}</p></article></section></main><footer>c</footer>""",
     f"""<div><div>{MENU}</div><div><h1>Title</h1>{BODY}</div><div>Small print</div></div>""",
-    f"""<div class=a><div class=t><h1>Title</h1></div><div class=b>{BODY}</div></div><div>End</div>""",
+    f"<div class=a><div class=t><h1>Title</h1></div><div class=b>{BODY}</div></div><div>End</div>",
     f"""<table><tr><td>{MENU}<td><h1>Title</h1><p><b>{ONE}<br><p>{TWO}<td>Side</table>""",
-    f"""<form><div id=content><h1>Title</h1>{ONE}<br> <br>{TWO}</div><div id=footer>x</div></form>""",
+    f"<form><div id=content><h1>Title</h1>{ONE}<br> <br>{TWO}</div><div id=footer>x</div></form>",
     f"""<ARTICLE data-x="a>b"><h1>Title</h1><section>{ONE}</section><section>{TWO}""",
-    f"""<div class="page sidebar-left"><article><h1>Title</h1>{BODY}</article></div><p>Stray line""",
+    f"""<div class="page sidebar-left"><article><h1>Title</h1>{BODY}</article></div><p>Stray""",
     f"""<div class=post><h1><a href=#>Title</a></h1><div class=post-content>{BODY}</div></div>""",
+    f"{MENU}<h1>Title</h1>{BODY}<div><a href=/a>Terms</a> | <a href=/b>Privacy policy</a></div>",
+    f"""<article class="post comments-open"><h1>Title</h1>{BODY}</article><p>Stray line""",
 ]
 
 
@@ -35,12 +37,20 @@ def test_the_article_and_nothing_else(markup):
     assert Page(markup).main_text() == f"Title\n\n{ONE}\n\n{TWO}"
 
 
+def test_a_page_without_an_article_has_no_text():
+    assert Page(f"<article></article><div id=comments><article>{BODY}").main_text() == ""
+    usual = Page(f"<div class=k>{BODY}</div>").best_path()
+    assert Page(f"<div class=k></div><div class=m>{BODY}</div>").main_text([usual]) == ""
+
+
 def test_references_white_space_and_inline_markup():
     markup = "<article><p> a&amp;b &lt;p&gt;\n&#233;&nbsp;<i>x</i>y 1 < 2<br>z</p><ul><li>i<li>j"
     assert Page(markup).main_text() == "a&b <p> é xy 1 < 2 z\n\ni\n\nj"
 
 
-@pytest.mark.parametrize("unit", ["<div>x", "<", "<a b='", "</p>", "<!--", "<b><p>", "<title ", "9"])
+@pytest.mark.parametrize(
+    "unit", ["<div>x", "<", "<a b='", "</p>", "<!--", "<b><p>", "<title ", "9"]
+)
 def test_hostile_markup_takes_linear_time(unit):
     started = time.process_time()
     Page("&#" + unit * 100_000).main_text()
@@ -56,7 +66,9 @@ def test_the_host_overrules_a_page_that_misleads(spark):
         return number, "https://a.org/", f"<section><p>{TWO}</p></section>"
 
     rows = [page(number, ONE, "A teaser") for number in range(5)] + [page(5, "Short.", NOISE)]
-    rows += [other_template(6), other_template(7), (8, "https://b.org/", page(8, "Short.", NOISE)[2])]
+    rows += [
+        other_template(6), other_template(7), (8, "https://b.org/", page(8, "Short.", NOISE)[2])
+    ]
     given = pages(spark, rows)
     assert rows_of(winning_paths(given).selectExpr("host", "size(paths)")) == [("a.org", 2)]
     expected = [*[ONE] * 5, "Short.", TWO, TWO, NOISE]

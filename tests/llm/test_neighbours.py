@@ -78,7 +78,9 @@ def test_most_candidates_are_abandoned_early_at_no_cost_in_recall():
 
 def test_odd_rows_and_an_empty_table(spark):
     unusable = [None, [], [0, 0], [1, None], [math.nan, 1], [math.inf, 1]]
-    rows = [(1, [1, 0]), (1, [1, 0]), (2, [2]), (3, [-1, 5]), (None, [9, 9]), *enumerate(unusable, 4)]
+    rows = [
+        (1, [1, 0]), (1, [1, 0]), (2, [2]), (3, [-1, 5]), (None, [9, 9]), *enumerate(unusable, 4)
+    ]
     given = with_clashing_columns(embeddings(spark, rows))
     assert rows_of(nearest_neighbours(build_index(given), every(given))) == [
         (1, 1, 2, 2),

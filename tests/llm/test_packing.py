@@ -35,7 +35,9 @@ def test_pieces_follow_the_binary_digits_of_the_length(spark, plain_ids, max_len
 def test_sequences_are_numbered_and_batched_by_length(spark, tmp_path, tokenizer_dir):
     rows = [(number % 50, prose(number % 50, number % 50)) for number in range(60)]
     pieces = decompose(documents(spark, rows), Encoding(VOCABULARY, end_id=1), max_length=16)
-    write_buckets(bucket_by_length(pieces.selectExpr("*", "9 AS offset"), 64), str(tmp_path / "out"))
+    write_buckets(
+        bucket_by_length(pieces.selectExpr("*", "9 AS offset"), 64), str(tmp_path / "out")
+    )
     stored = spark.read.parquet(str(tmp_path / "out"))
 
     numbered = rows_of(stored, "sequence_id", "length", "doc_id", "start", "offset", "bucket")

@@ -48,7 +48,9 @@ def test_chunks_hold_whole_texts_and_mend_broken_ones():
 
 
 def test_a_group_that_spans_batches_comes_whole():
-    batches = [pa.record_batch({"key": pa.array(of, pa.int64())}) for of in ([1, 2], [], [2], [2, 3])]
+    batches = [
+        pa.record_batch({"key": pa.array(of, pa.int64())}) for of in ([1, 2], [], [2], [2, 3])
+    ]
     groups = [
         rows["key"][start:end].to_pylist()
         for rows, bounds in whole_groups(batches, "key")

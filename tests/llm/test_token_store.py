@@ -61,7 +61,9 @@ def test_damage_to_one_frame_harms_only_its_document(spark, tmp_path, tokenizer_
     with pytest.raises(PythonException, match="CorruptShardError"):
         token_store.read_token_store(spark, str(tmp_path)).collect()
     with pytest.raises(FileExistsError):
-        token_store.write_token_store(documents(spark, rows), str(tmp_path), Encoding(VOCABULARY, 0))
+        token_store.write_token_store(
+            documents(spark, rows), str(tmp_path), Encoding(VOCABULARY, 0)
+        )
 
 
 def test_an_empty_table_gives_an_empty_store(spark, tmp_path):

@@ -12,7 +12,9 @@ from hearthbook.llm.url_filter import judge_urls
 from tests.llm.corpus import pages, table, with_clashing_columns
 from tests.support import assert_matches_sql, rows_of
 
-HOSTS = ["org", "a.org", "ba.org", "b.a.org", "x.y.z.b.a.org", "A.Org", "É.org", "a.org.", ".org", ""]
+HOSTS = [
+    "org", "a.org", "ba.org", "b.a.org", "x.y.z.b.a.org", "A.Org", "É.org", "a.org.", ".org", ""
+]
 PATHS = ["", "/", "/a", "/ab", "/A", "/a/b/c", "/é😀/"]
 URLS = [
     *(f"https://{host}{path}" for host in HOSTS for path in PATHS),
@@ -74,4 +76,6 @@ def test_the_query_matches_its_sql_and_runs_no_python(spark, sample_dir, capsys)
     text = resources.files("hearthbook.llm").joinpath("url_verdicts.sql").read_text()
     assert assert_matches_sql(result, sample_dir, text) > 0
     result.explain()
-    assert not re.search("Python|Arrow|Pandas|RDD|Cartesian|NestedLoop|html", capsys.readouterr().out)
+    assert not re.search(
+        "Python|Arrow|Pandas|RDD|Cartesian|NestedLoop|html", capsys.readouterr().out
+    )

@@ -50,10 +50,12 @@ def test_a_flipped_byte_never_alters_a_payload_or_hides_a_neighbour(zipped):
 
 
 def test_false_starts_in_junk_make_one_gap_and_formats_may_mix():
-    junk = random.Random(1).randbytes(20_000) + b"\x1f\x8b\x08\x00junk WARC/1.0\r\nno header\r\n\r\n"
+    junk = random.Random(1).randbytes(20_000)
+    junk += b"\x1f\x8b\x08\x00junk WARC/1.0\r\nno header\r\n\r\n"
     payloads, gaps = scan(junk + records(True)[0] + junk + records(False)[1] + records(True)[2])
     assert payloads == BODIES[:3]
-    assert [(gap.end - gap.start, gap.reason) for gap in gaps] == [(len(junk), "no_record_start")] * 2
+    logged = [(gap.end - gap.start, gap.reason) for gap in gaps]
+    assert logged == [(len(junk), "no_record_start")] * 2
 
 
 def test_odd_but_valid_archives():
@@ -72,8 +74,12 @@ def test_a_member_that_inflates_without_end_is_quarantined():
 
 @pytest.mark.parametrize("gzip_level, min_bytes", [(4, 0), (None, 1)])
 def test_pages_round_trip_with_revisits(spark, tmp_path, gzip_level, min_bytes):
-    rows = [(1, None, None), (2, "http://a/\r\nWARC/1.1", ""), (3, "http://é/", "é\r\n\r\n" * 10**6)]
-    rows += [(number, f"http://a/{number}", "<p>same") for number in (4, 4, *range(5, 40), 39, None)]
+    rows = [
+        (1, None, None), (2, "http://a/\r\nWARC/1.1", ""), (3, "http://é/", "é\r\n\r\n" * 10**6)
+    ]
+    rows += [
+        (number, f"http://a/{number}", "<p>same") for number in (4, 4, *range(5, 40), 39, None)
+    ]
     location = str(tmp_path / "an archive %20")
     given = with_clashing_columns(pages(spark, rows))
     options = {"gzip_level": gzip_level, "archive_bytes": 2000}
@@ -84,7 +90,8 @@ def test_pages_round_trip_with_revisits(spark, tmp_path, gzip_level, min_bytes):
         last = max(other or 0 for other, _, same in rows if (same or "") == (html or ""))
         repeats = page_id is not None and page_id < last and len(payload) >= min_bytes
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        return page_id, len(payload), digest, *(("revisit", last) if repeats else ("response", None))
+        role = ("revisit", last) if repeats else ("response", None)
+        return page_id, len(payload), digest, *role
 
     entries = warc.read_archives(spark, location)
     wanted = sorted((expected(*row) for row in rows), key=lambda row: row[0] or 0)
