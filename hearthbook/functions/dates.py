@@ -55,11 +55,12 @@ def parse_instant(
         return choose(((wall >= _EARLIEST) & (wall < _TOO_LATE), F.timestamp_seconds(seconds)))
 
     def parse(trimmed: Column) -> Column:
-        by_style = bind(_wall_clock(trimmed), lambda wall: to_instant(wall, _stated_offset(trimmed)))
+        stated, unstated = _stated_offset(trimmed), F.lit(None).cast("int")
+        by_style = bind(_wall_clock(trimmed), lambda wall: to_instant(wall, stated))
         if formats is None:
             return by_style
-        no_offset = F.lit(None).cast("int")
-        by_format = bind(_formatted_clock(trimmed, formats), lambda wall: to_instant(wall, no_offset))
+        clock = _formatted_clock(trimmed, formats)
+        by_format = bind(clock, lambda wall: to_instant(wall, unstated))
         return choose((F.size(formats) > 0, by_format), otherwise=by_style)
 
     return bind(F.trim(text), parse)

@@ -33,11 +33,10 @@ class HouseholdBuckets:
         """Aggregates of bounded size that tell ``read`` which households some rows have."""
         return [
             F.collect_set(self._bucket).alias("buckets"),
-            F.min("household_id").alias("least_household"),
-            F.max("household_id").alias("greatest_household"),
+            F.array(F.min("household_id"), F.max("household_id")).alias("households"),
         ]
 
     def read(self, table: Table, reach: Mapping) -> DataFrame:
         """The rows of those households, and of no others but some that share a bucket with them."""
-        within = F.col("household_id").between(reach["least_household"], reach["greatest_household"])
+        within = F.col("household_id").between(*reach["households"])
         return self._warehouse.read_folders(table, reach["buckets"]).where(within)

@@ -94,7 +94,8 @@ def pending_files(warehouse: Warehouse, files: DataFrame, retry_failed: bool = T
     if not warehouse.has(FILE_MANIFEST):
         return files
     tried = warehouse.read(FILE_MANIFEST, superseded=True)
-    return files.join(tried.where("status != 'failed'") if retry_failed else tried, _FILE_KEY, "anti")
+    settled = tried.where("status != 'failed'") if retry_failed else tried
+    return files.join(settled, _FILE_KEY, "anti")
 
 
 def _in_batches(waiting: DataFrame, n_files: int, size: int) -> Iterator[DataFrame]:
@@ -146,7 +147,9 @@ def _load(
     return written.where(_IS_ACCEPTED).select(*ROW_COLUMNS)
 
 
-def _stored_fingerprints(warehouse: Warehouse, buckets: HouseholdBuckets, reach: Mapping) -> DataFrame:
+def _stored_fingerprints(
+    warehouse: Warehouse, buckets: HouseholdBuckets, reach: Mapping
+) -> DataFrame:
     """The fingerprints that a batch could repeat. History that has no index yet gets one."""
     if warehouse.has(*ACCOUNT_TABLES) and not warehouse.has(FINGERPRINTS):
         with warehouse.batch() as batch:

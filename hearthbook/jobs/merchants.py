@@ -66,7 +66,8 @@ def set_categories(warehouse: Warehouse, categories: DataFrame) -> DataFrame:
     """Set the manual ``category`` of each known ``merchant_id``, and return the changed rows."""
     chosen = categories.groupBy("merchant_id").agg(F.expr("max(category) AS category"))
     with warehouse.batch() as batch:
-        return _recategorize(batch, batch.read(MERCHANTS).drop("category").join(chosen, "merchant_id"))
+        known = batch.read(MERCHANTS).drop("category")
+        return _recategorize(batch, known.join(chosen, "merchant_id"))
 
 
 def categorize_by_rules(warehouse: Warehouse, rules: Sequence[tuple[str, str]]) -> DataFrame:

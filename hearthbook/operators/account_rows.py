@@ -111,8 +111,9 @@ def to_cells(rows: Mapping[Table, DataFrame]) -> DataFrame:
         stored.select(*place, F.inline(_cell_entries(table)).alias("column_name", "value"))
         for table, stored in rows.items()
     )
-    flat = reduce(lambda one, other: one.union(other), cells).select(*place, "column_name", "value.*")
-    return flat.dropna("all", subset=list(_VALUE_FIELDS.values()))
+    flat = reduce(lambda one, other: one.union(other), cells)
+    typed = flat.select(*place, "column_name", "value.*")
+    return typed.dropna("all", subset=list(_VALUE_FIELDS.values()))
 
 
 def with_mapped_roles(rows: DataFrame, mapping: LedgerMapping) -> DataFrame:

@@ -90,7 +90,7 @@ def match_split_shipments(
     charge explains, as they are for one without an order, a date or a positive price.
     """
     items = materialize(_items(orders))
-    is_marketplace = F.contains(F.lower("tx_merchant"), F.lower(F.lit(marketplace))).eqNullSafe(True)
+    is_marketplace = F.lower("tx_merchant").contains(marketplace.lower()).eqNullSafe(True)
     unpaid = items.where("order_ref IS NOT NULL AND tx_date IS NOT NULL AND total_owed > 0")
     explained = []
     for cash in (card_cash.where(is_marketplace), card_cash.where(~is_marketplace)):

@@ -169,7 +169,9 @@ class Warehouse:
             .union(self._scan(parts[upserts[-1] :], table.columns))
         )
 
-    def _scan(self, parts: list[Part], columns: Mapping[str, str], nested: bool = False) -> DataFrame:
+    def _scan(
+        self, parts: list[Part], columns: Mapping[str, str], nested: bool = False
+    ) -> DataFrame:
         if not parts:
             nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items()]
             return self.spark.range(1).selectExpr(*nulls).limit(0)

@@ -41,7 +41,8 @@ def start(
             warehouse.compact_recent(table)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    checkpoint = warehouse.folder / f"_streams/{name}" if name else scratch_location(warehouse.spark)
+    lasting = warehouse.folder / f"_streams/{name}"
+    checkpoint = lasting if name else scratch_location(warehouse.spark)
     return (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)

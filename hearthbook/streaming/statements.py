@@ -68,7 +68,9 @@ def start_folder_watch(
         backfill(warehouse, listing, retry_failed=False, **backfill_options)
         refresh_from_new_rows(warehouse, provider)
 
-    clock = warehouse.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    clock = warehouse.spark.readStream.load(
+        format="rate-micro-batch", rowsPerBatch=1, numPartitions=1
+    )
     return start(warehouse, None, clock, look, every=every, writes=_INGEST_TABLES)
 
 

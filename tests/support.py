@@ -37,7 +37,9 @@ def local_session(checkpoint_dir):
             "spark.checkpoint.dir": str(checkpoint_dir),
             "spark.driver.memory": "4g",
             # Tests run many different small plans, which the optimising compiler only slows down.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
         }

@@ -168,7 +168,9 @@ def test_segments_that_differ_only_in_the_smallest_of_a_thousand_kinds(spark, tm
     # One household makes 995 kinds big, and sixty small ones each spend on one of the other five.
     purchases = [(0, kind, 10**6) for kind in range(995)]
     purchases += [(n, kind, 1) for n in range(1, 61) for kind in (n, *[995 + n % 5] * 9)]
-    rows = [{"household_id": n, "description": str(kind), "amount": paid} for n, kind, paid in purchases]
+    rows = [
+        {"household_id": n, "description": str(kind), "amount": paid} for n, kind, paid in purchases
+    ]
     kinds = [{"merchant_id": str(kind), "gpt_category": str(kind)} for kind in range(1000)]
     data_dir = write_tables(tmp_path, {CARD_ROWS: stored("amexcc", *rows), MERCHANTS: kinds})
     found = queries.household_spend_segments(spark, data_dir).toPandas().set_index("household_id")

@@ -12,7 +12,9 @@ def count_steps(monkeypatch):
     steps = []
     for name in ("materialize", "materialize_and_measure"):
         store = getattr(graph, name)
-        monkeypatch.setattr(graph, name, lambda *given, store=store: steps.append(1) or store(*given))
+        monkeypatch.setattr(
+            graph, name, lambda *given, store=store: steps.append(1) or store(*given)
+        )
     return steps
 
 

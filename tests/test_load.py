@@ -173,9 +173,12 @@ def test_a_real_drop_folder(spark, warehouse, tmp_path):
     assert all((root / name).exists() for name in contents)
 
 
-def test_each_real_file_is_a_load_of_its_own_and_is_opened_once(spark, warehouse, tmp_path, monkeypatch):
+def test_each_real_file_is_a_load_of_its_own_and_is_opened_once(
+    spark, warehouse, tmp_path, monkeypatch
+):
     (folder := tmp_path / "drop/1/amexsv").mkdir(parents=True)
-    for name, text in {"a.csv": "1/2/2024,Bonus,5", "copy.csv": "1/2/2024,Bonus,5", "bad.csv": '"'}.items():
+    bonus = "1/2/2024,Bonus,5"
+    for name, text in {"a.csv": bonus, "copy.csv": bonus, "bad.csv": '"'}.items():
         (folder / name).write_text(text)
         os.utime(folder / name, (0, 10**9))
     opened, open_files = [], load.open_files

@@ -49,7 +49,9 @@ def test_the_ignore_list_drops_the_listed_rows_and_no_others(spark, awkward_dir)
     everything = set(tuples(run_sql(awkward_dir, SQL["ingest_statements"])))
     kept = set(tuples(QUERIES["ignore_list"](spark, awkward_dir)))
     assert kept < everything
-    assert {row[3:5] for row in everything - kept} == {("citicc", sha256(b"citicc5.05.0").hexdigest())}
+    assert {row[3:5] for row in everything - kept} == {
+        ("citicc", sha256(b"citicc5.05.0").hexdigest())
+    }
 
 
 @pytest.mark.parametrize("account", ["amexcc", "amexcc/2025"])
@@ -57,7 +59,9 @@ def test_a_typed_table_shows_every_loaded_cell(spark, awkward_dir, account):
     text = f"""SELECT household_id, column_name, instant, amount, text
                FROM ({SQL["typed_account_cells"]}) WHERE account = '{account}'"""
     cells = tuples(run_sql(awkward_dir, text))
-    expected = Counter((*cell[:2], value) for cell in cells for value in cell[2:] if value is not None)
+    expected = Counter(
+        (*cell[:2], value) for cell in cells for value in cell[2:] if value is not None
+    )
     table = QUERIES["typed_account_table"](spark, awkward_dir, account)
     named = (zip(repeat(row[0]), table.columns[4:], row[4:]) for row in tuples(table))
     assert Counter(cell for row in named for cell in row if cell[2] is not None) == expected
@@ -65,8 +69,12 @@ def test_a_typed_table_shows_every_loaded_cell(spark, awkward_dir, account):
 
 
 def test_cash_flow_reads_each_table_once_and_summaries_need_no_sort(spark, awkward_dir):
-    assert "_rows.parquet" not in "".join(QUERIES["monthly_cash_flow"](spark, awkward_dir).inputFiles())
-    assert "rangepartitioning" not in physical_plan(QUERIES["publish_sql_views"](spark, awkward_dir))
+    assert "_rows.parquet" not in "".join(
+        QUERIES["monthly_cash_flow"](spark, awkward_dir).inputFiles()
+    )
+    assert "rangepartitioning" not in physical_plan(
+        QUERIES["publish_sql_views"](spark, awkward_dir)
+    )
 
 
 def test_reports_read_only_the_columns_they_need(spark, sample_dir, capsys):

@@ -85,9 +85,13 @@ def test_sql_that_names_no_table_reads_none(warehouse, monkeypatch):
 
 def test_a_new_account_leaves_the_other_ledger_rows_alone(spark, sample_dir):
     entries = queries.new_account_to_ledger(spark, sample_dir).drop("tx_category")
-    before = run_sql(sample_dir, f"SELECT * EXCLUDE (tx_category) FROM ({SQL['statements_to_ledger']})")
+    before = run_sql(
+        sample_dir, f"SELECT * EXCLUDE (tx_category) FROM ({SQL['statements_to_ledger']})"
+    )
     assert rows_of(entries.where("source_account != 'brokerage'")) == rows_of(before)
     table = spark.sql("SELECT Fund, -Amount FROM brokerage WHERE tags = ''")
     added = entries.where("account = 'brokerage'")
     assert rows_of(added, "tx_merchant", "tx_amount") == rows_of(table) != []
-    assert rows_of(spark.sql("SELECT DISTINCT tx_category FROM brokerage_view")) == [("Investments",)]
+    assert rows_of(
+        spark.sql("SELECT DISTINCT tx_category FROM brokerage_view")
+    ) == [("Investments",)]

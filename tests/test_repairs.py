@@ -64,7 +64,9 @@ def test_a_card_repair_leaves_nothing_stale(spark, books):
     summaries.update_merchant_reach(books)
     assert ("A B", "all", 1, 1) in rows_of(reach_by_year(books.read(tables.MERCHANT_REACH)))
     again = statement(2, "amexcc/b.csv", f"{HEADER}1/15/2024,A B,SAM,1,5")
-    assert rows_of(load_statements(books, statement_files(spark, again)), "tags") == [("duplicate",)]
+    assert rows_of(
+        load_statements(books, statement_files(spark, again)), "tags"
+    ) == [("duplicate",)]
 
 
 def test_restored_purchases_show_and_a_second_run_edits_nothing(books):
@@ -96,7 +98,8 @@ def test_the_whole_repair_equals_its_steps_in_sql(spark, awkward_dir, tmp_path):
         "card_rows",
         f"""SELECT card.* REPLACE (coalesce(new.unique_hash, card.unique_hash) AS unique_hash,
                                    coalesce(new.tags, card.tags) AS tags)
-            FROM card_rows AS card LEFT JOIN ({SQL["retag_after_name_cleanup"]}) AS new USING (row_id)""",
+            FROM card_rows AS card
+            LEFT JOIN ({SQL["retag_after_name_cleanup"]}) AS new USING (row_id)""",
     )
     merchant_texts = {
         "card_rows": ["description"],
@@ -105,7 +108,10 @@ def test_the_whole_repair_equals_its_steps_in_sql(spark, awkward_dir, tmp_path):
         "aggregator_rows": ["original_description"],
         "order_rows": ["product_name"],
     }
-    store("wallet_rows", "SELECT * REPLACE (coalesce(contact_name, tx_type) AS contact_name) FROM wallet_rows")
+    store(
+        "wallet_rows",
+        "SELECT * REPLACE (coalesce(contact_name, tx_type) AS contact_name) FROM wallet_rows",
+    )
     for name, columns in merchant_texts.items():
         cleaned = ", ".join(f"{tidy(column)} AS {column}" for column in columns)
         store(name, f"SELECT * REPLACE ({cleaned}) FROM {name}")

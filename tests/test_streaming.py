@@ -92,7 +92,8 @@ def test_the_service_takes_the_backlog_and_then_every_kind_of_file(warehouse, tm
             os.utime(upload, (0, 10**9))
             upload.replace(tmp_path / "drop" / name)
         deadline = time.monotonic() + 300
-        while warehouse.read(tables.FILE_MANIFEST).count() < 5 or warehouse.read(MERCHANTS).count() < 2:
+        awaited = {tables.FILE_MANIFEST: 5, MERCHANTS: 2}
+        while any(warehouse.read(table).count() != n_rows for table, n_rows in awaited.items()):
             assert not watcher.awaitTermination(1) and time.monotonic() < deadline
     finally:
         watcher.stop()

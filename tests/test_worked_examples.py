@@ -14,20 +14,26 @@ QUERIES = named_queries()
 def on(day, account, description=None, amount=None, **more):
     """A row at noon of a day of 2024, or of the given year."""
     instant = f"{day if len(day) > 5 else f'2024-{day}'}T17:00"
-    return {"tx_date": instant, "account": account, "description": description, "amount": amount} | more
+    return dict(tx_date=instant, account=account, description=description, amount=amount, **more)
 
 
 @pytest.fixture
 def run(spark, tmp_path):
     def query(name, rows, columns, **arguments):
-        numbered = {table: of if table == t.MERCHANTS else stored(None, *of) for table, of in rows.items()}
-        return rows_of(QUERIES[name](spark, write_tables(tmp_path, numbered), **arguments), *columns.split())
+        numbered = {
+            table: of if table == t.MERCHANTS else stored(None, *of) for table, of in rows.items()
+        }
+        return rows_of(
+            QUERIES[name](spark, write_tables(tmp_path, numbered), **arguments), *columns.split()
+        )
 
     return query
 
 
 TEXTS = {"category": "cat", "note": "note"}
-PARTIES = {"from_name": "from", "to_name": "to", "destination": "bank", "tx_type": "kind", "note": "note"}
+PARTIES = {
+    "from_name": "from", "to_name": "to", "destination": "bank", "tx_type": "kind", "note": "note"
+}
 EXPORT = {"original_description": "RAW", "account_name": "Visa", "category": "cat"}
 ITEM = {"product_name": "Lamp", "order_ref": "o1", "total_owed": 4, "our_price": 3}
 # Per query: its table, and each stored row with its account, merchant, amount, category and note.
@@ -37,9 +43,18 @@ VIEWS = {
         (on("01-15", "chasecc", "A", -5, **TEXTS), ("chasecc", "A", -5, "cat", "note")),
         (on("01-15", "citicc", "A", debit=5, credit=-1, **TEXTS), ("citicc", "A", -5, None, None)),
         (on("01-15", "citicc", "A", debit=0, credit=-2), ("citicc", "A", 2, None, None)),
-        (on("01-15", "psecucc", principal=5, interest=2, fees=1), ("psecucc", None, -8, None, None)),
-        (on("01-15", "psecucc", principal=5, fees=1, **TEXTS), ("psecucc", None, None, "cat", "note")),
-        (on("01-15", "psecucc", principal=10**14 - 1, interest=1, fees=0), ("psecucc", *[None] * 4)),
+        (
+            on("01-15", "psecucc", principal=5, interest=2, fees=1),
+            ("psecucc", None, -8, None, None),
+        ),
+        (
+            on("01-15", "psecucc", principal=5, fees=1, **TEXTS),
+            ("psecucc", None, None, "cat", "note"),
+        ),
+        (
+            on("01-15", "psecucc", principal=10**14 - 1, interest=1, fees=0),
+            ("psecucc", *[None] * 4),
+        ),
     ),
     "bank_account_views": (
         t.BANK_ROWS,
@@ -60,18 +75,30 @@ VIEWS = {
     ),
     "mint_view": (
         t.AGGREGATOR_ROWS,
-        (on("01-15", "mint", "A", 5, tx_type="debit", note="n", **EXPORT), ("Visa", "RAW", -5, "cat", "A, n")),
-        (on("01-15", "mint", None, 5, tx_type="Debit", label_text="x"), (None, None, 5, None, ", x")),
+        (
+            on("01-15", "mint", "A", 5, tx_type="debit", note="n", **EXPORT),
+            ("Visa", "RAW", -5, "cat", "A, n"),
+        ),
+        (
+            on("01-15", "mint", None, 5, tx_type="Debit", label_text="x"),
+            (None, None, 5, None, ", x"),
+        ),
         (on("01-15", "mint", label_text="", note=""), (None, None, None, None, "")),
     ),
     "amazon_view": (
         t.ORDER_ROWS,
-        (on("01-15", "amazon", purchase_order="p", **ITEM), ("amazon", "Lamp", 4, "AMAZON", "p, o1")),
+        (
+            on("01-15", "amazon", purchase_order="p", **ITEM),
+            ("amazon", "Lamp", 4, "AMAZON", "p, o1"),
+        ),
         (on("01-15", "amazon", **ITEM), ("amazon", "Lamp", 4, "AMAZON", None)),
     ),
     "amazon_digital_view": (
         t.DIGITAL_ROWS,
-        (on("01-15", "amazon_digital", asin="B", **ITEM), ("amazon_digital", "Lamp", 3, None, "B, o1, ")),
+        (
+            on("01-15", "amazon_digital", asin="B", **ITEM),
+            ("amazon_digital", "Lamp", 3, None, "B, o1, "),
+        ),
         (on("01-15", "amazon_digital", **ITEM), ("amazon_digital", "Lamp", 3, None, None)),
     ),
 }
@@ -115,14 +142,18 @@ def test_card_rows_beside_order_items(run):
         (5, None, -14, None, None, None),
     ]
     assert run("reconciliation_sample", rows, shown, description="SHOP", limit=2) == reconciled[:2]
-    assert run("card_order_one_to_one", rows, "order_row_id card_row_id") == [(1, 1), (2, 2), (3, None)]
+    assert run(
+        "card_order_one_to_one", rows, "order_row_id card_row_id"
+    ) == [(1, 1), (2, 2), (3, None)]
     assert run("order_total_matching", rows, "order_ref n_items order_total charge_row_id") == [
         ("o1", 3, 14, 5)
     ]
 
 
 def test_refunds_and_double_charges(run):
-    amounts = [("01-10", -8), ("01-13", -8), ("01-17", -8), ("01-20", 8), ("01-21", 7), ("06-01", 8)]
+    amounts = [
+        ("01-10", -8), ("01-13", -8), ("01-17", -8), ("01-20", 8), ("01-21", 7), ("06-01", 8)
+    ]
     rows = {t.CARD_ROWS: [on(day, "chasecc", "SHOP", amount) for day, amount in amounts]}
     assert run("refund_matching", rows, "refund_row_id charge_row_id days_to_refund") == [(4, 3, 3)]
     assert run("double_charge_alerts", rows, "row_id previous_row_id days_apart") == [(2, 1, 3)]
@@ -137,11 +168,14 @@ def test_cash_flow_leaves_out_transfers_and_aggregator_repeats(run):
             on("01-10", "psecuch", "SHOP", -25),
             on("02-10", "psecuch", "SHOP", -10),
         ],
-        t.AGGREGATOR_ROWS: [on("01-12", "mint", None, 25, tx_type="debit", original_description="SHOP")],
+        t.AGGREGATOR_ROWS: [
+            on("01-12", "mint", None, 25, tx_type="debit", original_description="SHOP")
+        ],
     }
     assert run("transfer_matching", rows, "out_row_id in_row_id amount") == [(2, 3, 40)]
     assert run("aggregator_overlap", rows, "row_id matched_row_id days_apart") == [(1, 4, 2)]
-    assert run("monthly_cash_flow", rows, "month_start income spend savings_rate saved_to_date") == [
+    shown = "month_start income spend savings_rate saved_to_date"
+    assert run("monthly_cash_flow", rows, shown) == [
         (date(2024, 1, 1), 100, 25, 0.75, 75),
         (date(2024, 2, 1), 0, 10, None, 65),
     ]
@@ -150,7 +184,9 @@ def test_cash_flow_leaves_out_transfers_and_aggregator_repeats(run):
 
 
 def test_spending_reports(run):
-    spent = [("2023-12-30", "CAFE", 2), ("01-05", "CAFE", 6), ("01-06", "GYM", 18), ("01-07", "GYM", -1)]
+    spent = [
+        ("2023-12-30", "CAFE", 2), ("01-05", "CAFE", 6), ("01-06", "GYM", 18), ("01-07", "GYM", -1)
+    ]
     rows = {
         t.CARD_ROWS: [on(day, "amexcc", name, n, card_member=name[0]) for day, name, n in spent],
         t.MERCHANTS: [{"merchant_id": "CAFE", "category": "Food", "city": "Haven"}],
@@ -164,14 +200,18 @@ def test_spending_reports(run):
         ("year", 2023, None, 2),
         ("year", 2024, None, 24),
     ]
-    assert run("top_merchants", rows, "tx_year spend_rank tx_merchant spend_share previous_spend") == [
+    shown = "tx_year spend_rank tx_merchant spend_share previous_spend"
+    assert run("top_merchants", rows, shown) == [
         (2023, 1, "CAFE", 1, None),
         (2024, 1, "GYM", 0.75, None),
         (2024, 2, "CAFE", 0.25, 2),
     ]
-    assert run("rolling_spend", rows, "day_spend spend_7d spend_30d") == [(2, 2, 2), (6, 8, 8), (18, 24, 26)]
+    assert run(
+        "rolling_spend", rows, "day_spend spend_7d spend_30d"
+    ) == [(2, 2, 2), (6, 8, 8), (18, 24, 26)]
     assert run("spend_by_place", rows, "city n_rows spend") == [("", 1, 18), ("Haven", 2, 8)]
-    assert run("card_member_spend", rows, "card_member charges credits charge_share member_rank") == [
+    shown = "card_member charges credits charge_share member_rank"
+    assert run("card_member_spend", rows, shown) == [
         ("C", 2, 0, 1, 1),
         ("C", 6, 0, 0.25, 2),
         ("G", 18, 1, 0.75, 1),
@@ -182,7 +222,8 @@ def test_recurring_and_unusual_charges(run):
     bills = [on(f"0{month}-15", "psecuch", "RENT", -70 - month // 4) for month in range(1, 5)]
     meals = [on("01-15", "psecuch", "CAFE", -amount) for amount in [4, 5, 6] * 3 + [15, 16]]
     rows = {t.BANK_ROWS: bills + meals}
-    assert run("recurring_charges", rows, "tx_merchant n_charges last_amount n_price_changes next_due") == [
+    shown = "tx_merchant n_charges last_amount n_price_changes next_due"
+    assert run("recurring_charges", rows, shown) == [
         ("RENT", 4, 71, 1, date(2024, 5, 15))
     ]
     assert run("unusual_charges", rows, "spend median_spend median_deviation") == [(16, 5, 1)]
@@ -200,7 +241,12 @@ def test_balances_carry_over_quiet_months(run):
 
 def test_wallet_parties(run):
     payments = [("Me", "Kim", -5), ("Kim", "Me", 2), ("Al", "Kim", 1), ("Yo", "Zed", 1)]
-    rows = {t.WALLET_ROWS: [on("01-15", "venmo", None, n, from_name=a, to_name=b) for a, b, n in payments]}
+    rows = {
+        t.WALLET_ROWS: [
+            on("01-15", "venmo", amount=amount, from_name=payer, to_name=payee)
+            for payer, payee, amount in payments
+        ]
+    }
     assert run("wallet_counterparty_totals", rows, "party n_payments paid received net") == [
         ("Al", 1, 0, 1, 1),
         ("Kim", 2, 5, 2, -3),
