@@ -187,7 +187,8 @@ def nearest_neighbours(
 
     def tiled(side: DataFrame, block: str):
         tiles = lookup(side, loads, ["shard"], "inner").withColumn("block", F.expr(block))
-        return tiles.repartition(task_count(spark), "shard", "block").groupBy("shard", "block")
+        dealt = tiles.drop("n_blocks").repartition(task_count(spark), "shard", "block")
+        return dealt.groupBy("shard", "block")
 
     ship_library(spark.sparkContext)
     found = (
