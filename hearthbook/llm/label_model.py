@@ -16,7 +16,7 @@ from hearthbook.llm.logistic import sigmoid
 
 UNKNOWN = -1
 
-_ROUNDS = 200
+_ITERATIONS = 200
 _SMOOTHING = 0.1
 # Weaker ties are left for the class to explain, or the forest would take over its role.
 _MIN_CORRELATION = 0.3
@@ -58,12 +58,12 @@ def fit_label_model(
     agreement = _most_likely_model(votes, np.stack([counts, counts]) / 2, classes).correlations
     say = (2 * classes - 1) / np.maximum((agreement**2).sum(axis=1), 1)
     belief = sigmoid(4 * (votes @ say) / np.abs(say).min(initial=1) - 2)
-    for round_no in range(_ROUNDS):
+    for iteration in range(_ITERATIONS):
         belief = np.where(known == UNKNOWN, belief, known)
         weights = np.stack([counts * (1 - belief), counts * belief])
         model = _most_likely_model(votes, weights, classes)
         belief, before = model.posterior(votes), belief
-        if round_no and np.allclose(belief[known == UNKNOWN], before[known == UNKNOWN]):
+        if iteration and np.allclose(belief[known == UNKNOWN], before[known == UNKNOWN]):
             break
     return model
 

@@ -173,7 +173,7 @@ def keep_languages(
 
     The default ``min_score`` is about three times the cosine of two unrelated vectors of the
     default size, so it rejects only texts that resemble no language. If none was learned
-    there is nothing to judge by, and only the texts without a letter go.
+    there is nothing to compare with, and only the texts without a letter go.
     """
     if not profiles.languages:
         return documents.where(F.col("text").rlike(r"\p{L}"))

@@ -29,7 +29,7 @@ BLOCK_COLUMNS = 32
 EPSILON = 2.1
 
 _SAMPLE_ROWS_PER_LIST = 16
-_KMEANS_ROUNDS = 8
+_KMEANS_ITERATIONS = 8
 _TRIAL_QUERIES = 300
 _ROWS_AT_ONCE = 1024
 
@@ -272,7 +272,7 @@ def _fit_lists(sample: np.ndarray, n_rows: int, shard_rows: int) -> _Lists:
     n_lists = max(min(math.isqrt(n_rows), len(points) // _SAMPLE_ROWS_PER_LIST), 1)
     firsts = np.sort(np.unique(points, axis=0, return_index=True)[1])
     centres = points[firsts[:n_lists]]
-    for _ in range(_KMEANS_ROUNDS):
+    for _ in range(_KMEANS_ITERATIONS):
         sums = np.zeros_like(centres)
         np.add.at(sums, _nearest_centres(points, centres), points)
         centres = np.where(sums.any(axis=1, keepdims=True), directions(sums), centres)

@@ -54,19 +54,40 @@ def decompose(documents: DataFrame, encoding: Encoding, max_length: int = MAX_LE
 def bucket_by_length(pieces: DataFrame, batch_tokens: int = BATCH_TOKENS) -> DataFrame:
     """Make each piece a sequence, and put sequences of equal length into batches.
 
-    Adds or replaces ``sequence_id`` (from 0 without gaps: longest first, then by
-    ``doc_id`` and ``start``, with ties in any order), ``offset`` (always 0), ``bucket``
-    (the binary logarithm of the length) and ``batch``. The sequences of one bucket and
-    batch hold ``batch_tokens`` tokens, but for a bucket's first and last batch.
-    No task holds a whole bucket. No pieces give no sequences.
+    Adds or replaces ``sequence_id`` (from 0 without gaps, longest first), ``offset`` (always 0),
+    ``bucket`` (the binary logarithm of the length) and ``batch``. The sequences of one bucket
+    and batch hold ``batch_tokens`` tokens, but for a bucket's first and last batch.
+
+    The pieces are not shuffled: each task numbers its own by ``doc_id`` and ``start``, with ties
+    in any order, and only a count per task and length travels. Tasks follow each other by their
+    least ``doc_id``, so input that is partitioned by ranges of it is numbered in that order.
+    No pieces give no sequences.
     """
-    stored = materialize(pieces.drop("sequence_id", "offset", "bucket", "batch"))
-    order = [F.col("length").desc(), "doc_id", "start"]
-    return scan_in_order(stored, [], order, {"sequence_id": sum_before("1")}).selectExpr(
-        "*",
+    run = ["length", "task"]
+    stored = materialize(
+        pieces.drop("sequence_id", "offset", "bucket", "batch")
+        .sortWithinPartitions("length", "doc_id", "start")
+        .select(
+            F.struct("*").alias("piece"),
+            "length",
+            F.spark_partition_id().alias("task"),
+            F.monotonically_increasing_id().alias("place"),
+        )
+    )
+    runs = stored.groupBy(*run).agg(
+        F.expr("min(piece.doc_id) AS doc_id"),
+        F.expr("min(place) AS first"),
+        F.expr("count(*) AS n"),
+    )
+    counted = scan_in_order(runs, [], [F.desc("length"), "doc_id", "task"], {"id": sum_before("n")})
+    # Once stored, the shifts have a known size, by which Spark decides whether to broadcast.
+    shifts = materialize(counted.selectExpr(*run, "id - first AS shift").hint("rebalance"))
+    return stored.join(shifts, run).selectExpr(
+        "piece.*",
+        "place + shift AS sequence_id",
         "0L AS offset",
         "bit_count(length - 1) AS bucket",
-        f"sequence_id div greatest({batch_tokens} div length, 1) AS batch",
+        f"(place + shift) div greatest({batch_tokens} div length, 1) AS batch",
     )
 
 

@@ -58,18 +58,17 @@ def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.split_items(read_table(spark, data_dir, "benchmark"))
 
 
-def packing_plan(documents: DataFrame) -> DataFrame:
-    """Where each piece of the documents is packed, with a checksum in place of its ids."""
+def checksummed_pieces(documents: DataFrame) -> DataFrame:
+    """The documents' pieces of up to 2048 tokens, each with a checksum beside its ids."""
     pieces = packing.decompose(documents, Encoding(VOCABULARY, end_id=1))
     checksum = F.crc32("token_ids").alias("ids_crc32")
-    return packing.bucket_by_length(
-        pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
-    )
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "token_ids")
 
 
 def power_of_two_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents as unpadded sequences of up to 2048 tokens, one row per piece."""
-    return packing_plan(read_table(spark, data_dir, "documents"))
+    """Where each piece of every document is packed, and the checksum of its ids."""
+    pieces = checksummed_pieces(read_table(spark, data_dir, "documents"))
+    return packing.bucket_by_length(pieces.drop("token_ids"))
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

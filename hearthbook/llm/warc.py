@@ -203,13 +203,13 @@ def _page_record(page: dict, date: str) -> bytes:
     head = _HTTP_HEAD % len(page["payload"])
     if not original:
         return warc_records.format_record(fields, head + page["payload"])
-    reference = {
+    pointer = {
         "WARC-Profile": _REVISIT_PROFILE,
         "WARC-Refers-To": _record_id(original, digest, date),
         "WARC-Refers-To-Target-URI": original["url"],
         "WARC-Refers-To-Date": date,
     }
-    return warc_records.format_record(fields | reference, head)
+    return warc_records.format_record(fields | pointer, head)
 
 
 def _record_id(page: dict, digest: bytes, date: str) -> str:

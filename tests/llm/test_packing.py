@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from hearthbook.llm.packing import bucket_by_length, decompose, write_buckets
-from hearthbook.llm.queries import VOCABULARY, packing_plan
+from hearthbook.llm.queries import VOCABULARY, checksummed_pieces
 from hearthbook.llm.tokens import Encoding
 from tests.llm.corpus import documents, prose, unpacked, with_clashing_columns
 from tests.support import rows_of, tuples
@@ -34,9 +34,12 @@ def test_pieces_follow_the_binary_digits_of_the_length(spark, plain_ids, max_len
 
 def test_sequences_are_numbered_and_batched_by_length(spark, tmp_path, tokenizer_dir):
     rows = [(number % 50, prose(number % 50, number % 50)) for number in range(60)]
-    pieces = decompose(documents(spark, rows), Encoding(VOCABULARY, end_id=1), max_length=16)
+    by_id = documents(spark, rows).repartitionByRange(5, "doc_id")
+    pieces = decompose(by_id, Encoding(VOCABULARY, end_id=1), max_length=16)
     write_buckets(
-        bucket_by_length(pieces.selectExpr("*", "9 AS offset"), 64), str(tmp_path / "out")
+        bucket_by_length(
+            pieces.selectExpr("*", "9 AS offset", "9 AS task"), 64
+        ), str(tmp_path / "out")
     )
     stored = spark.read.parquet(str(tmp_path / "out"))
 
@@ -50,7 +53,7 @@ def test_sequences_are_numbered_and_batched_by_length(spark, tmp_path, tokenizer
 
 
 def test_no_documents_give_no_sequences(spark, tokenizer_dir):
-    assert packing_plan(documents(spark, [])).isEmpty()
+    assert bucket_by_length(checksummed_pieces(documents(spark, []))).isEmpty()
 
 
 def test_the_longest_piece_must_be_a_power_of_two(spark):
