@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthbook.llm import decontamination, jaccard, language, queries, toxicity
+from hearthbook.llm import decontamination, jaccard, language, packing, queries, toxicity
 from hearthbook.sources.scratch import scratch_location, scratch_scope
 
 
@@ -37,8 +37,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row into sequences whose lengths are powers of two. A null text is empty."""
-    return queries.packing_plan(docs)
+    """Cut every row into token sequences whose lengths are powers of two. Null text is empty."""
+    return packing.bucket_by_length(queries.checksummed_pieces(docs))
 
 
 STAGES = [
