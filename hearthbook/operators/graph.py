@@ -90,7 +90,7 @@ def nearest_sources(members: DataFrame, sources: DataFrame) -> DataFrame:
         )
         if not progress["n_new"]:
             return best.selectExpr("node", "way.source", "int(way.hops) AS hops")
-        # An arc that is longer than all arcs together is only going round a ring.
+        # An arc that is longer than all arcs together can only be circling a ring.
         arcs_are_new = counts["n_open"] > 0 and 2**step < counts["n"]
         if arcs_are_new:
             arcs, counts = materialize_and_measure(_doubled(arcs), *unfinished)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
+import io
 import zipfile
 from collections.abc import Mapping
 from functools import cache
@@ -11,6 +11,8 @@ from pathlib import Path
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+from hearthbook.sources.scratch import lasting_folder
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -46,17 +48,15 @@ def task_count(spark: SparkSession) -> int:
 
 
 @cache
-def ship_library(context: SparkContext) -> tempfile.TemporaryDirectory:
-    """Hand the library's code to Spark once, so that executors need not have it installed.
-
-    The cache keeps the returned folder, from which Spark serves the archive. It holds no data.
-    """
+def ship_library(context: SparkContext) -> None:
+    """Hand the library's code to Spark once, so that executors need not have it installed."""
     package = Path(__file__).resolve().parent
-    folder = tempfile.TemporaryDirectory(prefix=f"{package.name}-code-")
-    if package.is_dir():
-        archive = Path(folder.name, f"{Path(folder.name).name}.zip")
-        with zipfile.ZipFile(archive, "w") as bundle:
-            for module in package.rglob("*.py"):
-                bundle.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-        context.addPyFile(str(archive))
-    return folder
+    if not package.is_dir():
+        return
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as bundle:
+        for module in package.rglob("*.py"):
+            bundle.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+    folder, name = lasting_folder(SparkSession.active()), f"{package.name}-shipped.zip"
+    folder.create_bytes(name, archive.getvalue())
+    context.addPyFile(folder.uri(name))

@@ -19,6 +19,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.location}/{name}"
 
+    def uri(self, name: str) -> str:
+        """The named entry's location with percent-encoding."""
+        return self._path(name).toUri().toString()
+
     def exists(self, name: str = "") -> bool:
         """Whether the named entry, or the folder itself, exists."""
         return self._fs.exists(self._path(name))
@@ -43,12 +47,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Create a small file, which readers see either whole or not at all."""
         draft = f"{name}.{uuid.uuid4().hex}.draft"
         stream = self._fs.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.rename(draft, name)

@@ -41,6 +41,12 @@ def scratch_location(spark: SparkSession) -> str:
     return folder.location
 
 
+def lasting_folder(spark: SparkSession) -> Folder:
+    """An unused folder that lasts until the program ends, whatever the scope."""
+    _until_exit.append(folder := _OwnFolder(spark))
+    return folder
+
+
 @contextlib.contextmanager
 def scratch_scope() -> Iterator[None]:
     """Free the scratch tables made inside the block as soon as it ends."""

@@ -167,6 +167,9 @@ MERCHANT_RENAMES = Table(
     "merchant_renames", _all("string", "old_merchant_id merchant_id"), key=("old_merchant_id",)
 )
 
+# The tables that change how account rows read as transactions.
+VIEW_SETTINGS = (LEDGER_MAPPINGS, MERCHANT_RENAMES)
+
 ENRICHMENT_QUEUE = Table("enrichment_queue", {"merchant_id": "string"})
 
 PROVIDER_REPLIES = Table(

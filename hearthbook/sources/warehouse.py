@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from hearthbook.operators.skew import lookup
 from hearthbook.sources.folder import Folder
 from hearthbook.sources.scratch import scratch_location
-from hearthbook.sources.tables import ACCOUNT_TABLES, ROW_COLUMNS, Table
+from hearthbook.sources.tables import ACCOUNT_TABLES, ROW_COLUMNS, VIEW_SETTINGS, Table
 
 MAX_SMALL_PARTS = 24
 _SMALL_PART_BYTES = 4 * 2**30
@@ -79,11 +79,11 @@ class Warehouse:
         """A new warehouse that starts with these tables, without copying them.
 
         Changes to the branch leave this warehouse alone. Without a ``location``
-        the branch is scratch data.
+        the branch is scratch data. It reads its rows as this warehouse does.
         """
         branch = Warehouse.create(self.spark, location or scratch_location(self.spark))
         with branch.batch() as batch:
-            for table in tables:
+            for table in (*tables, *VIEW_SETTINGS):
                 batch.parts[table.name] = [
                     replace(part, root=part.root or self.folder.location)
                     for part in self.parts(table)
@@ -201,7 +201,8 @@ class Warehouse:
             if changed:
                 raise ConcurrentWriteError(f"Changed by another job: {', '.join(changed)}.")
             commit = _Commit(now.version + 1, now.parts | batch.parts, now.marks | batch.marks)
-            self.folder.create_text(_commit_file(commit.version), json.dumps(asdict(commit)))
+            content = json.dumps(asdict(commit)).encode()
+            self.folder.create_bytes(_commit_file(commit.version), content)
             self._known = commit
 
 

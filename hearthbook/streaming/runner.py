@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from hearthbook.sources.scratch import scratch_location, scratch_scope
+from hearthbook.sources.scratch import lasting_folder, scratch_scope
 from hearthbook.sources.tables import Table
 from hearthbook.sources.warehouse import Warehouse
 
@@ -20,18 +20,19 @@ def read_stream(spark: SparkSession, table: Table, location: str, **options: str
 
 def start(
     warehouse: Warehouse,
-    name: str | None,
+    name: str,
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],
     *,
     every: str | None,
     writes: Sequence[Table],
     output_mode: str = "append",
+    resume: bool = True,
 ) -> StreamingQuery:
     """Run ``handle`` on each micro-batch, and keep the tables it ``writes`` compact.
 
     Spark repeats a micro-batch that was cut short, so ``handle`` must be idempotent.
-    A stream with a ``name`` resumes from its checkpoint, and one without starts afresh.
+    Without ``resume``, the checkpoint is scratch data and every start is a fresh one.
     """
 
     def run(rows: DataFrame, batch_id: int) -> None:
@@ -41,11 +42,10 @@ def start(
             warehouse.compact_recent(table)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    lasting = warehouse.folder / f"_streams/{name}"
-    checkpoint = lasting if name else scratch_location(warehouse.spark)
+    home = warehouse.folder if resume else lasting_folder(warehouse.spark)
     return (
         stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
+        .option("checkpointLocation", home / f"_streams/{name}")
         .trigger(**trigger)
         .foreachBatch(run)
         .start()

@@ -71,7 +71,7 @@ def start_folder_watch(
     clock = warehouse.spark.readStream.load(
         format="rate-micro-batch", rowsPerBatch=1, numPartitions=1
     )
-    return start(warehouse, None, clock, look, every=every, writes=_INGEST_TABLES)
+    return start(warehouse, "watch", clock, look, every=every, writes=_INGEST_TABLES, resume=False)
 
 
 def start_upload_sessions(
