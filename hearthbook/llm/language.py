@@ -25,6 +25,8 @@ MAX_LANGUAGES = 2000
 
 _CODE_BITS = 18
 _NGRAMS_AT_ONCE = 512
+# An n-gram's vector is bound once per chunk, so larger chunks share more of that work.
+_CHUNK_BYTES = 2**21
 
 
 @dataclass(frozen=True)
@@ -124,7 +126,7 @@ def learn_profiles(
         sums = defaultdict(lambda: np.zeros(vectors.dimensions, np.int64))
         for batch in batches:
             languages = iter(batch["lang"].to_pylist())
-            for texts in text_chunks(batch["text"]):
+            for texts in text_chunks(batch["text"], _CHUNK_BYTES):
                 names, groups = np.unique([next(languages) for _ in texts], return_inverse=True)
                 for name, vector in zip(names.tolist(), vectors.bundle(texts, groups)):
                     sums[name] += vector.astype(np.int64)
@@ -191,7 +193,7 @@ def _prediction(profiles: LanguageProfiles) -> Column:
     def predict(texts: list[str]) -> pa.Array:
         return pa.StructArray.from_arrays(shared.value.predict(texts), ["lang_pred", "score"])
 
-    return map_texts(predict, "struct<lang_pred string, score double>")
+    return map_texts(predict, "struct<lang_pred string, score double>", "text", _CHUNK_BYTES)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ from hearthbook.llm.arrays import bounds_of, run_bounds
 from hearthbook.session import ship_library
 
 CHUNK_BYTES = 2**19
-_LEAST_ROW_BYTES = 512
+_MOST_CHUNK_ROWS = 2048
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -26,7 +26,8 @@ def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[lis
     A null is the empty text, and bytes that are not UTF-8 become U+FFFD.
     """
     raw = texts.cast(pa.large_binary())
-    sizes = np.maximum(pc.binary_length(raw).fill_null(0).to_numpy(), _LEAST_ROW_BYTES)
+    least = chunk_bytes // _MOST_CHUNK_ROWS
+    sizes = np.maximum(pc.binary_length(raw).fill_null(0).to_numpy(), least)
     bounds = run_bounds(bounds_of(sizes)[:-1] // chunk_bytes)
     for start, end in zip(bounds, bounds[1:]):
         yield [(text or b"").decode(errors="replace") for text in raw[start:end].to_pylist()]
