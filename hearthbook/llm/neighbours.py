@@ -28,7 +28,9 @@ QUERY_BLOCK_VALUES = 2**19
 BLOCK_COLUMNS = 32
 EPSILON = 2.1
 
+_SAMPLE_VALUES = 2**24
 _SAMPLE_ROWS_PER_LIST = 16
+_SEGMENT_PER_MEAN_LIST = 1.5
 _KMEANS_ITERATIONS = 8
 _TRIAL_QUERIES = 300
 _ROWS_AT_ONCE = 1024
@@ -91,8 +93,9 @@ def build_index(
 ) -> VectorIndex:
     """Index every usable row of ``embeddings`` (``vec_id``, ``embedding``).
 
-    The lists are fitted on at most ``sample_rows`` rows. A list too large for a shard of
-    ``shard_values`` numbers, such as a crowd of equal vectors, is spread over several shards.
+    The lists are fitted on at most ``sample_rows`` rows, and on fewer if those would exceed
+    128 MiB. A list that is far above the mean size, such as a crowd of equal vectors, or too
+    large for a shard of ``shard_values`` numbers, is cut into segments that go separate ways.
 
     Rows with a null id, and vectors that are null, zero or hold a null or non-finite value,
     take no part. Of rows with the same id the least vector counts. Shorter vectors are
@@ -105,7 +108,8 @@ def build_index(
         F.count("*"), F.max(F.size("embedding")), F.max(norm)
     ).first()
     space = Space.random(dimensions or 1, largest_norm or 1.0, seed)
-    drawn = vectors.orderBy(F.xxhash64("id", F.lit(seed))).limit(sample_rows).toArrow()
+    n_drawn = min(sample_rows, _SAMPLE_VALUES // space.dimensions)
+    drawn = vectors.orderBy(F.xxhash64("id", F.lit(seed))).limit(n_drawn).toArrow()
     sample = _matrix(drawn["embedding"].combine_chunks(), space.dimensions)
     lists = _fit_lists(sample, n_rows, max(shard_values // space.dimensions, 1))
     shared = spark.sparkContext.broadcast((space, lists))
@@ -278,6 +282,7 @@ def _fit_lists(sample: np.ndarray, n_rows: int, shard_rows: int) -> _Lists:
         centres = np.where(sums.any(axis=1, keepdims=True), directions(sums), centres)
 
     shares = np.bincount(_nearest_centres(sample, centres), minlength=len(centres)) / len(sample)
-    n_segments = np.maximum(np.ceil(shares * n_rows / shard_rows), 1).astype(np.int64)
+    most_rows = min(shard_rows, _SEGMENT_PER_MEAN_LIST * n_rows / len(centres))
+    n_segments = np.maximum(np.ceil(shares * n_rows / most_rows), 1).astype(np.int64)
     segment_rows = np.repeat(np.ceil(shares * n_rows / n_segments).astype(np.int64), n_segments)
     return _Lists(centres, bounds_of(n_segments), bounds_of(segment_rows)[:-1] // shard_rows)
