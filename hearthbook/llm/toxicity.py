@@ -22,6 +22,7 @@ from hearthbook.llm.label_model import UNKNOWN, LabelModel, fit_label_model
 from hearthbook.llm.logistic import fit_logistic, sigmoid
 from hearthbook.llm.tasks import Batches, map_batches, map_texts, text_chunks
 from hearthbook.llm.voters import ENGLISH_VOTERS, TOXIC, AbsenceVoter, LexiconVoter, Terms, Voter
+from hearthbook.llm.words import Words
 from hearthbook.session import task_count
 from hearthbook.sources.scratch import materialize, scratch_scope
 
@@ -32,6 +33,7 @@ MAX_TERMS = 4000
 MAX_VOTERS = 20
 
 _MINED_LEXICONS = 4
+_FAMILY_NGRAMS = (3, 4, 5)
 _MIN_PRECISION = 0.5
 # A term's uses must be this many nats likelier under its own toxic share than the overall one.
 _MIN_EVIDENCE = 8.0
@@ -95,7 +97,7 @@ def learn_toxicity(
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text")
     with scratch_scope():
         texts = _with_known_class(texts, labels, max_labels)
-        seeds = _distinct(texts.where(F.col("known") != UNKNOWN))
+        seeds = materialize(_distinct(texts.where(F.col("known") != UNKNOWN)))
         voters = _all_voters(voters, _telling_terms(seeds.selectExpr("text", "double(known) AS p")))
         label_model = _fit_votes(texts, voters)
 
@@ -156,6 +158,30 @@ def _distinct(texts: DataFrame) -> DataFrame:
     return once.repartition(task_count(texts.sparkSession), F.xxhash64("text"))
 
 
+def _one_per_family(examples: DataFrame) -> DataFrame:
+    """Thin out the near copies in a bounded sample, whose every word would look typical.
+
+    Texts are related if they share their least n-gram, and only the first of those stays.
+    """
+
+    def least_ngrams(texts: list[str]) -> pa.Array:
+        ngrams = map(Words(texts).ngrams, _FAMILY_NGRAMS)
+        least = [np.minimum.reduceat(hashes, bounds[:-1]) for hashes, bounds in ngrams]
+        return pa.array(list(np.stack(least, axis=1).view(np.int64)))
+
+    hashed = examples.withColumn("hash", F.xxhash64("text"))
+    firsts = (
+        hashed.select("hash", map_texts(least_ngrams, "array<long>").alias("keys"))
+        .select("hash", F.posexplode("keys"))
+        .groupBy("pos", "col")
+        .agg(F.min("hash").alias("hash"))
+        .groupBy("hash")
+        .count()
+        .where(F.col("count") == len(_FAMILY_NGRAMS))
+    )
+    return hashed.join(F.broadcast(firsts), "hash", "semi")
+
+
 def _telling_terms(examples: DataFrame) -> np.ndarray:
     """The terms that are mostly used in toxic examples (``text``, ``p``), and not by chance.
 
@@ -177,7 +203,7 @@ def _telling_terms(examples: DataFrame) -> np.ndarray:
                 chances = chances[len(chunk) :]
 
     tallies = map_batches(
-        examples.select("text", "p"),
+        _one_per_family(examples).select("text", "p"),
         tally,
         "term long, uses double, toxic_uses double, toxic_texts double",
     )

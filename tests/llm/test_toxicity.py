@@ -11,12 +11,13 @@ from hearthbook.llm import queries
 from hearthbook.llm.label_model import fit_label_model
 from hearthbook.llm.toxicity import drop_toxic, learn_toxicity, score_toxicity
 from hearthbook.llm.voters import ENGLISH_VOTERS, Terms
-from tests.llm.corpus import documents, prose, table, with_clashing_columns
+from tests.llm.corpus import documents, edited, prose, table, with_clashing_columns
 from tests.support import rows_of
 
 LISTED = ["idiot", "loser", "scum", "moron", "pathetic", "vile"]
 UNLISTED = ["grumblix", "snorvak", "plorf"]
 FOREIGN = ["zavrek", "mulkoti", "drazno", "kvetlo"]
+BYSTANDERS = "meadow lantern harbour"
 
 
 def abusive(seed, insults, language="aa"):
@@ -38,6 +39,9 @@ def corpus_text(number):
 def model(spark):
     rows = [(number, corpus_text(number)) for number in range(600)]
     rows += [(None, None), (600, ""), *[rows[10]] * 300]
+    rows += [
+        (700 + seed, edited(f"{corpus_text(190)} {BYSTANDERS}", seed, 2)) for seed in range(60)
+    ]
     marks = [(number, int(number % 10 < 2)) for number in range(1, 300, 2)]
     marks += [(None, 1), (2, None), (4, 0), (4, 1), marks[0], (9999, 1)]
     labels = table(spark, marks, doc_id=pa.int64(), toxic=pa.int32())
@@ -90,6 +94,10 @@ def test_held_out_accuracy_and_words_that_no_voter_lists(model):
     assert report["mined_1"]["accuracy"] > 0.9 and report["no_abuse"]["accuracy"] > 0.9
 
 
+def test_near_copies_of_a_toxic_text_do_not_taint_its_harmless_words(model):
+    assert model.classifier.scores([f"{BYSTANDERS} " * 5])[0] < 0.5
+
+
 def test_odd_rows_are_scored_and_filtered_whole(spark, model):
     late = f"{prose(1, 20_000)} {' '.join(abusive(seed, LISTED) for seed in range(40))}"
     rows = [(None, None), (1, ""), (2, prose(2, 50_000)), (3, late), *[(4, "Idiot! Loser!")] * 2]
