@@ -17,7 +17,7 @@ def _names(text: str) -> frozenset[str]:
 
 
 # Elements that can be the home of a page's main text.
-_CONTAINERS = _names("article body center div form main section td")
+_CONTAINERS = _names("article center div form main section td")
 # Other elements that start and end a block of text.
 _BLOCKS = _CONTAINERS | _names(
     "address aside blockquote caption dd details dialog dl dt fieldset figcaption figure footer "
@@ -48,7 +48,8 @@ _STATE_WORDS = _names("category has no tag with without")
 _PATH_DEPTH = 64
 _WRAPPER_SHARE, _IN_CLUTTER = 0.8, 0.5
 _MENU_LINK_SHARE = 0.8
-_ARTICLE_BONUS, _HINT_BONUS, _TITLE_BONUS = 1.5, 1.15, 1.3
+_ARTICLE_BONUS, _HINT_BONUS = 1.5, 1.15
+_TITLE_BONUS, _TITLED_ARTICLE_BONUS = 1.3, 4.0
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _MARKUP = re.compile(
@@ -79,7 +80,8 @@ class _Container:
     worth: float = 0.0
 
     def score(self) -> float:
-        score = self.worth * self.bonus * (_TITLE_BONUS if self.has_title else 1)
+        title_bonus = _TITLED_ARTICLE_BONUS if self.bonus == _ARTICLE_BONUS else _TITLE_BONUS
+        score = self.worth * self.bonus * (title_bonus if self.has_title else 1)
         # An article may lie in a form or a misnamed wrapper, but then it must have its title.
         is_titled_text = self.has_title and self.end_block - self.first_block > 1
         return score * _IN_CLUTTER * is_titled_text if self.clutter else score
@@ -106,7 +108,8 @@ class Page:
         self._current = _Container(0, None, 0, 0, 0, 1.0)
         self._containers = [self._current]
         self._open: list[tuple[str, _Kind]] = []
-        self._open_tags: Counter[str] = Counter()
+        # How many elements of each tag, and of a few wider kinds, are open.
+        self._inside: Counter[str] = Counter()
         self._pending: list[str] = []
         self._link_characters = self._clutter = self._headers = 0
         self._after_break = False
@@ -151,12 +154,12 @@ class Page:
 
     def _text(self, raw: str) -> None:
         # Clutter within a line, such as a button, must not cut or join the line's block.
-        if self._open_tags["inline clutter"]:
+        if self._inside["inline clutter"]:
             return
-        text = html.unescape(_ENDLESS_NUMBER.sub("�", raw)) if "&" in raw else raw
+        text = html.unescape(_ENDLESS_NUMBER.sub("\ufffd", raw)) if "&" in raw else raw
         self._pending.append(text)
         self._after_break &= text.isspace()
-        if self._open_tags["a"]:
+        if self._inside["a"]:
             self._link_characters += len(text.strip())
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -165,7 +168,7 @@ class Page:
         if tag == "br":
             self._pending.append(" ")
             self._after_break = True
-        if tag in _BLOCKS and self._open_tags["p"]:
+        if tag in _BLOCKS and self._inside["p"]:
             self._end("p")
         if tag in _VOID or (attributes.endswith("/") and tag not in _BLOCKS and tag != "a"):
             return
@@ -187,7 +190,7 @@ class Page:
     def _end(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._flush()
-        if self._open_tags[tag]:
+        if self._inside[tag]:
             while self._pop() != tag:
                 continue
 
@@ -204,19 +207,22 @@ class Page:
                 self._current.worth += _WRAPPER_SHARE * closed.worth
                 is_title_box = closed.end_block - closed.first_block == 1
                 self._current.has_title |= closed.has_title and is_title_box
+                # Of two nested claims to be the article, the one with the title counts.
+                if closed.has_title and closed.bonus == _ARTICLE_BONUS and not is_title_box:
+                    self._current.bonus = 1.0
         return tag
 
     def _count(self, tag: str, kind: _Kind, change: int) -> None:
-        self._open_tags[tag] += change
+        self._inside[tag] += change
         self._headers += change * kind.is_header
         if tag in _HEADINGS:
-            self._open_tags["any heading"] += change
+            self._inside["any heading"] += change
         if kind.bonus > 1:
-            self._open_tags["any article"] += change
+            self._inside["any article"] += change
         if kind.is_clutter and tag in _BLOCKS:
             self._clutter += change
         elif kind.is_clutter:
-            self._open_tags["inline clutter"] += change
+            self._inside["inline clutter"] += change
 
     def _flush(self) -> None:
         if not self._pending:
@@ -225,7 +231,7 @@ class Page:
         self._pending, self._link_characters, self._after_break = [], 0, False
         if not text:
             return
-        tags, container = self._open_tags, self._current
+        tags, container = self._inside, self._current
         # Of a header, only an article's own heading belongs to the text.
         is_banner = self._headers and not (tags["any heading"] and tags["any article"])
         is_running_text = tags["p"] or tags["any heading"] or tags["article"]

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Sequence
-from functools import cache, lru_cache
+from functools import cache
 
 import numpy as np
 
@@ -19,7 +19,7 @@ _CODE_POINTS = 0x40000
 # Kana, and the blocks of Han ideographs.
 _UNSPACED_RANGES = np.array([0x3040, 0x3100, 0x3400, 0xA000, 0xF900, 0xFB00, 0x20000, 0x40000])
 _BASE = 0x9E3779B97F4A7C15
-_LEAST_POWERS = 2**20
+_ROW_BITS = 12
 
 
 def folded_characters(texts: Sequence[str], categories: str) -> tuple[np.ndarray, np.ndarray]:
@@ -74,16 +74,25 @@ def sliding_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
 
 
 class _SpanHasher:
-    """Polynomial hashes of any spans of an array, from its prefix sums."""
+    """Polynomial hashes of any spans of an array, from its prefix sums.
+
+    The array is laid out in rows, so that each power is the product of two from short tables.
+    """
 
     def __init__(self, values: np.ndarray):
-        powers, self._inverses = _powers(max(_LEAST_POWERS, 1 << len(values).bit_length()))
-        self._sums = np.zeros(len(values) + 1, np.uint64)
-        np.multiply(values, powers[: len(values)], out=self._sums[1:])
+        grid = np.zeros(((len(values) >> _ROW_BITS) + 1, 1 << _ROW_BITS), np.uint64)
+        self._sums = grid.ravel()
+        self._sums[1 : len(values) + 1] = values
+        by_row, by_column = _powers(_BASE, len(grid))
+        grid *= by_row[:, None]
+        grid *= by_column
         np.cumsum(self._sums, out=self._sums)
+        self._inverses = _powers(pow(_BASE, -1, 2**64), len(grid))
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return scramble((self._sums[ends] - self._sums[starts]) * self._inverses[starts])
+        by_row, by_column = self._inverses
+        shifts = by_row[starts >> _ROW_BITS] * by_column[starts & (len(by_column) - 1)]
+        return scramble((self._sums[ends] - self._sums[starts]) * shifts)
 
 
 def _word_spans(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -105,7 +114,9 @@ def _fold_table(categories: str) -> np.ndarray:
     return np.array(folded, np.uint32)
 
 
-@lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    bases = (_BASE, pow(_BASE, -1, 2**64))
-    return tuple(np.cumprod(np.full(size, base, np.uint64)) for base in bases)
+def _powers(base: int, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    row_base = pow(base, 1 << _ROW_BITS, 2**64)
+    return (
+        np.cumprod(np.full(n_rows, row_base, np.uint64)),
+        np.cumprod(np.full(1 << _ROW_BITS, base, np.uint64)),
+    )

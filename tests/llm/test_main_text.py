@@ -29,6 +29,7 @@ TEMPLATES = [
     f"""<div class=post><h1><a href=#>Title</a></h1><div class=post-content>{BODY}</div></div>""",
     f"{MENU}<h1>Title</h1>{BODY}<div><a href=/a>Terms</a> | <a href=/b>Privacy policy</a></div>",
     f"""<article class="post comments-open"><h1>Title</h1>{BODY}</article><p>Stray line""",
+    f"<main><article><h1>Title</h1>{BODY}</article><div class=x7>{NOISE}</div></main>",
 ]
 
 
