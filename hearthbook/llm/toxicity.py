@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from hearthbook.llm.arrays import counted
 from hearthbook.llm.label_model import UNKNOWN, LabelModel, fit_label_model
 from hearthbook.llm.logistic import fit_logistic, sigmoid
+from hearthbook.llm.minhash import Similarity
 from hearthbook.llm.tasks import Batches, map_batches, map_texts, text_chunks
 from hearthbook.llm.voters import ENGLISH_VOTERS, TOXIC, AbsenceVoter, LexiconVoter, Terms, Voter
-from hearthbook.llm.words import Words
 from hearthbook.session import task_count
 from hearthbook.sources.scratch import materialize, scratch_scope
 
@@ -33,7 +33,7 @@ MAX_TERMS = 4000
 MAX_VOTERS = 20
 
 _MINED_LEXICONS = 4
-_FAMILY_NGRAMS = (3, 4, 5)
+_FAMILY_BANDS = 8
 _MIN_PRECISION = 0.5
 # A term's uses must be this many nats likelier under its own toxic share than the overall one.
 _MIN_EVIDENCE = 8.0
@@ -161,23 +161,22 @@ def _distinct(texts: DataFrame) -> DataFrame:
 def _one_per_family(examples: DataFrame) -> DataFrame:
     """Thin out the near copies in a bounded sample, whose every word would look typical.
 
-    Texts are related if they share their least n-gram, and only the first of those stays.
+    Texts are related if they agree on a band of two MinHash values, and only the first stays.
     """
+    sketcher = Similarity(shingle_words=4, n_hashes=2 * _FAMILY_BANDS)
 
-    def least_ngrams(texts: list[str]) -> pa.Array:
-        ngrams = map(Words(texts).ngrams, _FAMILY_NGRAMS)
-        least = [np.minimum.reduceat(hashes, bounds[:-1]) for hashes, bounds in ngrams]
-        return pa.array(list(np.stack(least, axis=1).view(np.int64)))
+    def band_keys(texts: list[str]) -> pa.Array:
+        return pa.array(list(sketcher.signatures(sketcher.shingle_sets(texts)).view(np.int32)))
 
     hashed = examples.withColumn("hash", F.xxhash64("text"))
     firsts = (
-        hashed.select("hash", map_texts(least_ngrams, "array<long>").alias("keys"))
+        hashed.select("hash", map_texts(band_keys, "array<int>").alias("keys"))
         .select("hash", F.posexplode("keys"))
         .groupBy("pos", "col")
         .agg(F.min("hash").alias("hash"))
         .groupBy("hash")
         .count()
-        .where(F.col("count") == len(_FAMILY_NGRAMS))
+        .where(F.col("count") == _FAMILY_BANDS)
     )
     return hashed.join(F.broadcast(firsts), "hash", "semi")
 
