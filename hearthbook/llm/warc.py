@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
@@ -35,7 +36,6 @@ _FIELD_COLUMNS = {
     "record_id": "warc-record-id",
     "refers_to": "warc-refers-to",
     "url": "warc-target-uri",
-    "payload_digest": "warc-payload-digest",
 }
 _ENTRIES = pa.schema(
     {
@@ -46,6 +46,7 @@ _ENTRIES = pa.schema(
         **dict.fromkeys(_FIELD_COLUMNS, pa.string()),
         "other_fields": pa.map_(pa.string(), pa.string()),
         "payload": pa.binary(),
+        "payload_digest": pa.string(),
     }
 )
 
@@ -102,6 +103,7 @@ def read_archives(
 
     Each row covers ``length`` bytes at ``offset`` in its ``archive``. A record has passed
     the checks of its gzip member, header, length and digest, and its ``damage`` is null.
+    Its ``payload_digest`` is taken from the bytes read, or for a revisit from its header.
     A gap has only ``damage``: the check that failed there. Damage never stops the job or
     hides later records. A record or member of over ``max_record_bytes`` is a gap too.
     An empty file or folder gives no rows. A task holds one record at a time.
@@ -223,7 +225,12 @@ def _entry_row(archive: str, entry: Record | Gap) -> dict:
         return {**place, "damage": entry.reason}
     others = dict(entry.fields)
     named = {column: others.pop(field, None) for column, field in _FIELD_COLUMNS.items()}
-    return {**place, **named, "other_fields": list(others.items()), "payload": entry.payload}
+    if named["record_type"] == "revisit":
+        digest = others.get("warc-payload-digest")
+    else:
+        digest = warc_records.sha1_label(hashlib.sha1(entry.payload).digest())
+    content = {"payload": entry.payload, "payload_digest": digest}
+    return {**place, **named, "other_fields": list(others.items()), **content}
 
 
 def _row_bytes(row: dict) -> int:
