@@ -75,6 +75,7 @@ def _serve(warehouse: Warehouse, args: Namespace) -> None:
         args.drop_folder,
         household_id=args.household,
         every=args.every,
+        provider=args.provider and providers.from_function(pkgutil.resolve_name(args.provider)),
         use_ignore_list=args.use_ignore_list,
     ).awaitTermination()
 
@@ -177,7 +178,9 @@ def _parser() -> argparse.ArgumentParser:
     command("configure", _configure, "rules", creates=True)
     loader("load", _load, "account", "file", household=1)
     loader("backfill", _backfill, "drop_folder")
-    loader("serve", _serve, "drop_folder").add_argument("--every", default="30 seconds")
+    serve = loader("serve", _serve, "drop_folder")
+    serve.add_argument("--every", default="30 seconds", help="how often to look for files")
+    serve.add_argument("--provider", help="module:function to ask about each new merchant")
     command("refresh", _refresh)
     command("categorize", _categorize, "file")
     command("label", _label).add_argument("rules", nargs="+", type=_pair, metavar="TEXT=CATEGORY")

@@ -38,7 +38,7 @@ def view_rows(source: Source, *wanted: Table) -> dict[Table, DataFrame]:
     rows = {table: source.read(table) for table in wanted if table != OTHER_ROWS}
     if OTHER_ROWS in wanted and (mappings := stored_mappings(source)):
         mapped = (with_mapped_roles(source.read(OTHER_ROWS), mapping) for mapping in mappings)
-        rows[OTHER_ROWS] = reduce(lambda one, other: one.union(other), mapped)
+        rows[tables.MAPPED_ROWS] = reduce(lambda one, other: one.union(other), mapped)
     if source.has(MERCHANT_RENAMES):
         return {table: with_clean_merchants(table, stored) for table, stored in rows.items()}
     return rows

@@ -202,9 +202,9 @@ LAYOUTS = {
     ),
 }
 
-# Stands for all accounts that rules map to the ledger, once their roles are columns.
+# Stands for all accounts that rules map to the ledger.
 CONFIGURED = "<configured>"
-VIEW_LAYOUTS = {**LAYOUTS, CONFIGURED: Layout(tables.OTHER_ROWS, {}, label="label")}
+VIEW_LAYOUTS = {**LAYOUTS, CONFIGURED: Layout(tables.MAPPED_ROWS, {}, label="label")}
 
 LEDGER_ACCOUNTS = tuple(account for account in VIEW_LAYOUTS if account != DIGITAL_ORDERS)
 CASH_ACCOUNTS = tuple(account for account in LEDGER_ACCOUNTS if account != MARKETPLACE)

@@ -112,6 +112,10 @@ DIGITAL_ROWS = _account_rows(
     **_all(MONEY, "original_quantity quantity_ordered our_price list_price list_price_tax"),
 )
 OTHER_ROWS = _account_rows("other_rows")
+# Never stored: those other rows that rules map to the ledger, with their roles as columns.
+MAPPED_ROWS = _account_rows(
+    "mapped_rows", amount=MONEY, **_all("string", "label description category note")
+)
 
 CASH_TABLES = (CARD_ROWS, BANK_ROWS, WALLET_ROWS, AGGREGATOR_ROWS)
 LEDGER_TABLES = (*CASH_TABLES, ORDER_ROWS)
