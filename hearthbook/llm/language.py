@@ -24,7 +24,7 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 2000
 
 _CODE_BITS = 18
-_NGRAMS_AT_ONCE = 512
+_NGRAMS_AT_ONCE, _TEXTS_AT_ONCE = 512, 64
 # An n-gram's vector is bound once per chunk, so larger chunks share more of that work.
 _CHUNK_BYTES = 2**21
 
@@ -106,7 +106,8 @@ class LanguageProfiles:
         """Each text's language, and its cosine with that prototype, but at least 0."""
         if not self.languages:
             return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
-        cosines = (_unit(self.vectors.bundle(texts)) @ self.prototypes.T).round(9)
+        parts = np.array_split(self.vectors.bundle(texts), len(texts) // _TEXTS_AT_ONCE + 1)
+        cosines = np.concatenate([_unit(part) @ self.prototypes.T for part in parts]).round(9)
         has_letter = np.array([any(map(str.isalpha, text)) for text in texts])
         nearest = np.array(self.languages)[cosines.argmax(axis=1)]
         scores = cosines.max(axis=1).clip(0, 1)

@@ -16,6 +16,7 @@ from hearthbook.session import ship_library
 
 CHUNK_BYTES = 2**19
 _MOST_CHUNK_ROWS = 2048
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**21
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -40,7 +41,7 @@ def map_texts(
     chunk_bytes: int = CHUNK_BYTES,
 ) -> Column:
     """A column of type ``returns``, from a function that gives one value for each text."""
-    ship_library(SparkSession.active().sparkContext)
+    _prepare(SparkSession.active())
 
     @F.arrow_udf(returns)
     def over_texts(texts: pa.Array) -> pa.Array:
@@ -54,7 +55,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], returns: DataType | str
 ) -> DataFrame:
     """``mapInArrow`` for a function that needs this library on the executors."""
-    ship_library(rows.sparkSession.sparkContext)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(function, returns)
 
 
@@ -69,3 +70,14 @@ def whole_groups(batches: Batches, *keys: str) -> Iterator[tuple[pa.RecordBatch,
         rest = rows[bounds[-1] :] if len(bounds) else None
     if rest is not None:
         yield rest, np.array([0, len(rest)])
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Ship the code, and limit Arrow batches unless the session has a limit of its own.
+
+    A default batch of documents has tens of megabytes, and is held several times over
+    outside the heap, where Spark cannot spill it.
+    """
+    ship_library(spark.sparkContext)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)

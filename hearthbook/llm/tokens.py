@@ -13,6 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -20,7 +21,8 @@ from hearthbook.llm.arrays import bounds_of
 from hearthbook.llm.tasks import map_texts
 
 ID_BYTES = 4
-ENCODE_CHUNK_BYTES = 2**22
+ENCODE_CHUNK_BYTES = 2**21
+_FRAGMENT_IDS = pa.schema({"fragment": pa.large_string(), "ids": pa.large_binary()})
 _REMEMBERED_FRAGMENTS = 500_000
 _LONGEST_REMEMBERED = 40
 
@@ -87,7 +89,7 @@ class _Encoder:
             and not splitter.add_prefix_space
         )
         self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        self._known: dict[str, bytes] = {}
+        self._known = pa.RecordBatch.from_pylist([], _FRAGMENT_IDS)
         self.largest_id = max(tokenizer.get_vocab().values())
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -104,27 +106,26 @@ class _Encoder:
         fragments = pa.LargeStringArray.from_buffers(
             len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data)
         ).dictionary_encode()
-        distinct = fragments.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = pa.array(self._ids_of(distinct), pa.large_binary()).take(fragments.indices)
+        encoded = self._ids_of(fragments.dictionary).take(fragments.indices)
         _, id_offsets, ids = encoded.buffers()
         bounds = np.frombuffer(id_offsets, np.int64)[np.searchsorted(offsets, text_bounds)]
         return [ids[start:end].to_pybytes() for start, end in zip(bounds, bounds[1:])]
 
-    def _ids_of(self, fragments: list[str]) -> list[bytes]:
-        known = self._known
-        if len(known) > _REMEMBERED_FRAGMENTS:
-            # Frequent words come early, so the older half is the one worth keeping.
-            while len(known) > _REMEMBERED_FRAGMENTS // 2:
-                known.popitem()
-        result = list(map(known.get, fragments))
-        missing = [place for place, ids in enumerate(result) if ids is None]
-        for place in missing:
-            fragment = fragments[place]
-            ids = self._tokenizer.encode_batch_fast([fragment], add_special_tokens=False)[0].ids
-            result[place] = struct.pack(f"<{len(ids)}I", *ids)
-            if len(fragment) <= _LONGEST_REMEMBERED:
-                known[fragment] = result[place]
-        return result
+    def _ids_of(self, fragments: pa.Array) -> pa.Array:
+        found = self._known.filter(pc.is_in(self._known["fragment"], fragments))
+        missing = fragments.filter(pc.invert(pc.is_in(fragments, found["fragment"])))
+        fresh = pa.record_batch([missing, list(map(self._ask, missing.to_pylist()))], _FRAGMENT_IDS)
+        # Frequent words come early, so of a full memory the older half is worth keeping.
+        if len(self._known) > _REMEMBERED_FRAGMENTS:
+            self._known = self._known[: _REMEMBERED_FRAGMENTS // 2]
+        short = fresh.filter(pc.less_equal(pc.binary_length(missing), _LONGEST_REMEMBERED))
+        self._known = pa.concat_batches([self._known, short])
+        both = pa.concat_batches([found, fresh])
+        return both["ids"].take(pc.index_in(fragments, both["fragment"]))
+
+    def _ask(self, fragment: str) -> bytes:
+        ids = self._tokenizer.encode_batch_fast([fragment], add_special_tokens=False)[0].ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _token_borders(data: np.ndarray) -> np.ndarray:
