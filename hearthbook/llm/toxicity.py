@@ -3,8 +3,9 @@
 1. Labelled documents, if there are any, add lexicons of the terms that mark the toxic ones.
 2. All voters vote on every document, and Spark counts the patterns of votes.
 3. A label model learns from those counts how accurate and how correlated the voters are.
-4. Its posteriors are the soft labels of a logistic regression on words and stems, which
-   also picks up terms that no voter lists. That classifier alone gives the scores.
+4. Its posteriors, updated by any true labels of the same votes, are the soft labels of a
+   logistic regression on words and stems, which also picks up terms that no voter lists.
+   That classifier alone gives the scores.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from hearthbook.llm.label_model import UNKNOWN, LabelModel, fit_label_model
 from hearthbook.llm.logistic import fit_logistic, sigmoid
 from hearthbook.llm.minhash import Similarity
 from hearthbook.llm.tasks import Batches, map_batches, map_texts, text_chunks
-from hearthbook.llm.voters import ENGLISH_VOTERS, TOXIC, AbsenceVoter, LexiconVoter, Terms, Voter
+from hearthbook.llm.voters import ENGLISH_VOTERS, TOXIC, LexiconVoter, ScarcityVoter, Terms, Voter
 from hearthbook.session import task_count
 from hearthbook.sources.scratch import materialize, scratch_scope
 
@@ -37,6 +38,8 @@ _FAMILY_BANDS = 8
 _MIN_PRECISION = 0.5
 # A term's uses must be this many nats likelier under its own toxic share than the overall one.
 _MIN_EVIDENCE = 8.0
+# For a pattern of votes, the label model's posterior weighs as much as this many true labels.
+_POSTERIOR_WEIGHT = 2
 _PENALTY, _SHARED_PENALTY = 0.3, 0.001
 
 
@@ -99,10 +102,10 @@ def learn_toxicity(
         texts = _with_known_class(texts, labels, max_labels)
         seeds = materialize(_distinct(texts.where(F.col("known") != UNKNOWN)))
         voters = _all_voters(voters, _telling_terms(seeds.selectExpr("text", "double(known) AS p")))
-        label_model = _fit_votes(texts, voters)
+        label_model, chances = _fit_votes(texts, voters)
 
         def posterior(chunk: list[str]) -> pa.Array:
-            return pa.array(label_model.posterior(_votes(voters, chunk)))
+            return pa.array([chances[pattern] for pattern in _vote_patterns(voters, chunk)])
 
         soft_label = F.coalesce(F.nullif("known", F.lit(UNKNOWN)), map_texts(posterior, "double"))
         examples = materialize(_distinct(_sample(texts, max_examples)).withColumn("p", soft_label))
@@ -232,25 +235,33 @@ def _all_voters(given: Sequence[Voter], mined: np.ndarray) -> tuple[Voter, ...]:
     ]
     listed = _listed_terms(voters)
     voters.append(LexiconVoter("repeated_abuse", listed, min_hits=2, min_share=0.005))
-    voters.append(AbsenceVoter("no_abuse", listed))
+    voters.append(ScarcityVoter("little_abuse", listed))
     if len(voters) > MAX_VOTERS:
         raise ValueError(f"There can be {MAX_VOTERS} voters, the derived ones included.")
     return tuple(voters)
 
 
-def _votes(voters: Sequence[Voter], texts: Sequence[str]) -> np.ndarray:
+def _vote_patterns(voters: Sequence[Voter], texts: Sequence[str]) -> np.ndarray:
+    """For each text, a number with one bit for each voter that fires."""
     terms = Terms(texts)
-    return np.stack([voter.fires(terms) for voter in voters], axis=1).astype(np.int64)
+    return sum(voter.fires(terms).astype(np.int64) << bit for bit, voter in enumerate(voters))
 
 
-def _fit_votes(texts: DataFrame, voters: Sequence[Voter]) -> LabelModel:
-    bits = np.arange(len(voters))
-    pattern = map_texts(lambda chunk: pa.array(_votes(voters, chunk) @ (1 << bits)), "long")
+def _fit_votes(texts: DataFrame, voters: Sequence[Voter]) -> tuple[LabelModel, dict[int, float]]:
+    """The label model, and the probability of being toxic for each pattern that occurs."""
+    pattern = map_texts(lambda chunk: pa.array(_vote_patterns(voters, chunk)), "long")
     counts = texts.select(pattern.alias("pattern"), "known").groupBy("pattern", "known").count()
     table = counts.toArrow().sort_by([("pattern", "ascending"), ("known", "ascending")])
     patterns, known, sizes = (column.to_numpy() for column in table)
-    classes = np.array([voter.says for voter in voters])
-    return fit_label_model(patterns[:, None] >> bits & 1, sizes, classes, known)
+    votes = patterns[:, None] >> np.arange(len(voters)) & 1
+    model = fit_label_model(votes, sizes, np.array([voter.says for voter in voters]), known)
+
+    distinct, first, place = np.unique(patterns, return_index=True, return_inverse=True)
+    toxic = np.bincount(place, sizes * (known == TOXIC))
+    labelled = np.bincount(place, sizes * (known != UNKNOWN))
+    believed = _POSTERIOR_WEIGHT * model.posterior(votes[first])
+    chances = (toxic + believed) / (labelled + _POSTERIOR_WEIGHT)
+    return model, dict(zip(distinct.tolist(), chances.tolist()))
 
 
 def _features(terms: Terms, listed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

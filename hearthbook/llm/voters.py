@@ -67,16 +67,17 @@ class LexiconVoter:
 
 
 @dataclass(frozen=True, eq=False)
-class AbsenceVoter:
-    """Fires if a text has none of its ``terms``."""
+class ScarcityVoter:
+    """Fires if at most ``max_share`` of a text's words are among its ``terms``."""
 
     name: str
     terms: np.ndarray
+    max_share: float = 0.004
     says: int = CLEAN
 
     def fires(self, terms: Terms) -> np.ndarray:
         """Whether it fires on each text."""
-        return terms.hits(self.terms) == 0
+        return terms.hits(self.terms) <= self.max_share * terms.n_words
 
 
 @dataclass(frozen=True)
@@ -92,7 +93,7 @@ class PatternVoter:
         return pc.match_substring_regex(terms.texts, self.pattern).to_numpy(zero_copy_only=False)
 
 
-Voter = LexiconVoter | AbsenceVoter | PatternVoter
+Voter = LexiconVoter | ScarcityVoter | PatternVoter
 
 # Common English abuse, by kind.
 STUPIDITY = (

@@ -91,13 +91,19 @@ def test_held_out_accuracy_and_words_that_no_voter_lists(model):
     assert not any(voter.fires(Terms(unlisted)).any() for voter in model.voters if voter.says)
     assert model.classifier.scores(unlisted).min() >= 0.5
     report = {row["voter"]: row for row in model.voter_report()}
-    assert report["mined_1"]["accuracy"] > 0.9 and report["no_abuse"]["accuracy"] > 0.9
+    assert report["mined_1"]["accuracy"] > 0.9 and report["little_abuse"]["accuracy"] > 0.9
 
 
 def test_near_copies_of_a_toxic_text_do_not_taint_its_harmless_words(model):
     assert model.classifier.scores([f"{BYSTANDERS} " * 5])[0] < 0.5
 
 
+def test_one_stray_listed_word_does_not_make_a_long_text_toxic(spark):
+    stray = [(number, f"{prose(number, 400)} vile") for number in range(300, 360)]
+    given = documents(spark, [(number, corpus_text(number)) for number in range(300)] + stray)
+    assert drop_toxic(documents(spark, stray), learn_toxicity(given)).count() == len(stray)
+
+
 def test_odd_rows_are_scored_and_filtered_whole(spark, model):
     late = f"{prose(1, 20_000)} {' '.join(abusive(seed, LISTED) for seed in range(40))}"
     rows = [(None, None), (1, ""), (2, prose(2, 50_000)), (3, late), *[(4, "Idiot! Loser!")] * 2]
