@@ -20,7 +20,6 @@ class HouseholdBuckets:
 
     def __init__(self, warehouse: Warehouse):
         fitting = min(max(task_count(warehouse.spark), _LEAST_BUCKETS), _MOST_BUCKETS)
-        self._warehouse = warehouse
         self._count = warehouse.mark(_N_BUCKETS) or fitting
         self._bucket = F.expr(f"int(pmod(xxhash64(household_id), {self._count}))")
 
@@ -36,7 +35,7 @@ class HouseholdBuckets:
             F.array(F.min("household_id"), F.max("household_id")).alias("households"),
         ]
 
-    def read(self, table: Table, reach: Mapping) -> DataFrame:
+    def read(self, batch: Batch, table: Table, reach: Mapping) -> DataFrame:
         """The rows of those households, and of no others but some that share a bucket with them."""
         within = F.col("household_id").between(*reach["households"])
-        return self._warehouse.read_folders(table, reach["buckets"]).where(within)
+        return batch.read_folders(table, reach["buckets"]).where(within)

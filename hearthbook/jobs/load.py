@@ -19,6 +19,7 @@ from hearthbook.operators.account_rows import to_stored_columns, with_stored_pla
 from hearthbook.operators.duplicates import DUPLICATE, FINGERPRINT_KEY
 from hearthbook.operators.ordered import ascending_ids, number_rows
 from hearthbook.operators.skew import spread
+from hearthbook.session import meanwhile
 from hearthbook.sources.drop_folder import is_listing, open_files, read_statement
 from hearthbook.sources.scratch import materialize_and_measure, scratch_scope
 from hearthbook.sources.tables import (
@@ -116,8 +117,8 @@ def _with_text(chosen: DataFrame, files: DataFrame) -> DataFrame:
 def _load(
     warehouse: Warehouse, files: DataFrame, use_ignore_list: bool = False, zone: str | None = None
 ) -> DataFrame:
-    specs, buckets = account_specs(warehouse), HouseholdBuckets(warehouse)
-    with scratch_scope():
+    spark, specs, buckets = warehouse.spark, account_specs(warehouse), HouseholdBuckets(warehouse)
+    with scratch_scope(), warehouse.batch() as batch:
         files = open_files(files) if is_listing(files) else spread(files, "file_id")
         # The blocks are stored because sorting them samples them first.
         blocks, extent = materialize_and_measure(
@@ -126,36 +127,34 @@ def _load(
         if not extent["n"]:
             log.info("No statement is waiting.")
             return warehouse.account_rows().limit(0)
-        stored = _stored_fingerprints(warehouse, buckets, extent)
 
-        with warehouse.batch() as batch:
+        with meanwhile(spark, _stored_fingerprints, warehouse, batch, buckets, extent) as stored:
             last_id, most_rows = last_row_id(warehouse), extent["n"] * RECORDS_PER_BLOCK
             rows = _parsed(blocks, zone).withColumn("row_id", ascending_ids(last_id + 1, most_rows))
             rows, staged = materialize_and_measure(
                 rows, F.expr("count(*) AS n"), F.expr("max(row_id) AS last_id")
             )
-            if use_ignore_list:
-                rows = duplicates.drop_ignored(rows, specs, among=_IS_ACCEPTED)
-            tagged, unseen = duplicates.tag_repeats(rows, stored, counted=_IS_ACCEPTED)
-            # A small load is written by few tasks, so that it leaves few files.
-            tagged = tagged.coalesce(math.ceil((staged["n"] + 1) / _MIN_ROWS_PER_TASK))
+        if use_ignore_list:
+            rows = duplicates.drop_ignored(rows, specs, among=_IS_ACCEPTED)
+        tagged, unseen = duplicates.tag_repeats(rows, stored.result(), counted=_IS_ACCEPTED)
+        # A small load is written by few tasks, so that it leaves few files.
+        tagged = tagged.coalesce(math.ceil((staged["n"] + 1) / _MIN_ROWS_PER_TASK))
+        with meanwhile(spark, buckets.append, batch, FINGERPRINTS, unseen):
             written = batch.append_each((*ACCOUNT_TABLES, REJECTED_ROWS), tagged, by="target")
-            buckets.append(batch, FINGERPRINTS, unseen)
             batch.upsert(FILE_MANIFEST, _manifest(blocks, written))
-            batch.marks[LAST_ROW_ID] = staged["last_id"] if staged["n"] else last_id
+        batch.marks[LAST_ROW_ID] = staged["last_id"] if staged["n"] else last_id
     log.info("Read %d records.", staged["n"])
     return written.where(_IS_ACCEPTED).select(*ROW_COLUMNS)
 
 
 def _stored_fingerprints(
-    warehouse: Warehouse, buckets: HouseholdBuckets, reach: Mapping
+    warehouse: Warehouse, batch: Batch, buckets: HouseholdBuckets, reach: Mapping
 ) -> DataFrame:
     """The fingerprints that a batch could repeat. History that has no index yet gets one."""
     if warehouse.has(*ACCOUNT_TABLES) and not warehouse.has(FINGERPRINTS):
-        with warehouse.batch() as batch:
-            history = warehouse.account_rows().select(*FINGERPRINT_KEY)
-            buckets.append(batch, FINGERPRINTS, history.distinct())
-    return buckets.read(FINGERPRINTS, reach)
+        history = warehouse.account_rows().select(*FINGERPRINT_KEY)
+        buckets.append(batch, FINGERPRINTS, history.distinct())
+    return buckets.read(batch, FINGERPRINTS, reach)
 
 
 def _parsed(blocks: DataFrame, zone: str | None) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import contextlib
 import io
 import zipfile
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from functools import cache
 from pathlib import Path
 
-from pyspark import SparkContext
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from hearthbook.sources.scratch import lasting_folder
@@ -47,6 +49,15 @@ def task_count(spark: SparkSession) -> int:
     return int(configured) if configured else spark.sparkContext.defaultParallelism
 
 
+@contextlib.contextmanager
+def meanwhile(spark: SparkSession, job: Callable, *arguments) -> Iterator[Future]:
+    """Run an independent Spark job beside the block, and wait for it when the block ends."""
+    with ThreadPoolExecutor(1) as pool:
+        outcome = pool.submit(inheritable_thread_target(spark)(job), *arguments)
+        yield outcome
+        outcome.result()
+
+
 @cache
 def ship_library(context: SparkContext) -> None:
     """Hand the library's code to Spark once, so that executors need not have it installed."""

@@ -99,17 +99,6 @@ class Warehouse:
         """The current rows of several tables."""
         return {table: self.read(table) for table in tables}
 
-    def read_folders(self, table: Table, values: Iterable[int]) -> DataFrame:
-        """The rows with these values in the table's ``folder_by``. No other file is opened."""
-        wanted = {f"{_FOLDER}={value}" for value in values}
-        folders = [
-            replace(part, path=f"{part.path}/{name}")
-            for part in self.parts(table)
-            for name in Folder(self.spark, part.root or self.folder.location).names(part.path)
-            if name in wanted
-        ]
-        return self._scan(folders, table.columns)
-
     def account_rows(self) -> DataFrame:
         """The columns that the rows of all accounts share, in one scan."""
         parts = [part for table in ACCOUNT_TABLES for part in self.parts(table)]
@@ -176,9 +165,12 @@ class Warehouse:
             nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items()]
             return self.spark.range(1).selectExpr(*nulls).limit(0)
         schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-        paths = [f"{part.root or self.folder.location}/{part.path}" for part in parts]
+        paths = map(self._location, parts)
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=nested)
 
+    def _location(self, part: Part) -> str:
+        return f"{part.root or self.folder.location}/{part.path}"
+
     def _latest(self) -> _Commit:
         # Commits are numbered without gaps, so doubling steps find the last without a listing.
         known = self._known
@@ -218,6 +210,17 @@ class Batch:
         """The rows that a table will have once the writes so far are committed."""
         return self._warehouse._current(self._parts_so_far(table), table)
 
+    def read_folders(self, table: Table, values: Iterable[int]) -> DataFrame:
+        """Those with these values in the table's ``folder_by``. No other file is opened."""
+        warehouse, wanted = self._warehouse, {f"{_FOLDER}={value}" for value in values}
+        folders = [
+            replace(part, path=f"{part.path}/{name}")
+            for part in self._parts_so_far(table)
+            for name in Folder(warehouse.spark, warehouse._location(part)).names()
+            if name in wanted
+        ]
+        return warehouse._scan(folders, table.columns)
+
     def has(self, table: Table) -> bool:
         """Whether the table will then have been written."""
         return bool(self._parts_so_far(table))

@@ -94,10 +94,10 @@ def start_card_order_pairs(
         days = F.expr("array(unix_date(min(utc_day)), unix_date(max(utc_day))) AS days")
         new, reach = materialize_and_measure(arrived, days, *buckets.reach())
         period = (F.date_from_unix_date(F.lit(day)) for day in reach["days"])
-        old = buckets.read(PAIR_CANDIDATES, reach).where(F.col("utc_day").between(*period))
-        found = pairs(new, new.union(old.select(new.columns))).union(pairs(old, new))
         with warehouse.batch() as batch:
-            batch.append(CARD_ORDER_PAIRS, found)
+            nearby = buckets.read(batch, PAIR_CANDIDATES, reach).select(new.columns)
+            old = nearby.where(F.col("utc_day").between(*period))
+            batch.append(CARD_ORDER_PAIRS, pairs(new, new.union(old)).union(pairs(old, new)))
             buckets.append(batch, PAIR_CANDIDATES, new)
             batch.marks[_PAIRS_BATCH] = batch_id
 
