@@ -44,6 +44,17 @@ _CLUTTER_WORDS = _names(
 # Words in a class or id that mark the article, and words that make a class a mere state.
 _CONTENT_WORDS = _names("article articlebody content entry main post story")
 _STATE_WORDS = _names("category has no tag with without")
+_STATE_NAMES = _names("comments-closed comments-open")
+# Classes of a whole page's wrapper, and the classes beside them that only place its sidebar.
+_LAYOUT_NAMES = _names("layout page site")
+_PLACING_NAMES = _names("left-sidebar right-sidebar sidebar-left sidebar-right")
+# Headings that give away an unnamed box as comments, teasers or adverts.
+_CLUTTER_HEADING = re.compile(
+    r"""(?:(?:\d+\ |reader\ |user\ )?comments | 1\ comment | \d+\ replies
+         | leave\ a\ (?:comment|reply) | related\ (?:articles|posts|stories) | advertisement
+        )(?:\ \(\d+\))?:?""",
+    re.IGNORECASE | re.VERBOSE,
+)
 
 _PATH_DEPTH = 64
 _WRAPPER_SHARE, _IN_CLUTTER = 0.8, 0.5
@@ -75,16 +86,21 @@ class _Container:
     # How many clutter elements are open at the container, itself included.
     clutter: int
     bonus: float
+    # Whether an article can continue in the next sibling of the same path.
+    is_part: bool = False
+    # Whether it claims to be the article, and only a form around it speaks against that.
+    is_in_page_form: bool = False
     end_block: int = 0
     has_title: bool = False
+    has_clutter_heading: bool = False
     worth: float = 0.0
 
     def score(self) -> float:
         title_bonus = _TITLED_ARTICLE_BONUS if self.bonus == _ARTICLE_BONUS else _TITLE_BONUS
         score = self.worth * self.bonus * (title_bonus if self.has_title else 1)
-        # An article may lie in a form or a misnamed wrapper, but then it must have its title.
-        is_titled_text = self.has_title and self.end_block - self.first_block > 1
-        return score * _IN_CLUTTER * is_titled_text if self.clutter else score
+        # An article may lie in a form or a misnamed wrapper, but then it must show what it is.
+        is_text = (self.has_title or self.is_in_page_form) and self.end_block - self.first_block > 1
+        return score * _IN_CLUTTER * is_text if self.clutter else score
 
 
 @dataclass(frozen=True, slots=True)
@@ -92,6 +108,8 @@ class _Kind:
     step: str
     is_clutter: bool
     is_header: bool
+    is_part: bool
+    is_plain_form: bool
     bonus: float
 
 
@@ -123,7 +141,8 @@ class Page:
     def main_text(self, paths: Sequence[int] = ()) -> str:
         """The text at the first of ``paths`` that holds prose.
 
-        A page that has none of the paths gives the text of its own best container.
+        A page that has none of the paths gives the text of its own best container. An article
+        in several sections, or in sibling containers of one content class, comes back whole.
         """
         at_paths = [[one for one in self._containers if one.path == path] for path in paths]
         leaders = [max(found, key=_Container.score) for found in at_paths if found]
@@ -131,9 +150,18 @@ class Page:
             best = next(filter(_Container.score, leaders), leaders[0])
         else:
             best = max(self._containers, key=_Container.score)
-        blocks = self._blocks[best.first_block : best.end_block] if best.score() else []
+        if not best.score():
+            return ""
+        parts = self._parts_with(best)
+        blocks = self._blocks[parts[0].first_block : parts[-1].end_block]
         return "\n\n".join(text for text, clutter in blocks if clutter == best.clutter)
 
+    def _parts_with(self, best: _Container) -> list[_Container]:
+        if not best.is_part:
+            return [best]
+        siblings = (one for one in self._containers if one.parent is best.parent)
+        return [one for one in siblings if one.path == best.path and one.score()]
+
     def _read(self, markup: str) -> None:
         at = 0
         for found in _MARKUP.finditer(markup):
@@ -174,7 +202,9 @@ class Page:
             return
         if tag in _SELF_ENDING and self._open and self._open[-1][0] == tag:
             self._pop()
-        kind = _kind_of(tag, attributes)
+        # A highlighter's classes, such as "comment", describe the code and not the page.
+        is_code = tag == "span" and (self._inside["pre"] or self._inside["code"])
+        kind = _kind_of(tag, "" if is_code else attributes)
         self._open.append((tag, kind))
         self._count(tag, kind, 1)
         if tag in _CONTAINERS:
@@ -182,9 +212,9 @@ class Page:
             path = parent.path
             if parent.depth < _PATH_DEPTH:
                 path = xxhash.xxh3_64_intdigest(kind.step.encode(), path) >> 1
-            self._current = _Container(
-                path, parent, parent.depth + 1, len(self._blocks), self._clutter, kind.bonus
-            )
+            place = (path, parent, parent.depth + 1, len(self._blocks), self._clutter)
+            is_in_page_form = kind.bonus > 1 and self._clutter == self._inside["plain form"]
+            self._current = _Container(*place, kind.bonus, kind.is_part, is_in_page_form)
             self._containers.append(self._current)
 
     def _end(self, tag: str) -> None:
@@ -202,6 +232,7 @@ class Page:
         if tag in _CONTAINERS:
             closed, self._current = self._current, self._current.parent
             closed.end_block = len(self._blocks)
+            self._clutter -= closed.has_clutter_heading
             # A wrapper outscores its best child only if the rest adds a real share of prose.
             if closed.clutter == self._current.clutter:
                 self._current.worth += _WRAPPER_SHARE * closed.worth
@@ -219,6 +250,8 @@ class Page:
             self._inside["any heading"] += change
         if kind.bonus > 1:
             self._inside["any article"] += change
+        if kind.is_plain_form:
+            self._inside["plain form"] += change
         if kind.is_clutter and tag in _BLOCKS:
             self._clutter += change
         elif kind.is_clutter:
@@ -232,6 +265,12 @@ class Page:
         if not text:
             return
         tags, container = self._inside, self._current
+        is_unnamed_box = container.parent and container.bonus == 1
+        opens_box = is_unnamed_box and container.first_block == len(self._blocks)
+        is_subheading = tags["any heading"] and not tags["h1"]
+        if opens_box and is_subheading and _CLUTTER_HEADING.fullmatch(text):
+            container.has_clutter_heading = True
+            self._clutter += 1
         # Of a header, only an article's own heading belongs to the text.
         is_banner = self._headers and not (tags["any heading"] and tags["any article"])
         is_running_text = tags["p"] or tags["any heading"] or tags["article"]
@@ -247,6 +286,11 @@ class Page:
 def _kind_of(tag: str, source: str) -> _Kind:
     attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
     classes, ids = (_telling_names(attributes.get(name, "")) for name in ("class", "id"))
+    if classes & _LAYOUT_NAMES:
+        classes -= _PLACING_NAMES
+    if tag in _HEADINGS:
+        # A heading's id is mostly an anchor made from its own words.
+        ids &= _CLUTTER_WORDS
     words = {word for name in classes | ids for word in name.split("-")}
     role = attributes.get("role", "").lower()
     is_hidden = (
@@ -254,12 +298,9 @@ def _kind_of(tag: str, source: str) -> _Kind:
         or attributes.get("aria-hidden") == "true"
         or bool(_INVISIBLE.search(attributes.get("style", "")))
     )
-    is_clutter = (
-        is_hidden
-        or tag in _CLUTTER_TAGS
-        or role in _CLUTTER_ROLES
-        or (tag != "main" and not words.isdisjoint(_CLUTTER_WORDS))
-    )
+    is_named_clutter = tag != "main" and not words.isdisjoint(_CLUTTER_WORDS)
+    is_marked = is_hidden or role in _CLUTTER_ROLES or is_named_clutter
+    is_clutter = is_marked or tag in _CLUTTER_TAGS
     if is_clutter or tag not in _CONTAINERS or "header" in words:
         bonus = 1.0
     elif {tag, role} & {"article", "main"} or attributes.get("itemprop") == "articleBody":
@@ -267,10 +308,18 @@ def _kind_of(tag: str, source: str) -> _Kind:
     else:
         bonus = _HINT_BONUS if words & _CONTENT_WORDS else 1.0
     is_header = tag == "header" or (tag in _CONTAINERS and "header" in words)
-    return _Kind(".".join([tag, *sorted(classes or ids)]), is_clutter, is_header, bonus)
+    return _Kind(
+        step=".".join([tag, *sorted(classes or ids)]),
+        is_clutter=is_clutter,
+        is_header=is_header,
+        is_part=tag == "section" or bonus == _HINT_BONUS,
+        is_plain_form=tag == "form" and not is_marked,
+        bonus=bonus,
+    )
 
 
 def _telling_names(value: str) -> set[str]:
     """The names in a class or id as lower-case words without numbers, less the mere states."""
     names = ([word.lower() for word in _NAME_WORD.findall(name)] for name in value.split())
-    return {"-".join(words) for words in names if words and _STATE_WORDS.isdisjoint(words)}
+    telling = {"-".join(words) for words in names if words and _STATE_WORDS.isdisjoint(words)}
+    return telling - _STATE_NAMES

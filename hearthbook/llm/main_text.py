@@ -57,7 +57,7 @@ def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> Dat
 
     The text is that of the host's first winning path that holds prose on the page, without
     menus, adverts, forms, comments and the like. A page with none of those paths gives
-    that of its own best container.
+    that of its own best container. Sibling sections at that path are all part of the text.
     Character references are decoded, white space in a block becomes one space, and blocks
     are joined by an empty line. Equally good containers yield to the first.
 

@@ -30,6 +30,13 @@ TEMPLATES = [
     f"{MENU}<h1>Title</h1>{BODY}<div><a href=/a>Terms</a> | <a href=/b>Privacy policy</a></div>",
     f"""<article class="post comments-open"><h1>Title</h1>{BODY}</article><p>Stray line""",
     f"<main><article><h1>Title</h1>{BODY}</article><div class=x7>{NOISE}</div></main>",
+    f"""<article class="post comments-open"><h2>Title</h2>{BODY}</article>""",
+    f"""<div class="layout sidebar-left"><div class=sidebar-left>{NOISE}</div>
+    <article><h2>Title</h2>{BODY}</article></div>""",
+    f"<form id=page><div id=content><h2>Title</h2>{BODY}</div><div id=footer>x</div></form>",
+    f"""<article><h2 id="related-work">Title</h2>{BODY}<h2 id=comments>Say something</h2>""",
+    f"""<article><h1>Title</h1><p>{ONE}</p><div><h4>Advertisement</h4><p>Buy</p></div><p>{TWO}</p>
+    <section><h3>3 Comments</h3><div><p>{NOISE}</p></div></section></article>""",
 ]
 
 
@@ -44,6 +51,28 @@ def test_a_page_without_an_article_has_no_text():
     assert Page(f"<div class=k></div><div class=m>{BODY}</div>").main_text([usual]) == ""
 
 
+def test_a_form_that_says_what_it_is_holds_no_article():
+    assert Page(f"<form class=newsletter><div class=content>{BODY}</div></form>").main_text() == ""
+
+
+@pytest.mark.parametrize("part", ["<section>{}</section>", "<div class=story-text>{}</div>"])
+def test_an_article_in_several_parts_comes_back_whole(part):
+    usual = Page(part.format(BODY)).best_path()
+    between = "<div class=ad>Buy</div><h2>More</h2>"
+    markup = f"{part.format(ONE)}{between}{part.format(TWO)}{part.format(MENU)}<p>Small print"
+    assert Page(markup).main_text([usual]) == f"{ONE}\n\nMore\n\n{TWO}"
+
+
+def test_a_column_beside_the_article_is_not_one_of_its_parts():
+    page = Page(f"<div class=col-8>{BODY}</div><div class=col-4><p>About us</p></div>")
+    assert page.main_text([page.best_path()]) == f"{ONE}\n\n{TWO}"
+
+
+def test_comments_in_highlighted_code_stay():
+    markup = "<article><pre><button>Copy</button>x = 1 <span class='token comment'># one</span>"
+    assert Page(markup).main_text() == "x = 1 # one"
+
+
 def test_references_white_space_and_inline_markup():
     markup = "<article><p> a&amp;b &lt;p&gt;\n&#233;&nbsp;<i>x</i>y 1 < 2<br>z</p><ul><li>i<li>j"
     assert Page(markup).main_text() == "a&b <p> é xy 1 < 2 z\n\ni\n\nj"
