@@ -55,13 +55,12 @@ def parse_instant(
         return choose(((wall >= _EARLIEST) & (wall < _TOO_LATE), F.timestamp_seconds(seconds)))
 
     def parse(trimmed: Column) -> Column:
-        stated, unstated = _stated_offset(trimmed), F.lit(None).cast("int")
-        by_style = bind(_wall_clock(trimmed), lambda wall: to_instant(wall, stated))
-        if formats is None:
-            return by_style
-        clock = _formatted_clock(trimmed, formats)
-        by_format = bind(clock, lambda wall: to_instant(wall, unstated))
-        return choose((F.size(formats) > 0, by_format), otherwise=by_style)
+        clock, offset = _wall_clock(trimmed), _stated_offset(trimmed)
+        if formats is not None:
+            has_formats = F.size(formats) > 0
+            clock = choose((has_formats, _formatted_clock(trimmed, formats)), otherwise=clock)
+            offset = choose((has_formats, F.lit(None)), otherwise=offset)
+        return bind(clock, lambda wall: to_instant(wall, offset))
 
     return bind(F.trim(text), parse)
 
