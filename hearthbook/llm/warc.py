@@ -20,6 +20,8 @@ from hearthbook.session import task_count
 from hearthbook.sources.scratch import materialize, scratch_scope
 
 ARCHIVE_BYTES = 2**30
+# A reader's share of an archive, in longest records. It reads one more to find its footing.
+_RANGE_RECORDS = 4
 _BATCH_BYTES = 2**22
 _ENTRY_BYTES = 1024
 _ROWS_AT_ONCE = 256
@@ -93,7 +95,9 @@ def write_archives(
     with scratch_scope():
         revisits = materialize(_revisits(captures, min_revisit_bytes))
         marked = captures.join(revisits, ["page_id", "digest"], "left")
-        return map_batches(marked, write, "n_records long").groupBy().sum().first()[0] or 0
+        # In a fixed order, all attempts at a task write the same files, so any mix is whole.
+        ordered = marked.sortWithinPartitions("page_id", "digest", "url")
+        return map_batches(ordered, write, "n_records long").groupBy().sum().first()[0] or 0
 
 
 def read_archives(
@@ -106,15 +110,19 @@ def read_archives(
     Its ``payload_digest`` is taken from the bytes read, or for a revisit from its header.
     A gap has only ``damage``: the check that failed there. Damage never stops the job or
     hides later records. A record or member of over ``max_record_bytes`` is a gap too.
-    An empty file or folder gives no rows. A task holds one record at a time.
+    An empty file or folder gives no rows.
+
+    Archives are read in byte ranges, so a huge one is shared among tasks, with the same
+    result as one scan from its start. A task holds one record at a time.
     """
+    range_bytes = _RANGE_RECORDS * max_record_bytes
 
     def entries(batches: Batches) -> Iterator[dict]:
         for batch in batches:
-            for archive in batch["path"].to_pylist():
+            for archive, start in zip(batch["path"].to_pylist(), batch["start"].to_pylist()):
                 with files.open_file(archive) as file:
-                    for entry in warc_records.salvage(file, max_record_bytes):
-                        yield _entry_row(archive, entry)
+                    found = warc_records.salvage(file, max_record_bytes, start, start + range_bytes)
+                    yield from (_entry_row(archive, entry) for entry in found)
 
     def read(batches: Batches) -> Batches:
         for portion in files.portions(entries(batches), _row_bytes, _BATCH_BYTES):
@@ -123,8 +131,10 @@ def read_archives(
     listing = spark.read.load(
         location, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True
     )
-    archives = listing.select("path").repartitionByRange(task_count(spark), "path")
-    return map_batches(archives, read, from_arrow_schema(_ENTRIES))
+    starts = f"explode(sequence(0L, greatest(length - 1, 0), {range_bytes}L)) AS start"
+    ranges = listing.selectExpr("path", starts)
+    dealt = ranges.repartitionByRange(task_count(spark), "path", "start")
+    return map_batches(dealt, read, from_arrow_schema(_ENTRIES))
 
 
 def salvage_archives(spark: SparkSession, location: str, output: str) -> DataFrame:

@@ -73,14 +73,23 @@ def gzip_member(data: bytes, level: int) -> bytes:
 
 
 def salvage(
-    file: pa.NativeFile, max_record_bytes: int = MAX_RECORD_BYTES
+    file: pa.NativeFile,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+    start: int = 0,
+    end: int | None = None,
 ) -> Iterator[Record | Gap]:
     """The valid records of a plain or gzipped archive, and the gaps between them, in order.
 
     Where a check fails, the scan tries each later gzip magic number or version line
     until one starts a valid member or record. Every byte lies in a record or a gap.
+
+    Only the entries that begin in ``start:end`` are given, so that tasks can share an archive.
+    The scan sets out one longest record earlier. It thus knows the record that spans ``start``,
+    and never takes an archive inside that record's payload for records of this one.
     """
-    return _Scan(file, max_record_bytes, members=True).entries()
+    scan = _Scan(file, max_record_bytes, members=True)
+    entries = scan.entries(max(start - max_record_bytes, 0), end)
+    return (entry for entry in entries if entry.start >= start)
 
 
 class _Scan:
@@ -89,9 +98,15 @@ class _Scan:
         self._limit, self._members = max_record_bytes, members
         self._buffer, self._buffer_start = b"", 0
 
-    def entries(self) -> Iterator[Record | Gap]:
-        at, gap = 0, None
-        while at < self._size:
+    def entries(self, start: int = 0, end: int | None = None) -> Iterator[Record | Gap]:
+        at, gap = start, None
+        end = self._size if end is None else min(end, self._size)
+
+        def is_own(gap: Gap | None) -> bool:
+            """Whether there is a gap, and it does not just come from setting out mid-file."""
+            return gap is not None and (gap.start > start or not start)
+
+        while at < (self._size if is_own(gap) else end):
             try:
                 zipped = self._members and self._read(at, len(_GZIP_MAGIC)) == _GZIP_MAGIC
                 found = self._member(at) if zipped else [self._record(at)]
@@ -99,27 +114,27 @@ class _Scan:
                 gap = gap or Gap(at, self._size, str(damage))
                 at = self._next_start(at + 1)
                 continue
-            if gap:
+            if is_own(gap):
                 yield replace(gap, end=at)
-            yield from found
+            if at < end:
+                yield from found
             at, gap = found[-1].end, None
-        if gap:
+        if is_own(gap):
             yield gap
 
     def _member(self, start: int) -> list[Record | Gap]:
-        inflater, content, at = zlib.decompressobj(_GZIP_FORMAT), bytearray(), start
+        inflater, content, end = zlib.decompressobj(_GZIP_FORMAT), bytearray(), start
         while not inflater.eof:
-            data = self._read(at, _STEP_BYTES)
+            data = self._read(end, _STEP_BYTES)
             if not data:
                 raise _Damaged("truncated_member")
             try:
                 content += inflater.decompress(data)
             except zlib.error as error:
                 raise _Damaged("corrupt_member") from error
-            if len(content) > self._limit:
+            end += len(data) - len(inflater.unused_data)
+            if max(len(content), end - start) > self._limit:
                 raise _Damaged("too_large")
-            at += len(data)
-        end = at - len(inflater.unused_data)
         inner = _Scan(pa.BufferReader(content), self._limit, members=False)
         entries = [replace(entry, start=start, end=end) for entry in inner.entries()]
         return entries or [Gap(start, end, "empty_member")]
@@ -132,7 +147,7 @@ class _Scan:
         end = block_start + length + len(_BLANK_LINE)
         if end > self._size:
             raise _Damaged("truncated_record")
-        if length > self._limit:
+        if end - start > self._limit:
             raise _Damaged("too_large")
         if self._read(block_start + length, len(_BLANK_LINE)) != _BLANK_LINE:
             raise _Damaged("wrong_length")

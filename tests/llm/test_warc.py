@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import random
+from datetime import datetime, timezone
 
 import pyarrow as pa
 import pytest
@@ -72,6 +73,47 @@ def test_a_member_that_inflates_without_end_is_quarantined():
     assert (payloads, [gap.reason for gap in gaps]) == (BODIES[:1], ["too_large"])
 
 
+def rough_archive(seed):
+    """Whole, cut and nested records, and junk, in random order. No record exceeds 3000 bytes."""
+    rng = random.Random(seed)
+    nested = format_record(FIELDS, b"".join(records(True) + records(False)))
+    parts = [*records(True), *records(False), nested, gzip_member(nested, 0)] * 2
+    parts += [part[: rng.randrange(len(part))] for part in rng.sample(parts, 5)]
+    parts += [rng.randbytes(40), rng.randbytes(9000)]
+    return b"".join(rng.sample(parts, len(parts)))
+
+
+@pytest.mark.parametrize("range_bytes", [97, 1000, 12_000])
+@pytest.mark.parametrize("seed", range(4))
+def test_byte_ranges_together_give_what_one_scan_gives(seed, range_bytes):
+    file = pa.BufferReader(rough_archive(seed))
+    starts = range(0, file.size(), range_bytes)
+    shared = [entry for at in starts for entry in salvage(file, 3000, at, at + range_bytes)]
+    assert shared == list(salvage(file))
+
+
+def test_tasks_share_one_large_archive(spark, tmp_path):
+    data = b"".join(map(rough_archive, range(4)))
+    (tmp_path / "a.warc").write_bytes(data)
+    entries = warc.read_archives(spark, str(tmp_path), max_record_bytes=3000)
+    expected = [(one.start, one.end - one.start) for one in salvage(pa.BufferReader(data))]
+    assert rows_of(entries, "offset", "length") == expected
+    assert entries.selectExpr("spark_partition_id()").distinct().count() > 1
+
+
+def test_a_task_writes_the_same_files_in_whatever_order_its_rows_arrive(spark, tmp_path):
+    rows = [(number // 2, f"http://a/{number}", prose(number % 5, 30)) for number in range(30)]
+    options = {"captured_at": datetime(2024, 1, 1, tzinfo=timezone.utc), "archive_bytes": 2000}
+
+    def written(name, given):
+        warc.write_archives(pages(spark, given).coalesce(1), str(tmp_path / name), **options)
+        return {file.name: file.read_bytes() for file in (tmp_path / name).glob("*.gz")}
+
+    first = written("first", rows)
+    assert len(first) > 1
+    assert written("second", rows[::-1]) == first
+
+
 @pytest.mark.parametrize("gzip_level, min_bytes", [(4, 0), (None, 1)])
 def test_pages_round_trip_with_revisits(spark, tmp_path, gzip_level, min_bytes):
     rows = [
