@@ -22,9 +22,19 @@ class Bm25Index:
 
     A score is the BM25 score of an entry for a query's distinct terms, divided by the
     entry's score for its own terms. So it is 1 for a query that contains the entry.
+
+    With ``sure_hits``, the threshold of entry ``i`` is lowered until every query that has
+    ``sure_hits[i]`` of its terms reaches it. A term counts as often as the entry has it.
     """
 
-    def __init__(self, terms: np.ndarray, bounds: np.ndarray, threshold: float, block: int = 8):
+    def __init__(
+        self,
+        terms: np.ndarray,
+        bounds: np.ndarray,
+        threshold: float,
+        block: int = 8,
+        sure_hits: np.ndarray | None = None,
+    ):
         if not 0 < threshold <= 1:
             raise ValueError("The threshold must be in (0, 1].")
         self._threshold = threshold - _ROUNDING
@@ -33,8 +43,18 @@ class Bm25Index:
         self._filter = np.zeros(1 << n_slots.bit_length(), bool)
         self._filter[self._filter_places(self._vocabulary)] = True
 
-        term, entry, weight = _postings(term_numbers, np.diff(bounds))
-        own_scores = np.bincount(entry, weight, len(bounds) - 1)
+        lengths = np.diff(bounds)
+        term, entry, frequency = postings(term_numbers, lengths)
+        spread = np.bincount(term)[term]
+        weight = bm25_weights(frequency, lengths[entry], spread, len(lengths), len(terms))
+        own_scores = np.bincount(entry, weight, len(lengths))
+        # An entry's impacts are raised by as much as its threshold is to be lowered.
+        self._scales = np.ones(len(lengths))
+        if sure_hits is not None:
+            # Half a hit less keeps the least score clear of rounding errors.
+            least = (sure_hits[entry] - 0.5) * weight / frequency / own_scores[entry]
+            np.minimum.at(self._scales, entry, least / threshold)
+        own_scores = own_scores * self._scales
         # Entries of like total weight become neighbours, which keeps the block maxima tight.
         self._entries = np.argsort(own_scores, kind="stable")
         rank = np.argsort(self._entries)[entry]
@@ -74,7 +94,8 @@ class Bm25Index:
         hits = [(query[:0], query[:0], np.zeros(0))]
         for start, end in zip(cuts, cuts[1:]):
             hits += self._search_blocks(query[start:end], term[start:end])
-        return tuple(map(np.concatenate, zip(*hits)))
+        queries, entries, scores = map(np.concatenate, zip(*hits))
+        return queries, entries, scores * self._scales[entries]
 
     def _search_blocks(self, query: np.ndarray, term: np.ndarray) -> list[tuple]:
         """Open cursors only in blocks where a query's rare terms can give half the threshold."""
@@ -137,12 +158,17 @@ class Bm25Index:
         return terms.view(np.int64) & (len(self._filter) - 1)
 
 
-def _postings(term_numbers: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Each term of each entry once, with its BM25 weight there."""
+def postings(term_numbers: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each term of each entry once, with its frequency there."""
     entries = np.repeat(np.arange(len(lengths)), lengths)
     pairs, frequency = counted(term_numbers << 32 | entries)
-    term, entry = pairs >> 32, pairs & 0xFFFFFFFF
-    spread = np.bincount(term)[term]
-    idf = np.log1p((len(lengths) - spread + 0.5) / (spread + 0.5))
-    damping = _K1 * (1 - _B + _B * lengths[entry] * len(lengths) / max(len(entries), 1))
-    return term, entry, idf * frequency * (_K1 + 1) / (frequency + damping)
+    return pairs >> 32, pairs & 0xFFFFFFFF, frequency
+
+
+def bm25_weights(
+    frequency: np.ndarray, length: np.ndarray, spread: np.ndarray, n_entries: int, n_terms: int
+) -> np.ndarray:
+    """The weights of postings whose terms occur in ``spread`` of all ``n_entries`` entries."""
+    idf = np.log1p((n_entries - spread + 0.5) / (spread + 0.5))
+    damping = _K1 * (1 - _B + _B * length * n_entries / max(n_terms, 1))
+    return idf * frequency * (_K1 + 1) / (frequency + damping)

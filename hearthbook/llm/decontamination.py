@@ -1,7 +1,8 @@
 """Finding benchmark items in training documents, by retrieval and then verification.
 
-The items are indexed with BM25. Every passage of every document queries that index, and
-each item that scores above the threshold is compared with the document word by word.
+The items' runs of words are indexed with BM25. Every document queries that index, and each
+item that reaches its threshold is compared with the document word by word. No threshold is
+above the least score that a match can have, so retrieval loses nothing.
 The corpus is never shuffled: the index goes to the documents, in shards of bounded size.
 """
 
@@ -18,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from hearthbook.llm.arrays import bounds_of, expand, locate
-from hearthbook.llm.bm25 import Bm25Index
+from hearthbook.llm.arrays import bounds_of, expand, locate, run_bounds
+from hearthbook.llm.bm25 import Bm25Index, bm25_weights, postings
 from hearthbook.llm.tasks import map_texts
 from hearthbook.llm.words import Words, sliding_hashes
 
@@ -43,9 +44,12 @@ _MATCHES = pa.list_(
 class LeakRules:
     """What is retrieved, and what then counts as leaked.
 
-    Passages have ``passage_words`` words and overlap by half, and long items are indexed in
-    parts of half that length, so each part of a quoted item lies whole in some passage.
-    ``min_bm25_share`` is the part of its own BM25 score that an entry must get to be retrieved.
+    An item is retrieved when its runs in a document give ``min_bm25_share`` of its own BM25
+    score, or the least that a match can give if that is less. So this share never hides a match.
+
+    Matches are scored by their single words, passage by passage. Passages have ``passage_words``
+    words and overlap by half, and long items are scored in parts of half that length, so each
+    part of a quoted item lies whole in some passage.
 
     The overlap of a question or answer is the share of its words that lie in a run of
     ``run_words`` words of the item which the document also has. A match needs ``min_overlap``
@@ -60,6 +64,10 @@ class LeakRules:
     min_words: int = 10
     excerpt_words: int = 13
 
+    def __post_init__(self):
+        if min(self.run_words, self.min_words) < 1:
+            raise ValueError("run_words and min_words must be at least 1.")
+
 
 def split_items(items: DataFrame) -> DataFrame:
     """Turn items with only a ``text`` into ``item_id``, ``question`` and ``answer``.
@@ -121,7 +129,8 @@ def _matches(items: DataFrame, rules: LeakRules, shard_characters: int) -> Colum
 
 
 def _match_texts(benchmark: Broadcast, texts: list[str]) -> pa.Array:
-    return pa.array(benchmark.value.matches(texts), _MATCHES)
+    words = Words(texts)
+    return pa.array(benchmark.value.matches(words.hashes, words.bounds), _MATCHES)
 
 
 def _shards(items: DataFrame, shard_characters: int) -> Iterator[list]:
@@ -145,6 +154,43 @@ def _shards(items: DataFrame, shard_characters: int) -> Iterator[list]:
         yield distinct.where(shard == number).collect()
 
 
+class _Parts:
+    """The words of some items, cut into the parts that passages are scored against."""
+
+    def __init__(self, words: Words, rules: LeakRules):
+        self.stride = max(rules.passage_words // 2, 1)
+        lengths = np.diff(words.bounds[::2])
+        counts = -(-lengths // self.stride)
+        item, place = expand(np.zeros_like(counts), counts)
+        self.lengths = (lengths[item] + place) // counts[item]
+        self._item_bounds = bounds_of(counts)
+
+        self.vocabulary, numbers = np.unique(words.hashes, return_inverse=True)
+        term, part, frequency = postings(numbers, self.lengths)
+        order = np.argsort(part, kind="stable")
+        self._term, self._part, self._frequency = term[order], part[order], frequency[order]
+        self._bounds = run_bounds(self._part)
+        self.spreads = np.bincount(term)
+        self.weigh(self.spreads, len(self.lengths), len(words.hashes))
+
+    def weigh(self, spreads: np.ndarray, n_parts: int, n_words: int) -> None:
+        """Set the weights, given how many of all parts have each word of the vocabulary."""
+        lengths = self.lengths[self._part]
+        weights = bm25_weights(self._frequency, lengths, spreads[self._term], n_parts, n_words)
+        self._shares = weights / np.bincount(self._part, weights)[self._part]
+
+    def best_share(self, item: int, passages: _Passages) -> float:
+        """The largest share of its own score that a part of the item gets from a passage."""
+        best = 0.0
+        for part in range(*self._item_bounds[item : item + 2]):
+            own = slice(*self._bounds[part : part + 2])
+            share = passages.best_sum(self.vocabulary[self._term[own]], self._shares[own])
+            best = max(best, round(share, 9))
+            if best == 1:
+                break
+        return best
+
+
 class _Benchmark:
     """The index of some items, and their words for verification."""
 
@@ -152,34 +198,41 @@ class _Benchmark:
         self._rules, self._ids = rules, [item[0] for item in items]
         words = Words([part for item in items for part in item[1:]])
         self._hashes, self._bounds = words.hashes, words.bounds
-        self._stride = max(rules.passage_words // 2, 1)
-
-        lengths = np.diff(words.bounds[::2])
-        parts = -(-lengths // self._stride)
-        self._item_of, part = expand(np.zeros_like(parts), parts)
-        part_lengths = (lengths[self._item_of] + part) // parts[self._item_of]
-        self._index = Bm25Index(words.hashes, bounds_of(part_lengths), rules.min_bm25_share)
-
-    def matches(self, texts: list[str]) -> list[list[dict]]:
-        words = Words(texts)
-        n_passages = np.maximum(-(-words.counts // self._stride) - 1, 1)
-        text_of, place = expand(np.zeros_like(n_passages), n_passages)
-        starts = words.bounds[text_of] + place * self._stride
-        ends = np.minimum(starts + 2 * self._stride, words.bounds[text_of + 1])
-        passages, entries, scores = self._index.search(words.hashes, starts, ends)
-
-        retrieved: dict[int, dict[int, float]] = {}
-        for text, item, score in zip(text_of[passages], self._item_of[entries], scores):
-            best = retrieved.setdefault(text, {})
-            best[item] = max(score, best.get(item, 0))
-
-        result: list[list[dict]] = [[] for _ in texts]
-        for text, best in retrieved.items():
-            runs = _Runs(words.hashes[words.bounds[text] : words.bounds[text + 1]])
-            for item, score in best.items():
+        self.parts = _Parts(words, rules)
+
+        # An item that is shorter than a run is one run of its own length.
+        starts, lengths = words.bounds[:-1:2], np.diff(words.bounds[::2])
+        run_lengths = np.minimum(lengths, rules.run_words)
+        self._indexes: list[tuple[int, np.ndarray, Bm25Index]] = []
+        for length in np.unique(run_lengths[lengths > 0]).tolist():
+            members = np.flatnonzero(run_lengths == length)
+            n_runs = lengths[members] - length + 1
+            places = expand(starts[members], starts[members] + n_runs)[1]
+            runs = sliding_hashes(words.hashes, length)[places]
+            # Fewer runs than these cannot cover the words that every match needs.
+            needed = -(-np.minimum(lengths[members], rules.min_words) // length)
+            index = Bm25Index(runs, bounds_of(n_runs), rules.min_bm25_share, sure_hits=needed)
+            self._indexes.append((length, members, index))
+
+    def matches(self, hashes: np.ndarray, bounds: np.ndarray) -> list[list[dict]]:
+        """The matches of each text, whose words are ``hashes[bounds[i]:bounds[i + 1]]``."""
+        # The runs of a match may lie anywhere in a text, so a whole text is one query.
+        retrieved: dict[int, list[int]] = {}
+        for length, members, index in self._indexes:
+            ends = np.maximum(bounds[1:] - length + 1, bounds[:-1])
+            texts, entries, _ = index.search(sliding_hashes(hashes, length), bounds[:-1], ends)
+            for text, item in zip(texts, members[entries]):
+                retrieved.setdefault(text, []).append(item)
+
+        result: list[list[dict]] = [[] for _ in bounds[1:]]
+        for text, candidates in retrieved.items():
+            words = hashes[bounds[text] : bounds[text + 1]]
+            runs, passages = _Runs(words), None
+            for item in candidates:
                 if overlap := self._verify(item, runs):
-                    match = {"item_id": self._ids[item], "bm25_share": round(float(score), 9)}
-                    result[text].append(match | overlap)
+                    passages = passages or _Passages(words, self.parts.stride)
+                    share = self.parts.best_share(item, passages)
+                    result[text].append({"item_id": self._ids[item], "bm25_share": share} | overlap)
         return result
 
     def _verify(self, item: int, runs: _Runs) -> dict | None:
@@ -197,6 +250,24 @@ class _Benchmark:
         return {**overlaps, "leaked": "both" if len(leaked) == 2 else next(iter(leaked), "excerpt")}
 
 
+class _Passages:
+    """Which passages of one document have each of its words."""
+
+    def __init__(self, words: np.ndarray, stride: int):
+        last = max(-(-len(words) // stride) - 2, 0)
+        halves = np.arange(len(words)) // stride
+        words, passages = np.tile(words, 2), np.concatenate([halves - 1, halves]).clip(0, last)
+        order = np.lexsort((passages, words))
+        firsts = order[run_bounds(words[order], passages[order])[:-1]]
+        self._words, self._passages = words[firsts], passages[firsts]
+
+    def best_sum(self, terms: np.ndarray, weights: np.ndarray) -> float:
+        """The largest total weight of these distinct terms in one passage."""
+        ranges = (np.searchsorted(self._words, terms, side) for side in ("left", "right"))
+        owners, places = expand(*ranges)
+        return float(np.bincount(self._passages[places], weights[owners]).max(initial=0))
+
+
 class _Runs:
     """The runs of words in one document, sorted once for each length that is asked about."""
 

@@ -86,6 +86,59 @@ def test_planted_items_are_found_and_clean_documents_are_not(spark, shard_charac
     ]
 
 
+def verdict_by_brute_force(text, question, answer):
+    words, n_asked = f"{question} {answer}".split(), len(question.split())
+
+    def covered(length):
+        starts = range(len(words) - length + 1)
+        shared = (at for at in starts if f" {' '.join(words[at : at + length])} " in f" {text} ")
+        return {place for at in shared for place in range(at, at + length)}
+
+    places = covered(min(4, len(words)))
+    if len(places) < min(10, len(words)):
+        return None
+    parts = {"question": set(range(n_asked)), "answer": set(range(n_asked, len(words)))}
+    leaked = [name for name, part in parts.items() if part and 2 * len(part & places) >= len(part)]
+    if leaked:
+        return "both" if len(leaked) == 2 else leaked[0]
+    return "excerpt" if covered(13) else None
+
+
+def partly_quoted_items():
+    """Items of 50 to 60 words and some odd ones, and four documents that quote from each."""
+    known = [(n, prose(f"q{n}", 40 + n % 11), prose(f"a{n}", 10)) for n in range(20)]
+    known += [(20, prose("q", 45), "ho hum " * 5), (21, "quux", ""), (22, "zork", "plugh")]
+    texts = []
+    for number, question, answer in known:
+        words = f"{question} {answer}".split()
+        pieces = (" ".join(piece) for piece in (words[:4], words[-10:-6], words[-4:]))
+        scattered = f" {prose(number, 200, 'bb')} ".join(pieces)
+        excerpts = (" ".join(words[number : number + length]) for length in (12, 13))
+        for quote in (*excerpts, answer, scattered):
+            texts.append(f"{prose(number, 7 * number, 'bb')} {quote} {prose(number, number, 'cc')}")
+    return known, list(enumerate(texts))
+
+
+def test_retrieval_finds_every_pair_that_the_rules_call_a_leak(spark):
+    known, rows = partly_quoted_items()
+    expected = [
+        (doc_id, item_id, verdict)
+        for doc_id, text in rows
+        for item_id, question, answer in known
+        if (verdict := verdict_by_brute_force(text, question, answer))
+    ]
+    assert {verdict for *_, verdict in expected} == {"question", "answer", "both", "excerpt"}
+    found = find_leaks(documents(spark, rows), items(spark, known))
+    assert rows_of(found, "doc_id", "item_id", "leaked") == expected
+
+    entries = [f"{question} {answer}" for _, question, answer in known]
+    for doc_id, item_id, share in rows_of(found, "doc_id", "item_id", "bm25_share"):
+        words = rows[doc_id][1].split()
+        passages = [" ".join(words[at : at + 128]) for at in range(0, len(words), 64)]
+        scores = exhaustive_scores(entries, passages)
+        assert share == pytest.approx(max(score for (_, of), score in scores if of == item_id))
+
+
 def test_dropping_keeps_whole_rows_and_empty_tables_are_fine(spark):
     given = with_clashing_columns(documents(spark, [(1, ESSAY), (2, None), (3, "x"), (3, "x")]))
     kept = drop_contaminated(given, items(spark))
