@@ -3,29 +3,36 @@
 The items' runs of words are indexed with BM25. Every document queries that index, and each
 item that reaches its threshold is compared with the document word by word. No threshold is
 above the least score that a match can have, so retrieval loses nothing.
-The corpus is never shuffled: the index goes to the documents, in shards of bounded size.
+The corpus is never shuffled: the executors build the index in shards of bounded size and store
+them in the shared scratch folder, from which each task loads one at a time.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from hearthbook.llm.arrays import bounds_of, expand, locate, run_bounds
 from hearthbook.llm.bm25 import Bm25Index, bm25_weights, postings
-from hearthbook.llm.tasks import map_texts
+from hearthbook.llm.files import create, new_folder, open_file, portions
+from hearthbook.llm.tasks import map_text_stream
 from hearthbook.llm.words import Words, sliding_hashes
+from hearthbook.session import ship_library
+from hearthbook.sources.scratch import materialize, scratch_location, scratch_scope
 
 SHARD_CHARACTERS = 2**23
 _LEAST_ITEM_CHARACTERS = 64
+# A task gathers this many words of documents before it loads the shards in turn.
+_PORTION_WORDS = 2**22
+_LEAST_TEXT_WORDS = 64
 
 _MATCHES = pa.list_(
     pa.struct(
@@ -117,29 +124,82 @@ def drop_contaminated(
 
 
 def _matches(items: DataFrame, rules: LeakRules, shard_characters: int) -> Column:
-    context = items.sparkSession.sparkContext
-    per_shard = [
-        map_texts(
-            partial(_match_texts, context.broadcast(_Benchmark(shard, rules))),
-            from_arrow_type(_MATCHES),
-        )
-        for shard in _shards(items, shard_characters)
-    ]
-    return F.concat(*per_shard)
-
-
-def _match_texts(benchmark: Broadcast, texts: list[str]) -> pa.Array:
-    words = Words(texts)
-    return pa.array(benchmark.value.matches(words.hashes, words.bounds), _MATCHES)
-
-
-def _shards(items: DataFrame, shard_characters: int) -> Iterator[list]:
-    """All items, in groups that are measured before they are fetched."""
-    distinct = items.selectExpr(
-        "bigint(item_id) AS item_id",
-        "coalesce(question, '') AS question",
-        "coalesce(answer, '') AS answer",
-    ).distinct()
+    shards = _store_index(items, rules, shard_characters)
+    return map_text_stream(partial(_match_texts, shards), from_arrow_type(_MATCHES))
+
+
+def _match_texts(shards: Sequence[str], chunks: Iterator[list[str]]) -> Iterator[pa.Array]:
+    def size(chunk: tuple[np.ndarray, np.ndarray]) -> int:
+        return int(np.maximum(np.diff(chunk[1]), _LEAST_TEXT_WORDS).sum())
+
+    hashed = ((words.hashes, words.bounds) for words in map(Words, chunks))
+    for portion in map(list, portions(hashed, size, _PORTION_WORDS)):
+        found = [[[] for _ in bounds[1:]] for _, bounds in portion]
+        for location in shards:
+            with open_file(location) as stream:
+                benchmark = pickle.load(stream)
+            for chunk, texts in zip(portion, found):
+                for matches, more in zip(texts, benchmark.matches(*chunk)):
+                    matches += more
+            del benchmark
+        portion.clear()
+        yield from (pa.array(texts, _MATCHES) for texts in found)
+
+
+def _store_index(items: DataFrame, rules: LeakRules, shard_characters: int) -> list[str]:
+    """Index all items, with word statistics from all of them, and say where the shards lie."""
+    spark = items.sparkSession
+    ship_library(spark.sparkContext)
+    folder = new_folder(spark, scratch_location(spark)).location
+
+    def rows_of(shard: pa.Table) -> list[tuple]:
+        names = ("item_id", "question", "answer")
+        ordered = shard.sort_by([(name, "ascending") for name in names])
+        rows = zip(*(ordered[name].to_pylist() for name in names))
+        return [(row[0], *(part.decode(errors="replace") for part in row[1:])) for row in rows]
+
+    def tally(shard: pa.Table) -> pa.Table:
+        parts = _Parts(Words([part for item in rows_of(shard) for part in item[1:]]), rules)
+        totals = {
+            "shard": shard["shard"][0].as_py(),
+            "n_parts": len(parts.lengths),
+            "n_words": parts.lengths.sum(),
+        }
+        terms = {"term": parts.vocabulary.view(np.int64), "spread": parts.spreads}
+        repeated = {name: np.full_like(parts.spreads, total) for name, total in totals.items()}
+        return pa.table(terms | repeated)
+
+    def store(shard: pa.Table, terms: pa.Table) -> pa.Table:
+        benchmark = _Benchmark(rows_of(shard), rules)
+        order = np.argsort(terms["term"].to_numpy().view(np.uint64))
+        benchmark.parts.weigh(terms["spread"].to_numpy()[order], n_parts or 0, n_words or 0)
+        location = f"{folder}/shard-{shard['shard'][0].as_py():06d}"
+        with create(location) as stream:
+            pickle.dump(benchmark, stream, pickle.HIGHEST_PROTOCOL)
+        return pa.table({"location": [location]})
+
+    with scratch_scope():
+        sharded, count = _sharded(items, shard_characters)
+        by_shard = sharded.repartition(count, "shard").groupBy("shard")
+        columns = "term long, spread long, shard long, n_parts long, n_words long"
+        tallies = materialize(by_shard.applyInArrow(tally, columns))
+        sizes = tallies.select("shard", "n_parts", "n_words").distinct()
+        n_parts, n_words = sizes.agg(F.sum("n_parts"), F.sum("n_words")).first()
+        spreads = tallies.groupBy("term").agg(F.sum("spread").alias("spread"))
+        terms = tallies.select("shard", "term").join(spreads, "term").repartition(count, "shard")
+        stored = by_shard.cogroup(terms.groupBy("shard")).applyInArrow(store, "location string")
+        return sorted(location for (location,) in stored.collect())
+
+
+def _sharded(items: DataFrame, shard_characters: int) -> tuple[DataFrame, int]:
+    """All items, as bytes and with the number of their ``shard``, and how many shards there are."""
+    distinct = materialize(
+        items.selectExpr(
+            "bigint(item_id) AS item_id",
+            "coalesce(question, '') AS question",
+            "coalesce(answer, '') AS answer",
+        ).distinct()
+    )
     size = F.greatest(F.length("question") + F.length("answer"), F.lit(_LEAST_ITEM_CHARACTERS))
     count = 1
     while True:
@@ -150,8 +210,8 @@ def _shards(items: DataFrame, shard_characters: int) -> Iterator[list]:
         if largest <= shard_characters:
             break
         count = count * largest // shard_characters + 1
-    for number in range(count):
-        yield distinct.where(shard == number).collect()
+    texts = (F.col(name).cast("binary") for name in ("question", "answer"))
+    return distinct.select("item_id", *texts, shard.alias("shard")), count
 
 
 class _Parts:

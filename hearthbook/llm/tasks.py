@@ -51,6 +51,19 @@ def map_texts(
     return over_texts.asNondeterministic()(text)
 
 
+def map_text_stream(
+    function: Callable[[Iterator[list[str]]], Iterator[pa.Array]], returns: DataType | str
+) -> Column:
+    """Like ``map_texts``, for a function that is given all of a task's chunks as one stream."""
+    _prepare(SparkSession.active())
+
+    @F.arrow_udf(returns)
+    def over_stream(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from function(chunk for texts in batches for chunk in text_chunks(texts))
+
+    return over_stream.asNondeterministic()("text")
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], returns: DataType | str
 ) -> DataFrame:

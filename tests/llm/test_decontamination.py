@@ -1,13 +1,15 @@
 """Retrieval equals exhaustive BM25, and made-up test items are found where they were planted."""
 
 import math
+import pickle
+import weakref
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from hearthbook.llm import bm25
+from hearthbook.llm import bm25, decontamination
 from hearthbook.llm.decontamination import drop_contaminated, find_leaks, split_items
 from hearthbook.llm.words import Words
 from tests.llm.corpus import documents, edited, prose, table, with_clashing_columns
@@ -139,6 +141,31 @@ def test_retrieval_finds_every_pair_that_the_rules_call_a_leak(spark):
         assert share == pytest.approx(max(score for (_, of), score in scores if of == item_id))
 
 
+def test_scores_do_not_depend_on_the_number_of_shards(spark):
+    known, rows = partly_quoted_items()
+    given = documents(spark, rows), items(spark, known)
+    assert rows_of(find_leaks(*given, shard_characters=2000)) == rows_of(find_leaks(*given))
+    assert find_leaks(given[0], items(spark, [(1, "?", None)])).isEmpty()
+
+
+def test_a_task_holds_one_shard_at_a_time(spark, monkeypatch):
+    known = ITEMS[-20:]
+    shards = decontamination._store_index(items(spark, known), decontamination.LeakRules(), 1000)
+    held, load = weakref.WeakSet(), pickle.load
+
+    def load_alone(stream):
+        assert not held
+        held.add(shard := load(stream))
+        return shard
+
+    monkeypatch.setattr(pickle, "load", load_alone)
+    monkeypatch.setattr(decontamination, "_PORTION_WORDS", 400)
+    chunks = ([f"{question} {answer}"] for _, question, answer in known)
+    found = pa.concat_arrays(list(decontamination._match_texts(shards, chunks))).to_pylist()
+    assert len(shards) > 1
+    assert [[one["item_id"] for one in text] for text in found] == [[item[0]] for item in known]
+
+
 def test_dropping_keeps_whole_rows_and_empty_tables_are_fine(spark):
     given = with_clashing_columns(documents(spark, [(1, ESSAY), (2, None), (3, "x"), (3, "x")]))
     kept = drop_contaminated(given, items(spark))
