@@ -2,13 +2,14 @@
 
 Vectors are clustered by direction into lists, and lists are dealt to shards of bounded size.
 Each query goes only to the shards with lists that it probes, in blocks of bounded size, and
-``dimension_scan`` does the work there. Neither the index nor the queries are broadcast.
+``dimension_scan`` does the work there. Only a few trial queries are ever broadcast.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -38,11 +39,25 @@ _ROWS_AT_ONCE = 1024
 
 @dataclass(frozen=True)
 class _Lists:
-    """The lists' centres. List ``i`` is cut into the segments ``bounds[i]:bounds[i + 1]``."""
+    """The lists' centres. List ``i`` is cut into the segments ``bounds[i]:bounds[i + 1]``.
+
+    No vector of list ``i`` is longer than ``largest_norms[i]``, and no vector's direction is
+    farther than ``radius`` from its centre.
+    """
 
     centres: np.ndarray
     bounds: np.ndarray
     shard_of_segment: np.ndarray
+    largest_norms: np.ndarray | float = 1.0
+    radius: float = 2.0
+
+    def lists_of(self, segments: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.bounds, segments, "right") - 1
+
+    def ranked(self, vectors: np.ndarray) -> np.ndarray:
+        """For each query, all lists by a falling bound on the inner products in them."""
+        bounds = (directions(vectors) @ self.centres.T + self.radius) * self.largest_norms
+        return np.argsort(-bounds, axis=1, kind="stable")
 
     def segments_of(self, ids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
         own = _nearest_centres(vectors, self.centres)
@@ -51,8 +66,7 @@ class _Lists:
 
     def probes(self, vectors: np.ndarray, n_probes: int) -> tuple[np.ndarray, np.ndarray]:
         """Each query's number with each segment that it probes, in order."""
-        closeness = directions(vectors) @ self.centres.T
-        lists = np.sort(np.argsort(-closeness, axis=1, kind="stable")[:, :n_probes], axis=1)
+        lists = np.sort(self.ranked(vectors)[:, :n_probes], axis=1)
         owners, segments = expand(self.bounds[lists.ravel()], self.bounds[lists.ravel() + 1])
         return owners // lists.shape[1], segments
 
@@ -64,23 +78,27 @@ class VectorIndex:
     segments: DataFrame
     space: Space
     lists: _Lists
-    held_out: np.ndarray
 
-    def probes_for(self, recall: float, k: int) -> int:
+    def probes_for(self, queries: DataFrame, recall: float, k: int) -> int:
         """The fewest lists that hold this share of the true ``k`` best, by brute force.
 
-        It is measured within the half of the sample that the lists were not fitted on.
-        Neighbours are nearer in the whole table than in a sample, so this errs on the safe side.
+        It is measured against all stored vectors, for trial queries that are drawn by hash
+        from ``queries`` (``id``, ``embedding``). For the other queries it is an estimate.
         """
-        vectors, centres = self.held_out, self.lists.centres
-        if len(vectors) <= k:
-            return len(centres)
-        homes, needed = _nearest_centres(vectors, centres), []
-        for place, query in enumerate(vectors[:_TRIAL_QUERIES]):
-            scores = vectors @ query
-            scores[place] = -np.inf
-            probe_order = np.argsort(np.argsort(-(centres @ query), kind="stable"))
-            needed.append(probe_order[homes[np.argpartition(-scores, k - 1)[:k]]])
+        drawn = queries.orderBy(F.xxhash64("id", F.lit("trial"))).limit(_TRIAL_QUERIES).toArrow()
+        if not len(drawn):
+            return len(self.lists.centres)
+        vectors = _matrix(drawn["embedding"].combine_chunks(), self.space.dimensions)
+        search = partial(_best_in_task, drawn["id"].to_numpy(), vectors, k)
+        stored = self.segments.select("segment", "ids", "vectors")
+        found = map_batches(stored, search, "trial long, segment long, score double")
+        ranking = Window.partitionBy("trial").orderBy(F.desc("score"), "segment")
+        ranked = found.withColumn("rank", F.row_number().over(ranking))
+        best = ranked.where(F.col("rank") <= k).toArrow()
+        if not len(best):
+            return len(self.lists.centres)
+        turns = np.argsort(self.lists.ranked(vectors), axis=1)
+        needed = turns[best["trial"].to_numpy(), self.lists.lists_of(best["segment"].to_numpy())]
         return int(np.quantile(needed, recall, method="higher")) + 1
 
 
@@ -130,6 +148,7 @@ def build_index(
             for start, end in zip(bounds, bounds[1:]):
                 matrix = _matrix(batch["embedding"][start:end], space.dimensions)
                 blocks = np.array_split(space.stored_points(matrix), n_blocks, axis=1)
+                centre = lists.centres[lists.lists_of(segments[start])]
                 yield pa.record_batch(
                     {
                         "shard": [lists.shard_of_segment[segments[start]]],
@@ -137,6 +156,8 @@ def build_index(
                         "ids": [batch["id"][start:end].to_numpy().tobytes()],
                         "blocks": [[block.tobytes() for block in blocks]],
                         "vectors": [matrix.tobytes()],
+                        "norm": [np.linalg.norm(matrix, axis=1).max()],
+                        "radius": [np.linalg.norm(directions(matrix) - centre, axis=1).max()],
                     }
                 )
 
@@ -144,7 +165,8 @@ def build_index(
     dealt = assigned.repartition(task_count(spark), "segment")
     ordered = dealt.sortWithinPartitions("segment", "id")
     columns = "shard long, segment long, ids binary, blocks array<binary>, vectors binary"
-    return VectorIndex(materialize(map_batches(ordered, pack, columns)), space, lists, sample[1::2])
+    segments = materialize(map_batches(ordered, pack, f"{columns}, norm double, radius double"))
+    return VectorIndex(segments.drop("norm", "radius"), space, _measured(lists, segments))
 
 
 def nearest_neighbours(
@@ -165,7 +187,8 @@ def nearest_neighbours(
     ``epsilon`` the search is exact.
     """
     spark = queries.sparkSession
-    n_probes = index.probes_for(recall, k) if recall < 1 else len(index.lists.centres)
+    usable = materialize(_usable(queries, "query_id"))
+    n_probes = index.probes_for(usable, recall, k) if recall < 1 else len(index.lists.centres)
     shared = spark.sparkContext.broadcast((index.space, index.lists))
 
     def route(batches: Batches) -> Batches:
@@ -185,7 +208,7 @@ def nearest_neighbours(
         return _search_shard(shared.value[0], visits, segments, k, epsilon)
 
     columns = "id long, embedding array<double>, probed array<long>, shard long"
-    visits = materialize(map_batches(_usable(queries, "query_id"), route, columns))
+    visits = materialize(map_batches(usable, route, columns))
     block_rows = max(block_values // index.space.dimensions, 1)
     loads = visits.groupBy("shard").agg(F.ceil(F.count("*") / block_rows).alias("n_blocks"))
 
@@ -214,6 +237,35 @@ def measure_recall(index: VectorIndex, queries: DataFrame, found: DataFrame, k:
     return n_hits / n_true if n_true else 1.0
 
 
+def _measured(lists: _Lists, segments: DataFrame) -> _Lists:
+    """The lists with the largest norms and the radius of all that is stored in them."""
+    extremes = segments.groupBy("segment").agg(F.max("norm"), F.max("radius")).toArrow()
+    segment, norms, radii = (column.to_numpy() for column in extremes)
+    largest_norms = np.zeros(len(lists.centres))
+    np.maximum.at(largest_norms, lists.lists_of(segment), norms)
+    return replace(lists, largest_norms=largest_norms, radius=radii.max(initial=0))
+
+
+def _best_in_task(query_ids: np.ndarray, vectors: np.ndarray, k: int, batches: Batches) -> Batches:
+    """Each query's ``k`` largest inner products in these segments, and where they lie."""
+    best = np.full((len(vectors), k), -np.inf)
+    homes = np.zeros(best.shape, np.int64)
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        ids = np.frombuffer(row["ids"], np.int64)
+        stored = np.frombuffer(row["vectors"], np.float64).reshape(len(ids), -1)
+        for start in range(0, len(ids), _ROWS_AT_ONCE):
+            some = slice(start, start + _ROWS_AT_ONCE)
+            scores = np.where(query_ids[:, None] == ids[some], -np.inf, vectors @ stored[some].T)
+            best = np.hstack([best, scores])
+            homes = np.hstack([homes, np.full(scores.shape, row["segment"])])
+            kept = np.argpartition(-best, k - 1, axis=1)[:, :k]
+            best, homes = (np.take_along_axis(of, kept, axis=1) for of in (best, homes))
+    filled = best > -np.inf
+    yield pa.record_batch(
+        {"trial": np.nonzero(filled)[0], "segment": homes[filled], "score": best[filled]}
+    )
+
+
 def _search_shard(
     space: Space, visits: pa.Table, segments: pa.Table, k: int, epsilon: float
 ) -> pa.Table:

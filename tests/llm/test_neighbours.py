@@ -55,6 +55,21 @@ def test_recall_over_several_shards_and_query_blocks(spark, shape):
         assert measure_recall(index, every(rows, 20), found) == pytest.approx(recall)
 
 
+def test_a_few_long_vectors_outside_the_sample_are_found(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.standard_normal((20, 48))[rng.integers(0, 20, 6000)]
+    vectors += 0.3 * rng.standard_normal(vectors.shape)
+    by_hash = rows_of(spark.range(len(vectors)).selectExpr("xxhash64(id, 1)", "id"))
+    drawn_last = [number for _, number in by_hash[-30:]]
+    vectors[drawn_last] = 50 * rng.standard_normal((30, 48))
+    vectors = vectors.astype(np.float32).astype(np.float64)
+    rows = embeddings(spark, enumerate(vectors))
+    found = nearest_neighbours(build_index(rows, sample_rows=2000), every(rows, 15))
+    true = {(query, other) for query, _, other, _ in brute_force(vectors, 15, 20)}
+    recall = len(true & set(rows_of(found, "query_id", "vec_id"))) / len(true)
+    assert recall >= 0.95
+
+
 def test_the_exact_setting_breaks_ties_by_id(spark):
     vectors = made_up("copies", 300)
     rows = embeddings(spark, enumerate(vectors))
