@@ -59,6 +59,8 @@ _CLUTTER_HEADING = re.compile(
 _PATH_DEPTH = 64
 _WRAPPER_SHARE, _IN_CLUTTER = 0.8, 0.5
 _MENU_LINK_SHARE = 0.8
+# Where no class tells them apart, this many characters tell prose from a label or small print.
+_SENTENCE_CHARACTERS = 80
 _ARTICLE_BONUS, _HINT_BONUS = 1.5, 1.15
 _TITLE_BONUS, _TITLED_ARTICLE_BONUS = 1.3, 4.0
 
@@ -90,6 +92,7 @@ class _Container:
     is_part: bool = False
     # Whether it claims to be the article, and only a form around it speaks against that.
     is_in_page_form: bool = False
+    full_class: frozenset[str] = frozenset()
     end_block: int = 0
     has_title: bool = False
     has_clutter_heading: bool = False
@@ -111,6 +114,8 @@ class _Kind:
     is_part: bool
     is_plain_form: bool
     bonus: float
+    # The classes as written, numbers included. Being marked as an article's body overrides them.
+    full_class: frozenset[str]
 
 
 class Page:
@@ -142,7 +147,7 @@ class Page:
         """The text at the first of ``paths`` that holds prose.
 
         A page that has none of the paths gives the text of its own best container. An article
-        in several sections, or in sibling containers of one content class, comes back whole.
+        in several sections, or in sibling containers of one class, comes back whole.
         """
         at_paths = [[one for one in self._containers if one.path == path] for path in paths]
         leaders = [max(found, key=_Container.score) for found in at_paths if found]
@@ -157,10 +162,14 @@ class Page:
         return "\n\n".join(text for text, clutter in blocks if clutter == best.clutter)
 
     def _parts_with(self, best: _Container) -> list[_Container]:
-        if not best.is_part:
-            return [best]
+        def continues(one: _Container) -> bool:
+            if one is best or (best.is_part and one.score()):
+                return True
+            holds_prose = one.worth > (0 if one.full_class else _SENTENCE_CHARACTERS)
+            return holds_prose and (one.full_class, one.clutter) == (best.full_class, best.clutter)
+
         siblings = (one for one in self._containers if one.parent is best.parent)
-        return [one for one in siblings if one.path == best.path and one.score()]
+        return [one for one in siblings if one.path == best.path and continues(one)]
 
     def _read(self, markup: str) -> None:
         at = 0
@@ -214,7 +223,9 @@ class Page:
                 path = xxhash.xxh3_64_intdigest(kind.step.encode(), path) >> 1
             place = (path, parent, parent.depth + 1, len(self._blocks), self._clutter)
             is_in_page_form = kind.bonus > 1 and self._clutter == self._inside["plain form"]
-            self._current = _Container(*place, kind.bonus, kind.is_part, is_in_page_form)
+            self._current = _Container(
+                *place, kind.bonus, kind.is_part, is_in_page_form, kind.full_class
+            )
             self._containers.append(self._current)
 
     def _end(self, tag: str) -> None:
@@ -293,6 +304,7 @@ def _kind_of(tag: str, source: str) -> _Kind:
         ids &= _CLUTTER_WORDS
     words = {word for name in classes | ids for word in name.split("-")}
     role = attributes.get("role", "").lower()
+    is_article_body = attributes.get("itemprop") == "articleBody"
     is_hidden = (
         "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
@@ -303,7 +315,7 @@ def _kind_of(tag: str, source: str) -> _Kind:
     is_clutter = is_marked or tag in _CLUTTER_TAGS
     if is_clutter or tag not in _CONTAINERS or "header" in words:
         bonus = 1.0
-    elif {tag, role} & {"article", "main"} or attributes.get("itemprop") == "articleBody":
+    elif {tag, role} & {"article", "main"} or is_article_body:
         bonus = _ARTICLE_BONUS
     else:
         bonus = _HINT_BONUS if words & _CONTENT_WORDS else 1.0
@@ -315,6 +327,7 @@ def _kind_of(tag: str, source: str) -> _Kind:
         is_part=tag == "section" or bonus == _HINT_BONUS,
         is_plain_form=tag == "form" and not is_marked,
         bonus=bonus,
+        full_class=_names("articleBody" if is_article_body else attributes.get("class", "")),
     )
 
 

@@ -63,6 +63,20 @@ def test_an_article_in_several_parts_comes_back_whole(part):
     assert Page(markup).main_text([usual]) == f"{ONE}\n\nMore\n\n{TWO}"
 
 
+@pytest.mark.parametrize("marks", ["class=text", "class='col-8 k'", "itemprop=articleBody", ""])
+def test_an_article_split_over_plain_divs_comes_back_whole(marks):
+    part = f"<div {marks}>{{}}</div>".format
+    usual = Page(part(BODY)).best_path()
+    markup = f"{part(TWO)}<div class=ad>Buy</div>{part(ONE)}{part(MENU)}<div>Small print</div>"
+    assert Page(markup).main_text([usual]) == f"{TWO}\n\n{ONE}"
+
+
+def test_a_short_part_of_the_same_class_stays_and_a_hidden_one_does_not():
+    first = f"<div class=text>{ONE}</div>"
+    markup = f"{first}<div class=text>The end.</div><p>Stray</p><div class=text hidden>{TWO}</div>"
+    assert Page(markup).main_text([Page(first).best_path()]) == f"{ONE}\n\nThe end."
+
+
 def test_a_column_beside_the_article_is_not_one_of_its_parts():
     page = Page(f"<div class=col-8>{BODY}</div><div class=col-4><p>About us</p></div>")
     assert page.main_text([page.best_path()]) == f"{ONE}\n\n{TWO}"
