@@ -29,7 +29,6 @@ from hearthbook.sources.scratch import materialize, scratch_scope
 
 MAX_LABELS = 40_000
 MAX_EXAMPLES = 40_000
-MAX_TERMS = 4000
 # At most 2 to this power patterns of votes exist, which bounds what the label model is sent.
 MAX_VOTERS = 20
 
@@ -187,7 +186,8 @@ def _one_per_family(examples: DataFrame) -> DataFrame:
 def _telling_terms(examples: DataFrame) -> np.ndarray:
     """The terms that are mostly used in toxic examples (``text``, ``p``), and not by chance.
 
-    A text that has a term ``k`` times counts as ``1 + log(k)`` uses.
+    A text that has a term ``k`` times counts as ``1 + log(k)`` uses. Every such term is
+    returned: the examples are a bounded sample, which bounds their terms too.
     """
 
     def tally(batches: Batches) -> Batches:
@@ -219,8 +219,8 @@ def _telling_terms(examples: DataFrame) -> np.ndarray:
         share * F.log(share / overall) + (1 - share) * F.log((1 - share) / (1 - overall))
     )
     is_telling = (share >= max(_MIN_PRECISION, overall**0.5)) & (evidence >= _MIN_EVIDENCE)
-    best = counts.where(is_telling & (F.round("toxic_texts") > 1)).orderBy(evidence.desc(), "term")
-    return np.sort(best.limit(MAX_TERMS).select("term").toArrow()["term"].to_numpy())
+    telling = counts.where(is_telling & (F.round("toxic_texts") > 1))
+    return np.sort(telling.select("term").toArrow()["term"].to_numpy())
 
 
 def _listed_terms(voters: Sequence[Voter]) -> np.ndarray:

@@ -1,6 +1,7 @@
 """The label model on simulated voters, and held-out accuracy. All abuse here is made up."""
 
 import random
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -104,6 +105,21 @@ def test_one_stray_listed_word_does_not_make_a_long_text_toxic(spark):
     assert drop_toxic(documents(spark, stray), learn_toxicity(given)).count() == len(stray)
 
 
+def test_every_word_of_a_large_toxic_vocabulary_is_learned(spark):
+    # Random letters stand for insults; they are made up for the test.
+    rng = random.Random(1)
+    insults = ["".join(rng.choices(string.ascii_lowercase, k=9)) for _ in range(1500)]
+    uses = [word for _ in range(8) for word in rng.sample(insults, len(insults))]
+    toxic = [" ".join(uses[start : start + 30]) for start in range(0, len(uses), 30)]
+    texts = toxic + [prose(number, 150) for number in range(1200)]
+    marks = [(number, int(number < len(toxic))) for number in range(len(texts))]
+    labels = table(spark, marks, doc_id=pa.int64(), toxic=pa.int32())
+    classifier = learn_toxicity(documents(spark, enumerate(texts)), labels).classifier
+    n_caught = int((classifier.scores([f"{word} " * 30 for word in insults]) >= 0.5).sum())
+    assert n_caught == len(insults)
+    assert len(classifier.terms) > 4 * len(insults)
+
+
 def test_odd_rows_are_scored_and_filtered_whole(spark, model):
     late = f"{prose(1, 20_000)} {' '.join(abusive(seed, LISTED) for seed in range(40))}"
     rows = [(None, None), (1, ""), (2, prose(2, 50_000)), (3, late), *[(4, "Idiot! Loser!")] * 2]
