@@ -7,11 +7,15 @@ Names are compared only within small buckets, and each candidate pair is verifie
    with a chance of 98%, and a closer pair more surely.
 3. A bucket that common words have filled is split again by its members' rarest
    trigrams. This is the filter of Xiao et al. (2008), which loses no pair.
+4. The pairs in a bucket grow with the square of its size, so they are screened where
+   they meet, by a bitmap of each form (Sandes et al. 2020). That loses no pair either,
+   and only pairs near or above the threshold are shuffled to be verified.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +29,8 @@ from hearthbook.sources.scratch import materialize
 FULL_BUCKET = 32
 _HASHES_PER_BAND = 5
 _MISS_CHANCE = 0.02
+_BITMAP = ("low_bits", "high_bits")
+_COUNTING_SCANS = 4
 _SLACK = 1e-9
 
 
@@ -35,13 +41,13 @@ def similar_names(
     if not 0 < threshold < 1:
         raise ValueError("The threshold must lie between 0 and 1.")
     names = materialize(_with_trigrams(merchants))
-    forms = materialize(_rarest_first(names.select("form", "trigrams").distinct()))
-    candidates = _candidates(materialize(_buckets(forms, threshold, full_bucket)), threshold)
+    forms = materialize(_with_sketches(_rarest_first(names), threshold))
+    candidates = _candidates(*_buckets(forms, threshold, full_bucket), threshold)
 
     shared = "size(array_intersect(trigrams_a, trigrams_b))"
     close = (
-        candidates.join(_side(forms, "a"), "form_a")
-        .join(_side(forms, "b"), "form_b")
+        candidates.join(_side(forms, "a"), "number_a")
+        .join(_side(forms, "b"), "number_b")
         .selectExpr(
             "form_a",
             "form_b",
@@ -76,56 +82,93 @@ def _with_trigrams(merchants: DataFrame) -> DataFrame:
     )
 
 
-def _rarest_first(forms: DataFrame) -> DataFrame:
-    uses = forms.selectExpr("form", "explode(trigrams) AS trigram")
+def _rarest_first(names: DataFrame) -> DataFrame:
+    """Each form once, with its trigrams in the order of how many names have them."""
+    counts = materialize(
+        names.selectExpr("explode(trigrams) AS trigram").groupBy("trigram").count()
+    )
+    uses = (
+        names.select("form", "trigrams")
+        .repartition(task_count(names.sparkSession), "form")
+        .distinct()
+        .selectExpr("form", "explode(trigrams) AS trigram")
+    )
     return (
-        lookup(uses, uses.groupBy("trigram").count(), ["trigram"], "inner")
-        .repartition(task_count(forms.sparkSession), "form")
+        lookup(uses, counts, ["trigram"], "inner")
         .groupBy("form")
         .agg(F.expr("sort_array(collect_list(struct(count, trigram))).trigram AS trigrams"))
     )
 
 
-def _buckets(forms: DataFrame, threshold: float, full_bucket: int) -> DataFrame:
+def _with_sketches(forms: DataFrame, threshold: float) -> DataFrame:
+    """Add each form's ``bands``, and the ``number``, ``size`` and bitmap that stand for it there.
+
+    A trigram flips one bit of the bitmap. The numbers hold only once the rows are stored.
+    """
     n_bands = math.ceil(math.log(_MISS_CHANCE) / math.log(1 - threshold**_HASHES_PER_BAND))
-    hashes = range(n_bands * _HASHES_PER_BAND)
-    minima = [f"min(xxhash64({number}, code))" for number in hashes]
+    seeds = range(n_bands * _HASHES_PER_BAND)
+    minima = [f"array_min(transform(codes, code -> xxhash64({seed}, code)))" for seed in seeds]
     bands = ", ".join(f"xxhash64({', '.join(minima[band::n_bands])})" for band in range(n_bands))
-    banded = materialize(
-        forms.selectExpr("form", "explode(transform(trigrams, text -> xxhash64(text))) AS code")
-        .groupBy("form")
-        .agg(F.expr("int(count(*)) AS size"), F.expr(f"array({bands}) AS bands"))
-        .selectExpr("form", "size", "explode(bands) AS bucket")
+    bitmap = [
+        f"aggregate(filter(codes, code -> pmod(shiftright(code, 6), {len(_BITMAP)}) = {place}), "
+        f"0L, (bits, code) -> bits ^ shiftleft(1L, int(code & 63))) AS {word}"
+        for place, word in enumerate(_BITMAP)
+    ]
+    codes = F.expr("transform(trigrams, text -> xxhash64(text))")
+    return with_columns_once(forms, codes=codes).selectExpr(
+        *forms.columns,
+        "monotonically_increasing_id() AS number",
+        "size(trigrams) AS size",
+        *bitmap,
+        f"array({bands}) AS bands",
     )
-    shared = banded.groupBy("bucket").count().where("count > 1")
-    members = lookup(banded, shared, ["bucket"], "inner")
 
+
+def _buckets(forms: DataFrame, threshold: float, full_bucket: int) -> tuple[DataFrame, DataFrame]:
+    """The members of the buckets that stay whole, and of the parts of those that are split."""
     # If two sets reach the threshold, their rarest common trigram has at least these
     # shares of the larger and of the smaller set at or after it.
     of_larger, of_smaller = threshold - _SLACK, 2 * threshold / (1 + threshold) - _SLACK
-    split = (
-        members.where(f"count > {full_bucket}")
-        .join(forms, "form")
-        .selectExpr("bucket", "form", "size", "posexplode(trigrams) AS (place, trigram)")
-        .where(f"size - place >= {of_larger}D * size")
+    rarest = f"filter(trigrams, (text, place) -> size - place >= {of_larger}D * size) AS rarest"
+    member = ("number", "size", *_BITMAP)
+    banded = forms.selectExpr("*", rarest).selectExpr(*member, "rarest", "explode(bands) AS bucket")
+    full = materialize(_full_buckets(banded, full_bucket))
+    split = materialize(
+        banded.join(full, "bucket", "semi")
+        .selectExpr("bucket", *member, "posexplode(rarest) AS (place, trigram)")
         .selectExpr(
             "xxhash64(bucket, trigram) AS bucket",
-            "form",
-            "size",
+            *member,
             f"size - place >= {of_smaller}D * size AS may_be_smaller",
         )
     )
-    whole = members.where(f"count <= {full_bucket}")
-    return split.union(whole.selectExpr("bucket", "form", "size", "true"))
+    return banded.join(full, "bucket", "anti").select("bucket", *member), split
+
+
+def _full_buckets(banded: DataFrame, full_bucket: int) -> DataFrame:
+    # Most buckets occur once, so a task that counted all those of its forms would spill.
+    share = F.pmod("bucket", F.lit(_COUNTING_SCANS))
+    scans = reduce(DataFrame.union, (banded.where(share == n) for n in range(_COUNTING_SCANS)))
+    return scans.groupBy("bucket").count().where(f"count > {full_bucket}").select("bucket")
+
 
+def _candidates(whole: DataFrame, split: DataFrame, threshold: float) -> DataFrame:
+    """The pairs that share a bucket and whose sizes and bitmaps do not rule them out."""
+    # Spark takes exploded rows to be as few as the forms, and would broadcast them. Both
+    # sides of this merge read the same shuffle.
+    in_whole = _side(whole, "a", "bucket").join(_side(whole, "b", "bucket").hint("merge"), "bucket")
+    smaller = _side(split.where("may_be_smaller"), "a", "bucket")
+    in_split = pair_join(smaller, _side(split, "b", "bucket"), ["bucket"])
 
-def _candidates(buckets: DataFrame, threshold: float) -> DataFrame:
-    smaller = _side(buckets.where("may_be_smaller"), "a", "bucket")
+    # Each bit in which two bitmaps differ takes a trigram that only one of the forms has.
+    differing = " + ".join(f"bit_count({word}_a ^ {word}_b)" for word in _BITMAP)
+    may_differ = (1 - threshold) / (1 + threshold) + _SLACK
     return (
-        pair_join(smaller, _side(buckets, "b", "bucket"), ["bucket"])
-        .where("size_a < size_b OR size_a = size_b AND form_a < form_b")
+        in_whole.union(in_split.select(*in_whole.columns))
+        .where(f"{differing} <= {may_differ}D * (size_a + size_b)")
+        .where("size_a < size_b OR size_a = size_b AND number_a < number_b")
         .where(f"size_a >= {threshold - _SLACK}D * size_b")
-        .select("form_a", "form_b")
+        .select("number_a", "number_b")
         .distinct()
     )
 

@@ -1,7 +1,7 @@
 """Similar names against a comparison of all pairs, and the splitting of merchant text."""
 
 import random
-from itertools import combinations
+from itertools import combinations, product
 from string import ascii_lowercase
 
 from hearthbook.operators import similar_names as similarity
@@ -58,6 +58,37 @@ def test_a_split_bucket_does_not_pair_names_that_share_only_a_stem(spark, monkey
     assert compared[0].count() <= sum(bool(a & b) for a, b in combinations(tails, 2))
 
 
+def test_names_made_of_common_words_are_not_shuffled_as_pairs(spark, monkeypatch):
+    # Made up for the test: every word is in a tenth of the names, so no trigram is rare.
+    rng = random.Random(6)
+    words = [["".join(rng.choices(ascii_lowercase, k=9)) for _ in range(10)] for _ in range(3)]
+    names = [" ".join(parts) for parts in product(*words)]
+    names += [name[:-1] for name in names[::7]]
+    compared = []
+    candidates = similarity._candidates
+
+    def counted(*arguments):
+        compared.append(candidates(*arguments))
+        return compared[0]
+
+    monkeypatch.setattr(similarity, "_candidates", counted)
+    merchants = frame(spark, MERCHANTS, [{"merchant_id": name} for name in names])
+    found = tuples(similar_names(merchants))
+    assert_finds_similar_pairs(found, names)
+    assert compared[0].count() <= 2 * len(found)
+
+
+def test_short_and_long_names_right_at_the_threshold_are_found(spark):
+    # Made up for the test: each random text is also cut to seven tenths of its trigrams.
+    rng = random.Random(8)
+    names = []
+    for tenth in [1, 2, 3, 5, 40] * 40:
+        text = "".join(rng.choices(ascii_lowercase, k=10 * tenth + 2))
+        names += [text, text[: 7 * tenth + 2]]
+    merchants = frame(spark, MERCHANTS, [{"merchant_id": name} for name in names])
+    assert_finds_similar_pairs(tuples(similar_names(merchants)), names)
+
+
 def test_merchant_text_is_split_into_its_parts(spark, tmp_path):
     expected = {
         "MCBURGER #012  NEW HAVEN CT": ("McBurger", "12", "New Haven", "CT", None, False),
